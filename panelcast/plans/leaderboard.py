@@ -1,0 +1,94 @@
+"""The comparison of all global model families."""
+
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panelcast.columns import SERIES_WEEK
+from panelcast.defaults import CUTOFF, HORIZON, INPUT_WEEKS
+from panelcast.functions.forecasts import floored
+from panelcast.functions.metrics import wmae
+from panelcast.models import presets
+from panelcast.models.networks import CovariateNetwork, Network, PatchNetwork, ResidualNetwork
+from panelcast.models.training import train
+from panelcast.models.trees import BoostedTrees
+from panelcast.operators.evaluation import with_place
+from panelcast.plans.backtest import SCORED_ROW
+from panelcast.plans.linear import fit_before, validation_forecasts
+from panelcast.plans.networks import network_predictions, training_covariate_arrays
+from panelcast.plans.trees import TreeBacktest, fit_blend
+from panelcast.session import cached, concurrently, small_table
+from panelcast.sources.tables import Source
+
+
+def rank_model_families(
+    spark: SparkSession,
+    source: Source,
+    *,
+    cutoff: date = CUTOFF,
+    depth_trees: BoostedTrees = presets.DEPTH_TREES,
+    leaf_trees: BoostedTrees = presets.LEAF_TREES,
+    depth_weight: float = presets.DEPTH_WEIGHT,
+    linear_input_weeks: int = INPUT_WEEKS,
+    residual_network: ResidualNetwork = presets.RESIDUAL_NETWORK,
+    patch_network: PatchNetwork = presets.PATCH_NETWORK,
+    covariate_network: CovariateNetwork = presets.COVARIATE_NETWORK,
+    tree_limit: int | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Train every global model family on one split and rank them on the rows that all of them can predict.
+
+    Those are the observed Fridays of series with a training panel. All forecasts for them are stored, floored at
+    0, in the table ``model_family_leaderboard_forecasts``.
+    """
+    run = TreeBacktest("model_family_leaderboard", spark, source, cutoff, output)
+    depth, leaf = depth_trees.up_to(tree_limit), leaf_trees.up_to(tree_limit)
+    networks = {
+        "residual_network": residual_network,
+        "patch_network": patch_network,
+        "covariate_network": covariate_network,
+    }
+    settings = {
+        "depth_trees": depth,
+        "leaf_trees": leaf,
+        "tree_blend": {"depth_weight": depth_weight},
+        "linear_window": {"input_weeks": linear_input_weeks, "horizon": HORIZON},
+        **networks,
+    }
+    by_trees, by_networks, by_linear, median = concurrently(
+        spark,
+        partial(_tree_forecasts, run, depth, leaf, depth_weight),
+        partial(_network_forecasts, run, networks),
+        partial(_linear_forecasts, run, linear_input_weeks),
+        run.median_sales,
+    )
+    joined = by_networks.join(by_trees, SERIES_WEEK).join(by_linear, SERIES_WEEK)
+    stored = run.store("forecasts", joined.select(*SCORED_ROW, *[floored(family).alias(family) for family in settings]))
+    n_scored, baseline, *errors = stored.agg(F.count("*"), wmae(F.lit(median)), *map(wmae, settings)).first()
+
+    rows = []
+    for family, error in zip(settings, errors, strict=True):
+        run.record(settings[family], metrics={"wmae": error}, run_name=family)
+        rows.append((family, n_scored, run.panel.n_observed_valid - n_scored, baseline, error))
+    schema = "family string, n_scored bigint, n_unscored bigint, baseline_wmae double, wmae double"
+    return with_place(small_table(spark, rows, schema), "wmae", "family")
+
+
+def _tree_forecasts(run: TreeBacktest, depth: BoostedTrees, leaf: BoostedTrees, weight: float) -> DataFrame:
+    rows = fit_blend(run.training, depth, leaf, weight).predict(run.validation, "tree_blend")
+    members = [F.col("depth_yhat").alias("depth_trees"), F.col("leaf_yhat").alias("leaf_trees")]
+    return rows.select(*SERIES_WEEK, *members, "tree_blend")
+
+
+def _network_forecasts(run: TreeBacktest, networks: dict[str, Network]) -> DataFrame:
+    with cached(training_covariate_arrays(run)) as series:
+        models = concurrently(run.spark, *[partial(train, network, series, run.horizon) for network in networks.values()])
+        return run.store("network_forecasts", network_predictions(series, dict(zip(networks, models, strict=True))))
+
+
+def _linear_forecasts(run: TreeBacktest, input_weeks: int) -> DataFrame:
+    model = fit_before(run.tables.sales, run.cutoff, input_weeks, HORIZON).model
+    rows = validation_forecasts(model, run.tables.sales, run.cutoff)
+    return rows.select(*SERIES_WEEK, F.col("yhat").alias("linear_window"))
