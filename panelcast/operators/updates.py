@@ -40,10 +40,10 @@ def superseding_updates(history: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def updated_sales(sales: DataFrame, updates: DataFrame) -> DataFrame:
-    """The sales rows with every key's latest update in place of its exported rows."""
-    untouched = sales.join(updates.select(SERIES_WEEK), SERIES_WEEK, "left_anti")
-    return untouched.unionByName(latest_updates(updates).select(sales.columns))
+def updated_sales(sales: DataFrame, winners: DataFrame) -> DataFrame:
+    """The sales rows with each winning update, one per key, in place of that key's exported rows."""
+    untouched = sales.join(winners, SERIES_WEEK, "left_anti").select(*SERIES_WEEK, *VALUES)
+    return untouched.union(winners.select(untouched.columns))
 
 
 def differences(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from panelcast.sources.workspace import Workspace
 
 def current_history(workspace: Workspace, sales: DataFrame) -> KeyedTable:
     """The workspace's ``current_history``, which starts out as the exported sales with one row per key."""
-    history = KeyedTable(workspace.table_versions("current_history"), SERIES_WEEK)
+    history = workspace.keyed_table("current_history", SERIES_WEEK)
     if not history.exists():
         history.replace(tracked_history(sales))
     return history
@@ -43,16 +43,20 @@ def refresh_tabular_features(spark: SparkSession, source: Source, *, output: str
     """Bring the stored tree features, ``current_features``, up to date and return the rows that changed.
 
     An update can also change the deltas of its series' next observation, but never another series. So only the
-    series named in the updates are rebuilt and compared with what is stored.
+    series named in the updates are rebuilt and compared with what is stored. Each key's winning update is kept in
+    ``feature_updates``, so a later run need only be given the new part of the feed.
     """
     tables, workspace = Tables(spark, source), Workspace(spark, output)
     features_of = partial(training_features, stores=tables.stores, features=tables.features)
-    stored = KeyedTable(workspace.table_versions("current_features"), SERIES_WEEK)
+    stored = workspace.keyed_table("current_features", SERIES_WEEK)
     if not stored.exists():
         stored.replace(features_of(tables.sales))
+    applied = workspace.keyed_table("feature_updates", SERIES_WEEK)
+    applied.create(tables.updates.schema)
+    applied.upsert(superseding_updates(applied.read(), tables.updates))
 
-    rebuilt = features_of(updated_sales(of_series(tables.sales, tables.updates), tables.updates))
-    changes = differences(of_series(stored.read(), tables.updates), rebuilt, SERIES_WEEK)
-    changes = workspace.write("feature_changes", changes)
+    touched = partial(of_series, wanted=tables.updates)
+    rebuilt = features_of(updated_sales(touched(tables.sales), touched(applied.read())))
+    changes = workspace.write("feature_changes", differences(touched(stored.read()), rebuilt, SERIES_WEEK))
     stored.apply(changes.withColumn("deleted", F.col("outcome") == "deleted"))
     return changes.select(*SERIES_WEEK, "outcome", *VALUES, *DELTAS)

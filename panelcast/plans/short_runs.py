@@ -1,62 +1,76 @@
 """The jobs that train trees, stopped after the first few trees of each model.
 
 MLlib needs one pass over the rows for every level of every tree, so a full model takes thousands of passes. A
-short run reads all rows and goes through every step of its job, with all other settings unchanged, in about a
-minute. It suits routine checks of new data and code; the models that serve come from the full jobs.
-
-Each function takes the options of the job that it runs.
+short run reads all rows and goes through every step of its job, with all other settings unchanged. It suits
+routine checks of new data and code; models that are to serve come from the full jobs.
 """
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.plans import leaderboard, trees
 from panelcast.sources.tables import Source
 
-SHORT_RUN = {"tree_limit": 10}
+SHORT_RUN_TREES = 10
 
 
-def depth_trees_backtest(spark: SparkSession, source: Source, **options: Any) -> DataFrame:
-    """A short run of ``backtest_depth_trees``."""
-    return trees.backtest_depth_trees(spark, source, **SHORT_RUN | options)
+def depth_trees_backtest(
+    spark: SparkSession, source: Source, *, tree_limit: int = SHORT_RUN_TREES, output: str | None = None
+) -> DataFrame:
+    """Predict every validation row with one depth-limited model, in a short run."""
+    return trees.backtest_depth_trees(spark, source, tree_limit=tree_limit, output=output)
 
 
-def depth_trees_search(spark: SparkSession, source: Source, **options: Any) -> DataFrame:
-    """A short run of ``search_depth_trees``."""
-    return trees.search_depth_trees(spark, source, **SHORT_RUN | options)
+def depth_trees_search(
+    spark: SparkSession, source: Source, *, tree_limit: int = SHORT_RUN_TREES, output: str | None = None
+) -> DataFrame:
+    """Score the depth-limited candidates and refit the best on all history, in a short run."""
+    return trees.search_depth_trees(spark, source, tree_limit=tree_limit, output=output)
 
 
-def leaf_trees_backtest(spark: SparkSession, source: Source, **options: Any) -> DataFrame:
-    """A short run of ``backtest_leaf_trees``."""
-    return trees.backtest_leaf_trees(spark, source, **SHORT_RUN | options)
+def leaf_trees_backtest(
+    spark: SparkSession, source: Source, *, tree_limit: int = SHORT_RUN_TREES, output: str | None = None
+) -> DataFrame:
+    """Predict every row from the later cutoff on with one leaf-limited model, in a short run."""
+    return trees.backtest_leaf_trees(spark, source, tree_limit=tree_limit, output=output)
 
 
-def leaf_trees_grid_search(spark: SparkSession, source: Source, **options: Any) -> DataFrame:
-    """A short run of ``search_leaf_tree_grid``."""
-    return trees.search_leaf_tree_grid(spark, source, **SHORT_RUN | options)
+def leaf_trees_grid_search(
+    spark: SparkSession, source: Source, *, tree_limit: int = SHORT_RUN_TREES, output: str | None = None
+) -> DataFrame:
+    """Score a grid of learning rates and leaf counts, in a short run."""
+    return trees.search_leaf_tree_grid(spark, source, tree_limit=tree_limit, output=output)
 
 
-def leaf_trees_early_stopping(spark: SparkSession, source: Source, **options: Any) -> DataFrame:
-    """A short run of ``stop_leaf_trees_early``."""
-    return trees.stop_leaf_trees_early(spark, source, **SHORT_RUN | options)
+def leaf_trees_early_stopping(
+    spark: SparkSession, source: Source, *, tree_limit: int = SHORT_RUN_TREES, output: str | None = None
+) -> DataFrame:
+    """Follow the validation error tree by tree and refit at its minimum, in a short run."""
+    return trees.stop_leaf_trees_early(spark, source, tree_limit=tree_limit, output=output)
 
 
-def tree_blend_selection(spark: SparkSession, source: Source, **options: Any) -> DataFrame:
-    """A short run of ``select_tree_blend``."""
-    return trees.select_tree_blend(spark, source, **SHORT_RUN | options)
+def tree_blend_selection(
+    spark: SparkSession, source: Source, *, tree_limit: int = SHORT_RUN_TREES, output: str | None = None
+) -> DataFrame:
+    """Choose the blend's leaf-limited member and its weight, in a short run."""
+    return trees.select_tree_blend(spark, source, tree_limit=tree_limit, output=output)
 
 
-def tree_blend_submission(spark: SparkSession, source: Source, **options: Any) -> DataFrame:
-    """A short run of ``submit_tree_blend``."""
-    return trees.submit_tree_blend(spark, source, **SHORT_RUN | options)
+def tree_blend_submission(
+    spark: SparkSession, source: Source, *, tree_limit: int = SHORT_RUN_TREES, output: str | None = None
+) -> DataFrame:
+    """Select the blend, refit it on all history and write a submission, in a short run."""
+    return trees.submit_tree_blend(spark, source, tree_limit=tree_limit, output=output)
 
 
-def register_tree_ensemble(spark: SparkSession, source: Source, **options: Any) -> DataFrame:
-    """A short run of ``register_tree_blend``."""
-    return trees.register_tree_blend(spark, source, **SHORT_RUN | options)
+def register_tree_ensemble(
+    spark: SparkSession, source: Source, *, tree_limit: int = SHORT_RUN_TREES, output: str | None = None
+) -> DataFrame:
+    """Save the blend as a bundle, reload it and predict the requests from it, in a short run."""
+    return trees.register_tree_blend(spark, source, tree_limit=tree_limit, output=output)
 
 
-def model_family_leaderboard(spark: SparkSession, source: Source, **options: Any) -> DataFrame:
-    """A short run of ``rank_model_families``."""
-    return leaderboard.rank_model_families(spark, source, **SHORT_RUN | options)
+def model_family_leaderboard(
+    spark: SparkSession, source: Source, *, tree_limit: int = SHORT_RUN_TREES, output: str | None = None
+) -> DataFrame:
+    """Rank all global model families: the trees after a short run, the others fully trained."""
+    return leaderboard.rank_model_families(spark, source, tree_limit=tree_limit, output=output)

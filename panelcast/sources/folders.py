@@ -2,6 +2,7 @@
 
 import json
 import re
+import threading
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import Any
@@ -11,6 +12,8 @@ from pyspark.sql import SparkSession
 CLAIM_MARKER = "_CLAIMED"
 COMPLETE_MARKER = "_COMPLETE"
 
+_claiming = threading.Lock()
+
 
 class Folder:
     """A folder for markers, settings and model weights, reached through Hadoop's file system API."""
@@ -33,10 +36,6 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self.path, name))
 
-    def mark(self, name: str) -> bool:
-        """Create an empty file, and say whether this call was the one that created it."""
-        return self._files.createNewFile(self._hadoop_path(self.path, name))
-
     def write_bytes(self, name: str, content: bytes) -> None:
         """Write a new file; an existing one is an error."""
         with closing(self._files.create(self._hadoop_path(self.path, name), False)) as stream:
@@ -81,12 +80,15 @@ class Versions:
 
     @contextmanager
     def add(self) -> Iterator[Folder]:
-        """Claim the next number. The version counts only once the block has ended without an error."""
-        number = max(self._claimed(), default=0) + 1
-        while not self[number].mark(CLAIM_MARKER):
-            number += 1
-        yield self[number]
-        self[number].mark(COMPLETE_MARKER)
+        """Claim the next number. The version counts only once the block has ended without an error.
+
+        Threads take turns. Should two applications reach for the same number, the later one fails here.
+        """
+        with _claiming:
+            version = self[max(self._claimed(), default=0) + 1]
+            version.write_bytes(CLAIM_MARKER, b"")
+        yield version
+        version.write_bytes(COMPLETE_MARKER, b"")
 
     def _claimed(self) -> list[int]:
         return [int(name[1:]) for name in self.folder.names() if re.fullmatch(r"v[0-9]+", name)]

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from panelcast.sources.folders import Folder, Versions
 
-SCHEMA_FILE = "_schema.json"
+LAYOUT_FILE = "_layout.json"
 CHANGES_FOLDER = "_changes"
 
 
@@ -22,7 +22,6 @@ class KeyedTable:
 
     def __init__(self, versions: Versions, key: list[str], max_change_sets: int = 20):
         self._snapshots = versions
-        self._spark = versions.folder.spark
         self._key = key
         self._max_change_sets = max_change_sets
 
@@ -32,14 +31,13 @@ class KeyedTable:
     def create(self, schema: StructType | str) -> None:
         """Start an empty table, unless there is one already."""
         if not self.exists():
-            struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             with self._snapshots.add() as snapshot:
-                snapshot.write_json(SCHEMA_FILE, struct.jsonValue())
+                self._write_layout(snapshot, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def replace(self, rows: DataFrame) -> None:
         with self._snapshots.add() as snapshot:
             rows.write.parquet(snapshot.path, mode="append")
-            snapshot.write_json(SCHEMA_FILE, rows.schema.jsonValue())
+            self._write_layout(snapshot, rows.schema)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows, which must be unique by key."""
@@ -48,33 +46,43 @@ class KeyedTable:
     def apply(self, changes: DataFrame) -> None:
         """Commit rows that are unique by key: those marked ``deleted`` go, the others are upserted."""
         snapshot = self._snapshots.latest()
-        change_sets = Versions(snapshot / CHANGES_FOLDER)
+        (schema, _), change_sets = _layout(snapshot), Versions(snapshot / CHANGES_FOLDER)
         with change_sets.add() as change_set:
-            changes.select(*_schema(snapshot).names, "deleted").write.parquet(change_set.path, mode="append")
+            changes.select(*schema.names, "deleted").write.parquet(change_set.path, mode="append")
         if change_sets.latest_number() >= self._max_change_sets:
             self.replace(self.read())
 
     def read(self) -> DataFrame:
-        """The current rows. Only the changes are grouped by key; the snapshot is just filtered by them."""
-        snapshot = self._snapshots.latest()
-        schema = _schema(snapshot)
-        rows = self._spark.read.schema(schema).parquet(snapshot.path)
-        change_sets = Versions(snapshot / CHANGES_FOLDER)
-        reader = self._spark.read.schema(StructType(list(schema)).add("deleted", "boolean"))
-        changes = [
-            reader.parquet(change_sets[number].path).withColumn("change_no", F.lit(number))
-            for number in change_sets.newest_first()
-        ]
-        if not changes:
-            return rows
-        latest = changes[0]
-        if len(changes) > 1:
-            values = [name for name in [*schema.names, "deleted"] if name not in self._key]
-            last_values = [F.max_by(name, "change_no").alias(name) for name in values]
-            latest = reduce(DataFrame.union, changes).groupBy(self._key).agg(*last_values)
-        untouched = rows.join(latest, self._key, "left_anti").select(schema.names)
-        return untouched.union(latest.where(~F.col("deleted")).select(schema.names))
-
-
-def _schema(snapshot: Folder) -> StructType:
-    return StructType.fromJson(snapshot.read_json(SCHEMA_FILE))
+        return current_rows(self._snapshots.latest())
+
+    def _write_layout(self, snapshot: Folder, schema: StructType) -> None:
+        snapshot.write_json(LAYOUT_FILE, {"schema": schema.jsonValue(), "key": self._key})
+
+
+def is_keyed(version: Folder) -> bool:
+    return version.has(LAYOUT_FILE)
+
+
+def current_rows(snapshot: Folder) -> DataFrame:
+    """A snapshot with its change sets applied. Only the changes are grouped; the snapshot is just filtered."""
+    (schema, key), change_sets = _layout(snapshot), Versions(snapshot / CHANGES_FOLDER)
+    rows = snapshot.spark.read.schema(schema).parquet(snapshot.path)
+    reader = snapshot.spark.read.schema(StructType(list(schema)).add("deleted", "boolean"))
+    changes = [
+        reader.parquet(change_sets[number].path).withColumn("change_no", F.lit(number))
+        for number in change_sets.newest_first()
+    ]
+    if not changes:
+        return rows
+    latest = changes[0]
+    if len(changes) > 1:
+        values = [name for name in [*schema.names, "deleted"] if name not in key]
+        last_values = [F.max_by(name, "change_no").alias(name) for name in values]
+        latest = reduce(DataFrame.union, changes).groupBy(key).agg(*last_values)
+    untouched = rows.join(latest, key, "left_anti").select(schema.names)
+    return untouched.union(latest.where(~F.col("deleted")).select(schema.names))
+
+
+def _layout(snapshot: Folder) -> tuple[StructType, list[str]]:
+    layout = snapshot.read_json(LAYOUT_FILE)
+    return StructType.fromJson(layout["schema"]), layout["key"]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelcast.session import shared_folder
 from panelcast.sources.folders import Folder, Versions
+from panelcast.sources.keyed_table import KeyedTable, current_rows, is_keyed
 
 RUN_SCHEMA = """
     job string, run_name string, logged_at timestamp_ltz,
@@ -40,6 +41,9 @@ class Workspace:
     def model_versions(self, name: str) -> Versions:
         return Versions(self.folder / f"models/{name}")
 
+    def keyed_table(self, name: str, key: list[str]) -> KeyedTable:
+        return KeyedTable(self.table_versions(name), key)
+
     def write(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store a table's next version and return it as read back, free of the lineage that made it."""
         with self.table_versions(name).add() as version:
@@ -56,7 +60,9 @@ class Workspace:
         return self.table_versions(name).latest_number() is not None
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.table_versions(name).latest().path)
+        """A table's current rows."""
+        version = self.table_versions(name).latest()
+        return current_rows(version) if is_keyed(version) else self.spark.read.parquet(version.path)
 
     def save_model(self, name: str, model: Saveable) -> Folder:
         """Store a model's next version, which replaces the last one for everyone who loads the latest."""

@@ -16,7 +16,6 @@ from panelcast.operators.updates import superseding_updates
 from panelcast.plans.linear import MODEL_NAME
 from panelcast.plans.maintenance import current_history
 from panelcast.session import concurrently
-from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.registry import latest_model
 from panelcast.sources.tables import Source, Tables
 from panelcast.sources.workspace import Workspace
@@ -60,7 +59,7 @@ def stream_forecast_refresh(
         partial(current_history, workspace, tables.sales),
         partial(_serving_model, tables, workspace, model_name, cutoff),
     )
-    forecasts = KeyedTable(workspace.table_versions("current_forecasts"), SERIES)
+    forecasts = workspace.keyed_table("current_forecasts", SERIES)
     forecasts.create(_latest_forecasts(history.read(), model).schema)
 
     def refresh(updates: DataFrame, _: int) -> None:
@@ -96,7 +95,7 @@ def stream_late_arrivals(
             F.max(F.datediff("received_day", "week_date")).alias("max_delay_days"),
         )
     )
-    stored = KeyedTable(workspace.table_versions("late_arrivals"), key)
+    stored = workspace.keyed_table("late_arrivals", key)
     stored.create(counts.schema)
     drain(counts, workspace, "stream_late_arrivals", lambda changed, _: stored.upsert(changed), mode="update")
     return stored.read()
