@@ -10,6 +10,7 @@ SEASON_WEEKS = 52
 INPUT_WEEKS = 52
 HORIZON = 43
 SEED = 42
+PREVIEW_ROWS = 5
 
 # The shortest training panels, in weeks, that get a model of their own.
 MIN_TREND_WEEKS = 60

@@ -13,9 +13,9 @@ def array_mean(values: Column | str) -> Column:
 
 
 def sorted_median(ordered: Column | str) -> Column:
-    """The median of an array that is already sorted; the middle two are averaged."""
-    size = F.size(ordered)
-    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
+    """The median of an array that is already sorted; the middle two are averaged. It is 0 if there is none."""
+    lower, upper = (F.get(ordered, F.shiftright(F.size(ordered) - less, 1)) for less in (1, 0))
+    return F.coalesce((lower + upper) / 2, F.lit(0.0))
 
 
 def population_spread(values: Column | str, mean: Column) -> Column:

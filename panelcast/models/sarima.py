@@ -32,17 +32,17 @@ class Sarima:
     max_iterations: int = 50
     min_weeks: int = MIN_SARIMA_WEEKS
 
-    def forecast(self, history: Column | str, horizon: int) -> Column:
+    def forecast(self, history: Column | str, min_steps: Column | str) -> Column:
         """A struct of ``yhats`` and ``failure``. A series that cannot be fitted gets a reason, not an exception."""
 
-        def fit_batch(histories: pa.Array) -> pa.Array:
+        def fit_batch(histories: pa.Array, steps: pa.Array) -> pa.Array:
             with np.errstate(all="ignore"):
-                yhats, failures = self.fit_and_forecast(*to_padded_matrix(histories), horizon)
+                yhats, failures = self.fit_and_forecast(*to_padded_matrix(histories), steps.to_numpy().max())
             failed = failures != ""
             fields = [to_lists(yhats, failed), pa.array(failures, pa.string(), mask=~failed)]
             return pa.StructArray.from_arrays(fields, ["yhats", "failure"])
 
-        return batch_function(fit_batch, "struct<yhats: array<double>, failure: string>")(history)
+        return batch_function(fit_batch, "struct<yhats: array<double>, failure: string>")(history, min_steps)
 
     def fit_and_forecast(self, sales: np.ndarray, lengths: np.ndarray, horizon: int) -> tuple[np.ndarray, np.ndarray]:
         """Forecasts for the rows of a matrix, each valid up to its length, and a reason for each that failed."""

@@ -30,17 +30,17 @@ class TrendSeason:
     season_scale: float = 10.0
     min_weeks: int = MIN_TREND_WEEKS
 
-    def forecast(self, history: Column | str, horizon: int) -> Column:
+    def forecast(self, history: Column | str, min_steps: Column | str) -> Column:
         """The array of steps that follows each history, from a model of that history alone."""
 
-        def fit_batch(histories: pa.Array) -> pa.Array:
-            sales, lengths = to_padded_matrix(histories)
+        def fit_batch(histories: pa.Array, steps: pa.Array) -> pa.Array:
+            (sales, lengths), horizon = to_padded_matrix(histories), steps.to_numpy().max()
             yhats = np.empty((len(sales), horizon))
             for length in np.unique(lengths):
                 yhats[lengths == length] = self.fit_and_forecast(sales[lengths == length, :length], horizon)
             return to_lists(yhats)
 
-        return batch_function(fit_batch, "array<double>")(history)
+        return batch_function(fit_batch, "array<double>")(history, min_steps)
 
     def fit_and_forecast(self, sales: np.ndarray, horizon: int) -> np.ndarray:
         """Forecasts for the rows of a matrix.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import SERIES, SERIES_WEEK
 from panelcast.functions.dates import is_before
+from panelcast.operators.joins import fits_broadcast
 
 
 def by_series() -> WindowSpec:
@@ -29,7 +30,8 @@ def observations(sales: DataFrame) -> DataFrame:
 
 def observation_arrays(sales: DataFrame) -> DataFrame:
     """One row per series; ``weeks`` holds its ``week_date``, ``weekly_sales`` and ``is_holiday`` by date."""
-    week = F.struct("week_date", "weekly_sales", "is_holiday")
+    # No null is left to replace. Saying so in the type lets Spark sort and copy the sales as primitives.
+    week = F.struct("week_date", F.coalesce("weekly_sales", F.lit(0.0)).alias("weekly_sales"), "is_holiday")
     recorded = sales.where(F.col("weekly_sales").isNotNull())
     return recorded.groupBy(SERIES).agg(F.sort_array(F.collect_set(week)).alias("weeks"))
 
@@ -59,5 +61,16 @@ def split_observation_arrays(sales: DataFrame, cutoff: date) -> DataFrame:
 
 
 def of_series(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of those series that occur in ``wanted``."""
+    """The rows, which must be free of copies, of those series that occur in ``wanted``."""
     return rows.join(wanted.select(SERIES).distinct(), SERIES, "left_semi")
+
+
+def observations_of(sales: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The observations of those series that occur in ``wanted``.
+
+    Few series are picked out at the scan. Many need a shuffle, which must not see the copies.
+    """
+    series = wanted.select(SERIES).distinct()
+    if fits_broadcast(series):
+        return observations_by_series(sales.join(F.broadcast(series), SERIES, "left_semi"))
+    return of_series(observations_by_series(sales), series)

@@ -27,8 +27,10 @@ def join_in_lanes(
     copies = per_key.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
     if "lanes" in per_key.columns:
         copies = copies.where(F.getbit("lanes", "lane") == 1).drop("lanes")
-    # Spark's size estimate overlooks the copies, so it must not choose to broadcast them.
-    return rows.withColumn("lane", lane).join(copies.hint("merge"), [*keys, "lane"], how).drop("lane")
+    else:
+        # Spark's size estimate overlooks the copies, so it must not choose to broadcast them.
+        copies = copies.hint("merge")
+    return rows.withColumn("lane", lane).join(copies, [*keys, "lane"], how).drop("lane")
 
 
 def fits_broadcast(frame: DataFrame) -> bool:

@@ -68,24 +68,20 @@ def panel_arrays(sales: DataFrame, cutoff: date | None = None, min_weeks: int =
     holds the observed Fridays from it on.
     """
     spans = observation_arrays(sales.where(is_friday("week_date"))).withColumns(
-        {"first_date": F.get("weeks", 0)["week_date"], "final_date": F.element_at("weeks", -1)["week_date"]}
+        {"first_date": _date_at(0), "final_date": _date_at(F.size("weeks") - 1)}
     )
-
-    def with_gap_before(week: Column, at: Column) -> Column:
-        n_missing = F.when(at > 0, _missing_weeks(F.get("weeks", at - 1)["week_date"], week["week_date"]))
-        return F.concat(F.array_repeat(F.lit(0.0), F.coalesce(n_missing, F.lit(0))), F.array(week["weekly_sales"]))
-
     columns = {
         "last_date": weeks_after("first_date", F.col("n_weeks") - 1),
-        "history": F.slice(F.flatten(F.transform("weeks", with_gap_before)), 1, F.col("n_weeks")),
+        "history": F.slice(_runs_with_gaps(), 1, F.col("n_weeks")),
     }
     if cutoff is not None:
         columns["actuals"] = F.filter("weeks", lambda week: ~is_before(cutoff, week["week_date"]))
     return (
         spans.withColumn("n_weeks", _panel_length(cutoff))
         .where(F.col("n_weeks") >= min_weeks)
+        .withColumn("run_starts", _run_starts())
         .withColumns(columns)
-        .drop("weeks", "final_date")
+        .select(*SERIES, "first_date", "n_weeks", *columns)
     )
 
 
@@ -182,6 +178,28 @@ def gaps(sales: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+def _date_at(place: Column | int) -> Column:
+    return F.get("weeks", place)["week_date"]
+
+
+def _run_starts() -> Column:
+    """The places in a series' ``weeks`` at which a run of successive weeks begins."""
+    places = F.sequence(F.lit(0), F.size("weeks") - 1)
+    return F.filter(places, lambda at: (at == 0) | (F.datediff(_date_at(at), _date_at(at - 1)) != 7))
+
+
+def _runs_with_gaps() -> Column:
+    """A series' sales, copied run by run, each followed by a zero for every week until the next run."""
+
+    def run_and_gap(start: Column, run_no: Column) -> Column:
+        end = F.coalesce(F.get("run_starts", run_no + 1), F.size("weeks"))
+        n_missing = F.coalesce(_missing_weeks(_date_at(end - 1), _date_at(end)), F.lit(0))
+        run = F.slice("weeks", start + 1, end - start)["weekly_sales"]
+        return F.concat(run, F.array_repeat(F.lit(0.0), n_missing))
+
+    return F.flatten(F.transform("run_starts", run_and_gap))
+
+
 def _panel_length(cutoff: date | None) -> Column:
     """How many Fridays from ``first_date`` to ``final_date`` lie before the cutoff."""
     end = F.col("final_date")

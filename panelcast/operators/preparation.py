@@ -1,5 +1,6 @@
 """Turning tree features into numeric vectors, with statistics that are fitted once and then only applied."""
 
+import math
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -7,8 +8,8 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import NUMERIC_FEATURES, TREE_FEATURES
 from panelcast.functions.keys import type_category
-from panelcast.operators.quantiles import exact_medians
-from panelcast.session import cached, concurrently
+from panelcast.operators.quantiles import Distribution, distributions
+from panelcast.session import cached
 from panelcast.sources.folders import Folder
 
 MAX_CATEGORIES = 10_000
@@ -25,6 +26,14 @@ class FeatureStatistics:
     mean_value: float
     scale_value: float
 
+    @classmethod
+    def of(cls, feature: str, known: Distribution, n_rows: int) -> "FeatureStatistics":
+        """Pool the known values with one copy of their median for every other row."""
+        fill, n_missing = known.quantiles[0] or 0.0, n_rows - known.n_values
+        filled_share, shift = n_missing / max(n_rows, 1), fill - known.mean
+        variance = (1 - filled_share) * (known.variance + filled_share * shift**2)
+        return cls(feature, n_missing, fill, known.mean + filled_share * shift, math.sqrt(variance) or 1.0)
+
     def standardised(self) -> Column:
         filled = F.coalesce(F.col(self.feature).cast("double"), F.lit(self.fill_value))
         return (filled - self.mean_value) / self.scale_value
@@ -44,7 +53,10 @@ class Preparation:
     @classmethod
     def fit(cls, rows: DataFrame) -> "Preparation":
         with cached(rows.select(TREE_FEATURES)) as features:
-            return cls(_numeric_statistics(features), _store_types(features))
+            store_types = _rows_per_store_type(features)
+            known = distributions(features, NUMERIC_FEATURES, [0.5])
+        n_rows = sum(store_types.values())
+        return cls([FeatureStatistics.of(name, known[name], n_rows) for name in known], list(store_types))
 
     def feature_values(self) -> Column:
         """A row's vector as an array. A store type that training never saw sets no indicator."""
@@ -60,24 +72,8 @@ class Preparation:
         return cls([FeatureStatistics(**entry) for entry in saved["numeric"]], saved["store_types"])
 
 
-def _numeric_statistics(features: DataFrame) -> list[FeatureStatistics]:
-    fills = {name: median or 0.0 for name, median in exact_medians(features, NUMERIC_FEATURES).items()}
-
-    def moments(name: str) -> Column:
-        filled = F.coalesce(F.col(name).cast("double"), F.lit(fills[name]))
-        varies = F.min(filled) < F.max(filled)
-        return F.struct(
-            F.count_if(F.col(name).isNull()).alias("n_missing"),
-            F.when(varies, F.avg(filled)).otherwise(fills[name]).alias("mean_value"),
-            F.when(varies, F.stddev_pop(filled)).otherwise(1.0).alias("scale_value"),
-        ).alias(name)
-
-    fitted = features.agg(*map(moments, NUMERIC_FEATURES)).first()
-    return [FeatureStatistics(name, fill_value=fills[name], **fitted[name].asDict()) for name in NUMERIC_FEATURES]
-
-
-def _store_types(features: DataFrame) -> list[str]:
-    categories = features.select(type_category().alias("name")).distinct().orderBy("name").take(MAX_CATEGORIES + 1)
-    if len(categories) > MAX_CATEGORIES:
+def _rows_per_store_type(features: DataFrame) -> dict[str, int]:
+    counts = features.groupBy(type_category().alias("name")).count().orderBy("name").take(MAX_CATEGORIES + 1)
+    if len(counts) > MAX_CATEGORIES:
         raise ValueError(f"store_type has over {MAX_CATEGORIES} values, too many for one indicator each.")
-    return [category.name for category in categories]
+    return dict(counts)

@@ -97,12 +97,11 @@ def _faults(
     value_checks: Mapping[str, Column],
 ) -> DataFrame:
     """Check each key once, then fetch the rows of the suspect keys. Lowest ``seniority`` is a key's first row."""
-    rows = table.groupBy(table.columns).agg(F.count("*").alias("copies")).withColumn("seniority", seniority)
-    lane = lane_of("seniority")
-    keys = rows.groupBy(key).agg(
-        (F.sum("copies") > 1).alias("repeated"),
+    lane = lane_of(seniority)
+    keys = table.groupBy(key).agg(
+        (F.count("*") > 1).alias("repeated"),
         F.bool_or(_any(value_checks)).alias("bad_value"),
-        F.min("seniority").alias("first_row"),
+        F.min(seniority).alias("first_row"),
         lanes_in_use(lane),
     )
     keys = lookup(keys, _listed(stores), ["store"], spread_by=key)
@@ -113,8 +112,9 @@ def _faults(
     suspects = keys.where(F.col("repeated") | F.col("bad_value") | _any(key_checks))
 
     n_bad = {name: F.when(fails, F.col("copies")) for name, fails in {**key_checks, **value_checks}.items()}
-    n_bad["repeated_key"] = F.col("copies") - (F.col("seniority") == F.col("first_row")).cast("int")
+    n_bad["repeated_key"] = F.col("copies") - (seniority == F.col("first_row")).cast("int")
     outcomes = F.create_map(*[part for name, count in n_bad.items() for part in (F.lit(name), count)])
+    rows = table.groupBy(table.columns).agg(F.count("*").alias("copies"))
     return (
         join_in_lanes(rows, suspects, key, lane, "inner")
         .select(*table.columns, F.explode(outcomes).alias("check_name", "n_bad"))

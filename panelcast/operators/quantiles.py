@@ -15,47 +15,57 @@ from pyspark.sql import functions as F
 
 from panelcast.session import cached
 
+FIRST_PASS_BUCKETS = 1 << 13
 BUCKETS_PER_PASS = 1 << 17
-FIRST_BUCKETS_PER_LOG = 64
 SKETCH_ACCURACY = 10_000
 
 
+class Distribution(NamedTuple):
+    """A column's non-null values: their count, mean, population variance and the quantiles asked for."""
+
+    n_values: int
+    mean: float
+    variance: float
+    quantiles: list[float | None]
+
+
 class _Range(NamedTuple):
-    """The values of a column from ``low`` to ``high``: how many rows hold one, and the weight below them."""
+    """The values of a column from ``low`` to ``high``: how many rows hold one, and how many values lie below."""
 
     column: str
     low: float = -math.inf
     high: float = math.inf
-    n_rows: int | None = None
-    weight_below: int = 0
-
-    def bucket(self) -> Column:
-        """A number that never falls as the value rises, and takes a bounded count of values in this range."""
-        value = F.col(self.column)
-        if self.n_rows is None:
-            return F.signum(value) * F.ceil(F.log1p(F.abs(value)) * FIRST_BUCKETS_PER_LOG)
-        if self.n_rows <= BUCKETS_PER_PASS:
-            return value
-        return F.floor((value - self.low) / (self.high - self.low) * BUCKETS_PER_PASS).cast("double")
+    n_rows: int = 0
+    n_below: int = 0
 
 
 class _Histogram(NamedTuple):
-    """The non-empty buckets of a range, in order. ``below`` has one entry more, for the end of the range."""
+    """The non-empty buckets of a range, in order."""
 
-    column: str
+    span: _Range
     lows: np.ndarray
     highs: np.ndarray
     n_rows: np.ndarray
-    below: np.ndarray
+    n_values: np.ndarray
+    means: np.ndarray
+    variances: np.ndarray
 
     def holding(self, rank: int) -> _Range:
-        at = np.searchsorted(self.below, rank, side="right") - 1
+        """The bucket with the value of a rank, narrowed to a point if that value is its first or last."""
+        below = np.cumsum(np.append(self.span.n_below, self.n_values))
+        at = np.searchsorted(below, rank, side="right") - 1
         low, high = float(self.lows[at]), float(self.highs[at])
-        if rank == self.below[at]:
+        if rank == below[at]:
             high = low
-        elif rank == self.below[at + 1] - 1:
+        elif rank == below[at + 1] - 1:
             low = high
-        return _Range(self.column, low, high, int(self.n_rows[at]), int(self.below[at]))
+        return _Range(self.span.column, low, high, int(self.n_rows[at]), int(below[at]))
+
+    def moments(self) -> tuple[int, float, float]:
+        n_rows = int(self.n_rows.sum())
+        shares = self.n_rows / max(n_rows, 1)
+        mean = float(shares @ self.means)
+        return n_rows, mean, float(shares @ (self.variances + (self.means - mean) ** 2))
 
 
 def exact_quantiles(
@@ -66,68 +76,20 @@ def exact_quantiles(
     Quantile p lies at position p * (n - 1) of the sorted values, interpolated linearly. ``copies`` names a
     column that says how many times a row counts.
     """
-    weight = F.col(copies) if copies else F.lit(1)
-    narrow = frame.select(*[F.col(name).cast("double") for name in columns], weight.alias("_weight"))
-    with cached(narrow) as values:
-        positions, ranges = {}, {}
-        for histogram in _histograms(values, [_Range(name) for name in columns]).values():
-            n_values = int(histogram.below[-1])
-            if n_values:
-                positions[histogram.column] = [share * (n_values - 1) for share in shares]
-                ranks = {side(at) for at in positions[histogram.column] for side in (math.floor, math.ceil)}
-                ranges |= {(histogram.column, rank): histogram.holding(rank) for rank in ranks}
-        while undecided := {span for span in ranges.values() if span.low < span.high}:
-            closer = _histograms(values, sorted(undecided))
-            ranges = {
-                (name, rank): closer[span].holding(rank) if span in closer else span
-                for (name, rank), span in ranges.items()
-            }
-
-    def interpolated(name: str, at: float) -> float:
-        lower, upper = ranges[name, math.floor(at)].low, ranges[name, math.ceil(at)].low
-        return lower + (upper - lower) * (at % 1)
-
-    return {
-        name: [interpolated(name, at) for at in positions[name]] if name in positions else [None] * len(shares)
-        for name in columns
-    }
+    with cached(frame.select(*columns, *([copies] if copies else []))) as rows:
+        overview = _histograms(rows, [_Range(name) for name in columns], _magnitude_bucket(), copies)
+        return _narrow_down(rows, overview, shares, copies)
 
 
 def exact_medians(frame: DataFrame, columns: Sequence[str], copies: str | None = None) -> dict[str, float | None]:
     return {name: median for name, (median,) in exact_quantiles(frame, columns, [0.5], copies).items()}
 
 
-def _histograms(values: DataFrame, spans: list[_Range]) -> dict[_Range, _Histogram]:
-    """One pass that counts the values of all ranges into their buckets."""
-    entries = [
-        F.when(
-            F.col(span.column).between(span.low, span.high),
-            F.struct(F.col(span.column).alias("value"), span.bucket().alias("bucket")),
-        )
-        for span in spans
-    ]
-    buckets = (
-        values.select("_weight", F.posexplode(F.array(*entries)).alias("span_no", "entry"))
-        .where(F.col("entry").isNotNull())
-        .groupBy("span_no", "entry.bucket")
-        .agg(
-            F.min("entry.value").alias("low"),
-            F.max("entry.value").alias("high"),
-            F.count("*").alias("n_rows"),
-            F.sum("_weight").alias("weight"),
-        )
-        .toArrow()
-        .sort_by("low")
-    )
-    span_no, lows, highs, n_rows, weights = (
-        buckets[name].to_numpy() for name in ("span_no", "low", "high", "n_rows", "weight")
-    )
-    histograms = {}
-    for number, span in enumerate(spans):
-        own = span_no == number
-        below = np.cumsum(np.append(span.weight_below, weights[own]))
-        histograms[span] = _Histogram(span.column, lows[own], highs[own], n_rows[own], below)
-    return histograms
+def distributions(rows: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> dict[str, Distribution]:
+    """Exact quantiles and, from the same passes, the moments of each column. ``rows`` should be cached."""
+    overview = _histograms(rows, [_Range(name) for name in columns], _magnitude_bucket(), None)
+    quantiles = _narrow_down(rows, overview, shares, None)
+    return {name: Distribution(*whole.moments(), quantiles[name]) for name, whole in zip(columns, overview, strict=True)}
 
 
 def percentile_sketch(value: Column | str, percents: Sequence[int]) -> Column:
@@ -147,3 +109,69 @@ def percentile_rows(sketch: Column, percents: Sequence[int]) -> Column:
         for at, percent in enumerate(percents)
     ]
     return F.inline(F.array(*rows))
+
+
+def _narrow_down(
+    rows: DataFrame, overview: list[_Histogram], shares: Sequence[float], copies: str | None
+) -> dict[str, list[float | None]]:
+    """Close in on the ranks on both sides of each quantile, all of them in the same passes."""
+    positions, ranges = {}, {}
+    for whole in overview:
+        name, n_values = whole.span.column, int(whole.n_values.sum())
+        positions[name] = [share * (n_values - 1) for share in shares if n_values]
+        ranks = {side(at) for at in positions[name] for side in (math.floor, math.ceil)}
+        ranges |= {(name, rank): whole.holding(rank) for rank in ranks}
+    while undecided := sorted({span for span in ranges.values() if span.low < span.high}):
+        closer = {part.span: part for part in _histograms(rows, undecided, _even_bucket(undecided), copies)}
+        ranges |= {(name, rank): closer[span].holding(rank) for (name, rank), span in ranges.items() if span in closer}
+
+    def interpolated(name: str, at: float) -> float:
+        lower, upper = ranges[name, math.floor(at)].low, ranges[name, math.ceil(at)].low
+        return lower + (upper - lower) * (at % 1)
+
+    return {name: [interpolated(name, at) for at in ats] or [None] * len(shares) for name, ats in positions.items()}
+
+
+def _magnitude_bucket() -> Column:
+    """Buckets for values of unknown size: a sixteenth root, squeezed into a fixed count, is nearly logarithmic."""
+    root = F.sqrt(F.sqrt(F.sqrt(F.sqrt(F.abs("value")))))
+    return F.signum("value") * F.ceil(FIRST_PASS_BUCKETS * (1 - 1 / (1 + root)))
+
+
+def _even_bucket(spans: list[_Range]) -> Column:
+    """Equally wide buckets within each range; a range with few enough rows gets one bucket per value."""
+    value = bucket = F.col("value")
+    for number, span in enumerate(spans):
+        if span.n_rows > BUCKETS_PER_PASS:
+            place = F.floor((value - span.low) / (span.high - span.low) * BUCKETS_PER_PASS)
+            bucket = F.when(F.col("span_no") == number, place).otherwise(bucket)
+    return bucket
+
+
+def _histograms(rows: DataFrame, spans: list[_Range], bucket: Column, copies: str | None) -> list[_Histogram]:
+    """One pass that counts the values of all ranges into buckets. ``bucket`` must never fall as ``value`` rises."""
+    values = [F.col(span.column).cast("double") for span in spans]
+    inside = [F.when(value.between(span.low, span.high), value) for value, span in zip(values, spans, strict=True)]
+    weight = F.col(copies) if copies else F.lit(1)
+    buckets = (
+        rows.select(weight.alias("weight"), F.posexplode(F.array(*inside)).alias("span_no", "value"))
+        .where(F.isnotnull("value"))
+        .groupBy("span_no", bucket)
+        .agg(
+            F.min("value").alias("lows"),
+            F.max("value").alias("highs"),
+            F.count("*").alias("n_rows"),
+            F.sum("weight").alias("n_values"),
+            F.avg("value").alias("means"),
+            F.var_pop("value").alias("variances"),
+        )
+        # The mean of equal values must be exactly that value, whatever their sum came to.
+        .withColumn("means", F.least(F.greatest("means", "lows"), "highs"))
+        .toArrow()
+        .sort_by("lows")
+    )
+    span_no = buckets["span_no"].to_numpy()
+    return [
+        _Histogram(span, *[buckets[field].to_numpy()[span_no == number] for field in _Histogram._fields[1:]])
+        for number, span in enumerate(spans)
+    ]

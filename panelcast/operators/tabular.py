@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import DRIFTING, SERIES, SERIES_WEEK, TREE_FEATURES
 from panelcast.functions.dates import trading_week_columns
 from panelcast.operators.enrich import attach_agreeing_covariates, attach_stores
-from panelcast.operators.history import by_series, observations, observations_by_series
+from panelcast.operators.history import by_series, observation_arrays, observations_by_series
 
 FEATURE_ROW = [*SERIES_WEEK, *(name for name in TREE_FEATURES if name not in SERIES)]
 
@@ -47,7 +47,15 @@ def single_request_features(
 
 
 def _timeline(requests: DataFrame, sales: DataFrame, features: DataFrame) -> DataFrame:
-    history = observations(sales).select(*SERIES_WEEK, "is_holiday", F.lit(False).alias("is_request"))
+    """The requests and the observations that can precede one, usually just the last of each series."""
+    earliest = requests.groupBy(SERIES).agg(F.min("week_date").alias("earliest"))
+    n_earlier = F.size(F.filter("weeks", lambda week: week["week_date"] <= F.col("earliest")))
+    history = (
+        observation_arrays(sales)
+        .join(earliest, SERIES)
+        .select(*SERIES, F.inline(F.slice("weeks", F.greatest(n_earlier, F.lit(1)), F.size("weeks"))))
+        .select(*SERIES_WEEK, "is_holiday", F.lit(False).alias("is_request"))
+    )
     both = requests.withColumn("is_request", F.lit(True)).unionByName(history, allowMissingColumns=True)
     return attach_agreeing_covariates(both, features)
 

@@ -1,9 +1,9 @@
 """Applying late rows and corrections to the sales history, and following their effect on derived tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.columns import SERIES_WEEK
+from panelcast.columns import SERIES, SERIES_WEEK
 from panelcast.operators.history import distinct_sales
 
 VALUES = ["weekly_sales", "is_holiday"]
@@ -40,10 +40,22 @@ def superseding_updates(history: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def updated_sales(sales: DataFrame, winners: DataFrame) -> DataFrame:
-    """The sales rows with each winning update, one per key, in place of that key's exported rows."""
-    untouched = sales.join(winners, SERIES_WEEK, "left_anti").select(*SERIES_WEEK, *VALUES)
-    return untouched.union(winners.select(untouched.columns))
+def rows_near_updates(observed: DataFrame, winners: DataFrame) -> DataFrame:
+    """The winning updates, one per key, with the observations just before and after them.
+
+    An update and the row after it are ``affected``. The rows before are what their changes are measured from.
+    """
+    exported = observed.select(*SERIES_WEEK, *VALUES, F.lit(False).alias("is_update"))
+    timeline = exported.union(winners.select(*SERIES_WEEK, *VALUES, F.lit(True)))
+    update_last = Window.partitionBy(SERIES).orderBy("week_date", "is_update")
+    affected = F.col("is_update") | F.lag("is_update", default=False).over(update_last)
+    return (
+        timeline.withColumn("replaced", F.lead("week_date").over(update_last).eqNullSafe(F.col("week_date")))
+        .where(~F.col("replaced"))
+        .withColumns({"affected": affected, "precedes_update": F.lead("is_update").over(update_last)})
+        .where(F.col("affected") | F.col("precedes_update"))
+        .select(*SERIES_WEEK, *VALUES, "affected")
+    )
 
 
 def differences(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:

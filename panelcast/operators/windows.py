@@ -54,7 +54,7 @@ def decomposed(windows: DataFrame) -> DataFrame:
 
 def with_robust_scale(windows: DataFrame) -> DataFrame:
     """Add the inputs' median as ``center`` and their median absolute deviation, or 1 for 0, as ``spread``."""
-    distances = F.sort_array(F.transform("inputs", lambda value: F.abs(value - F.col("center"))))
+    distances = F.sort_array(F.transform("ordered", lambda value: F.abs(value - F.col("center"))))
     return (
         windows.withColumn("ordered", F.sort_array("inputs"))
         .withColumn("center", sorted_median("ordered"))

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import COVARIATES, SERIES_WEEK
-from panelcast.defaults import CUTOFF
+from panelcast.columns import COVARIATES, SERIES, SERIES_WEEK
+from panelcast.defaults import CUTOFF, PREVIEW_ROWS
 from panelcast.functions.dates import is_before
 from panelcast.operators.enrich import attach_covariates, merged_sources
 from panelcast.operators.history import observations
@@ -16,7 +16,6 @@ from panelcast.operators.quantiles import percentile_rows, percentile_sketch
 from panelcast.sources.tables import Source, Tables
 from panelcast.sources.workspace import Workspace
 
-PREVIEW_ROWS = 5
 QUARTILES = [25, 50, 75]
 
 
@@ -29,10 +28,9 @@ def explore_sales_report(
     change a count, and Spark leaves them out of the report's plan.
     """
     tables = Tables(spark, source)
-    observed, stores = observations(tables.sales), tables.stores.dropDuplicates(["store"])
-    preview = merged_sources(observed.orderBy(SERIES_WEEK).limit(PREVIEW_ROWS), stores, tables.features)
-    Workspace(spark, output).write("merged_preview", preview.orderBy(SERIES_WEEK))
-    return sales_report(merged_sources(observed, stores, tables.features), cutoff)
+    Workspace(spark, output).write("merged_preview", _first_merged_rows(tables))
+    merged = merged_sources(observations(tables.sales), tables.stores.dropDuplicates(["store"]), tables.features)
+    return sales_report(merged, cutoff)
 
 
 def holiday_lift_by_dept(spark: SparkSession, source: Source) -> DataFrame:
@@ -62,3 +60,12 @@ def approx_training_quantiles(spark: SparkSession, source: Source, *, cutoff: da
         .select(F.explode_outer("sketches").alias("column_name", "sketch"))
         .select("column_name", percentile_rows(F.col("sketch"), QUARTILES))
     )
+
+
+def _first_merged_rows(tables: Tables) -> DataFrame:
+    """The first rows lie within as many first series. Naming those lets every scan skip the rest."""
+    leading = tables.sales.dropna(subset="weekly_sales").select(SERIES).distinct().orderBy(SERIES).take(PREVIEW_ROWS)
+    in_stores, in_depts = (F.col(name).isin([series[name] for series in leading]) for name in SERIES)
+    observed = observations(tables.sales.where(in_stores & in_depts))
+    merged = merged_sources(observed, tables.stores.where(in_stores), tables.features.where(in_stores))
+    return merged.orderBy(SERIES_WEEK).limit(PREVIEW_ROWS)

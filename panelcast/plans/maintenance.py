@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import DELTAS, SERIES_WEEK
-from panelcast.operators.history import of_series
+from panelcast.operators.history import observations_of, of_series
 from panelcast.operators.tabular import training_features
-from panelcast.operators.updates import VALUES, differences, superseding_updates, tracked_history, updated_sales
+from panelcast.operators.updates import VALUES, differences, rows_near_updates, superseding_updates, tracked_history
+from panelcast.session import concurrently
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.tables import Source, Tables
 from panelcast.sources.workspace import Workspace
@@ -42,21 +43,29 @@ def upsert_history(spark: SparkSession, source: Source, *, output: str | None =
 def refresh_tabular_features(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Bring the stored tree features, ``current_features``, up to date and return the rows that changed.
 
-    An update can also change the deltas of its series' next observation, but never another series. So only the
-    series named in the updates are rebuilt and compared with what is stored. Each key's winning update is kept in
-    ``feature_updates``, so a later run need only be given the new part of the feed.
+    An update can change its own row and the deltas of the series' next observation, so only those are rebuilt and
+    compared with what is stored. Each key's winning update is kept in ``feature_updates``; a later run need only
+    be given the new part of the feed.
     """
     tables, workspace = Tables(spark, source), Workspace(spark, output)
-    features_of = partial(training_features, stores=tables.stores, features=tables.features)
     stored = workspace.keyed_table("current_features", SERIES_WEEK)
-    if not stored.exists():
-        stored.replace(features_of(tables.sales))
-    applied = workspace.keyed_table("feature_updates", SERIES_WEEK)
-    applied.create(tables.updates.schema)
-    applied.upsert(superseding_updates(applied.read(), tables.updates))
 
-    touched = partial(of_series, wanted=tables.updates)
-    rebuilt = features_of(updated_sales(touched(tables.sales), touched(applied.read())))
-    changes = workspace.write("feature_changes", differences(touched(stored.read()), rebuilt, SERIES_WEEK))
+    def build_once() -> None:
+        if not stored.exists():
+            stored.replace(training_features(tables.sales, tables.stores, tables.features))
+
+    _, nearby = concurrently(spark, build_once, partial(_rows_to_rebuild, tables, workspace))
+    affected = nearby.where("affected")
+    old = stored.read().join(affected, SERIES_WEEK, "left_semi")
+    new = training_features(nearby, tables.stores, tables.features).join(affected, SERIES_WEEK, "left_semi")
+    changes = workspace.write("feature_changes", differences(old, new, SERIES_WEEK))
     stored.apply(changes.withColumn("deleted", F.col("outcome") == "deleted"))
     return changes.select(*SERIES_WEEK, "outcome", *VALUES, *DELTAS)
+
+
+def _rows_to_rebuild(tables: Tables, workspace: Workspace) -> DataFrame:
+    applied = workspace.keyed_table("feature_updates", SERIES_WEEK)
+    applied.create(tables.updates.schema)
+    applied.upsert(superseding_updates(applied.read(), tables.updates))
+    nearby = rows_near_updates(observations_of(tables.sales, tables.updates), of_series(applied.read(), tables.updates))
+    return workspace.write("rows_near_updates", nearby)

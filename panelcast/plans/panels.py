@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import ECONOMIC_INDICES, PAST_COVARIATES, SERIES, SERIES_WEEK, STORE_ATTRIBUTES
-from panelcast.defaults import CUTOFF, MIN_SARIMA_WEEKS, MIN_TREND_WEEKS, SEED
+from panelcast.defaults import CUTOFF, MIN_SARIMA_WEEKS, MIN_TREND_WEEKS, PREVIEW_ROWS, SEED
 from panelcast.functions.dates import calendar_columns, is_before, is_friday
 from panelcast.functions.keys import series_id, type_code
 from panelcast.functions.metrics import holiday_weight
@@ -19,7 +19,7 @@ from panelcast.operators.enrich import (
     fill_nulls,
     index_medians,
 )
-from panelcast.operators.history import observations, split_observation_arrays
+from panelcast.operators.history import observations, observations_of, split_observation_arrays
 from panelcast.operators.horizon import future_weeks
 from panelcast.operators.ordering import with_offset
 from panelcast.operators.profiling import panel_totals
@@ -29,8 +29,6 @@ from panelcast.session import cached, concurrently
 from panelcast.sources.tables import Source, Tables
 from panelcast.sources.workspace import Workspace
 
-PREVIEW_ROWS = 5
-
 
 def enrich_panel(spark: SparkSession, source: Source) -> DataFrame:
     """Give every observation its store's attributes, its week's filled covariates and the calendar encodings.
@@ -172,7 +170,7 @@ def sample_series(
     """Draw a repeatable sample of whole eligible series, for trying a slow model out."""
     sales = Tables(spark, source).sales
     drawn = panel.draw_series(panel.eligible(panel.series_summary(sales, cutoff), MIN_TREND_WEEKS), size, seed)
-    rows = panel.panel_rows(panel.panel_arrays(sales.join(drawn, SERIES, "left_semi")))
+    rows = panel.panel_rows(panel.panel_arrays(observations_of(sales, drawn)))
     return rows.select(series_id().alias("unique_id"), *SERIES_WEEK, "y")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import SERIES
 from panelcast.defaults import CUTOFF, HORIZON, MIN_SARIMA_WEEKS, MIN_TREND_WEEKS
+from panelcast.functions.dates import weeks_between
 from panelcast.functions.forecasts import clipped, floored, sales_cap
 from panelcast.functions.metrics import matched_wmae
 from panelcast.models import baselines
@@ -60,7 +61,7 @@ def sarima_backtest(
     """
     run = Backtest("sarima_backtest", spark, source, cutoff, output)
     fits = _eligible_arrays(run, settings.min_weeks).withColumns(
-        {"cap": sales_cap(F.array_max("history")), "fit": settings.forecast("history", run.horizon)}
+        {"cap": sales_cap(F.array_max("history")), "fit": settings.forecast("history", "n_steps")}
     )
     fits = run.store("forecasts", fits.select(*SERIES, "last_date", "actuals", "cap", "fit.*"))
     skipped = fits.where(F.isnotnull("failure")).select(*SERIES, F.col("failure").alias("reason"))
@@ -81,11 +82,13 @@ def trend_seasonal_backtest(
 ) -> DataFrame:
     """Fit a bending trend and a yearly season to every eligible series and score its forecasts."""
     run = Backtest("trend_seasonal_backtest", spark, source, cutoff, output)
-    yhats = settings.forecast("history", run.horizon).alias("yhats")
+    yhats = settings.forecast("history", "n_steps").alias("yhats")
     fits = run.store("forecasts", _eligible_arrays(run, settings.min_weeks).select(*SERIES, "last_date", "actuals", yhats))
     predictions = actuals_by_date(fits).select(*SCORED_ROW, floored("yhat").alias("yhat"))
     return run.scored(predictions, settings, n_eligible=fits.count())
 
 
 def _eligible_arrays(run: Backtest, min_weeks: int) -> DataFrame:
-    return panel_arrays(run.tables.sales, run.cutoff, min_weeks).where(F.size("actuals") > 0)
+    """The long enough series that have validation rows; ``n_steps`` forecast steps reach the last of them."""
+    arrays = panel_arrays(run.tables.sales, run.cutoff, min_weeks).where(F.size("actuals") > 0)
+    return arrays.withColumn("n_steps", weeks_between("last_date", F.array_max("actuals.week_date")))

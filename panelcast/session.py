@@ -22,6 +22,8 @@ def build_session(app_name: str = "panelcast") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m")
+        .config("spark.sql.maxConcurrentOutputFileWriters", "2")
         .getOrCreate()
     )
 
