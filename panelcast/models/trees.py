@@ -10,6 +10,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.columns import SERIES, SERIES_WEEK
 from panelcast.defaults import SEED
 from panelcast.functions.forecasts import blended, floored
 from panelcast.functions.metrics import holiday_weight
@@ -18,7 +19,11 @@ from panelcast.session import cached, concurrently, shared_folder
 from panelcast.sources.folders import Folder
 
 MLLIB_MAX_DEPTH = 30
-HISTOGRAM_MEMORY_MB = 256
+# Every partition shuffles a histogram of each open node, so few large partitions beat many small ones.
+ROWS_PER_PARTITION = 1_000_000
+MIN_PARTITIONS = 4
+# Until a checkpoint cuts the lineage, every task carries the trees grown since the last one.
+TREES_PER_CHECKPOINT = 2
 
 
 @dataclass(frozen=True)
@@ -122,7 +127,7 @@ class TrainingSet:
             subsamplingRate=settings.row_fraction,
             featureSubsetStrategy=str(float(settings.column_fraction)),
             maxBins=settings.max_bins,
-            maxMemoryInMB=HISTOGRAM_MEMORY_MB,
+            checkpointInterval=TREES_PER_CHECKPOINT,
             seed=settings.seed,
         )
         return TreeModel(settings, self.preparation, estimator.fit(self.examples))
@@ -149,15 +154,22 @@ class TrainingSet:
 
 @contextmanager
 def training_set(rows: DataFrame, holiday_weighted: bool = False) -> Iterator[TrainingSet]:
-    """Fit the preparation on labelled tree features and hold the prepared rows for the block."""
-    # MLlib cuts its growing lineage every few trees, but only if there is a checkpoint folder.
+    """Fit the preparation on labelled tree features and hold the prepared rows for the block.
+
+    MLlib draws its bins and row fractions by partition and position. The rows are therefore laid out by their keys
+    and their count alone, so that the same rows give the same model wherever they were read from.
+    """
+    n_rows = rows.count()
+    if not n_rows:
+        raise ValueError("There are no observations to train the trees on.")
+    # Without a checkpoint folder, MLlib would silently skip its checkpoints.
     shared_folder(rows.sparkSession)
-    preparation = Preparation.fit(rows)
-    with cached(_examples(rows, preparation, holiday_weight() if holiday_weighted else F.lit(1))) as examples:
-        n_rows = examples.count()
-        if not n_rows:
-            raise ValueError("There are no observations to train the trees on.")
-        yield TrainingSet(preparation, examples, n_rows)
+    n_partitions = max(MIN_PARTITIONS, math.ceil(n_rows / ROWS_PER_PARTITION))
+    weight = holiday_weight() if holiday_weighted else F.lit(1)
+    with cached(rows.repartition(n_partitions, *SERIES).sortWithinPartitions(SERIES_WEEK)) as laid_out:
+        preparation = Preparation.fit(laid_out)
+        with cached(_examples(laid_out, preparation, weight)) as examples:
+            yield TrainingSet(preparation, examples, n_rows)
 
 
 def patience_end(curve: Sequence[float], patience: int) -> int | None:

@@ -1,7 +1,7 @@
 """A piecewise linear trend plus a yearly season per series (Taylor and Letham, 2018), as a penalised regression.
 
 Series of equal length share their design matrix, because harmonics span the same curves whatever the start date.
-A task factorises it once per length and then fits all those series with a few matrix products.
+A task factorises it once per length and then fits all those series together, each with its own coefficients.
 """
 
 from dataclasses import dataclass
@@ -14,20 +14,23 @@ from panelcast.defaults import MIN_TREND_WEEKS
 from panelcast.models.batches import batch_function, to_lists, to_padded_matrix
 
 DAYS_PER_YEAR = 365.25
-NOISE_UPDATES = 5
 MIN_NOISE = 1e-12
 
 
 @dataclass(frozen=True)
 class TrendSeason:
-    """The model's settings. Each scale is a prior deviation, as a share of the series' largest sales."""
+    """The model's settings.
+
+    The trend may bend at ``changepoints`` evenly spaced places within the first ``changepoint_range`` of a history.
+    Bends have a Laplace prior of scale ``changepoint_scale``, in units of the series' largest sales, so that most
+    of them vanish.
+    """
 
     changepoints: int = 25
     changepoint_range: float = 0.8
-    harmonics: int = 10
-    line_scale: float = 5.0
     changepoint_scale: float = 0.05
-    season_scale: float = 10.0
+    harmonics: int = 10
+    iterations: int = 15
     min_weeks: int = MIN_TREND_WEEKS
 
     def forecast(self, history: Column | str, min_steps: Column | str) -> Column:
@@ -45,28 +48,32 @@ class TrendSeason:
     def fit_and_forecast(self, sales: np.ndarray, horizon: int) -> np.ndarray:
         """Forecasts for the rows of a matrix.
 
-        The penalty is each series' own noise variance, re-estimated from its residuals: the noisier a series, the
-        less its trend may bend.
+        Line and season are not penalised, so they are projected out of both the sales and the bends. The bends are
+        then fitted to what remains.
         """
         n_weeks = sales.shape[1]
-        design = self.design(n_weeks, horizon)
-        basis, strengths, directions = np.linalg.svd(design[:n_weeks], full_matrices=False)
+        free, bends = self._design(n_weeks, horizon)
+        extend = free @ np.linalg.pinv(free[:n_weeks])
+        smooth, bends = sales @ extend.T, bends - extend @ bends[:n_weeks]
         sizes = np.abs(sales).max(axis=1, keepdims=True)
-        scaled = sales / np.where(sizes > 0, sizes, 1.0)
-        parts = scaled @ basis
-        out_of_reach = ((scaled - parts @ basis.T) ** 2).sum(axis=1, keepdims=True)
-        noise = np.maximum(scaled.var(axis=1, keepdims=True), MIN_NOISE)
-        for _ in range(NOISE_UPDATES):
-            held_back = ((parts * noise / (strengths**2 + noise)) ** 2).sum(axis=1, keepdims=True)
-            noise = np.maximum((out_of_reach + held_back) / n_weeks, MIN_NOISE)
-        coefficients = (parts * strengths / (strengths**2 + noise)) @ directions
-        return coefficients @ design[n_weeks:].T * sizes
-
-    def design(self, n_weeks: int, horizon: int) -> np.ndarray:
-        """One row per past and future week: the line, the bends and the harmonics, each times its prior scale."""
+        remainder = (sales - smooth[:, :n_weeks]) / np.where(sizes > 0, sizes, 1.0)
+        return smooth[:, n_weeks:] + sizes * self._bend_sizes(remainder, bends[:n_weeks]) @ bends[n_weeks:].T
+
+    def _design(self, n_weeks: int, horizon: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each past and future week, the columns of the line and the harmonics, and those of the bends."""
         week = np.arange(n_weeks + horizon)[:, None]
         time = week / max(n_weeks - 1, 1)
-        bends = np.maximum(time - np.linspace(0, self.changepoint_range, self.changepoints + 1)[1:], 0)
         angles = 2 * np.pi * 7 * week / DAYS_PER_YEAR * np.arange(1, self.harmonics + 1)
-        line, season = np.hstack([np.ones_like(time), time]), np.hstack([np.sin(angles), np.cos(angles)])
-        return np.hstack([self.line_scale * line, self.changepoint_scale * bends, self.season_scale * season])
+        bends = np.maximum(time - np.linspace(0, self.changepoint_range, self.changepoints + 1)[1:], 0)
+        return np.hstack([np.ones_like(time), time, np.sin(angles), np.cos(angles)]), bends
+
+    def _bend_sizes(self, remainder: np.ndarray, bends: np.ndarray) -> np.ndarray:
+        """Approach the most probable bends by reweighted ridge fits: small bends and noisy series are held back more."""
+        gram, moments = bends.T @ bends, (remainder @ bends)[:, :, None]
+        sizes, misses = np.full(moments.shape, self.changepoint_scale), remainder
+        for _ in range(self.iterations):
+            noise = np.maximum((misses**2).mean(axis=1), MIN_NOISE)[:, None, None]
+            prior_variance = self.changepoint_scale * np.abs(sizes)
+            sizes = np.linalg.solve(prior_variance * gram + noise * np.eye(len(gram)), prior_variance * moments)
+            misses = remainder - sizes[:, :, 0] @ bends.T
+        return sizes[:, :, 0]

@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.columns import NUMERIC_FEATURES, TREE_FEATURES
+from panelcast.columns import NUMERIC_FEATURES
 from panelcast.functions.keys import type_category
 from panelcast.operators.quantiles import Distribution, distributions
 from panelcast.session import cached
@@ -52,7 +52,7 @@ class Preparation:
 
     @classmethod
     def fit(cls, rows: DataFrame) -> "Preparation":
-        with cached(rows.select(TREE_FEATURES)) as features:
+        with cached(rows) as features:
             store_types = _rows_per_store_type(features)
             known = distributions(features, NUMERIC_FEATURES, [0.5])
         n_rows = sum(store_types.values())

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.columns import COVARIATES, SERIES_WEEK, STORE_ATTRIBUTES
+from panelcast.columns import COVARIATES, SERIES_WEEK, STORE_ATTRIBUTES, TREE_FEATURES
 from panelcast.defaults import CUTOFF
 from panelcast.functions.dates import is_before
 from panelcast.functions.metrics import holiday_weight
@@ -71,4 +71,5 @@ def _labelled_rows(tables: Tables, cutoff: date) -> DataFrame:
 def _saved_preparation(tables: Tables, cutoff: date, output: str | None) -> Preparation:
     """Fit, save and reload. Features look only backwards, so later sales need not even be read."""
     training = training_features(tables.sales.where(is_before(cutoff)), tables.stores, tables.features)
-    return Preparation.load(Workspace(tables.spark, output).save_model("preparation", Preparation.fit(training)))
+    fitted = Preparation.fit(training.select(TREE_FEATURES))
+    return Preparation.load(Workspace(tables.spark, output).save_model("preparation", fitted))
