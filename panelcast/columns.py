@@ -4,6 +4,9 @@ SERIES = ["store", "dept"]
 SERIES_WEEK = [*SERIES, "week_date"]
 STORE_WEEK = ["store", "week_date"]
 
+# What a prediction is scored against: the sales as y, and the flag that sets the row's weight.
+SCORED_ROW = [*SERIES_WEEK, "y", "is_holiday"]
+
 STORE_ATTRIBUTES = ["store_type", "store_size"]
 MARKDOWNS = ["markdown1", "markdown2", "markdown3", "markdown4", "markdown5"]
 ECONOMIC_INDICES = ["cpi", "unemployment"]

@@ -63,11 +63,11 @@ class PretrainedModel:
 
     def forecast(self, series: DataFrame) -> DataFrame:
         """Add ``yhats``: the model's steps after each ``history``, in sales units and floored at 0."""
-        load, batch_size = self.load, self.batch_size
+        load, size = self.load, self.batch_size
 
         def load_batched() -> Predictor:
             predict = load()
-            return lambda rows: np.vstack([predict(rows[at : at + batch_size]) for at in range(0, len(rows), batch_size)])
+            return lambda rows: np.vstack([predict(rows[at : at + size]) for at in range(0, len(rows), size)])
 
         center, spread = F.col("center"), F.col("spread")
         inputs = left_padded(F.col("context"), self.context_weeks, F.lit(0.0))

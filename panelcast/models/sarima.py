@@ -8,9 +8,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from panelcast.defaults import MIN_SARIMA_WEEKS, SEASON_WEEKS
+from panelcast.functions.forecasts import clipped, sales_cap
 from panelcast.models.batches import batch_function, to_lists, to_padded_matrix
 
 # Partial autocorrelations stay within this bound, which keeps a model stationary and invertible.
@@ -32,8 +34,11 @@ class Sarima:
     max_iterations: int = 50
     min_weeks: int = MIN_SARIMA_WEEKS
 
-    def forecast(self, history: Column | str, min_steps: Column | str) -> Column:
-        """A struct of ``yhats`` and ``failure``. A series that cannot be fitted gets a reason, not an exception."""
+    def forecast(self, series: DataFrame, min_steps: Column | str) -> DataFrame:
+        """Add each ``history``'s forecast as ``yhats``, kept between 0 and its ``cap`` because such models can diverge.
+
+        A series that cannot be fitted gets a reason in ``failure`` instead, and raises nothing.
+        """
 
         def fit_batch(histories: pa.Array, steps: pa.Array) -> pa.Array:
             with np.errstate(all="ignore"):
@@ -42,7 +47,10 @@ class Sarima:
             fields = [to_lists(yhats, failed), pa.array(failures, pa.string(), mask=~failed)]
             return pa.StructArray.from_arrays(fields, ["yhats", "failure"])
 
-        return batch_function(fit_batch, "struct<yhats: array<double>, failure: string>")(history, min_steps)
+        fit = batch_function(fit_batch, "struct<yhats: array<double>, failure: string>")("history", min_steps)
+        fitted = series.withColumns({"cap": sales_cap(F.array_max("history")), "fit": fit})
+        bounded = F.transform("fit.yhats", lambda yhat: clipped(yhat, "cap"))
+        return fitted.withColumns({"yhats": bounded, "failure": F.col("fit.failure")}).drop("fit")
 
     def fit_and_forecast(self, sales: np.ndarray, lengths: np.ndarray, horizon: int) -> tuple[np.ndarray, np.ndarray]:
         """Forecasts for the rows of a matrix, each valid up to its length, and a reason for each that failed."""

@@ -90,6 +90,11 @@ class TreeBlend:
     leaf: TreeModel
     weight: float
 
+    @classmethod
+    def fit(cls, rows: DataFrame, depth: BoostedTrees, leaf: BoostedTrees, weight: float) -> "TreeBlend":
+        with training_set(rows) as training:
+            return cls(*training.fit_each([depth, leaf]), weight)
+
     def predict(self, rows: DataFrame, name: str = "yhat") -> DataFrame:
         """Add both members' floored predictions, ``depth_yhat`` and ``leaf_yhat``, and their blend."""
         weights = {"depth_yhat": self.weight, "leaf_yhat": 1 - self.weight}

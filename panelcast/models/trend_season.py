@@ -68,7 +68,7 @@ class TrendSeason:
         return np.hstack([np.ones_like(time), time, np.sin(angles), np.cos(angles)]), bends
 
     def _bend_sizes(self, remainder: np.ndarray, bends: np.ndarray) -> np.ndarray:
-        """Approach the most probable bends by reweighted ridge fits: small bends and noisy series are held back more."""
+        """The most probable bends, by reweighted ridge fits: small bends and noisy series are held back more."""
         gram, moments = bends.T @ bends, (remainder @ bends)[:, :, None]
         sizes, misses = np.full(moments.shape, self.changepoint_scale), remainder
         for _ in range(self.iterations):

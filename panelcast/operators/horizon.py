@@ -1,9 +1,11 @@
 """From arrays of forecast steps, ``yhats``, to dated rows. Step k predicts the k-th week after ``last_date``."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.columns import SERIES, SERIES_WEEK
+from panelcast.columns import SCORED_ROW, SERIES, SERIES_WEEK
 from panelcast.functions.arrays import cyclic_step
 from panelcast.functions.dates import forecast_step, weeks_after
 from panelcast.functions.forecasts import nan_to_null
@@ -35,6 +37,17 @@ def actuals_by_position(forecasts: DataFrame) -> DataFrame:
     return _with_step(_actual_rows(forecasts), cyclic_step(F.col("place") + 1, F.size("yhats")))
 
 
+def zipped_steps(forecasts: Mapping[str, Column]) -> Column:
+    """Several models' arrays of steps as one array, each step a struct with a field per model."""
+    return F.arrays_zip(*[steps.alias(name) for name, steps in forecasts.items()])
+
+
+def side_by_side(series: DataFrame, forecasts: Mapping[str, Column]) -> DataFrame:
+    """One row per element of ``actuals``, with each model's forecast for its week in the column that names it."""
+    steps = series.select(*SERIES, "last_date", "actuals", zipped_steps(forecasts).alias("yhats"))
+    return actuals_by_date(steps).select(*SCORED_ROW, "yhat.*")
+
+
 def earliest_predictions(paths: DataFrame) -> DataFrame:
     """Per series and week, the ``yhat`` of the first path that covers it, even if that one is missing."""
     return (

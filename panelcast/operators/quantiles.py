@@ -89,7 +89,7 @@ def distributions(rows: DataFrame, columns: Sequence[str], shares: Sequence[floa
     """Exact quantiles and, from the same passes, the moments of each column. ``rows`` should be cached."""
     overview = _histograms(rows, [_Range(name) for name in columns], _magnitude_bucket(), None)
     quantiles = _narrow_down(rows, overview, shares, None)
-    return {name: Distribution(*whole.moments(), quantiles[name]) for name, whole in zip(columns, overview, strict=True)}
+    return {whole.span.column: Distribution(*whole.moments(), quantiles[whole.span.column]) for whole in overview}
 
 
 def percentile_sketch(value: Column | str, percents: Sequence[int]) -> Column:

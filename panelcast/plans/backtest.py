@@ -18,8 +18,6 @@ from panelcast.operators.quantiles import exact_medians
 from panelcast.sources.tables import Source, Tables
 from panelcast.sources.workspace import Workspace
 
-SCORED_ROW = [*SERIES_WEEK, "y", "is_holiday"]
-
 
 class Backtest:
     """One run of a job that trains before a cutoff and is scored from it on."""

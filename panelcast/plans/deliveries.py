@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import SERIES, SERIES_WEEK
 from panelcast.defaults import CUTOFF
-from panelcast.functions.forecasts import audit_counts, blended, clipped, floored, sales_cap
+from panelcast.functions.forecasts import audit_counts, blended, clipped, sales_cap
 from panelcast.operators.blending import member_columns
 from panelcast.operators.evaluation import FORECAST_KEY, distinct_forecasts
 from panelcast.operators.horizon import dated_steps, earliest_predictions, spread_over_requests
 from panelcast.operators.panel import series_summary
-from panelcast.operators.requests import answer_requests, first_requests
+from panelcast.operators.requests import match_predictions
 from panelcast.sources.submission import deliver_predictions
 from panelcast.sources.tables import Source, Tables
 from panelcast.sources.workspace import Workspace
@@ -41,9 +41,7 @@ def assign_horizon(spark: SparkSession, source: Source) -> DataFrame:
 def match_requests(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Answer every request from the earliest path that covers it, or with 0, and write the submission."""
     tables = Tables(spark, source)
-    matched = first_requests(tables.requests).join(earliest_predictions(tables.paths), SERIES_WEEK, "left")
-    predictions = matched.withColumn("weekly_sales", F.coalesce(floored("yhat"), F.lit(0.0)))
-    answers = answer_requests(tables.requests, predictions, ["path_id", "weekly_sales"])
+    answers = match_predictions(tables.requests, earliest_predictions(tables.paths), ["path_id"])
     return deliver_predictions(Workspace(spark, output), "match_requests", answers)
 
 

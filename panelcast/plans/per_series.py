@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import SERIES
+from panelcast.columns import SCORED_ROW, SERIES
 from panelcast.defaults import CUTOFF, HORIZON, MIN_SARIMA_WEEKS, MIN_TREND_WEEKS
 from panelcast.functions.dates import weeks_between
-from panelcast.functions.forecasts import clipped, floored, sales_cap
+from panelcast.functions.forecasts import floored
 from panelcast.functions.metrics import matched_wmae
 from panelcast.models import baselines
 from panelcast.models.presets import SARIMA, TREND_SEASON
@@ -17,7 +17,7 @@ from panelcast.models.trend_season import TrendSeason
 from panelcast.operators.history import actuals
 from panelcast.operators.horizon import actuals_by_date
 from panelcast.operators.panel import panel_arrays
-from panelcast.plans.backtest import SCORED_ROW, Backtest
+from panelcast.plans.backtest import Backtest
 from panelcast.sources.tables import Source, Tables
 
 
@@ -60,15 +60,11 @@ def sarima_backtest(
     ``sarima_backtest_skipped``.
     """
     run = Backtest("sarima_backtest", spark, source, cutoff, output)
-    fits = _eligible_arrays(run, settings.min_weeks).withColumns(
-        {"cap": sales_cap(F.array_max("history")), "fit": settings.forecast("history", "n_steps")}
-    )
-    fits = run.store("forecasts", fits.select(*SERIES, "last_date", "actuals", "cap", "fit.*"))
+    fits = settings.forecast(_eligible_arrays(run, settings.min_weeks), "n_steps")
+    fits = run.store("forecasts", fits.select(*SERIES, "last_date", "actuals", "cap", "yhats", "failure"))
     skipped = fits.where(F.isnotnull("failure")).select(*SERIES, F.col("failure").alias("reason"))
     n_skipped = run.store("skipped", skipped).count()
-    predictions = actuals_by_date(fits).select(
-        *SCORED_ROW, "cap", F.isnull("failure").alias("fitted"), clipped("yhat", "cap").alias("yhat")
-    )
+    predictions = actuals_by_date(fits).select(*SCORED_ROW, "cap", F.isnull("failure").alias("fitted"), "yhat")
     return run.scored(predictions, settings, n_fitted=fits.count() - n_skipped, n_skipped=n_skipped)
 
 
@@ -82,8 +78,8 @@ def trend_seasonal_backtest(
 ) -> DataFrame:
     """Fit a bending trend and a yearly season to every eligible series and score its forecasts."""
     run = Backtest("trend_seasonal_backtest", spark, source, cutoff, output)
-    yhats = settings.forecast("history", "n_steps").alias("yhats")
-    fits = run.store("forecasts", _eligible_arrays(run, settings.min_weeks).select(*SERIES, "last_date", "actuals", yhats))
+    fits = _eligible_arrays(run, settings.min_weeks).withColumn("yhats", settings.forecast("history", "n_steps"))
+    fits = run.store("forecasts", fits.select(*SERIES, "last_date", "actuals", "yhats"))
     predictions = actuals_by_date(fits).select(*SCORED_ROW, floored("yhat").alias("yhat"))
     return run.scored(predictions, settings, n_eligible=fits.count())
 

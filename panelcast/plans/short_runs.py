@@ -7,7 +7,7 @@ routine checks of new data and code; models that are to serve come from the full
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.plans import leaderboard, trees
+from panelcast.plans import comparisons, trees
 from panelcast.sources.tables import Source
 
 SHORT_RUN_TREES = 10
@@ -73,4 +73,4 @@ def model_family_leaderboard(
     spark: SparkSession, source: Source, *, tree_limit: int = SHORT_RUN_TREES, output: str | None = None
 ) -> DataFrame:
     """Rank all global model families: the trees after a short run, the others fully trained."""
-    return leaderboard.rank_model_families(spark, source, tree_limit=tree_limit, output=output)
+    return comparisons.rank_model_families(spark, source, tree_limit=tree_limit, output=output)

@@ -1,0 +1,6 @@
+WITH histories AS (
+    SELECT store, dept, max(week_date) AS last_date, list(y ORDER BY week_date) AS history
+    FROM ${weekly_panel} GROUP BY store, dept
+)
+SELECT request_id, concat_ws('_', store, dept, week_date) AS row_id, step, coalesce(yhat, 0) AS weekly_sales
+FROM forecast_requests LEFT JOIN ${dense_network_steps} USING (store, dept, week_date)

@@ -12,8 +12,15 @@ checked(table_name, check_name, fails) AS (
         NOT EXISTS (SELECT 1 FROM store_features f WHERE f.store = keyed.store AND f.week_date = keyed.week_date)
     FROM keyed WHERE table_name <> 'store_features'
     UNION ALL SELECT 'sales_history', 'null_sales', weekly_sales IS NULL FROM sales_history
-    UNION ALL SELECT 'sales_history', 'negative_sales', weekly_sales < 0 FROM sales_history
+    UNION ALL SELECT 'sales_history', 'negative_sales', coalesce(weekly_sales < 0, false) FROM sales_history
     UNION ALL SELECT 'stores', 'bad_type', store_type IS NULL OR store_type NOT IN ('A', 'B', 'C') FROM stores
+),
+checks(table_name, check_names) AS (VALUES
+    ('sales_history', ['repeated_key', 'not_friday', 'unknown_store', 'no_features', 'null_sales', 'negative_sales']),
+    ('forecast_requests', ['repeated_key', 'not_friday', 'unknown_store', 'no_features']),
+    ('store_features', ['repeated_key', 'not_friday', 'unknown_store']),
+    ('stores', ['bad_type'])
 )
-SELECT table_name, check_name, count(*) AS n_rows, count(*) FILTER (fails) AS n_bad
-FROM checked GROUP BY table_name, check_name
+SELECT table_name, check_name, count(fails) AS n_rows, count(*) FILTER (fails) AS n_bad
+FROM (SELECT table_name, unnest(check_names) AS check_name FROM checks)
+LEFT JOIN checked USING (table_name, check_name) GROUP BY table_name, check_name

@@ -23,14 +23,15 @@ def run_sql(folder: str | Path, sql: str) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """The same columns, types and rows in any order; floats may differ within the tolerance."""
-    actual, expected = (_in_order(side.toArrow() if isinstance(side, DataFrame) else side) for side in (actual, expected))
+    actual, expected = _in_order(actual), _in_order(expected)
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
         _assert_same_values(name, actual[name].combine_chunks(), expected[name].combine_chunks(), tolerance)
 
 
-def _in_order(table: pa.Table) -> pa.Table:
+def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
     exact_first = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])

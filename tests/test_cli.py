@@ -21,7 +21,8 @@ def test_a_job_runs_with_its_options_and_writes_its_result(spark, awkward, outpu
 
 
 def test_options_take_the_type_of_their_defaults():
-    assert options("backtest_depth_trees", "in", "--settings", '{"max_depth": 4}', "--tree-limit", "3", "--output", "7") == {
+    given = ["--settings", '{"max_depth": 4}', "--tree-limit", "3", "--output", "7"]
+    assert options("backtest_depth_trees", "in", *given) == {
         "settings": replace(presets.DEPTH_TREES, max_depth=4),
         "tree_limit": 3,
         "output": "7",

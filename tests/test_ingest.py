@@ -50,7 +50,9 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_pa
     assert all(line.line_no == int(line.line_text) for line in lines)
 
 
-@pytest.mark.parametrize(("job", "name"), [(ingest.load_sales_csv, "sales_history"), (ingest.load_features_csv, "store_features")])
+@pytest.mark.parametrize(
+    ("job", "name"), [(ingest.load_sales_csv, "sales_history"), (ingest.load_features_csv, "store_features")]
+)
 def test_every_data_line_ends_up_typed_or_quarantined_with_its_text(spark, awkward, output, workspace, job, name):
     lines = job(spark, awkward, output=output)
     assert_same_rows(workspace.read(name), lines.where("accepted").drop("line_id", "accepted"))
@@ -73,8 +75,8 @@ def test_validation_stores_failing_rows_even_when_repeats_conflict(spark, table,
         ("sales_history", "repeated_key", 4, 2),
         ("store_features", "repeated_key", 2, 1),
     ]
-    faults = workspace.read("forecast_requests_faults").select("request_id", "check_name")
-    assert sorted(faults.collect()) == [(5, "no_features"), (5, "not_friday"), (5, "unknown_store"), (8, "repeated_key")]
+    faults = workspace.read("forecast_requests_faults").select("request_id", "check_name").collect()
+    assert sorted(faults) == [(5, "no_features"), (5, "not_friday"), (5, "unknown_store"), (8, "repeated_key")]
 
 
 def test_validation_stops_at_a_stored_table_of_the_wrong_type(spark, table, awkward, tmp_path):

@@ -26,9 +26,10 @@ def largest_partition_share(frame):
 
 @pytest.fixture
 def one_store_week(spark):
-    """Rows that all share their store and week."""
-    same = {"store": F.floor(F.col("id") / 1e9), "week_date": F.date_add(F.lit(friday(0)), (F.col("id") / 1e9).cast("int"))}
-    return spark.range(20_000, numPartitions=8).withColumns({**same, "dept": F.col("id"), "is_holiday": F.col("id") < 0})
+    """Rows that all share their store and week, written so that the optimiser cannot tell."""
+    zero = (F.col("id") < 0).cast("int")
+    same = {"store": zero.cast("bigint"), "week_date": F.date_add(F.lit(friday(0)), zero), "is_holiday": zero == 1}
+    return spark.range(20_000, numPartitions=8).withColumns({**same, "dept": F.col("id")})
 
 
 @pytest.mark.parametrize(
