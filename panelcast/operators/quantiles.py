@@ -153,6 +153,8 @@ def _histograms(rows: DataFrame, spans: list[_Range], bucket: Column, copies: st
     values = [F.col(span.column).cast("double") for span in spans]
     inside = [F.when(value.between(span.low, span.high), value) for value, span in zip(values, spans, strict=True)]
     weight = F.col(copies) if copies else F.lit(1)
+    # Equal values must get exact moments: merging partial sums would leave them a trace of variance.
+    varies = F.min("value") < F.max("value")
     buckets = (
         rows.select(weight.alias("weight"), F.posexplode(F.array(*inside)).alias("span_no", "value"))
         .where(F.isnotnull("value"))
@@ -162,11 +164,9 @@ def _histograms(rows: DataFrame, spans: list[_Range], bucket: Column, copies: st
             F.max("value").alias("highs"),
             F.count("*").alias("n_rows"),
             F.sum("weight").alias("n_values"),
-            F.avg("value").alias("means"),
-            F.var_pop("value").alias("variances"),
+            F.when(varies, F.avg("value")).otherwise(F.min("value")).alias("means"),
+            F.when(varies, F.var_pop("value")).otherwise(0.0).alias("variances"),
         )
-        # The mean of equal values must be exactly that value, whatever their sum came to.
-        .withColumn("means", F.least(F.greatest("means", "lows"), "highs"))
         .toArrow()
         .sort_by("lows")
     )

@@ -1,7 +1,7 @@
 """Working with the Spark session: its settings, shared storage, caching and concurrent jobs."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -14,18 +14,20 @@ from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_JOBS = 8
 
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Joins on store and week rely on adaptive execution to split a hot store.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Neither a join with the covariates nor writing both sides of a split should have to sort the sales.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
 
-def build_session(app_name: str = "panelcast") -> SparkSession:
-    """A session with the settings that the jobs count on. Cluster sizing is left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m")
-        .config("spark.sql.maxConcurrentOutputFileWriters", "2")
-        .getOrCreate()
-    )
+
+def build_session(app_name: str = "panelcast", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session that suits the jobs, with any further ``settings``. Cluster sizing is left to ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

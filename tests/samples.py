@@ -219,7 +219,7 @@ def _awkward_runs() -> list[tuple]:
 
 
 def _awkward_lines() -> list[tuple]:
-    # The broken lines are corrupted on purpose for these tests.
+    # These lines are made up for the tests, and the broken ones are corrupted on purpose.
     files = {
         "train": [
             "Store,Dept,Date,Weekly_Sales,IsHoliday",

@@ -15,7 +15,8 @@ def options(*arguments):
     return {name: value for name, value in parsed.items() if name not in ("job", "source", "result")}
 
 
-def test_a_job_runs_with_its_options_and_writes_its_result(spark, awkward, output):
+def test_a_job_runs_with_its_options_and_writes_its_result(spark, monkeypatch, awkward, output):
+    monkeypatch.setattr(cli, "build_session", lambda _: spark)
     cli.main(["series_stats", awkward, "--cutoff", "2011-06-01", "--result", output])
     assert_same_rows(spark.read.parquet(output), series_stats(spark, awkward, cutoff=date(2011, 6, 1)))
 

@@ -16,7 +16,7 @@ INPUTS = ["sales_history", "stores", "store_features", "forecast_requests"]
 
 
 def test_a_folder_of_csv_files_becomes_the_source_of_other_jobs(spark, tmp_path, output, workspace):
-    # The third line of the first file is corrupted on purpose.
+    # These files are made up for the test; the third line of the first is corrupted on purpose.
     files = {
         "north/train.csv": "Store,Dept,Date,Weekly_Sales,IsHoliday\r\n1,2,2012-02-03,5.5,FALSE\r\n1,2,soon,1,FALSE\r\n",
         "south/train_2012.csv": "Store,Dept,Date,Weekly_Sales,IsHoliday\n\n2,2,2012-02-03,NA,FALSE",
