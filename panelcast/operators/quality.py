@@ -5,6 +5,8 @@ copies of that row which fail it.
 """
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ CHECKS = {
 
 def sales_faults(sales: DataFrame, stores: DataFrame, features: DataFrame) -> DataFrame:
     value_checks = {"null_sales": F.isnull("weekly_sales"), "negative_sales": F.col("weekly_sales") < 0}
-    return _faults(sales, SERIES_WEEK, F.xxhash64(*sales.columns), stores, features, value_checks)
+    return _faults(sales, SERIES_WEEK, _row_hash(sales), stores, features, value_checks)
 
 
 def request_faults(requests: DataFrame, stores: DataFrame, features: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def request_faults(requests: DataFrame, stores: DataFrame, features: DataFrame)
 
 
 def feature_faults(features: DataFrame, stores: DataFrame) -> DataFrame:
-    return _faults(features, STORE_WEEK, F.xxhash64(*features.columns), stores, None, {})
+    return _faults(features, STORE_WEEK, _row_hash(features), stores, None, {})
 
 
 def store_faults(stores: DataFrame) -> DataFrame:
@@ -58,7 +60,7 @@ def covariate_coverage(sales: DataFrame, stores: DataFrame, features: DataFrame)
 
     Observations are counted per store and week first, so the join is no larger for a store with many departments.
     """
-    incomplete = F.array_contains(F.array(*map(F.isnull, ["temperature", "fuel_price", *ECONOMIC_INDICES])), True)
+    incomplete = reduce(or_, map(F.isnull, ["temperature", "fuel_price", *ECONOMIC_INDICES]))
     weeks = features.select(*STORE_WEEK, F.col("is_holiday").alias("their_flag"), incomplete.alias("incomplete"))
     matched = F.col("is_holiday") == F.col("their_flag")
 
@@ -84,6 +86,11 @@ def covariate_coverage(sales: DataFrame, stores: DataFrame, features: DataFrame)
     )
 
 
+def _row_hash(table: DataFrame) -> Column:
+    """Equal for copies only. Hashing skips nulls, so their places are hashed as well."""
+    return F.xxhash64(*table.columns, *map(F.isnull, table.columns))
+
+
 def _listed(stores: DataFrame) -> DataFrame:
     return stores.select("store", F.lit(True).alias("listed"))
 
@@ -123,7 +130,4 @@ def _faults(
 
 
 def _any(checks: Mapping[str, Column]) -> Column:
-    failed = F.lit(False)
-    for fails in checks.values():
-        failed |= fails
-    return failed
+    return reduce(or_, checks.values(), F.lit(False))

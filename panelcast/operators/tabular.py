@@ -56,7 +56,10 @@ def _timeline(requests: DataFrame, sales: DataFrame, features: DataFrame) -> Dat
         .select(*SERIES, F.inline(F.slice("weeks", F.greatest(n_earlier, F.lit(1)), F.size("weeks"))))
         .select(*SERIES_WEEK, "is_holiday", F.lit(False).alias("is_request"))
     )
-    both = requests.withColumn("is_request", F.lit(True)).unionByName(history, allowMissingColumns=True)
+    # A union shares out its tasks by the size of its inputs. Without a stage of its own, the history would count at
+    # its size before pruning and leave a task or two for all the requests.
+    recent = history.hint("rebalance")
+    both = requests.withColumn("is_request", F.lit(True)).unionByName(recent, allowMissingColumns=True)
     return attach_agreeing_covariates(both, features)
 
 

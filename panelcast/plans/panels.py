@@ -78,12 +78,12 @@ def long_panel(
         )
         return workspace.write_split("long_panel", laid_out)
 
-    stored, _, totals = concurrently(
-        spark,
-        write_panel,
-        partial(workspace.write, "long_panel_quarantine", panel.off_panel_rows(tables.sales)),
-        panel_profile(spark, source, cutoff=cutoff).first,
-    )
+    quarantine = partial(workspace.write, "long_panel_quarantine", panel.off_panel_rows(tables.sales))
+    stored, _ = concurrently(spark, write_panel, quarantine)
+    totals = stored.agg(
+        F.count_distinct(*SERIES).alias("n_series"),
+        F.count_distinct(F.when(~is_before(cutoff), F.col("week_date"))).alias("horizon"),
+    ).first()
     workspace.log_run("long_panel", {"cutoff": cutoff}, metrics=totals.asDict())
     return stored
 

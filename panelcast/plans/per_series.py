@@ -1,4 +1,7 @@
-"""Jobs that forecast each series from its own past alone: baselines and classical models."""
+"""Jobs that forecast each series from its own past alone: baselines and classical models.
+
+The back-tests fit every eligible series. For trying settings out, ``sample_size`` draws a repeatable few instead.
+"""
 
 from datetime import date
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import SCORED_ROW, SERIES
-from panelcast.defaults import CUTOFF, HORIZON, MIN_SARIMA_WEEKS, MIN_TREND_WEEKS
+from panelcast.defaults import CUTOFF, HORIZON, MIN_SARIMA_WEEKS, MIN_TREND_WEEKS, SEED
 from panelcast.functions.dates import weeks_between
 from panelcast.functions.forecasts import floored
 from panelcast.functions.metrics import matched_wmae
@@ -14,9 +17,9 @@ from panelcast.models import baselines
 from panelcast.models.presets import SARIMA, TREND_SEASON
 from panelcast.models.sarima import Sarima
 from panelcast.models.trend_season import TrendSeason
-from panelcast.operators.history import actuals
+from panelcast.operators.history import actuals, of_series
 from panelcast.operators.horizon import actuals_by_date
-from panelcast.operators.panel import panel_arrays
+from panelcast.operators.panel import draw_series, panel_arrays
 from panelcast.plans.backtest import Backtest
 from panelcast.sources.tables import Source, Tables
 
@@ -52,6 +55,7 @@ def sarima_backtest(
     *,
     cutoff: date = CUTOFF,
     settings: Sarima = SARIMA,
+    sample_size: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Fit a seasonal ARIMA model to every eligible series and score its clipped forecasts.
@@ -60,7 +64,7 @@ def sarima_backtest(
     ``sarima_backtest_skipped``.
     """
     run = Backtest("sarima_backtest", spark, source, cutoff, output)
-    fits = settings.forecast(_eligible_arrays(run, settings.min_weeks), "n_steps")
+    fits = settings.forecast(_eligible_arrays(run, settings.min_weeks, sample_size), "n_steps")
     fits = run.store("forecasts", fits.select(*SERIES, "last_date", "actuals", "cap", "yhats", "failure"))
     skipped = fits.where(F.isnotnull("failure")).select(*SERIES, F.col("failure").alias("reason"))
     n_skipped = run.store("skipped", skipped).count()
@@ -74,17 +78,21 @@ def trend_seasonal_backtest(
     *,
     cutoff: date = CUTOFF,
     settings: TrendSeason = TREND_SEASON,
+    sample_size: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Fit a bending trend and a yearly season to every eligible series and score its forecasts."""
     run = Backtest("trend_seasonal_backtest", spark, source, cutoff, output)
-    fits = _eligible_arrays(run, settings.min_weeks).withColumn("yhats", settings.forecast("history", "n_steps"))
+    series = _eligible_arrays(run, settings.min_weeks, sample_size)
+    fits = series.withColumn("yhats", settings.forecast("history", "n_steps"))
     fits = run.store("forecasts", fits.select(*SERIES, "last_date", "actuals", "yhats"))
     predictions = actuals_by_date(fits).select(*SCORED_ROW, floored("yhat").alias("yhat"))
     return run.scored(predictions, settings, n_eligible=fits.count())
 
 
-def _eligible_arrays(run: Backtest, min_weeks: int) -> DataFrame:
+def _eligible_arrays(run: Backtest, min_weeks: int, sample_size: int | None) -> DataFrame:
     """The long enough series that have validation rows; ``n_steps`` forecast steps reach the last of them."""
     arrays = panel_arrays(run.tables.sales, run.cutoff, min_weeks).where(F.size("actuals") > 0)
+    if sample_size is not None:
+        arrays = of_series(arrays, draw_series(arrays, sample_size, SEED))
     return arrays.withColumn("n_steps", weeks_between("last_date", F.array_max("actuals.week_date")))

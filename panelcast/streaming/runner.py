@@ -1,15 +1,22 @@
 """Running a stream up to the end of its input, and removing its repeats."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.session import cached
 from panelcast.sources.workspace import Workspace
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that never expires outgrows the heap. It is kept in RocksDB, and each batch saves only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def drain(
@@ -24,7 +31,7 @@ def drain(
     A batch that was interrupted is handed over again, so ``on_batch`` must be safe to repeat.
     """
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(availableNow=True)
-    with _state_on_disk(workspace.spark):
+    with _session_defaults(workspace.spark, STATE_SETTINGS):
         query = writer.start(checkpointLocation=(workspace.folder / f"checkpoints/{job}").path)
     try:
         query.awaitTermination()
@@ -48,13 +55,23 @@ def first_arrivals(stream: DataFrame, key: list[str]) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State that never expires outgrows the heap, so it is kept in RocksDB unless the session names a store."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, DISK_STATE_STORE)
+def static_side(table: DataFrame, key: list[str]) -> Iterator[DataFrame]:
+    """Hold a table partitioned and sorted for a join with a stream, so that no batch has to shuffle it again."""
+    n_partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with cached(table.repartition(n_partitions, *key).sortWithinPartitions(key)) as laid_out:
+        # The planner learns a cache's layout only once the cache is filled.
+        laid_out.count()
+        yield laid_out
+
+
+@contextmanager
+def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those settings that the session leaves open. A stream copies them as it starts."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)

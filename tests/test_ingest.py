@@ -65,7 +65,7 @@ def test_validation_stores_failing_rows_even_when_repeats_conflict(spark, table,
     rows = {
         "sales_history": [(1, 1, day, 5, False), (1, 1, day, 5, False), (1, 1, day, -6, False), (1, 2, day, 1, False)],
         "stores": [(1, "A", 1)],
-        "store_features": [feature_row(1, day, True), feature_row(1, day, False)],
+        "store_features": [feature_row(1, day, True), feature_row(1, day, cpi=5), feature_row(1, day, markdown1=5)],
         "forecast_requests": [(8, 1, 1, day, False), (3, 1, 1, day, True), (5, 2, 1, friday(0, 1), False)],
     }
     report = ingest.validate_sources(spark, {name: table(name, rows[name]) for name in rows}, output=output)
@@ -73,7 +73,7 @@ def test_validation_stores_failing_rows_even_when_repeats_conflict(spark, table,
     assert sorted(report.where("n_bad > 0 AND table_name <> 'forecast_requests'").collect()) == [
         ("sales_history", "negative_sales", 4, 1),
         ("sales_history", "repeated_key", 4, 2),
-        ("store_features", "repeated_key", 2, 1),
+        ("store_features", "repeated_key", 3, 2),
     ]
     faults = workspace.read("forecast_requests_faults").select("request_id", "check_name").collect()
     assert sorted(faults) == [(5, "no_features"), (5, "not_friday"), (5, "unknown_store"), (8, "repeated_key")]
