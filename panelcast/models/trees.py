@@ -177,6 +177,14 @@ def training_set(rows: DataFrame, holiday_weighted: bool = False) -> Iterator[Tr
             yield TrainingSet(preparation, examples, n_rows)
 
 
+def with_predictions(rows: DataFrame, models: Sequence[TreeModel]) -> tuple[DataFrame, list[str]]:
+    """The rows with every model's prediction, and the names of the columns that hold them."""
+    names = [f"yhat_{number}" for number in range(len(models))]
+    for model, name in zip(models, names, strict=True):
+        rows = model.predict(rows, name)
+    return rows, names
+
+
 def patience_end(curve: Sequence[float], patience: int) -> int | None:
     """The length at which a curve has first gone ``patience`` points without a new minimum."""
     best = 0

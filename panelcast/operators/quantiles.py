@@ -2,7 +2,7 @@
 
 Spark's ``median`` and ``percentile`` gather every distinct value in one task. The exact quantiles here instead
 count values into a histogram, keep the bucket that holds the wanted rank and look closer at only that one. Each
-pass shuffles a bounded number of buckets; two passes settle millions of rows and three a trillion.
+pass shuffles a bounded number of buckets; typically two passes settle millions of rows and three a trillion.
 """
 
 import math

@@ -7,7 +7,7 @@ routine checks of new data and code; models that are to serve come from the full
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.plans import comparisons, trees
+from panelcast.plans import comparisons, tree_blends, trees
 from panelcast.sources.tables import Source
 
 SHORT_RUN_TREES = 10
@@ -52,21 +52,21 @@ def tree_blend_selection(
     spark: SparkSession, source: Source, *, tree_limit: int = SHORT_RUN_TREES, output: str | None = None
 ) -> DataFrame:
     """Choose the blend's leaf-limited member and its weight, in a short run."""
-    return trees.select_tree_blend(spark, source, tree_limit=tree_limit, output=output)
+    return tree_blends.select_tree_blend(spark, source, tree_limit=tree_limit, output=output)
 
 
 def tree_blend_submission(
     spark: SparkSession, source: Source, *, tree_limit: int = SHORT_RUN_TREES, output: str | None = None
 ) -> DataFrame:
     """Select the blend, refit it on all history and write a submission, in a short run."""
-    return trees.submit_tree_blend(spark, source, tree_limit=tree_limit, output=output)
+    return tree_blends.submit_tree_blend(spark, source, tree_limit=tree_limit, output=output)
 
 
 def register_tree_ensemble(
     spark: SparkSession, source: Source, *, tree_limit: int = SHORT_RUN_TREES, output: str | None = None
 ) -> DataFrame:
     """Save the blend as a bundle, reload it and predict the requests from it, in a short run."""
-    return trees.register_tree_blend(spark, source, tree_limit=tree_limit, output=output)
+    return tree_blends.register_tree_blend(spark, source, tree_limit=tree_limit, output=output)
 
 
 def model_family_leaderboard(

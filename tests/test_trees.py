@@ -12,7 +12,7 @@ from panelcast.defaults import CUTOFF, LATE_CUTOFF
 from panelcast.models import presets
 from panelcast.models.trees import BoostedTrees, TrainingSet, TreeModel, patience_end
 from panelcast.operators.tabular import training_features
-from panelcast.plans import short_runs, trees
+from panelcast.plans import short_runs, tree_blends, trees
 from panelcast.sources.tables import Tables
 from tests.comparison import assert_same_rows
 from tests.scoring import (
@@ -163,10 +163,11 @@ def test_a_registered_blend_predicts_as_it_did_before_saving(spark, run, chain,
 
 def test_the_latest_bundle_alone_is_enough_to_score_raw_requests(spark, awkward, output, workspace):
     for weight in (0.1, 0.9):
-        registered = trees.register_tree_blend(
+        registered = tree_blends.register_tree_blend(
             spark, awkward, depth_settings=SMALL, leaf_settings=SMALL.up_to(1), weight=weight, output=output
         )
-    scored = trees.score_from_bundle(spark, {"forecast_requests": Tables(spark, awkward).requests}, output=output)
+    requests_only = {"forecast_requests": Tables(spark, awkward).requests}
+    scored = tree_blends.score_from_bundle(spark, requests_only, output=output)
     assert_same_rows(scored, registered.drop("before_save"), tolerance=0)
     assert list(workspace.model_versions("tree_ensemble").newest_first()) == [2, 1]
 
