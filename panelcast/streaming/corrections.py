@@ -19,11 +19,11 @@ from panelcast.session import concurrently
 from panelcast.sources.registry import latest_model
 from panelcast.sources.tables import Source, Tables
 from panelcast.sources.workspace import Workspace
-from panelcast.streaming.runner import drain, first_arrivals
+from panelcast.streaming.runner import CATCH_UP, Feed, Pace, first_arrivals
 
 
 def stream_history_upsert(
-    spark: SparkSession, source: Source, *, files_per_batch: int | None = None, output: str | None = None
+    spark: SparkSession, source: Source, *, pace: Pace = CATCH_UP, output: str | None = None
 ) -> DataFrame:
     """Keep ``current_history`` up to date from the update feed.
 
@@ -33,10 +33,11 @@ def stream_history_upsert(
     tables, workspace = Tables(spark, source), Workspace(spark, output)
     history = current_history(workspace, tables.sales)
 
-    def merge(updates: DataFrame, _: int) -> None:
+    def merge(updates: DataFrame) -> None:
         history.upsert(superseding_updates(history.read(), updates))
 
-    drain(tables.stream("sales_updates", files_per_batch), workspace, "stream_history_upsert", merge)
+    feed = Feed("stream_history_upsert", tables, workspace, pace)
+    feed.run(feed.rows("sales_updates"), merge)
     return history.read()
 
 
@@ -46,7 +47,7 @@ def stream_forecast_refresh(
     *,
     cutoff: date = CUTOFF,
     model_name: str = MODEL_NAME,
-    files_per_batch: int | None = None,
+    pace: Pace = CATCH_UP,
     output: str | None = None,
 ) -> DataFrame:
     """Forecast a series anew, into ``current_forecasts``, whenever an update for it arrives.
@@ -62,11 +63,12 @@ def stream_forecast_refresh(
     forecasts = workspace.keyed_table("current_forecasts", SERIES)
     forecasts.create(_latest_forecasts(history.read(), model).schema)
 
-    def refresh(updates: DataFrame, _: int) -> None:
+    def refresh(updates: DataFrame) -> None:
         history.upsert(superseding_updates(history.read(), updates))
         forecasts.upsert(_latest_forecasts(of_series(history.read(), updates), model))
 
-    drain(tables.stream("sales_updates", files_per_batch), workspace, "stream_forecast_refresh", refresh)
+    feed = Feed("stream_forecast_refresh", tables, workspace, pace)
+    feed.run(feed.rows("sales_updates"), refresh)
     return forecasts.read()
 
 
@@ -75,15 +77,15 @@ def stream_late_arrivals(
     source: Source,
     *,
     cutoff: date = CUTOFF,
-    files_per_batch: int | None = None,
+    pace: Pace = CATCH_UP,
     output: str | None = None,
 ) -> DataFrame:
     """Keep ``late_arrivals``: per store and day, how many updates came in and how far back they reached.
 
     Many updates to training weeks are the sign that the models should be trained again.
     """
-    workspace = Workspace(spark, output)
-    updates = first_arrivals(Tables(spark, source).stream("sales_updates", files_per_batch), ["update_id"])
+    feed = Feed("stream_late_arrivals", Tables(spark, source), Workspace(spark, output), pace)
+    updates = first_arrivals(feed.rows("sales_updates"), ["update_id"])
     key = ["store", "received_day"]
     counts = (
         updates.withColumn("received_day", utc_date("received_at"))
@@ -95,9 +97,9 @@ def stream_late_arrivals(
             F.max(F.datediff("received_day", "week_date")).alias("max_delay_days"),
         )
     )
-    stored = workspace.keyed_table("late_arrivals", key)
+    stored = feed.workspace.keyed_table("late_arrivals", key)
     stored.create(counts.schema)
-    drain(counts, workspace, "stream_late_arrivals", lambda changed, _: stored.upsert(changed), mode="update")
+    feed.run(counts, stored.upsert, mode="update")
     return stored.read()
 
 

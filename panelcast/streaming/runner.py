@@ -1,12 +1,14 @@
-"""Running a stream up to the end of its input, and removing its repeats."""
+"""What the streaming jobs share: running a stream, removing its repeats and joining it to a table."""
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.session import cached
+from panelcast.sources.tables import Tables
 from panelcast.sources.workspace import Workspace
 
 # State that never expires outgrows the heap. It is kept in RocksDB, and each batch saves only what it changed.
@@ -19,24 +21,48 @@ STATE_SETTINGS = {
 }
 
 
-def drain(
-    stream: DataFrame,
-    workspace: Workspace,
-    job: str,
-    on_batch: Callable[[DataFrame, int], None],
-    mode: str = "append",
-) -> None:
-    """Hand every micro-batch that the job has not yet committed to ``on_batch``, then stop.
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes its input.
 
-    A batch that was interrupted is handed over again, so ``on_batch`` must be safe to repeat.
+    By default it takes all files that have arrived as one batch, and stops. With ``poll_seconds`` it keeps looking
+    for new ones until its query is stopped.
     """
-    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(availableNow=True)
-    with _session_defaults(workspace.spark, STATE_SETTINGS):
-        query = writer.start(checkpointLocation=(workspace.folder / f"checkpoints/{job}").path)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+
+    files_per_batch: int | None = None
+    poll_seconds: float | None = None
+
+
+CATCH_UP = Pace()
+
+
+@dataclass(frozen=True)
+class Feed:
+    """One job's stream: where its input lies, where its progress is kept and at what pace it runs."""
+
+    job: str
+    tables: Tables
+    workspace: Workspace
+    pace: Pace
+
+    def rows(self, table_name: str) -> DataFrame:
+        return self.tables.stream(table_name, self.pace.files_per_batch)
+
+    def run(self, stream: DataFrame, on_batch: Callable[[DataFrame], None], mode: str = "append") -> None:
+        """Hand every micro-batch that the job has not yet committed to ``on_batch``.
+
+        A batch that was interrupted is handed over again, so ``on_batch`` must be safe to repeat.
+        """
+        poll_seconds = self.pace.poll_seconds
+        trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
+        writer = stream.writeStream.foreachBatch(lambda batch, _: on_batch(batch)).trigger(**trigger)
+        checkpoint = self.workspace.folder / f"checkpoints/{self.job}"
+        with _session_defaults(self.workspace.spark, STATE_SETTINGS):
+            query = writer.start(outputMode=mode, checkpointLocation=checkpoint.path)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def first_arrivals(stream: DataFrame, key: list[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """The boosted tree jobs, each with its default settings and a few trees."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -119,6 +119,12 @@ def test_early_stopping_refits_at_the_minimum_of_the_weighted_error(run, workspa
     assert TreeModel.load(workspace.model_versions("leaf_trees").latest()).n_trees == row.best_round
 
 
+@pytest.mark.parametrize("job", [trees.search_depth_trees, trees.stop_leaf_trees_early, tree_blends.select_tree_blend])
+def test_choosing_a_model_fails_early_without_validation_rows(spark, awkward, job):
+    with pytest.raises(ValueError, match="needs observations from 2020-01-01 on"):
+        job(spark, awkward, cutoff=date(2020, 1, 1))
+
+
 def test_a_curve_ends_once_patience_runs_out_and_a_tie_is_no_new_minimum():
     assert patience_end([5, 4, 4, 6, 3], patience=2) == 4
     assert patience_end([5, 4, 6, 3, 6], patience=2) is None
