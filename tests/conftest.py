@@ -59,6 +59,18 @@ def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
     return samples.write_tables(tmp_path_factory.mktemp("awkward"), samples.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def planted(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The folder with tables that hold learnable series beside the edge cases."""
+    return samples.write_tables(tmp_path_factory.mktemp("planted"), samples.planted_tables())
+
+
+@pytest.fixture(params=["chain", "planted"])
+def learnable(request: pytest.FixtureRequest) -> str:
+    """Each folder in which a model has something to learn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def table(spark: SparkSession) -> Callable[[str, Sequence[tuple]], DataFrame]:
     """Make a frame from rows and either an input table's name or a schema."""

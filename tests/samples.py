@@ -16,6 +16,7 @@ from panelcast.defaults import HORIZON
 from panelcast.sources.schemas import SCHEMAS
 
 FIRST_VALIDATION_FRIDAY = date(2012, 1, 6)
+FIRST_PLANTED_DEPT = 20
 LARGE_ID = 5_000_000_000
 NAN = float("nan")
 
@@ -98,6 +99,19 @@ def awkward_tables() -> dict[str, list[tuple]]:
     return tables
 
 
+def planted_tables() -> dict[str, list[tuple]]:
+    """The edge cases, among larger series whose course a model can learn and which are requested too."""
+    tables = awkward_tables()
+    learnable = [
+        (store, FIRST_PLANTED_DEPT + dept, day, 10 * sales, flag) for store, dept, day, sales, flag in planted_sales()
+    ]
+    series = sorted({row[:2] for row in learnable})
+    asked = [(*key, friday(week), is_holiday(friday(week))) for key in series for week in range(HORIZON, 52)]
+    tables["sales_history"] += learnable
+    tables["forecast_requests"] += [(request_id, *row) for request_id, row in enumerate(asked, start=LARGE_ID)]
+    return tables
+
+
 def registry_rows(draw: random.Random) -> list[tuple]:
     """Two random models of each kind, whose versions would sort the other way as text."""
 

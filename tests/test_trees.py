@@ -29,8 +29,8 @@ SMALL = BoostedTrees(2, 0.1, max_depth=3, row_fraction=0.8)
 
 
 @pytest.fixture
-def run(spark, chain, output):
-    return lambda job: job(spark, chain, tree_limit=2, output=output)
+def run(spark, learnable, output):
+    return lambda job: job(spark, learnable, tree_limit=2, output=output)
 
 
 def split(folder, cutoff):
@@ -66,17 +66,17 @@ def assert_submission(spark, rows, folder, workspace):
     assert (rows.weekly_sales - year_ago).abs().mean() < 0.8 * (observed.y.median() - year_ago).abs().mean()
 
 
-def test_depth_trees_beat_the_median(run, chain, workspace):
+def test_depth_trees_beat_the_median(run, learnable, workspace):
     rows = to_pandas(run(short_runs.depth_trees_backtest))
-    assert_backtest(rows, chain, CUTOFF)
+    assert_backtest(rows, learnable, CUTOFF)
     logged = recorded(workspace)["depth_trees_backtest"]
     assert (logged["wmae"], logged["max_depth"], logged["learning_rate"]) == (rows.wmae[0], "12", "0.05")
 
 
-def test_leaf_trees_keep_their_leaf_limit_and_predict_the_same_after_reloading(spark, run, chain, workspace):
+def test_leaf_trees_keep_their_leaf_limit_and_predict_the_same_after_reloading(spark, run, learnable, workspace):
     result = run(short_runs.leaf_trees_backtest)
-    assert_backtest(to_pandas(result), chain, LATE_CUTOFF)
-    model, tables = TreeModel.load(workspace.model_versions("leaf_trees").latest()), Tables(spark, chain)
+    assert_backtest(to_pandas(result), learnable, LATE_CUTOFF)
+    model, tables = TreeModel.load(workspace.model_versions("leaf_trees").latest()), Tables(spark, learnable)
     assert all((tree.numNodes + 1) / 2 <= 511 for tree in model.trees.trees)
     again = model.predict(training_features(tables.sales, tables.stores, tables.features))
     columns = ["store", "dept", "week_date", "yhat"]
@@ -91,23 +91,23 @@ def test_trees_predict_every_odd_row_and_never_see_validation_sales(spark, awkwa
     assert blinded.yhat.to_numpy() == pytest.approx(rows.yhat.to_numpy())
 
 
-def test_the_depth_search_refits_its_winner_on_all_history(run, chain, workspace):
+def test_the_depth_search_refits_its_winner_on_all_history(run, learnable, workspace):
     rows = to_pandas(run(short_runs.depth_trees_search))
-    assert_search(rows, chain, CUTOFF)
+    assert_search(rows, learnable, CUTOFF)
     assert rows.max_trees.tolist() == [250, 500, 400, 600, 300]
     refit = TreeModel.load(workspace.model_versions("depth_trees").latest())
     assert refit.settings == presets.DEPTH_CANDIDATES[rows.wmae.idxmin()].up_to(2)
-    assert refit.preparation.numeric[1].mean_value == pytest.approx(observed_rows(chain).dept.mean())
+    assert refit.preparation.numeric[1].mean_value == pytest.approx(observed_rows(learnable).dept.mean())
 
 
-def test_the_grid_search_saves_its_winner_as_trained(run, chain, workspace):
+def test_the_grid_search_saves_its_winner_as_trained(run, learnable, workspace):
     rows = to_pandas(run(short_runs.leaf_trees_grid_search))
-    assert_search(rows, chain, LATE_CUTOFF)
+    assert_search(rows, learnable, LATE_CUTOFF)
     grid = list(zip(rows.learning_rate, rows.max_leaves, strict=True))
     assert grid == [(0.05, 31), (0.05, 127), (0.1, 31), (0.1, 127)]
     saved = TreeModel.load(workspace.model_versions("leaf_trees").latest())
     assert (saved.settings.learning_rate, saved.settings.max_leaves) == grid[rows.wmae.idxmin()]
-    assert saved.preparation.numeric[1].mean_value == pytest.approx(split(chain, LATE_CUTOFF)[0].dept.mean())
+    assert saved.preparation.numeric[1].mean_value == pytest.approx(split(learnable, LATE_CUTOFF)[0].dept.mean())
 
 
 def test_early_stopping_refits_at_the_minimum_of_the_weighted_error(run, workspace):
@@ -141,9 +141,9 @@ def test_early_stopping_grows_few_more_trees_than_it_needs():
     assert (len(curve), sizes) == (900, [400, 800, 1600])
 
 
-def test_the_selected_blend_is_the_best_of_its_grid(run, chain, workspace):
+def test_the_selected_blend_is_the_best_of_its_grid(run, learnable, workspace):
     rows = to_pandas(run(short_runs.tree_blend_selection))
-    assert_backtest(rows, chain, CUTOFF)
+    assert_backtest(rows, learnable, CUTOFF)
     grid = [wmae(rows, step / 20 * rows.depth_yhat + (1 - step / 20) * rows.leaf_yhat) for step in range(21)]
     assert set(rows.weight) == {np.argmin(grid) / 20}
     runs = recorded(workspace)
@@ -153,16 +153,16 @@ def test_the_selected_blend_is_the_best_of_its_grid(run, chain, workspace):
     assert errors == pytest.approx([grid[0], grid[-1], min(grid)])
 
 
-def test_the_submission_answers_every_request(spark, run, chain, workspace):
+def test_the_submission_answers_every_request(spark, run, learnable, workspace):
     rows = to_pandas(run(short_runs.tree_blend_submission))
-    assert_submission(spark, rows, chain, workspace)
+    assert_submission(spark, rows, learnable, workspace)
     blend = rows.weight * rows.depth_yhat + (1 - rows.weight) * rows.leaf_yhat
     assert rows.weekly_sales.to_numpy() == pytest.approx(blend.to_numpy())
 
 
-def test_a_registered_blend_predicts_as_it_did_before_saving(spark, run, chain, workspace):
+def test_a_registered_blend_predicts_as_it_did_before_saving(spark, run, learnable, workspace):
     rows = to_pandas(run(short_runs.register_tree_ensemble))
-    assert_submission(spark, rows, chain, workspace)
+    assert_submission(spark, rows, learnable, workspace)
     assert rows.weekly_sales.tolist() == rows.before_save.tolist()
     assert rows.weekly_sales.to_numpy() == pytest.approx((0.45 * rows.depth_yhat + 0.55 * rows.leaf_yhat).to_numpy())
 
@@ -178,9 +178,9 @@ def test_the_latest_bundle_alone_is_enough_to_score_raw_requests(spark, awkward,
     assert list(workspace.model_versions("tree_ensemble").newest_first()) == [2, 1]
 
 
-def test_all_families_are_ranked_on_the_same_rows(run, chain, workspace):
-    rows, expected = to_pandas(run(short_runs.model_family_leaderboard)), panel_validation(chain)
-    training, validation, _ = split(chain, CUTOFF)
+def test_all_families_are_ranked_on_the_same_rows(run, learnable, workspace):
+    rows, expected = to_pandas(run(short_runs.model_family_leaderboard)), panel_validation(learnable)
+    training, validation, _ = split(learnable, CUTOFF)
     forecasts = to_pandas(workspace.read("model_family_leaderboard_forecasts"))
     assert_covers(forecasts, expected)
     assert (set(rows.n_scored), set(rows.n_unscored)) == ({len(expected)}, {len(validation) - len(expected)})
