@@ -39,7 +39,7 @@ class Ftrl:
     """
 
     shapes: tuple[tuple[int, ...], ...] = ((), (1,), (2,), (3,))
-    rate: float = 1.0
+    rate: float = 3.0
     smoothing: float = 1.0
     l1: float = 1.0
     l2: float = 0.01
