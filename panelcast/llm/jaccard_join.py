@@ -17,12 +17,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from panelcast.llm.arrays import bounds_of, distinct_per_row, ranges, slices_of_about
-from panelcast.llm.components import TILE_LINKS_SCHEMA, TileLinks, copy_classes, with_components
+from panelcast.llm.components import TILE_LINKS_SCHEMA, TileLinks, connected_components, copy_classes, with_components
 from panelcast.llm.partitioning import Columns, as_columns, map_groups, salted_join
 from panelcast.llm.shards import SHARD_BYTES, Census, Shard, Shards
 from panelcast.llm.storage import stored
@@ -30,7 +30,8 @@ from panelcast.llm.text import LOWER_CASE_WORDS, Words
 
 # A block holds at most about this many shingles, however large its sets are.
 BLOCK_SHINGLES = 1_000_000
-TILE = ["leader", "band", "low_block", "high_block"]
+BAND = ["leader", "band"]
+TILE = [*BAND, "low_block", "high_block"]
 
 _PROFILE_COLUMNS = ["doc_id", "n_shingles", "content", "leaders", "hosted", "bitmap", "shared"]
 _PROFILE_SCHEMA = """
@@ -81,30 +82,88 @@ def jaccard_join(
     with nothing. Long texts count whole. A similarity of exactly ``threshold`` links. A repeated row is one more copy
     and is returned again. Rows without an id are left out, and no rows give no rows.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("The threshold must lie in (0, 1], and a shingle needs at least one word.")
-    similarity = _Similarity(shingle_words, Fraction(threshold).limit_denominator(1_000_000))
-    shards = Shards.of(docs, shard_bytes)
-    census = Census.sieve(shards, np.add, np.minimum)
-    rarities = census.answer(census.take(shards, partial(_holdings, similarity)), _rarity_and_leader)
-    profiles = stored(shards.map(partial(_profiles, similarity, census), _PROFILE_SCHEMA, rarities), "shingle-sets")
-
-    classes = copy_classes(profiles, "doc_id")
-    described = profiles.where(F.col("bitmap").isNotNull()).withColumnRenamed("doc_id", "node")
-    sets = described.join(classes, ["content", "node"])
-    tiles = _tiles(sets, similarity, block_rows)
-    candidates = map_groups(tiles, TILE, partial(_filter_by_bitmaps, similarity), _CANDIDATE_SCHEMA)
-    fetched = candidates.join(sets.drop("bitmap"), "content")
-    links = map_groups(fetched, TILE, partial(_verify, similarity), TILE_LINKS_SCHEMA)
-    return with_components(profiles.select("doc_id", "n_shingles", "content"), "doc_id", classes, links)
+    join = _Join(docs, shingle_words, threshold, block_rows, shard_bytes)
+    return join.result(join.links(join.members.withColumn("is_open", F.lit(True))))
+
+
+def near_duplicate_groups(
+    docs: DataFrame,
+    *,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    block_rows: int = 256,
+    shard_bytes: int = SHARD_BYTES,
+) -> DataFrame:
+    """The rows of ``jaccard_join`` without ``n_links``, at a cost that stays linear in a large group of near copies.
+
+    A crowded band is first compared with one block's worth of its members, which already connects most of such a
+    group. Only the members outside the band's largest component are then compared with all the others.
+    """
+    join = _Join(docs, shingle_words, threshold, block_rows, shard_bytes)
+    sizes = join.members.groupBy(BAND).agg(_n_blocks(F.lit(True), block_rows).alias("crowding"))
+    crowded = stored(sizes.where(F.col("crowding") > 1), "crowded-bands")
+    members = salted_join(join.members, crowded, BAND, "content")
+    is_pivot = F.pmod(F.xxhash64("node"), F.coalesce("crowding", F.lit(1))) == 0
+    members = stored(members.withColumn("is_open", is_pivot), "band-members")
+    links = stored(join.links(members), "first-links")
+
+    if not crowded.isEmpty():
+        roots = connected_components(links.select("node", "root"))
+        crowd = members.where(F.isnotnull("crowding")).join(roots, "node", "left")
+        crowd = stored(crowd.withColumn("root", F.coalesce("root", "node")), "crowds")
+        shares = crowd.groupBy(*BAND, "root").count()
+        largest = shares.groupBy(BAND).agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+        is_outside = F.col("root") != F.col("largest")
+        judged = salted_join(crowd, largest, BAND, "content").withColumn("is_open", is_outside)
+        links = links.union(join.links(stored(judged, "stragglers")))
+    return join.result(links).drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
-    """Keep one row, with all its columns, of each component of ``jaccard_join``: that with the smallest id."""
-    firsts = jaccard_join(docs, **settings).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
+    """Keep one row, with all its columns, of each of the ``near_duplicate_groups``: that with the smallest id."""
+    firsts = near_duplicate_groups(docs, **settings).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).to(docs.schema)
 
 
+class _Join:
+    """The distinct sets of a corpus that could have a partner, and the bands in which they might meet one.
+
+    Under each of its leaders, a set is one of the ``members`` of its own band and, as a guest, of the one below.
+    """
+
+    def __init__(self, docs: DataFrame, shingle_words: int, threshold: float, block_rows: int, shard_bytes: int):
+        if not 0 < threshold <= 1 or shingle_words < 1:
+            raise ValueError("The threshold must lie in (0, 1], and a shingle needs at least one word.")
+        self._similarity = similarity = _Similarity(shingle_words, Fraction(threshold).limit_denominator(1_000_000))
+        self._block_rows = block_rows
+        shards = Shards.of(docs, shard_bytes)
+        census = Census.sieve(shards, np.add, np.minimum)
+        rarities = census.answer(census.take(shards, partial(_holdings, similarity)), _rarity_and_leader)
+        self._profiles = stored(shards.map(partial(_profiles, similarity, census), _PROFILE_SCHEMA, rarities), "sets")
+
+        self._classes = copy_classes(self._profiles, "doc_id")
+        described = self._profiles.where(F.isnotnull("bitmap")).withColumnRenamed("doc_id", "node")
+        self._sets = described.join(self._classes, ["content", "node"])
+        own_band = F.floor(F.log(similarity.band_ratio, "n_shingles")).cast("int")
+        self.members = (
+            stored(self._sets.drop("shared", "copies"), "signatures")
+            .withColumn("leader", F.explode("leaders"))
+            .withColumn("band", F.explode(F.array(own_band, own_band - 1)))
+            .withColumn("is_host", (F.col("band") == own_band) & F.array_contains("hosted", F.col("leader")))
+            .drop("leaders", "hosted")
+        )
+
+    def links(self, members: DataFrame) -> DataFrame:
+        """What the tiles report of the pairs in which at least one member ``is_open``."""
+        tiles = _tiles(members, self._block_rows)
+        candidates = map_groups(tiles, TILE, partial(_filter_by_bitmaps, self._similarity), _CANDIDATE_SCHEMA)
+        fetched = candidates.join(self._sets.drop("bitmap"), "content")
+        return map_groups(fetched, TILE, partial(_verify, self._similarity), TILE_LINKS_SCHEMA)
+
+    def result(self, links: DataFrame) -> DataFrame:
+        return with_components(self._profiles.select("doc_id", "n_shingles", "content"), "doc_id", self._classes, links)
+
+
 def _shingle_sets(shard: Shard, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Every row's distinct shingles in order, end to end, after the row of each."""
     words = Words(shard.texts, LOWER_CASE_WORDS)
@@ -159,31 +218,27 @@ def _bitmap(shingles: np.ndarray) -> bytes:
     return np.packbits(flips % 2 == 1).tobytes()
 
 
-def _tiles(sets: DataFrame, similarity: _Similarity, block_rows: int) -> DataFrame:
-    """Seat every set's signature in the tiles where it might meet a partner.
+def _n_blocks(counted: Column, block_rows: int) -> Column:
+    """An aggregate: the blocks that some members of a band need."""
+    n_shingles = F.sum(F.when(counted, F.col("n_shingles")).otherwise(0))
+    return F.ceil(F.greatest(F.count_if(counted) / block_rows, n_shingles / BLOCK_SHINGLES)).cast("int")
 
-    Under each of its leaders a set sits in its own band and, as a guest, in the one below. A band with many members is
-    dealt into blocks, and every two blocks form a tile.
-    """
-    own_band = F.floor(F.log(similarity.band_ratio, "n_shingles")).cast("int")
-    signatures = stored(sets.select("content", "n_shingles", "leaders", "hosted", "bitmap"), "signatures")
-    members = (
-        signatures.withColumn("leader", F.explode("leaders"))
-        .withColumn("band", F.explode(F.array(own_band, own_band - 1)))
-        .withColumn("is_host", (F.col("band") == own_band) & F.array_contains("hosted", F.col("leader")))
-        .drop("leaders", "hosted")
-    )
-    n_blocks = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("n_shingles") / BLOCK_SHINGLES))
-    bands = (
-        members.groupBy("leader", "band")
-        .agg(n_blocks.cast("int").alias("n_blocks"), ((F.count("*") > 1) & F.bool_or("is_host")).alias("has_pairs"))
-        .where("has_pairs")
+
+def _tiles(members: DataFrame, block_rows: int) -> DataFrame:
+    """Deal each band into blocks, the open members first. Every open block forms a tile with every block."""
+    is_open, n_open, n_settled = F.col("is_open"), F.col("n_open"), F.col("n_settled")
+    bands = members.groupBy(BAND).agg(
+        _n_blocks(is_open, block_rows).alias("n_open"),
+        _n_blocks(~is_open, block_rows).alias("n_settled"),
+        ((F.count("*") > 1) & F.bool_or("is_host") & F.bool_or(is_open)).alias("has_pairs"),
     )
-    block = F.pmod(F.xxhash64("content"), F.col("n_blocks")).cast("int")
+    ticket = F.xxhash64("content")
+    block = F.when(is_open, F.pmod(ticket, n_open)).otherwise(n_open + F.pmod(ticket, n_settled)).cast("int")
+    n_others = F.when(is_open, n_open + n_settled).otherwise(n_open)
     return (
-        salted_join(members, bands, ["leader", "band"], "content", "inner")
+        salted_join(members, bands.where("has_pairs"), BAND, "content", "inner")
         .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_others - 1)))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
         .select(*TILE, "block", "content", "n_shingles", "is_host", "bitmap")
     )

@@ -5,13 +5,14 @@ import pytest
 
 from panelcast.llm import jobs
 from panelcast.llm.components import connected_components
-from panelcast.llm.jaccard_join import _bitmap, drop_near_duplicates, jaccard_join
+from panelcast.llm.jaccard_join import _bitmap, drop_near_duplicates, jaccard_join, near_duplicate_groups
 from tests.llm.corpus import DOCS, components, edited, jaccard_by_all_pairs, prose, tuples
 
 
 def families() -> list[tuple]:
     """Near copies on both sides of the threshold, a drifting chain, mosaics of shared parts and a third of copies."""
-    texts = [edited(prose(base, 20 + 25 * base), copy % 5, 100 * base + copy) for base in range(6) for copy in range(15)]
+    bases = [prose(seed, 20 + 25 * seed) for seed in range(6)]
+    texts = [edited(base, copy % 5, 100 * number + copy) for number, base in enumerate(bases) for copy in range(15)]
     texts += [prose(50, 400)[8 * step :][:120] for step in range(25)]
     parts = [prose(60 + part, 30) for part in range(7)]
     texts += [sum(random.Random(seed).sample(parts, 6), []) for seed in range(20)]
@@ -23,7 +24,11 @@ def families() -> list[tuple]:
 
 @pytest.mark.parametrize(
     ("percent", "n", "sizes"),
-    [(80, 5, {}), (80, 5, {"block_rows": 4, "shard_bytes": 20_000}), (50, 2, {"block_rows": 16, "shard_bytes": 50_000})],
+    [
+        (80, 5, {}),
+        (80, 5, {"block_rows": 4, "shard_bytes": 20_000}),
+        (50, 2, {"block_rows": 16, "shard_bytes": 50_000}),
+    ],
 )
 def test_equals_comparing_all_pairs(table, configure, percent, n, sizes):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
@@ -31,6 +36,11 @@ def test_equals_comparing_all_pairs(table, configure, percent, n, sizes):
     assert tuples(joined) == jaccard_by_all_pairs(families(), percent, n)
 
 
+def test_skipping_pairs_that_are_already_connected_loses_no_component(table):
+    groups = near_duplicate_groups(table(DOCS, families()), block_rows=3)
+    assert tuples(groups) == [row[:3] for row in jaccard_by_all_pairs(families())]
+
+
 def test_the_job_on_the_given_documents(spark, chain, given):
     expected = jaccard_by_all_pairs(given("documents", "doc_id", "text"))
     assert tuples(jobs.near_duplicate_documents(spark, chain)) == expected
@@ -55,7 +65,7 @@ def test_dropping_keeps_one_whole_row_of_each_group(cluttered):
     docs = cluttered([(3, "a b"), (2, "A b"), (2, "A b"), (4, None), (5, None), (None, "c")])
     kept = drop_near_duplicates(docs.select(*reversed(docs.columns)))
     assert kept.columns == docs.columns[::-1]
-    assert tuples(kept.select("doc_id", "text", "content")) == [(2, "A b", "theirs"), (4, None, "theirs"), (5, None, "theirs")]
+    assert tuples(kept.select(docs.columns)) == tuples(cluttered([(2, "A b"), (4, None), (5, None)]))
 
 
 def test_bitmaps_never_differ_more_than_their_sets_and_part_strangers():
