@@ -80,11 +80,12 @@ def read_records(index: DataFrame) -> DataFrame:
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Give revisits the payload of the record that they refer to, if it is among ``records``, which should be stored."""
+    """Give revisits the payload of the record that they refer to, if present. ``records`` is read more than once."""
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     originals = records.where(~is_revisit)
     payloads = originals.select(F.col("record_id").alias("refers_to"), "payload").dropDuplicates(["refers_to"])
-    return originals.unionByName(salted_join(records.where(is_revisit).drop("payload"), payloads, ["refers_to"], "offset"))
+    revisits = records.where(is_revisit).drop("payload")
+    return originals.unionByName(salted_join(revisits, payloads, ["refers_to"], "offset"))
 
 
 def _entries(path: str) -> Iterator[tuple]:

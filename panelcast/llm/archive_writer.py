@@ -101,15 +101,18 @@ def _write_package(stream: pa.NativeFile, records: Iterator[tuple[bytes, dict]],
                     break
         index = "".join(sorted(lines)).encode()
         package.writestr(_INDEX_MEMBER, index, zipfile.ZIP_DEFLATED, GZIP_LEVEL)
+        contents = [(_WARC_MEMBER, digest, size), (_INDEX_MEMBER, hashlib.sha256(index), len(index))]
         resources = [
             {"name": posixpath.basename(path), "path": path, "hash": f"sha256:{hashed.hexdigest()}", "bytes": length}
-            for path, hashed, length in ((_WARC_MEMBER, digest, size), (_INDEX_MEMBER, hashlib.sha256(index), len(index)))
+            for path, hashed, length in contents
         ]
         package.writestr(_PACKAGE_MEMBER, json.dumps({"profile": "data-package", "resources": resources}))
     return len(lines)
 
 
-def _record(date: str, page_id: int, url: bytes, payload: bytes, digest: str, refers_to: int | None) -> tuple[bytes, dict]:
+def _record(
+    date: str, page_id: int, url: bytes, payload: bytes, digest: str, refers_to: int | None
+) -> tuple[bytes, dict]:
     """A page's record and its entry in the index. A revisit keeps the HTTP header, which tells the payload's size."""
     record_id = f"{RECORD_ID_PREFIX}{page_id}"
     target = quote(url, safe=string.punctuation) or record_id

@@ -43,7 +43,7 @@ def copy_classes(rows: DataFrame, id_column: str) -> DataFrame:
 
 
 def with_components(rows: DataFrame, id_column: str, classes: DataFrame, tile_links: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``component_id`` and ``n_links``. Copies link with each other; null content stays alone."""
+    """Replace ``content`` by ``component_id`` and ``n_links``. Copies link with each other, null content never."""
     links = stored(tile_links, "tile-links")
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     outcomes = (

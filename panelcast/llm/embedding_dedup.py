@@ -11,13 +11,13 @@ provably apart, and the work then approaches one product per pair, in blocks spr
 
 import math
 from collections.abc import Iterator
-from functools import cache, partial, reduce
+from functools import cache, partial
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.components import TILE_LINKS_SCHEMA, TileLinks, copy_classes, with_components
@@ -154,19 +154,19 @@ def _near_blocks(points: DataFrame, n_blocks: int, n_axes: int, epsilon: float)
         children = F.explode(F.sequence(F.col(side) * FANOUT, F.col(side) * FANOUT + FANOUT - 1))
         return pairs.withColumn(side, children).join(boxes.toDF(side, f"{side}_low", f"{side}_high"), side)
 
+    def gap(axis: int) -> Column:
+        low, high = ([F.col(f"{side}_{corner}")[axis] for side in ("left", "right")] for corner in ("low", "high"))
+        return F.greatest(F.lit(0.0), low[0] - high[1], low[1] - high[0])
+
     levels = [stored(enclosing(points.select("block", "shadow", "shadow").toDF("span", "low", "high"), 1), "boxes")]
     while FANOUT ** len(levels) < n_blocks:
         levels.append(enclosing(levels[-1], FANOUT))
-    gaps = (
-        F.greatest(F.lit(0.0), *(F.col(f"{one}_low")[axis] - F.col(f"{other}_high")[axis] for one, other in sides))
-        for axis in range(n_axes)
-        for sides in [(("left", "right"), ("right", "left"))]
-    )
-    is_near = reduce(lambda total, gap: total + gap * gap, gaps, F.lit(0.0)) <= epsilon**2
+    is_near = sum(gap(axis) ** 2 for axis in range(n_axes)) <= epsilon**2
     pairs = small_table(points.sparkSession, [(0, 0)], "left bigint, right bigint")
     for boxes in reversed(levels):
         both = split(split(pairs, "left", boxes), "right", boxes)
-        pairs = both.where((F.col("left") <= F.col("right")) & is_near).select("left", "right").repartition("left", "right")
+        near = both.where((F.col("left") <= F.col("right")) & is_near)
+        pairs = near.select("left", "right").repartition("left", "right")
     return pairs
 
 

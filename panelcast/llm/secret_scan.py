@@ -154,7 +154,8 @@ def _findings(text: str, reach: int) -> list[tuple]:
                 findings.append((kind.name, *span, None))
             elif not any(_contain(others, span) for others in strong):
                 scope = bisect_right(scope_edges, span.start)
-                around = Span(max(span.start - reach, scope_edges[scope - 1] + 1), min(span.end + reach, scope_edges[scope]))
+                opens, closes = scope_edges[scope - 1] + 1, scope_edges[scope]
+                around = Span(max(span.start - reach, opens), min(span.end + reach, closes))
                 if partners := [partner for name in kind.needs for partner in _neighbours(spans[name], span, around)]:
                     findings.append((kind.name, *span, min(partners)[1]))
     return sorted(findings, key=lambda finding: finding[1])

@@ -32,7 +32,7 @@ from panelcast.llm.text import VERBATIM_WORDS, Words
 
 GROUP_BYTES = 8 << 20
 # A suffix's path is a string of 8-byte symbols. No node above ``min_words`` is reported, so two symbols abbreviate
-# that stretch: one with a byte for each of the first eight words, and one with the hash of all. Then a word is a symbol.
+# that stretch: one with a byte for each of the first eight words, and one with the hash of all. Then each word is one.
 SYMBOL_BYTES = 8
 HEAD_SYMBOLS = 2
 # What a leaf costs in a task beside its path.
@@ -157,11 +157,11 @@ def _left_maximal_suffixes(passages: Shards, min_words: int) -> DataFrame:
         heads = np.column_stack([first_words.view(np.uint64), windows[chosen]])
         rows = words.owners[starts]
         doc_ids, places = shard["doc_id"][rows], shard["start"][rows] + starts - words.bounds[rows]
-        by_path = defaultdict(list)
+        paths = defaultdict(list)
         for suffix, (tail, length) in enumerate(zip((starts + min_words).tolist(), n_further.tolist())):
-            by_path[heads[suffix].tobytes() + words.hashes[tail : tail + length].tobytes()].append(suffix)
-        suffixes = [(shard.number, xxh3_128_digest(path), path, doc_ids[at[0]], places[at]) for path, at in by_path.items()]
-        return as_columns(suffixes, ["shard", "leaf", "path", "first_doc", "starts"])
+            paths[heads[suffix].tobytes() + words.hashes[tail : tail + length].tobytes()].append(suffix)
+        found = [(shard.number, xxh3_128_digest(path), path, doc_ids[at[0]], places[at]) for path, at in paths.items()]
+        return as_columns(found, ["shard", "leaf", "path", "first_doc", "starts"])
 
     answers = census.answer(census.take(passages, survey), lambda lowest, highest: [lowest != highest])
     return stored(passages.map(spell, _SUFFIX_SCHEMA, answers), "suffixes")

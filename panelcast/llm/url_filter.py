@@ -78,7 +78,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) ->
     host, path = F.col("host"), F.col("path")
     scored = parsed.withColumns({"fit": best_rule(host, path, rules), "chance": model.block_probability(host, path)})
     verdict = F.coalesce("fit.verdict", F.when(F.col("chance") > 0.5, "block").otherwise("allow"))
-    return scored.select(*parsed.columns, "fit.rule", verdict.alias("verdict"), F.col("chance").alias("block_probability"))
+    probability = F.col("chance").alias("block_probability")
+    return scored.select(*parsed.columns, "fit.rule", verdict.alias("verdict"), probability)
 
 
 def fit_url_model(labelled: DataFrame, training: UrlTraining = UrlTraining()) -> UrlModel:
@@ -114,7 +115,7 @@ def labelled_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def host_and_path(url: Column | str) -> tuple[Column, Column]:
-    """The ``host`` from the first ``://`` to the next ``/``, ``?`` or ``#``, with A-Z in lower case, and the ``path``."""
+    """The ``host``, from the first ``://`` to a ``/``, ``?`` or ``#`` and with A-Z in lower case, and ``path``."""
     host, path = (F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, group), F.lit("")) for group in (1, 2))
     return F.translate(host, _UPPER_CASE, _UPPER_CASE.lower()).alias("host"), path.alias("path")
 
@@ -158,7 +159,8 @@ def _gradient(examples: DataFrame, model: UrlModel) -> DataFrame:
     """The summed slope of the log loss for each slot in use."""
     slots = F.col("slots")
     errors = examples.select(slots, (model.probability_of_slots(slots) - F.col("label")).alias("error"))
-    shares = errors.select("error", _feature_value(slots).alias("value"), F.array_append(slots, len(model.weights)).alias("slots"))
+    with_bias = F.array_append(slots, len(model.weights)).alias("slots")
+    shares = errors.select("error", _feature_value(slots).alias("value"), with_bias)
     terms = shares.select("error", "value", F.explode(slots).alias("slot"))
     slope = F.col("error") * F.when(F.col("slot") == len(model.weights), 1).otherwise(F.col("value"))
     return terms.groupBy("slot").agg(F.sum(slope))

@@ -44,7 +44,8 @@ def foreign_package(path: Path, warc_method: int = zipfile.ZIP_STORED) -> dict[s
             for url in (f"https://example.org/{name}/{number}" for number in range(3)):
                 payloads[url] = url.encode() * 9
                 header = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n {url}\r\n"
-                record = encode(b"%bContent-Length: %d\r\n\r\n%b\r\n\r\n" % (header.encode(), len(payloads[url]), payloads[url]))
+                header += f"Content-Length: {len(payloads[url])}\r\n\r\n"
+                record = encode(header.encode() + payloads[url] + b"\r\n\r\n")
                 entry = {"url": url, "filename": name, "offset": str(len(member)), "length": str(len(record))}
                 lines.append(f"key 20200101000000 {json.dumps(entry)}")
                 member += record

@@ -59,7 +59,7 @@ def test_weak_parts_count_only_beside_a_complement_in_their_scope(table):
 
 
 def test_strong_findings_in_odd_rows_equal_plain_matching(cluttered):
-    bits = ["token", "API_key", "paſſword", "Secret", "=", ":", " ", '"', "é", "𝄞", "\n", "abcd", "AKIA", KEY_ID, HEX, "G"]
+    bits = ["token", "API_key", "paſſword", "Secret", *'=: "é𝄞\n', "abcd", "AKIA", KEY_ID, HEX, "G"]
     rows = [(seed, "".join(random.Random(seed).choices(bits, k=seed % 40))) for seed in range(1500)]
     rows += [(2000, None), (2001, "a" * 2_000_000), (2002, "word " * 400_000 + f"token={HEX}"), *[(2003, HEX)] * 2]
     rows += [(None, KEY_ID)]

@@ -25,7 +25,8 @@ def by_every_window(rows: list[tuple], n: int = 50) -> list[tuple]:
 def tangle() -> list[tuple]:
     """Overlapping quotations of one source, near copies, periodic texts, and a passage in a third of the documents."""
     draw, source = random.Random(3), prose(1, 600)
-    texts = [prose(n, 9) + source[draw.randrange(500) :][: draw.randrange(30, 200)] + prose(n, 4) for n in range(10, 50)]
+    quotations = [source[draw.randrange(500) :][: draw.randrange(30, 200)] for _ in range(40)]
+    texts = [prose(seed, 9) + quoted + prose(seed, 4) for seed, quoted in enumerate(quotations, start=10)]
     texts += [edited(prose(2, 300), 3, seed) for seed in range(25)]
     texts += [["a", "b"] * length for length in (20, 25, 26, 70)] + [["a"] * length for length in (49, 50, 51, 200)]
     texts += [prose(seed, 80, vocabulary=2) for seed in range(15)]
@@ -72,7 +73,8 @@ def test_crowded_prefixes_grow_until_their_suffixes_fit(table):
     paths = [b"abc"[:shared] + draw.randbytes(16 - shared) for shared in (0, 3) for _ in range(300)]
     budget = 20 * (16 + LEAF_BYTES)
     grouped = prefix_groups(table("path binary", [(path,) for path in paths]), budget)
-    prefixes = grouped.groupBy("prefix").agg(F.count("*").alias("n"), F.count_distinct("group").alias("groups")).collect()
+    tallies = F.count("*").alias("n"), F.count_distinct("group").alias("groups")
+    prefixes = grouped.groupBy("prefix").agg(*tallies).collect()
     assert sum(row.n for row in prefixes) == 600
     assert all(row.n <= 20 and row.groups == 1 for row in prefixes)
     assert {len(row.prefix) for row in prefixes} >= {1, 4}
