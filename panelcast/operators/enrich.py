@@ -3,12 +3,12 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.columns import ECONOMIC_INDICES, MARKDOWNS, STORE_WEEK
+from panelcast.columns import COVARIATES, ECONOMIC_INDICES, MARKDOWNS, STORE_WEEK
 from panelcast.functions.dates import is_before
-from panelcast.operators.history import observations
+from panelcast.operators.history import dept_block, observation_arrays, observations
 from panelcast.operators.joins import join_store_weeks, lookup
 from panelcast.operators.quantiles import exact_medians
 
@@ -28,6 +28,30 @@ def attach_agreeing_covariates(rows: DataFrame, features: DataFrame) -> DataFram
     return rows.join(features.dropDuplicates(STORE_WEEK), [*STORE_WEEK, "is_holiday"], "left")
 
 
+def observations_with_store_weeks(sales: DataFrame, features: DataFrame, stores: DataFrame | None = None) -> DataFrame:
+    """Every observation beside the record of its store, from which ``covariates_of`` picks any week.
+
+    The sales are shuffled twice and no more: by series, which folds their copies into the array ``weeks``, and as such
+    arrays by store and ``dept_block``. A store's record is copied to each of its blocks, so no key is hot. A row is the
+    element number ``place`` of its ``weeks``.
+    """
+    week = F.struct("week_date", "is_holiday", *COVARIATES)
+    records = features.groupBy("store").agg(F.collect_set(week).alias("store_weeks"))
+    blocks = sales.select("store", dept_block()).distinct()
+    if stores is not None:
+        blocks = blocks.join(stores, "store", "left")
+    per_block = blocks.join(records.withColumn("store_dates", F.col("store_weeks.week_date")), "store", "left")
+    series = observation_arrays(sales).select("*", dept_block())
+    # Spark's size estimates overlook what the arrays hold, so it must not choose to broadcast them.
+    joined = series.join(per_block.hint("merge"), ["store", "dept_block"], "left")
+    return joined.select("*", F.posexplode_outer("weeks").alias("place", "week")).select("*", "week.*")
+
+
+def covariates_of(day: Column) -> Column:
+    """The covariates and flag of a day in the store's record, or null."""
+    return F.get("store_weeks", F.array_position("store_dates", day).cast("int") - 1)
+
+
 def merged_sources(sales: DataFrame, stores: DataFrame, features: DataFrame) -> DataFrame:
     return attach_stores(attach_agreeing_covariates(sales, features), stores)
 
@@ -46,12 +70,10 @@ def fill_nulls(rows: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
     return rows.withColumns({name: F.coalesce(name, F.lit(fill)) for name, fill in fills.items()})
 
 
-def attach_filled_covariates(
-    rows: DataFrame, features: DataFrame, medians: Mapping[str, float | None]
-) -> DataFrame:
-    """Add covariates as the sequence models take them: no markdown is 0, a missing index is its median.
+def filled_covariates(rows: DataFrame, medians: Mapping[str, float | None]) -> DataFrame:
+    """Covariates as the sequence models take them: no markdown is 0, a missing index is its median.
 
     ``has_markdown`` looks at the markdowns' sum, so a negative one can cancel a positive one.
     """
-    filled = fill_nulls(attach_covariates(rows, features), {**dict.fromkeys(MARKDOWNS, 0.0), **medians})
+    filled = fill_nulls(rows, {**dict.fromkeys(MARKDOWNS, 0.0), **medians})
     return filled.withColumn("has_markdown", (sum(map(F.col, MARKDOWNS)) > 0).cast("int"))

@@ -6,16 +6,25 @@ row per calendar day, however large its store is, which makes the series a safe
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.columns import SERIES, SERIES_WEEK
-from panelcast.functions.dates import is_before
+from panelcast.functions.dates import is_before, weeks_after, weeks_between
 from panelcast.operators.joins import fits_broadcast
 
+DEPTS_PER_BLOCK = 256
+WEEKS_PER_BITMAP = 60
 
-def by_series() -> WindowSpec:
-    return Window.partitionBy(SERIES).orderBy("week_date")
+
+def dept_block() -> Column:
+    """Cuts a store, however large, into blocks of a bounded number of series. Most stores are one block."""
+    return F.expr(f"dept div {DEPTS_PER_BLOCK}").alias("dept_block")
+
+
+def by_series(rows: DataFrame) -> WindowSpec:
+    """A series' rows by date. Naming the ``dept_block`` of rows that were joined on it spares them another shuffle."""
+    return Window.partitionBy(*SERIES, *{"dept_block"}.intersection(rows.columns)).orderBy("week_date")
 
 
 def distinct_sales(sales: DataFrame) -> DataFrame:
@@ -41,6 +50,35 @@ def observations_by_series(sales: DataFrame) -> DataFrame:
     return observation_arrays(sales).select(*SERIES, F.inline_outer("weeks"))
 
 
+def observed_weeks_from(sales: DataFrame, starts: DataFrame) -> DataFrame:
+    """The dates and flags of each series' observations, from its last one up to its date ``earliest`` onwards.
+
+    A few earlier ones come along. The history is never shuffled as rows: on the map side, the dates of a series are
+    folded into a few bitmaps of weeks, and only the bits that are wanted are unfolded again.
+    """
+    day = F.unix_date("week_date")
+    place = F.pmod(F.floor(day / 7), F.lit(WEEKS_PER_BITMAP)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    bitmaps = (
+        sales.where(F.col("weekly_sales").isNotNull())
+        .groupBy(*SERIES, F.date_sub("week_date", 7 * place).alias("origin"))
+        .agg(F.bit_or(bit).alias("observed"), F.bit_or(F.when(F.col("is_holiday"), bit).otherwise(0)).alias("holidays"))
+    )
+    n_places = F.least(F.greatest(weeks_between("origin", "earliest") + 1, F.lit(0)), F.lit(WEEKS_PER_BITMAP))
+    up_to_earliest = F.col("observed") % F.call_function("shiftleft", F.lit(1).cast("bigint"), n_places)
+    first, last = (F.length(F.bin(bits)) - 1 for bits in (up_to_earliest, "observed"))
+    return (
+        bitmaps.join(starts, SERIES)
+        .withColumn("place", F.explode(F.sequence(first, last)))
+        .where(F.getbit("observed", "place") == 1)
+        .select(
+            *SERIES,
+            weeks_after("origin", F.col("place")).alias("week_date"),
+            (F.getbit("holidays", "place") == 1).alias("is_holiday"),
+        )
+    )
+
+
 def temporal_split(rows: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The rows before a cutoff, and those from it on."""
     return rows.where(is_before(cutoff)), rows.where(~is_before(cutoff))

@@ -10,11 +10,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.columns import PAST_COVARIATES, SERIES, SERIES_WEEK
+from panelcast.columns import COVARIATES, PAST_COVARIATES, SERIES, SERIES_WEEK
 from panelcast.functions.dates import is_before, is_friday, weeks_after, weeks_between
 from panelcast.functions.keys import series_id, type_code
-from panelcast.operators.enrich import attach_filled_covariates, attach_stores
-from panelcast.operators.history import by_series, observation_arrays, observations, observations_by_series
+from panelcast.operators.enrich import attach_stores, covariates_of, filled_covariates, observations_with_store_weeks
+from panelcast.operators.history import by_series, observation_arrays, observations_by_series
 
 
 def series_summary(sales: DataFrame, cutoff: date) -> DataFrame:
@@ -27,7 +27,7 @@ def series_summary(sales: DataFrame, cutoff: date) -> DataFrame:
     friday = is_friday("week_date")
     training = friday & is_before(cutoff)
     recorded = (
-        observations(sales)
+        observations_by_series(sales)
         .groupBy(SERIES)
         .agg(
             F.min(F.when(friday, F.col("week_date"))).alias("first_date"),
@@ -93,8 +93,8 @@ def panel_rows(arrays: DataFrame) -> DataFrame:
 
 def carry_values(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Replace a null by the series' nearest earlier value, or else by its nearest later one."""
-    so_far = by_series().rowsBetween(Window.unboundedPreceding, 0)
-    whole = by_series().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = by_series(rows).rowsBetween(Window.unboundedPreceding, 0)
+    whole = by_series(rows).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.withColumns(
         {name: F.coalesce(F.last(name, True).over(so_far), F.first(name, True).over(whole)) for name in columns}
     )
@@ -105,7 +105,7 @@ def fill_gaps(fridays: DataFrame) -> DataFrame:
 
     Each observation emits the weeks up to the next one, so no calendar is joined.
     """
-    following = F.lead("week_date").over(by_series())
+    following = F.lead("week_date").over(by_series(fridays))
     n_missing = F.coalesce(_missing_weeks(F.col("week_date"), F.col("following")), F.lit(0))
     observed = F.col("weeks_on") == 0
     return (
@@ -125,11 +125,12 @@ def fill_gaps(fridays: DataFrame) -> DataFrame:
 
 def covariate_panel(sales: DataFrame, features: DataFrame, medians: Mapping[str, float | None]) -> DataFrame:
     """The panel as rows, with the past covariates carried over nulls and gaps."""
-    fridays = attach_filled_covariates(
-        observations_by_series(sales.where(is_friday("week_date"))), features, medians
-    )
-    carried = carry_values(fridays, ["temperature", "fuel_price"])
-    return fill_gaps(carried).select(*SERIES_WEEK, "y", "is_holiday", *PAST_COVARIATES, "is_observed")
+    fridays = observations_with_store_weeks(sales.where(is_friday("week_date")), features)
+    found = fridays.withColumn("found", covariates_of(F.col("week_date")))
+    covariates = [F.col("found")[name].alias(name) for name in COVARIATES]
+    rows = found.select(*SERIES_WEEK, "dept_block", "weekly_sales", "is_holiday", *covariates)
+    carried = carry_values(filled_covariates(rows, medians), ["temperature", "fuel_price"])
+    return fill_gaps(carried).select(*SERIES_WEEK, "dept_block", "y", "is_holiday", *PAST_COVARIATES, "is_observed")
 
 
 def covariate_arrays(panel: DataFrame, stores: DataFrame, cutoff: date) -> DataFrame:
@@ -140,7 +141,7 @@ def covariate_arrays(panel: DataFrame, stores: DataFrame, cutoff: date) -> DataF
         ~is_before(cutoff) & F.col("is_observed"),
         F.struct("week_date", F.col("y").alias("weekly_sales"), "is_holiday"),
     )
-    series = panel.groupBy(SERIES).agg(
+    series = panel.groupBy(*SERIES, "dept_block").agg(
         F.sort_array(F.collect_list(training)).alias("weeks"),
         F.sort_array(F.collect_list(actual)).alias("actuals"),
         F.min("week_date").alias("first_date"),
@@ -153,7 +154,7 @@ def covariate_arrays(panel: DataFrame, stores: DataFrame, cutoff: date) -> DataF
             "covariates": F.array(*[F.col("weeks")[name] for name in PAST_COVARIATES]),
         }
     )
-    return attach_stores(arrays.drop("weeks"), stores).withColumn("type_code", type_code())
+    return attach_stores(arrays.drop("weeks", "dept_block"), stores).withColumn("type_code", type_code())
 
 
 def off_panel_rows(sales: DataFrame) -> DataFrame:
@@ -166,7 +167,7 @@ def gaps(sales: DataFrame, cutoff: date) -> DataFrame:
     """Every run of Fridays that is missing inside a series."""
     fridays = observations_by_series(sales.where(is_friday("week_date")))
     return (
-        fridays.withColumn("previous", F.lag("week_date").over(by_series()))
+        fridays.withColumn("previous", F.lag("week_date").over(by_series(fridays)))
         .where(F.datediff("week_date", "previous") > 7)
         .select(
             *SERIES,

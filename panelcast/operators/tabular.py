@@ -1,14 +1,20 @@
 """The tree models' features. Training and scoring share one definition of them."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from panelcast.columns import DRIFTING, SERIES, SERIES_WEEK, TREE_FEATURES
+from panelcast.columns import COVARIATES, DRIFTING, SERIES, SERIES_WEEK, TREE_FEATURES
 from panelcast.functions.dates import trading_week_columns
-from panelcast.operators.enrich import attach_agreeing_covariates, attach_stores
-from panelcast.operators.history import by_series, observation_arrays, observations_by_series
+from panelcast.operators.enrich import (
+    attach_agreeing_covariates,
+    attach_stores,
+    covariates_of,
+    observations_with_store_weeks,
+)
+from panelcast.operators.history import observed_weeks_from
 
 FEATURE_ROW = [*SERIES_WEEK, *(name for name in TREE_FEATURES if name not in SERIES)]
 
@@ -19,9 +25,16 @@ def training_features(sales: DataFrame, stores: DataFrame, features: DataFrame)
     A covariate's change is taken from the series' previous observation, however old. Split by date afterwards:
     the first validation row needs the last training row.
     """
-    rows = attach_agreeing_covariates(observations_by_series(sales), features)
-    changed = _with_deltas(rows, lambda name: F.lag(name).over(by_series()))
-    return _completed(changed, stores).select(*FEATURE_ROW, "weekly_sales")
+    weeks = {"now": F.col("week"), "before": F.get("weeks", F.col("place") - 1)}
+    found = observations_with_store_weeks(sales, features, stores).withColumns(
+        {name: covariates_of(week["week_date"]) for name, week in weeks.items()}
+    )
+
+    def agreeing(side: str, name: str) -> Column:
+        return F.when(F.col(side)["is_holiday"] == weeks[side]["is_holiday"], F.col(side)[name])
+
+    rows = found.withColumns({name: agreeing("now", name) for name in COVARIATES})
+    return _with_flags(_with_deltas(rows, partial(agreeing, "before"))).select(*FEATURE_ROW, "weekly_sales")
 
 
 def batch_request_features(
@@ -47,15 +60,9 @@ def single_request_features(
 
 
 def _timeline(requests: DataFrame, sales: DataFrame, features: DataFrame) -> DataFrame:
-    """The requests and the observations that can precede one, usually just the last of each series."""
+    """The requests and the observations that can precede one, usually just a few of each series."""
     earliest = requests.groupBy(SERIES).agg(F.min("week_date").alias("earliest"))
-    n_earlier = F.size(F.filter("weeks", lambda week: week["week_date"] <= F.col("earliest")))
-    history = (
-        observation_arrays(sales)
-        .join(earliest, SERIES)
-        .select(*SERIES, F.inline(F.slice("weeks", F.greatest(n_earlier, F.lit(1)), F.size("weeks"))))
-        .select(*SERIES_WEEK, "is_holiday", F.lit(False).alias("is_request"))
-    )
+    history = observed_weeks_from(sales, earliest).withColumn("is_request", F.lit(False))
     # A union shares out its tasks by the size of its inputs. Without a stage of its own, the history would count at
     # its size before pruning and leave a task or two for all the requests.
     recent = history.hint("rebalance")
@@ -73,11 +80,10 @@ def _with_deltas(rows: DataFrame, previous: Callable[[str], Column]) -> DataFram
     )
 
 
-def _completed(rows: DataFrame, stores: DataFrame) -> DataFrame:
-    flags = {**trading_week_columns(), "is_holiday": F.col("is_holiday").cast("int")}
-    return attach_stores(rows, stores).withColumns(flags)
+def _with_flags(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({**trading_week_columns(), "is_holiday": F.col("is_holiday").cast("int")})
 
 
 def _request_rows(timeline: DataFrame, requests: DataFrame, stores: DataFrame) -> DataFrame:
     carried = [name for name in requests.columns if name not in FEATURE_ROW]
-    return _completed(timeline.where("is_request"), stores).select(*carried, *FEATURE_ROW)
+    return _with_flags(attach_stores(timeline.where("is_request"), stores)).select(*carried, *FEATURE_ROW)

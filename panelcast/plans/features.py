@@ -30,7 +30,9 @@ def tabular_features(
     spark: SparkSession, source: Source, *, cutoff: date = CUTOFF, output: str | None = None
 ) -> DataFrame:
     """Build the 17 tree features of every observation, and store its training and validation rows apart."""
-    return Workspace(spark, output).write_split("tabular_features", _labelled_rows(Tables(spark, source), cutoff))
+    tables = Tables(spark, source)
+    rows = training_features(tables.sales, tables.stores, tables.features)
+    return Workspace(spark, output).write_split("tabular_features", rows.withColumn("is_train", is_before(cutoff)))
 
 
 def request_features(spark: SparkSession, source: Source) -> DataFrame:
@@ -44,7 +46,10 @@ def preprocessor_statistics(
     spark: SparkSession, source: Source, *, cutoff: date = CUTOFF, output: str | None = None
 ) -> DataFrame:
     """Fit each numeric feature's fill, mean and scale on the training rows, and save them as ``preparation``."""
-    preparation = _saved_preparation(Tables(spark, source), cutoff, output)
+    tables = Tables(spark, source)
+    # Features look only backwards, so later sales need not even be read.
+    training = training_features(tables.sales.where(is_before(cutoff)), tables.stores, tables.features)
+    preparation = _saved_preparation(Workspace(spark, output), training)
     schema = "feature string, n_missing bigint, fill_value double, mean_value double, scale_value double"
     return small_table(spark, map(astuple, preparation.numeric), schema)
 
@@ -53,9 +58,10 @@ def feature_matrix(
     spark: SparkSession, source: Source, *, cutoff: date = CUTOFF, output: str | None = None
 ) -> DataFrame:
     """Turn every observation into a numeric vector, label and weight, using training statistics only."""
-    tables = Tables(spark, source)
-    preparation = _saved_preparation(tables, cutoff, output)
-    return _labelled_rows(tables, cutoff).select(
+    workspace = Workspace(spark, output)
+    rows = tabular_features(spark, source, cutoff=cutoff, output=workspace.folder.path)
+    preparation = _saved_preparation(workspace, rows.where("is_train"))
+    return rows.select(
         *SERIES_WEEK,
         "is_train",
         preparation.feature_values().alias("feature_values"),
@@ -64,12 +70,6 @@ def feature_matrix(
     )
 
 
-def _labelled_rows(tables: Tables, cutoff: date) -> DataFrame:
-    return training_features(tables.sales, tables.stores, tables.features).withColumn("is_train", is_before(cutoff))
-
-
-def _saved_preparation(tables: Tables, cutoff: date, output: str | None) -> Preparation:
-    """Fit, save and reload. Features look only backwards, so later sales need not even be read."""
-    training = training_features(tables.sales.where(is_before(cutoff)), tables.stores, tables.features)
-    fitted = Preparation.fit(training.select(TREE_FEATURES))
-    return Preparation.load(Workspace(tables.spark, output).save_model("preparation", fitted))
+def _saved_preparation(workspace: Workspace, training: DataFrame) -> Preparation:
+    """Fit, save and reload."""
+    return Preparation.load(workspace.save_model("preparation", Preparation.fit(training.select(TREE_FEATURES))))

@@ -12,13 +12,7 @@ from panelcast.functions.dates import calendar_columns, is_before, is_friday
 from panelcast.functions.keys import series_id, type_code
 from panelcast.functions.metrics import holiday_weight
 from panelcast.operators import panel
-from panelcast.operators.enrich import (
-    attach_covariates,
-    attach_filled_covariates,
-    attach_stores,
-    fill_nulls,
-    index_medians,
-)
+from panelcast.operators.enrich import attach_covariates, attach_stores, fill_nulls, filled_covariates, index_medians
 from panelcast.operators.history import observations, observations_of, split_observation_arrays
 from panelcast.operators.horizon import future_weeks
 from panelcast.operators.ordering import with_offset
@@ -37,7 +31,7 @@ def enrich_panel(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = Tables(spark, source)
     medians = index_medians(tables.sales, tables.features)
-    rows = attach_filled_covariates(observations(tables.sales), tables.features, medians)
+    rows = filled_covariates(attach_covariates(observations(tables.sales), tables.features), medians)
     return (
         attach_stores(rows, tables.stores)
         .select(*SERIES_WEEK, "weekly_sales", F.col("is_holiday").cast("int"), *STORE_ATTRIBUTES, *PAST_COVARIATES)
@@ -55,12 +49,13 @@ def training_median_fill(spark: SparkSession, source: Source, *, cutoff: date =
 
 
 def long_panel(
-    spark: SparkSession, source: Source, *, cutoff: date = CUTOFF, output: str | None = None
+    spark: SparkSession, source: Source, *, cutoff: date = CUTOFF, fill_gaps: bool = True, output: str | None = None
 ) -> DataFrame:
     """Lay every series out on an unbroken grid of Fridays, with calendar and carried covariates.
 
     Stores the training and validation panels apart, quarantines the rows that fit no grid, and records the number
-    of series and the horizon. Store attributes do not vary by week; ``series_static_features`` has them.
+    of series and the horizon. Store attributes do not vary by week; ``series_static_features`` has them. Without
+    ``fill_gaps``, only the observed Fridays are kept.
     """
     tables, workspace = Tables(spark, source), Workspace(spark, output)
 
@@ -76,7 +71,7 @@ def long_panel(
             "is_observed",
             is_before(cutoff).alias("is_train"),
         )
-        return workspace.write_split("long_panel", laid_out)
+        return workspace.write_split("long_panel", laid_out if fill_gaps else laid_out.where("is_observed"))
 
     quarantine = partial(workspace.write, "long_panel_quarantine", panel.off_panel_rows(tables.sales))
     stored, _ = concurrently(spark, write_panel, quarantine)
