@@ -29,7 +29,7 @@ def series_wmae(spark: SparkSession, source: Source, *, cutoff: date = CUTOFF) -
 def forecast_leaderboard(spark: SparkSession, source: Source, *, cutoff: date = CUTOFF) -> DataFrame:
     """Rank the forecasters on the validation rows that all of them predict, and show what each leaves out."""
     tables = Tables(spark, source)
-    return evaluation.leaderboard(actuals(tables.sales, cutoff), evaluation.usable_forecasts(tables.forecasts))
+    return evaluation.leaderboard(tables.sales, tables.forecasts, cutoff)
 
 
 def error_by_segment(spark: SparkSession, source: Source, *, cutoff: date = CUTOFF) -> DataFrame:
@@ -91,7 +91,7 @@ def best_trials(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _pairs(tables: Tables, cutoff: date) -> DataFrame:
-    return actuals(tables.sales, cutoff).join(evaluation.usable_forecasts(tables.forecasts), SERIES_WEEK)
+    return evaluation.usable_pairs(tables.sales, tables.forecasts, cutoff)
 
 
 def _member_rows(tables: Tables, cutoff: date, members: Sequence[str]) -> tuple[DataFrame, list[str]]:

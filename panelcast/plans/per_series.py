@@ -12,24 +12,24 @@ from panelcast.columns import SCORED_ROW, SERIES
 from panelcast.defaults import CUTOFF, HORIZON, MIN_SARIMA_WEEKS, MIN_TREND_WEEKS, SEED
 from panelcast.functions.dates import weeks_between
 from panelcast.functions.forecasts import floored
-from panelcast.functions.metrics import matched_wmae
 from panelcast.models import baselines
 from panelcast.models.presets import SARIMA, TREND_SEASON
 from panelcast.models.sarima import Sarima
 from panelcast.models.trend_season import TrendSeason
-from panelcast.operators.history import actuals, of_series
+from panelcast.operators.history import observation_arrays, of_series
 from panelcast.operators.horizon import actuals_by_date
 from panelcast.operators.panel import draw_series, panel_arrays
 from panelcast.plans.backtest import Backtest
 from panelcast.sources.tables import Source, Tables
 
 
-def seasonal_naive_backtest(spark: SparkSession, source: Source, *, cutoff: date = CUTOFF) -> DataFrame:
+def seasonal_naive_backtest(
+    spark: SparkSession, source: Source, *, cutoff: date = CUTOFF, output: str | None = None
+) -> DataFrame:
     """Score the forecast that any model must beat: the same week of the year before, if training saw it."""
-    sales = Tables(spark, source).sales
-    rows = actuals(sales, cutoff).join(panel_arrays(sales, cutoff), SERIES, "left")
-    predictions = rows.select(*SCORED_ROW, floored(baselines.year_ago()).alias("yhat"))
-    return predictions.withColumn("wmae", predictions.agg(matched_wmae()).scalar())
+    run = Backtest("seasonal_naive_backtest", spark, source, cutoff, output)
+    rows = baselines.seasonal_naive(observation_arrays(run.tables.sales), cutoff)
+    return run.scored(run.store("predictions", rows.select(*SCORED_ROW, floored("yhat").alias("yhat"))))
 
 
 def seasonal_difference_forecast(

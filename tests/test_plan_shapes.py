@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.enrich import attach_agreeing_covariates, attach_covariates, attach_stores
 from panelcast.operators.history import observations_of
+from panelcast.operators.panel import covariate_panel
 from panelcast.operators.requests import answer_requests, first_requests
+from panelcast.operators.tabular import training_features
 from panelcast.plans import evaluation, exploration, features, linear, panels, per_series, windows
 from panelcast.sources.tables import Tables
 from tests.samples import feature_row, friday
@@ -37,6 +39,7 @@ def one_store_week(spark):
     [
         panels.series_arrays,
         panels.series_gaps,
+        panels.series_stats,
         panels.observed_validation,
         windows.padded_windows,
         windows.normalize_windows,
@@ -53,6 +56,43 @@ def test_work_within_series_takes_one_shuffle_and_no_python(spark, chain, job):
     assert "Python" not in plan
 
 
+def shuffles_of_sales_figures(frame):
+    """The most exchanges that lie above any scan which reads the sales themselves."""
+    lines = [(len(line) - len(line.lstrip(" :+-")), line) for line in plan_of(frame).splitlines()]
+    most, above = 0, []
+    for depth, line in lines:
+        above = [*(entry for entry in above if entry[0] < depth), (depth, line)]
+        if "FileScan" in line and "weekly_sales" in line:
+            most = max(most, sum("Exchange" in ancestor for _, ancestor in above))
+    return most
+
+
+def test_features_and_panels_shuffle_the_sales_twice(spark, configure, chain):
+    configure(LARGE_TABLES)
+    tables = Tables(spark, chain)
+    assert shuffles_of_sales_figures(training_features(tables.sales, tables.stores, tables.features)) == 2
+    assert shuffles_of_sales_figures(covariate_panel(tables.sales, tables.features, {})) == 2
+
+
+def test_a_hot_store_is_spread_over_the_tasks_of_the_whole_feature_build(configure, table, one_store_week):
+    configure(LARGE_TABLES)
+    sales, weeks = one_store_week.withColumn("weekly_sales", F.lit(1.0)), [feature_row(0, friday(0), temperature=9)]
+    rows = training_features(sales, table("stores", [(0, "A", 1)]), table("store_features", weeks))
+    assert rows.where("store_type = 'A' AND temperature = 9").count() == 20_000
+    assert largest_partition_share(rows) < 0.25
+
+
+def test_history_reaches_the_requests_as_bitmaps(spark, chain):
+    plan = plan_of(features.request_features(spark, chain))
+    assert "partial_bit_or" in plan and "collect_" not in plan
+
+
+def test_the_leaderboard_scans_each_table_once_and_shuffles_their_rows_once(spark, configure, chain):
+    configure(LARGE_TABLES)
+    plan = plan_of(evaluation.forecast_leaderboard(spark, chain))
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning(store")) == (2, 1)
+
+
 def test_a_saved_model_is_applied_once_per_series(spark, chain):
     assert plan_of(linear.stored_linear_forecast(spark, chain)).count("EvalPython") == 1
 
