@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import DELTAS, SERIES_WEEK
+from panelcast.columns import DELTAS, SERIES, SERIES_WEEK
 from panelcast.operators.history import observations_of, of_series
 from panelcast.operators.tabular import training_features
 from panelcast.operators.updates import VALUES, differences, rows_near_updates, superseding_updates, tracked_history
@@ -17,7 +17,7 @@ from panelcast.sources.workspace import Workspace
 
 def current_history(workspace: Workspace, sales: DataFrame) -> KeyedTable:
     """The workspace's ``current_history``, which starts out as the exported sales with one row per key."""
-    history = workspace.keyed_table("current_history", SERIES_WEEK)
+    history = workspace.keyed_table("current_history", SERIES_WEEK, bucket_by=SERIES)
     if not history.exists():
         history.replace(tracked_history(sales))
     return history
@@ -48,7 +48,7 @@ def refresh_tabular_features(spark: SparkSession, source: Source, *, output: str
     be given the new part of the feed.
     """
     tables, workspace = Tables(spark, source), Workspace(spark, output)
-    stored = workspace.keyed_table("current_features", SERIES_WEEK)
+    stored = workspace.keyed_table("current_features", SERIES_WEEK, bucket_by=SERIES)
 
     def build_once() -> None:
         if not stored.exists():
@@ -56,7 +56,7 @@ def refresh_tabular_features(spark: SparkSession, source: Source, *, output: str
 
     _, nearby = concurrently(spark, build_once, partial(_rows_to_rebuild, tables, workspace))
     affected = nearby.where("affected")
-    old = stored.read().join(affected, SERIES_WEEK, "left_semi")
+    old = stored.read_for(affected).join(affected, SERIES_WEEK, "left_semi")
     new = training_features(nearby, tables.stores, tables.features).join(affected, SERIES_WEEK, "left_semi")
     changes = workspace.write("feature_changes", differences(old, new, SERIES_WEEK))
     stored.apply(changes.withColumn("deleted", F.col("outcome") == "deleted"))

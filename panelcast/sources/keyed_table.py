@@ -1,8 +1,9 @@
-"""A stored table that takes upserts and deletes without being rewritten for each of them."""
+"""A stored table that takes upserts and deletes without being rewritten, or read whole, for each of them."""
 
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,20 +11,61 @@ from panelcast.sources.folders import Folder, Versions
 
 LAYOUT_FILE = "_layout.json"
 CHANGES_FOLDER = "_changes"
+MERGED_MARKER = "_MERGED"
+BUCKET = "key_bucket"
+
+
+@dataclass(frozen=True)
+class _Layout:
+    schema: StructType
+    key: list[str]
+    bucket_by: list[str]
+    n_buckets: int
+
+    @classmethod
+    def of(cls, snapshot: Folder) -> "_Layout":
+        saved = snapshot.read_json(LAYOUT_FILE)
+        return cls(**saved | {"schema": StructType.fromJson(saved["schema"])})
+
+    def save(self, snapshot: Folder) -> None:
+        snapshot.write_json(LAYOUT_FILE, vars(self) | {"schema": self.schema.jsonValue()})
+
+    def bucket(self) -> Column:
+        typed = [F.col(name).cast(self.schema[name].dataType) for name in self.bucket_by]
+        return F.pmod(F.xxhash64(*typed), F.lit(self.n_buckets)).cast("int").alias(BUCKET)
+
+    def write(self, rows: DataFrame, folder: Folder) -> None:
+        """One subfolder per bucket, sorted by key."""
+        dealt = rows.select("*", self.bucket()).repartitionById(self.n_buckets, BUCKET)
+        dealt.sortWithinPartitions(BUCKET, *self.key).write.parquet(folder.path, mode="append", partitionBy=BUCKET)
+
+    def read(self, folder: Folder, buckets: list[int] | None = None) -> DataFrame:
+        """The rows of a snapshot or change set with their ``deleted`` flag."""
+        stored = StructType(list(self.schema)).add("deleted", "boolean").add(BUCKET, "integer")
+        rows = folder.spark.read.schema(stored).parquet(folder.path)
+        return (rows if buckets is None else rows.where(F.col(BUCKET).isin(buckets))).drop(BUCKET)
 
 
 class KeyedTable:
     """One row per key, stored as a Parquet snapshot and the change sets written since.
 
-    A change set costs only its own size. It is committed as a whole, and applying it twice changes nothing, so
-    a repeated job or micro-batch is harmless. After ``max_change_sets`` they are folded into a new snapshot.
-    One job at a time may write to a table.
+    The snapshot has as many buckets, by a hash of ``bucket_by``, as the session that wrote it had shuffle partitions.
+    A change set costs only its own size. It is committed as a whole, and applying it twice changes nothing, so a
+    repeated job or micro-batch is harmless. Every ``max_change_sets`` of them are merged with each other, and folded
+    into a new snapshot only once they amount to the share ``max_changed_share`` of it. One job at a time may write.
     """
 
-    def __init__(self, versions: Versions, key: list[str], max_change_sets: int = 20):
+    def __init__(
+        self,
+        versions: Versions,
+        key: list[str],
+        bucket_by: list[str] | None = None,
+        max_change_sets: int = 20,
+        max_changed_share: float = 0.2,
+    ):
         self._snapshots = versions
-        self._key = key
-        self._max_change_sets = max_change_sets
+        self._key, self._bucket_by = key, bucket_by or key
+        self._max_change_sets, self._max_changed_share = max_change_sets, max_changed_share
 
     def exists(self) -> bool:
         return self._snapshots.latest_number() is not None
@@ -32,12 +74,13 @@ class KeyedTable:
         """Start an empty table, unless there is one already."""
         if not self.exists():
             with self._snapshots.add() as snapshot:
-                self._write_layout(snapshot, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+                self._new_layout(StructType.fromDDL(schema) if isinstance(schema, str) else schema).save(snapshot)
 
     def replace(self, rows: DataFrame) -> None:
+        layout = self._new_layout(rows.schema)
         with self._snapshots.add() as snapshot:
-            rows.write.parquet(snapshot.path, mode="append")
-            self._write_layout(snapshot, rows.schema)
+            layout.write(rows, snapshot)
+            layout.save(snapshot)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows, which must be unique by key."""
@@ -46,43 +89,63 @@ class KeyedTable:
     def apply(self, changes: DataFrame) -> None:
         """Commit rows that are unique by key: those marked ``deleted`` go, the others are upserted."""
         snapshot = self._snapshots.latest()
-        (schema, _), change_sets = _layout(snapshot), Versions(snapshot / CHANGES_FOLDER)
-        with change_sets.add() as change_set:
-            changes.select(*schema.names, "deleted").write.parquet(change_set.path, mode="append")
-        if change_sets.latest_number() >= self._max_change_sets:
+        layout, change_sets = _Layout.of(snapshot), Versions(snapshot / CHANGES_FOLDER)
+        with change_sets.add() as added:
+            changes.select(*layout.schema.names, "deleted", layout.bucket()).write.parquet(added.path, mode="append")
+        if len(pending := _pending(snapshot)) < self._max_change_sets:
+            return
+        merged = _latest_changes(layout, pending)
+        if merged.count() >= self._max_changed_share * layout.read(snapshot).count():
             self.replace(self.read())
+        else:
+            with change_sets.add() as added:
+                layout.write(merged, added)
+                added.write_bytes(MERGED_MARKER, b"")
 
     def read(self) -> DataFrame:
         return current_rows(self._snapshots.latest())
 
-    def _write_layout(self, snapshot: Folder, schema: StructType) -> None:
-        snapshot.write_json(LAYOUT_FILE, {"schema": schema.jsonValue(), "key": self._key})
+    def read_for(self, wanted: DataFrame) -> DataFrame:
+        """The rows that share their ``bucket_by`` columns with a row of ``wanted``. Other buckets are never opened."""
+        snapshot = self._snapshots.latest()
+        layout = _Layout.of(snapshot)
+        buckets = [bucket for (bucket,) in wanted.select(layout.bucket()).distinct().collect()]
+        keys = wanted.select(layout.bucket_by).distinct()
+        return current_rows(snapshot, buckets).join(keys, layout.bucket_by, "left_semi").select(layout.schema.names)
+
+    def _new_layout(self, schema: StructType) -> _Layout:
+        n_buckets = int(self._snapshots.folder.spark.conf.get("spark.sql.shuffle.partitions"))
+        return _Layout(schema, self._key, self._bucket_by, n_buckets)
 
 
 def is_keyed(version: Folder) -> bool:
     return version.has(LAYOUT_FILE)
 
 
-def current_rows(snapshot: Folder) -> DataFrame:
+def current_rows(snapshot: Folder, buckets: list[int] | None = None) -> DataFrame:
     """A snapshot with its change sets applied. Only the changes are grouped; the snapshot is just filtered."""
-    (schema, key), change_sets = _layout(snapshot), Versions(snapshot / CHANGES_FOLDER)
-    rows = snapshot.spark.read.schema(schema).parquet(snapshot.path)
-    reader = snapshot.spark.read.schema(StructType(list(schema)).add("deleted", "boolean"))
-    changes = [
-        reader.parquet(change_sets[number].path).withColumn("change_no", F.lit(number))
-        for number in change_sets.newest_first()
-    ]
-    if not changes:
-        return rows
-    latest = changes[0]
-    if len(changes) > 1:
-        values = [name for name in [*schema.names, "deleted"] if name not in key]
-        last_values = [F.max_by(name, "change_no").alias(name) for name in values]
-        latest = reduce(DataFrame.union, changes).groupBy(key).agg(*last_values)
-    untouched = rows.join(latest, key, "left_anti").select(schema.names)
-    return untouched.union(latest.where(~F.col("deleted")).select(schema.names))
-
-
-def _layout(snapshot: Folder) -> tuple[StructType, list[str]]:
-    layout = snapshot.read_json(LAYOUT_FILE)
-    return StructType.fromJson(layout["schema"]), layout["key"]
+    layout = _Layout.of(snapshot)
+    rows, names = layout.read(snapshot, buckets), layout.schema.names
+    if not (pending := _pending(snapshot)):
+        return rows.select(names)
+    latest = _latest_changes(layout, pending, buckets)
+    return rows.join(latest, layout.key, "left_anti").select(names).union(latest.where(~F.col("deleted")).select(names))
+
+
+def _pending(snapshot: Folder) -> list[Folder]:
+    """The change sets that count, newest first: a merged one stands for all before it."""
+    change_sets, pending = Versions(snapshot / CHANGES_FOLDER), []
+    for number in change_sets.newest_first():
+        pending.append(change_sets[number])
+        if pending[-1].has(MERGED_MARKER):
+            break
+    return pending
+
+
+def _latest_changes(layout: _Layout, pending: list[Folder], buckets: list[int] | None = None) -> DataFrame:
+    if len(pending) == 1:
+        return layout.read(pending[0], buckets)
+    changes = [layout.read(folder, buckets).withColumn("age", F.lit(age)) for age, folder in enumerate(pending)]
+    values = [name for name in [*layout.schema.names, "deleted"] if name not in layout.key]
+    newest = [F.min_by(name, "age").alias(name) for name in values]
+    return reduce(DataFrame.union, changes).groupBy(layout.key).agg(*newest)

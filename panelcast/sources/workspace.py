@@ -14,6 +14,7 @@ from panelcast.session import shared_folder
 from panelcast.sources.folders import Folder, Versions
 from panelcast.sources.keyed_table import KeyedTable, current_rows, is_keyed
 
+OUTPUT_SETTING = "spark.panelcast.output"
 RUN_SCHEMA = """
     job string, run_name string, logged_at timestamp_ltz,
     settings map<string, string>, metrics map<string, double>"""
@@ -28,11 +29,13 @@ class Saveable(Protocol):
 class Workspace:
     """An output folder with ``tables/<name>/v<n>``, ``models/<name>/v<n>`` and ``runs``.
 
-    Without a path it is a new folder in the session's shared storage.
+    Without a path it is the folder that the session names in ``spark.panelcast.output``, or else a new folder in the
+    session's shared storage.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
+        path = path or spark.conf.get(OUTPUT_SETTING, None)
         self.folder = Folder(spark, path or f"{shared_folder(spark)}/panelcast-{uuid.uuid4().hex}")
 
     def table_versions(self, name: str) -> Versions:
@@ -41,8 +44,8 @@ class Workspace:
     def model_versions(self, name: str) -> Versions:
         return Versions(self.folder / f"models/{name}")
 
-    def keyed_table(self, name: str, key: list[str]) -> KeyedTable:
-        return KeyedTable(self.table_versions(name), key)
+    def keyed_table(self, name: str, key: list[str], bucket_by: list[str] | None = None) -> KeyedTable:
+        return KeyedTable(self.table_versions(name), key, bucket_by)
 
     def write(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store a table's next version and return it as read back, free of the lineage that made it."""

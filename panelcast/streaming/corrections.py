@@ -10,7 +10,6 @@ from panelcast.columns import SERIES
 from panelcast.defaults import CUTOFF
 from panelcast.functions.dates import is_before, utc_date
 from panelcast.models.linear import LinearWindowModel
-from panelcast.operators.history import of_series
 from panelcast.operators.scaling import SalesScale
 from panelcast.operators.updates import superseding_updates
 from panelcast.plans.linear import MODEL_NAME
@@ -28,13 +27,13 @@ def stream_history_upsert(
     """Keep ``current_history`` up to date from the update feed.
 
     Each row remembers the update that set it, so the table itself turns away older and repeated messages and the
-    stream needs no state.
+    stream needs no state. A batch opens only the buckets of its own series.
     """
     tables, workspace = Tables(spark, source), Workspace(spark, output)
     history = current_history(workspace, tables.sales)
 
     def merge(updates: DataFrame) -> None:
-        history.upsert(superseding_updates(history.read(), updates))
+        history.upsert(superseding_updates(history.read_for(updates), updates))
 
     feed = Feed("stream_history_upsert", tables, workspace, pace)
     feed.run(feed.rows("sales_updates"), merge)
@@ -64,8 +63,8 @@ def stream_forecast_refresh(
     forecasts.create(_latest_forecasts(history.read(), model).schema)
 
     def refresh(updates: DataFrame) -> None:
-        history.upsert(superseding_updates(history.read(), updates))
-        forecasts.upsert(_latest_forecasts(of_series(history.read(), updates), model))
+        history.upsert(superseding_updates(history.read_for(updates), updates))
+        forecasts.upsert(_latest_forecasts(history.read_for(updates), model))
 
     feed = Feed("stream_forecast_refresh", tables, workspace, pace)
     feed.run(feed.rows("sales_updates"), refresh)

@@ -49,13 +49,18 @@ class Feed:
         return self.tables.stream(table_name, self.pace.files_per_batch)
 
     def run(self, stream: DataFrame, on_batch: Callable[[DataFrame], None], mode: str = "append") -> None:
-        """Hand every micro-batch that the job has not yet committed to ``on_batch``.
+        """Hand every micro-batch that the job has not yet committed to ``on_batch``, cached for repeated reads.
 
         A batch that was interrupted is handed over again, so ``on_batch`` must be safe to repeat.
         """
+
+        def handle(batch: DataFrame, _: int) -> None:
+            with cached(batch) as rows:
+                on_batch(rows)
+
         poll_seconds = self.pace.poll_seconds
         trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
-        writer = stream.writeStream.foreachBatch(lambda batch, _: on_batch(batch)).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
         checkpoint = self.workspace.folder / f"checkpoints/{self.job}"
         with _session_defaults(self.workspace.spark, STATE_SETTINGS):
             query = writer.start(outputMode=mode, checkpointLocation=checkpoint.path)
