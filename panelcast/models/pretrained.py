@@ -1,21 +1,26 @@
 """Forecasting with a model that was trained elsewhere, without fitting anything."""
 
-from collections.abc import Callable
+import base64
+import posixpath
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from pathlib import PurePosixPath
 
 import numpy as np
-from pyspark import SparkFiles
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.arrays import array_mean, last_values, left_padded, population_spread, rescaled
+from panelcast.functions.arrays import array_mean, last_values, population_spread, rescaled
 from panelcast.functions.forecasts import floored, nan_to_null
-from panelcast.models.batches import Predictor, predicted_steps
+from panelcast.models.batches import batch_function, flat_values
+from panelcast.sources.folders import Folder
 from panelcast.sources.registry import layer
 
 CONTEXT_WEEKS = 512
 
+# Maps a matrix of contexts, and a mask that is 0 at their padding, to a matrix of the steps that follow them.
+MaskedPredictor = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class PretrainedModel:
@@ -25,7 +30,7 @@ class PretrainedModel:
     """
 
     name: str
-    load: Callable[[], Predictor]
+    load: Callable[[], MaskedPredictor]
     context_weeks: int = CONTEXT_WEEKS
     batch_size: int = 1024
 
@@ -34,49 +39,94 @@ class PretrainedModel:
         """A saved network with one ``hidden`` layer of rectified units and an ``output`` layer."""
         (hidden, hidden_bias), (output, output_bias) = layer(model, "hidden"), layer(model, "output")
 
-        def predict(contexts: np.ndarray) -> np.ndarray:
+        def predict(contexts: np.ndarray, mask: np.ndarray) -> np.ndarray:
             return np.maximum(contexts @ hidden + hidden_bias, 0) @ output + output_bias
 
         return cls(f"{model.model_name} v{model.model_version}", lambda: predict, len(hidden))
 
+    @classmethod
+    def from_table(cls, models: DataFrame) -> "PretrainedModel":
+        """The highest version in a table of ONNX files."""
+        newest = models.orderBy(F.desc("model_version"), F.desc("pretrained_id")).first()
+        if newest is None:
+            raise LookupError("There is no stored pretrained model; name a model file instead.")
+        name, content = f"pretrained v{newest.model_version}", base64.b64decode(newest.model_base64)
+        return cls.from_onnx(models.sparkSession, name, content, newest.context_weeks)
+
+    @classmethod
+    def from_file(cls, spark: SparkSession, path: str, context_weeks: int = CONTEXT_WEEKS) -> "PretrainedModel":
+        """An ONNX file on any file system that Spark can read."""
+        folder, name = posixpath.split(str(path))
+        return cls.from_onnx(spark, name, Folder(spark, folder or ".").read_bytes(name), context_weeks)
+
     @classmethod
     def from_onnx(
-        cls, spark: SparkSession, path: str, context_weeks: int = CONTEXT_WEEKS, batch_size: int = 32
+        cls, spark: SparkSession, name: str, content: bytes, context_weeks: int, batch_size: int = 32
     ) -> "PretrainedModel":
-        """An ONNX file with one float input; its first output is the point forecast.
+        """An ONNX model that reads the contexts and perhaps a ``mask``; its first output is the point forecast.
 
-        Spark copies the file to each executor once. The executors need ``onnxruntime``.
+        It is broadcast once, and its size does not depend on the data. The executors need ``onnxruntime``.
         """
-        spark.sparkContext.addFile(str(path))
-        file_name = PurePosixPath(path).name
+        shared = spark.sparkContext.broadcast(content)
 
-        def load() -> Predictor:
+        def load() -> MaskedPredictor:
             import onnxruntime
 
             options = onnxruntime.SessionOptions()
             options.intra_op_num_threads = 1
-            session = onnxruntime.InferenceSession(SparkFiles.get(file_name), options)
-            input_name = session.get_inputs()[0].name
-            return lambda contexts: session.run(None, {input_name: contexts.astype(np.float32)})[0]
+            session = onnxruntime.InferenceSession(shared.value, options)
+            types = {one.name: "f8" if one.type == "tensor(double)" else "f4" for one in session.get_inputs()}
+
+            def predict(contexts: np.ndarray, mask: np.ndarray) -> np.ndarray:
+                inputs = {name: (mask if name == "mask" else contexts).astype(kind) for name, kind in types.items()}
+                return session.run(None, inputs)[0]
 
-        return cls(file_name, load, context_weeks, batch_size)
+            return predict
 
-    def forecast(self, series: DataFrame) -> DataFrame:
-        """Add ``yhats``: the model's steps after each ``history``, in sales units and floored at 0."""
-        load, size = self.load, self.batch_size
+        return cls(name, load, context_weeks, batch_size)
 
-        def load_batched() -> Predictor:
+    def forecast(self, series: DataFrame, horizon: Column | int | None = None) -> DataFrame:
+        """Add ``yhats``: the steps after each ``history``, in sales units and floored at 0.
+
+        Without a ``horizon`` they are those of one call. With one, which may differ by series, the model's outputs are
+        appended to its context, and it is called again, until it has reached that far.
+        """
+        load, width, size = self.load, self.context_weeks, self.batch_size
+
+        def steps(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             predict = load()
-            return lambda rows: np.vstack([predict(rows[at : at + size]) for at in range(0, len(rows), size)])
+            for batch in filter(len, batches):
+                parts = (batch[at : at + size] for at in range(0, len(batch), size))
+                yield pa.concat_arrays([_rolled_forward(predict, width, *part.flatten()) for part in parts])
 
         center, spread = F.col("center"), F.col("spread")
-        inputs = left_padded(F.col("context"), self.context_weeks, F.lit(0.0))
+        inputs = F.struct(rescaled("context", center, spread), F.lit(horizon).cast("int"))
         return (
-            series.withColumn("context", last_values("history", self.context_weeks))
+            series.withColumn("context", last_values("history", width))
             .withColumn("center", array_mean("context"))
             .withColumn("spread", population_spread("context", center))
-            .withColumn("context", rescaled("context", center, spread))
-            .withColumn("yhats", predicted_steps(load_batched, inputs))
+            .withColumn("yhats", batch_function(steps, "array<double>")(inputs))
             .withColumn("yhats", F.transform("yhats", lambda step: floored(nan_to_null(step) * spread + center)))
             .drop("context", "center", "spread")
         )
+
+
+def _rolled_forward(predict: MaskedPredictor, width: int, contexts: pa.Array, horizons: pa.Array) -> pa.Array:
+    """Each series' steps. One that has reached its horizon takes no part in further calls."""
+    mask = np.arange(width) >= width - contexts.value_lengths().to_numpy()[:, None]
+    values = np.zeros(mask.shape)
+    values[mask] = flat_values(contexts)
+    outputs = predict(values, mask.astype(float))
+    stride = outputs.shape[1]
+    missing = np.maximum(horizons.fill_null(stride).to_numpy(), 0)
+    offsets = np.append(0, np.cumsum(missing))
+    steps, places = np.empty(offsets[-1]), offsets[:-1, None] + np.arange(stride)
+    while True:
+        wanted = np.arange(stride) < missing[:, None]
+        steps[places[wanted]] = outputs[wanted]
+        if not (going := missing > stride).any():
+            return pa.ListArray.from_arrays(offsets, steps)
+        values = np.hstack([values, outputs])[going, -width:]
+        mask = np.hstack([mask, np.ones(outputs.shape, bool)])[going, -width:]
+        missing, places = missing[going] - stride, places[going] + stride
+        outputs = predict(values, mask.astype(float))

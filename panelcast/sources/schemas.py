@@ -27,6 +27,8 @@ SCHEMAS = {
             member_name: string, tree_no: int, node_no: int,
             feature: string, threshold: double, leaf_value: double>>,
         units array<struct<layer_name: string, unit_no: int, bias: double, weights: array<double>>>""",
+    "pretrained_models": """
+        pretrained_id bigint, model_version int, context_weeks int, output_weeks int, model_base64 string""",
 }
 
 

@@ -8,8 +8,11 @@ import pytest
 
 from panelcast.models.pretrained import PretrainedModel
 from panelcast.plans import deliveries, inference
+from panelcast.sources.registry import layer
 from panelcast.sources.submission import deliver_predictions
-from tests.samples import NAN, series_rows
+from panelcast.statements import statement
+from tests.comparison import run_sql
+from tests.samples import NAN, friday, series_rows
 from tests.scoring import assert_covers, panel_validation, recorded, to_pandas, wmae
 
 
@@ -54,8 +57,8 @@ def test_the_audit_counts_missing_and_negative_predictions(table, workspace):
 
 
 def test_any_function_can_serve_as_the_pretrained_model(spark, two_series, output, workspace):
-    def repeat(contexts):
-        assert contexts.shape == (1, 3)
+    def repeat(contexts, mask):
+        assert contexts.shape == mask.shape == (1, 3)
         return contexts
 
     model = PretrainedModel("repeat", lambda: repeat, context_weeks=3, batch_size=1)
@@ -71,11 +74,44 @@ def test_an_onnx_file_can_serve_as_the_pretrained_model(spark, two_series, tmp_p
     file = tmp_path / "repeat.onnx"
     file.write_bytes(onnx_identity())
     rows = inference.pretrained_zero_shot_backtest(spark, two_series, model=str(file), context_weeks=3)
-    assert to_pandas(rows).yhat.tolist() == pytest.approx([10, 0, 40, 6, 4, 8], abs=1e-4)
+    assert to_pandas(rows).yhat.tolist() == pytest.approx([10, 0, 40, 10, 6, 4, 8], abs=1e-4)
 
 
-def test_without_a_model_the_registered_network_is_scored(spark, chain):
+def test_without_a_model_the_stored_one_is_rolled_over_all_validation_weeks(spark, chain):
     rows, expected = to_pandas(inference.pretrained_zero_shot_backtest(spark, chain)), panel_validation(chain)
     assert_covers(rows, expected)
     assert rows.wmae.unique() == pytest.approx([wmae(rows, rows.yhat)])
     assert rows.wmae[0] < wmae(expected, expected.mean_y)
+
+    model = spark.read.parquet(f"{chain}/pretrained_models.parquet").orderBy("model_version").tail(1)[0]
+    (hidden, hidden_bias), (output, output_bias) = layer(model, "hidden"), layer(model, "output")
+    histories = run_sql(chain, statement("series_arrays")).to_pandas().set_index(["store", "dept"]).history
+    for key, own in rows.groupby(["store", "dept"]):
+        context = histories[key][-model.context_weeks :]
+        spread = context.std() if len(set(context)) > 1 else 1
+        values = (context - context.mean()) / spread
+        while len(values) < len(context) + own.step.max():
+            seen = values[-model.context_weeks :]
+            inputs = np.pad([seen, np.ones(len(seen))], [(0, 0), (model.context_weeks - len(seen), 0)]).ravel()
+            values = np.append(values, np.maximum(inputs @ hidden + hidden_bias, 0) @ output + output_bias)
+        steps = values[len(context) + own.step - 1] * spread + context.mean()
+        assert own.yhat.to_numpy() == pytest.approx(steps.clip(0), abs=1e-6)
+
+
+def test_a_short_model_reaches_every_requested_friday(spark, table, two_series, output, workspace):
+    # Series 1 ends in week 3 with three sales of 1, and series 2 ends in week 2.
+    asked = [(1, friday(4)), (1, friday(103)), (1, friday(103)), (2, friday(2)), (2, friday(5, 1)), (3, friday(9))]
+    requests = table("forecast_requests", [(number, 1, dept, day, False) for number, (dept, day) in enumerate(asked)])
+    model = PretrainedModel("climb", lambda: lambda contexts, mask: contexts[:, -1:] + [1, 2, 3], context_weeks=3)
+    source = two_series | {"forecast_requests": requests}
+    rows = to_pandas(inference.pretrained_submission(spark, source, model=model, output=output))
+    assert rows.weekly_sales.tolist() == [2, 101, 101, 0, 0, 0]
+    assert recorded(workspace)["pretrained_submission"]["n_unforecast"] == 3
+
+
+def test_a_joint_blend_checks_its_weights_and_counts_what_the_trees_answer_alone(spark, awkward, output, workspace):
+    with pytest.raises(ValueError, match="must not sum to 0"):
+        inference.joint_blend_submission(spark, awkward, network_weight=-2)
+    rows = to_pandas(inference.joint_blend_submission(spark, awkward, output=output))
+    logged = recorded(workspace)["joint_blend_submission"]
+    assert (logged["tree_version"], logged["n_trees_alone"]) == ("10", rows.network_yhat.isna().sum())
