@@ -5,6 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.columns import SERIES_WEEK
 from panelcast.operators import quality
 from panelcast.operators.profiling import store_inventory
 from panelcast.session import concurrently
@@ -37,35 +38,30 @@ def load_csv_sources(spark: SparkSession, source: Source, *, output: str | None
     Lines that break their schema, or belong to no known kind, go to the table ``quarantine``. Afterwards
     ``output`` can serve as the source of other jobs.
     """
-    lines, workspace = Tables(spark, source).read("csv_lines"), Workspace(spark, output)
+    return _file_report(_load_all_kinds(Workspace(spark, output), Tables(spark, source).read("csv_lines")))
 
-    def load(kind: FileKind) -> DataFrame:
-        parsed = _store_parsed(workspace, lines, kind)
-        workspace.write(kind.table, csv_files.accepted_rows(parsed, kind))
-        n_nulls = sum(F.isnull(name).cast("int") for name in kind.fields)
-        return parsed.select(*lines.columns, "accepted", n_nulls.alias("n_nulls"))
 
-    known_kind = F.col("file_kind").isin([kind.name for kind in csv_files.FILE_KINDS])
-    unparsed = lines.where(csv_files.is_skipped() | ~known_kind).withColumns(
-        {"accepted": F.when(~csv_files.is_skipped(), False), "n_nulls": F.lit(0)}
-    )
-    loaded = concurrently(spark, *[partial(load, kind) for kind in csv_files.FILE_KINDS])
-    outcomes = reduce(DataFrame.unionByName, loaded, unparsed)
-    workspace.write("quarantine", csv_files.rejected_lines(outcomes))
+def load_csv_folder(
+    spark: SparkSession, source: str, *, pattern: str = csv_files.EXACT_NAMES, output: str | None = None
+) -> DataFrame:
+    """Load a folder of headered train, test, stores and features CSV files, and tell what became of every line.
+
+    The tables stored are those of ``load_csv_sources``, whose counts per file are stored as ``file_report``. Files of
+    any size are read in parallel, in subfolders too; a ``pattern`` such as ``*.csv`` also admits longer names.
+    """
+    workspace = Workspace(spark, output)
+    outcomes = _load_all_kinds(workspace, workspace.write("folder_lines", csv_files.read_lines(spark, source, pattern)))
+    workspace.write("file_report", _file_report(outcomes))
     accepted = F.col("accepted")
-    return outcomes.groupBy("file_name", "file_kind").agg(
-        F.count_if(accepted).alias("n_accepted"),
-        F.count_if(~accepted).alias("n_rejected"),
-        F.count_if(accepted.isNull()).alias("n_skipped"),
-        F.sum(F.when(accepted, F.col("n_nulls")).otherwise(0)).alias("n_null_fields"),
+    return outcomes.select(
+        "file_name",
+        "line_no",
+        F.when(accepted, "accepted").when(~accepted, "rejected").otherwise("skipped").alias("outcome"),
+        *SERIES_WEEK,
+        F.when(~accepted, F.col("line_text")).alias("rejected_text"),
     )
 
 
-def load_csv_folder(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
-    """Run ``load_csv_sources`` on a folder of headered train, test, stores and features CSV files."""
-    return load_csv_sources(spark, {"csv_lines": _store_lines(spark, source, output)}, output=output)
-
-
 def validate_sources(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Count, per input and check, the rows that would spoil gap filling, lookups or type codes.
 
@@ -94,8 +90,33 @@ def snapshot_sources(spark: SparkSession, source: Source, *, output: str | None
     return reduce(DataFrame.union, [store_inventory(name, snapshot.read(name)) for name in SNAPSHOT_TABLES])
 
 
-def _store_lines(spark: SparkSession, folder: str, output: str | None) -> DataFrame:
-    return Workspace(spark, output).write("csv_lines", csv_files.read_lines(spark, folder))
+def _load_all_kinds(workspace: Workspace, lines: DataFrame) -> DataFrame:
+    """Store the typed tables and the quarantine. Returns every line with its keys and ``accepted``, null if skipped."""
+
+    def load(kind: FileKind) -> DataFrame:
+        parsed = _store_parsed(workspace, lines, kind)
+        workspace.write(kind.table, csv_files.accepted_rows(parsed, kind))
+        n_nulls = sum(F.isnull(name).cast("int") for name in kind.fields)
+        keys = [name for name in SERIES_WEEK if name in kind.fields]
+        return parsed.select(*lines.columns, *keys, "accepted", n_nulls.alias("n_nulls"))
+
+    known_kind = F.col("file_kind").isin([kind.name for kind in csv_files.FILE_KINDS])
+    unparsed = lines.where(csv_files.is_skipped() | ~known_kind)
+    loaded = concurrently(workspace.spark, *[partial(load, kind) for kind in csv_files.FILE_KINDS])
+    loaded.append(unparsed.withColumn("accepted", F.when(~csv_files.is_skipped(), False)))
+    outcomes = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), loaded)
+    workspace.write("quarantine", csv_files.rejected_lines(outcomes))
+    return outcomes
+
+
+def _file_report(outcomes: DataFrame) -> DataFrame:
+    accepted = F.col("accepted")
+    return outcomes.groupBy("file_name", "file_kind").agg(
+        F.count_if(accepted).alias("n_accepted"),
+        F.count_if(~accepted).alias("n_rejected"),
+        F.count_if(accepted.isNull()).alias("n_skipped"),
+        F.sum(F.when(accepted, F.col("n_nulls")).otherwise(0)).alias("n_null_fields"),
+    )
 
 
 def _store_parsed(workspace: Workspace, lines: DataFrame, kind: FileKind) -> DataFrame:

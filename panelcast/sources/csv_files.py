@@ -4,7 +4,9 @@ Spark's CSV reader forgives too much for an intake: it reads ``"3,66"`` as a num
 cannot say on which line a fault stood. Here a line must match its kind's declared fields before it is typed.
 """
 
+from codecs import BOM_UTF8
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -61,20 +63,24 @@ FEATURES = FileKind(
     {"store": ID, "week_date": DAY, **dict.fromkeys(COVARIATES, DECIMAL), "is_holiday": FLAG},
 )
 FILE_KINDS = [SALES, REQUESTS, STORES, FEATURES]
+EXACT_NAMES = "{" + ",".join(kind.name for kind in FILE_KINDS) + "}.csv"
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``*.csv`` under a folder as a ``csv_lines`` table. A file's name starts with its kind.
+def read_lines(spark: SparkSession, folder: str, pattern: str = EXACT_NAMES) -> DataFrame:
+    """The lines of every file under a folder whose name fits the pattern. A file's name starts with its kind.
 
     Lines are numbered within each split of a file and then shifted by the sizes of the earlier splits, so a
     large file is never sorted by one task. ``line_id`` follows file name and line number.
     """
-    text = spark.read.text(str(folder), recursiveFileLookup=True, pathGlobFilter="*.csv").select(
+    read = partial(spark.read.load, str(folder), recursiveFileLookup=True, pathGlobFilter=pattern)
+    origin = [
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.regexp_extract("_metadata.file_name", "^[a-z]*", 0).alias("file_kind"),
-        F.col("value").alias("line_text"),
-    )
+    ]
+    # The text reader finds no line in a file that holds nothing but a byte order mark.
+    only_marks = read("binaryFile").where((F.col("length") == len(BOM_UTF8)) & (F.col("content") == F.lit(BOM_UTF8)))
+    text = read("text").select(*origin, F.col("value").alias("line_text")).union(only_marks.select(*origin, F.lit("")))
     split = ["file_name", "split_start"]
     splits = with_offset(text.groupBy(split).count(), split, "count", "lines_before").withColumn(
         "lines_before_file", F.min("lines_before").over(Window.partitionBy("file_name"))
@@ -84,7 +90,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         text.withColumn("read_order", F.monotonically_increasing_id())
         .join(splits, split)
         .withColumn("line_id", F.col("lines_before") + place)
-        .withColumn("line_no", (F.col("line_id") - F.col("lines_before_file")).cast("int"))
+        .withColumn("line_no", F.col("line_id") - F.col("lines_before_file"))
         .select("line_id", "file_name", "file_kind", "line_no", "line_text")
     )
 

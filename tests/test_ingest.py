@@ -28,8 +28,10 @@ def test_a_folder_of_csv_files_becomes_the_source_of_other_jobs(spark, tmp_path,
         (tmp_path / "drop" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "drop" / name).write_bytes(text.encode())
     for _ in range(2):
-        report = ingest.load_csv_folder(spark, str(tmp_path / "drop"), output=output)
+        lines = ingest.load_csv_folder(spark, str(tmp_path / "drop"), pattern="*.csv", output=output)
 
+    assert dict(lines.groupBy("outcome").count().collect()) == {"accepted": 6, "rejected": 1, "skipped": 6}
+    report = workspace.read("file_report")
     assert report.agg(*map(F.sum, report.columns[2:])).first() == (6, 1, 6, 6)
     (rejected,) = workspace.read("quarantine").collect()
     assert rejected.file_name.endswith("north/train.csv")
@@ -50,6 +52,13 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_pa
     assert all(line.line_no == int(line.line_text) for line in lines)
 
 
+def test_only_exact_names_count_and_a_lone_byte_order_mark_is_a_line(spark, tmp_path):
+    for name, text in {"train.csv": "\ufeff", "test.csv": "", "stores.csv": "\n\n", "train_old.csv": "x"}.items():
+        (tmp_path / name).write_text(text, "utf-8")
+    lines = read_lines(spark, str(tmp_path)).select("file_kind", "line_no")
+    assert sorted(lines.collect()) == [("stores", 1), ("stores", 2), ("train", 1)]
+
+
 @pytest.mark.parametrize(
     ("job", "name"), [(ingest.load_sales_csv, "sales_history"), (ingest.load_features_csv, "store_features")]
 )
