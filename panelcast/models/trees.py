@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from contextlib import ExitStack, contextmanager
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -19,16 +20,24 @@ from panelcast.session import cached, concurrently, shared_folder
 from panelcast.sources.folders import Folder
 
 MLLIB_MAX_DEPTH = 30
-# Every partition shuffles a histogram of each open node, so few large partitions beat many small ones.
-ROWS_PER_PARTITION = 1_000_000
-MIN_PARTITIONS = 4
+MAX_ROWS_PER_PARTITION = 1_000_000
+MIN_PARTITIONS = 2
 # Until a checkpoint cuts the lineage, every task carries the trees grown since the last one.
-TREES_PER_CHECKPOINT = 2
+TREES_PER_CHECKPOINT = 5
+# These features tell series or weeks apart, so each of their values gets a bin. The others are measurements, and
+# get this many bins per standard deviation: the cost of a tree grows with the bins of all features together.
+EXACT_FEATURES = [*SERIES, "store_size", "iso_week"]
+BINS_PER_DEVIATION = 4
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """The settings of one model. Its trees are limited by depth, by number of leaves, or by both."""
+    """The settings of one model. Its trees are limited by depth, by number of leaves, or by both.
+
+    A model ends below ``max_trees`` only once it has converged. To find out when, a pilot fit sets aside the share
+    ``held_out`` of the training rows, and stops when another tree no longer lowers their squared error by the share
+    ``tolerance``. That many trees are then grown on all training rows. Without a tolerance, all ``max_trees`` are.
+    """
 
     max_trees: int
     learning_rate: float
@@ -37,7 +46,9 @@ class BoostedTrees:
     min_rows_per_leaf: int = 1
     row_fraction: float = 1.0
     column_fraction: float = 0.9
-    max_bins: int = 128
+    tolerance: float | None = 1e-3
+    held_out: float = 0.1
+    max_bins: int = 8192
     seed: int = SEED
 
     @property
@@ -48,6 +59,13 @@ class BoostedTrees:
     def up_to(self, n_trees: int | None) -> "BoostedTrees":
         return self if n_trees is None else replace(self, max_trees=min(self.max_trees, n_trees))
 
+    def exactly(self, n_trees: int) -> "BoostedTrees":
+        return replace(self, max_trees=n_trees, tolerance=None)
+
+    def described(self) -> dict[str, object]:
+        """The settings for the record of a run, with the number of leaves that a tree can really reach."""
+        return asdict(self) | {"effective_max_leaves": 2**self.depth}
+
 
 @dataclass(frozen=True)
 class TreeModel:
@@ -63,12 +81,12 @@ class TreeModel:
 
     def predict(self, rows: DataFrame, name: str = "yhat") -> DataFrame:
         """Add the unfloored prediction to rows of tree features."""
-        predicted = self.trees.transform(rows.select("*", _feature_vector(self.preparation)))
+        predicted = self.trees.transform(rows.select("*", _feature_vector(self.preparation.feature_values())))
         return predicted.withColumnRenamed("prediction", name).drop("features")
 
     def error_curve(self, rows: DataFrame) -> list[float]:
         """The holiday-weighted error on labelled rows after each tree, from one pass over them."""
-        examples = _examples(rows, self.preparation, holiday_weight())
+        examples = _examples(rows, self.preparation.feature_values(), holiday_weight())
         return list(self.trees.evaluateEachIteration(examples, "absolute"))
 
     def save(self, folder: Folder) -> None:
@@ -101,6 +119,15 @@ class TreeBlend:
         members = self.leaf.predict(self.depth.predict(rows.drop(*weights), "depth_yhat"), "leaf_yhat")
         return members.withColumns({member: floored(member) for member in weights}).withColumn(name, blended(weights))
 
+    def described(self) -> dict[str, object]:
+        """Both members' weights, settings and numbers of trees, for the record of a run."""
+        members = {"depth": (self.depth, self.weight), "leaf": (self.leaf, 1 - self.weight)}
+        return {
+            f"{member}_{name}": value
+            for member, (model, weight) in members.items()
+            for name, value in {"weight": weight, "n_trees": model.n_trees, **model.settings.described()}.items()
+        }
+
     def save(self, folder: Folder) -> None:
         folder.write_json("blend.json", {"weight": self.weight})
         concurrently(folder.spark, lambda: self.depth.save(folder / "depth"), lambda: self.leaf.save(folder / "leaf"))
@@ -120,27 +147,36 @@ class TrainingSet:
     preparation: Preparation
     examples: DataFrame
     n_rows: int
+    _fitted: dict[BoostedTrees, TreeModel] = field(default_factory=dict)
 
     def fit(self, settings: BoostedTrees) -> TreeModel:
-        estimator = GBTRegressor(
-            weightCol="weight",
-            lossType="squared",
-            maxIter=settings.max_trees,
-            stepSize=settings.learning_rate,
-            maxDepth=settings.depth,
-            minInstancesPerNode=settings.min_rows_per_leaf,
-            subsamplingRate=settings.row_fraction,
-            featureSubsetStrategy=str(float(settings.column_fraction)),
-            maxBins=settings.max_bins,
-            checkpointInterval=TREES_PER_CHECKPOINT,
-            seed=settings.seed,
-        )
-        return TreeModel(settings, self.preparation, estimator.fit(self.examples))
+        """The model's own ``settings`` name its exact size, so a refit with them needs no pilot."""
+        sized = settings.exactly(self.converged_size(settings))
+        if sized not in self._fitted:
+            self._fitted[sized] = TreeModel(sized, self.preparation, _estimator(sized).fit(self.examples))
+        return self._fitted[sized]
+
+    def fit_each(self, candidates: Sequence[BoostedTrees], same_size: bool = False) -> list[TreeModel]:
+        """Fit side by side: each level of a tree ends in a short wait that the other fits can fill.
 
-    def fit_each(self, candidates: Sequence[BoostedTrees]) -> list[TreeModel]:
-        """Fit side by side: each level of a tree ends in a short wait that the other fits can fill."""
-        fits = [lambda settings=settings: self.fit(settings) for settings in candidates]
-        return concurrently(self.examples.sparkSession, *fits)
+        With ``same_size``, all get as many trees as the last of them needs to converge.
+        """
+        spark = self.examples.sparkSession
+        if same_size:
+            n_trees = max(concurrently(spark, *[partial(self.converged_size, settings) for settings in candidates]))
+            candidates = [settings.exactly(n_trees) for settings in candidates]
+        return concurrently(spark, *[partial(self.fit, settings) for settings in candidates])
+
+    def converged_size(self, settings: BoostedTrees) -> int:
+        """The number of trees after which the error on held-out training rows stops falling."""
+        if settings.tolerance is None:
+            return settings.max_trees
+        examples = self.examples.withColumn("is_held_out", F.col("ticket") < settings.held_out)
+        if examples.select("is_held_out").distinct().count() < 2:
+            # Too few rows to split are judged on themselves.
+            examples = examples.withColumn("is_held_out", F.explode(F.lit([False, True])))
+        pilot = _estimator(settings, validationIndicatorCol="is_held_out", validationTol=settings.tolerance)
+        return pilot.fit(examples).getNumTrees
 
     def stopping_curve(self, settings: BoostedTrees, validation: DataFrame, patience: int) -> list[float]:
         """The validation error after each tree, until ``patience`` trees in a row bring no new minimum.
@@ -150,7 +186,7 @@ class TrainingSet:
         """
         n_trees = 2 * patience
         while True:
-            curve = self.fit(settings.up_to(n_trees)).error_curve(validation)
+            curve = self.fit(settings.exactly(min(n_trees, settings.max_trees))).error_curve(validation)
             end = patience_end(curve, patience)
             if end is not None or n_trees >= settings.max_trees:
                 return curve[:end]
@@ -169,12 +205,15 @@ def training_set(rows: DataFrame, holiday_weighted: bool = False) -> Iterator[Tr
         raise ValueError("There are no observations to train the trees on.")
     # Without a checkpoint folder, MLlib would silently skip its checkpoints.
     shared_folder(rows.sparkSession)
-    n_partitions = max(MIN_PARTITIONS, math.ceil(n_rows / ROWS_PER_PARTITION))
+    # A level costs a task its rows, but the shuffle a histogram per task. The square root balances the two.
+    n_partitions = max(MIN_PARTITIONS, round(math.sqrt(n_rows) / 100), math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
     weight = holiday_weight() if holiday_weighted else F.lit(1)
-    with cached(rows.repartition(n_partitions, *SERIES).sortWithinPartitions(SERIES_WEEK)) as laid_out:
-        preparation = Preparation.fit(laid_out)
-        with cached(_examples(laid_out, preparation, weight)) as examples:
-            yield TrainingSet(preparation, examples, n_rows)
+    with ExitStack() as held:
+        with cached(rows.repartition(n_partitions, *SERIES).sortWithinPartitions(SERIES_WEEK)) as laid_out:
+            preparation = Preparation.fit(laid_out)
+            examples = held.enter_context(cached(_examples(laid_out, _binned(preparation), weight)))
+            examples.count()
+        yield TrainingSet(preparation, examples, n_rows)
 
 
 def with_predictions(rows: DataFrame, models: Sequence[TreeModel]) -> tuple[DataFrame, list[str]]:
@@ -196,10 +235,39 @@ def patience_end(curve: Sequence[float], patience: int) -> int | None:
     return None
 
 
-def _feature_vector(preparation: Preparation) -> Column:
-    return array_to_vector(preparation.feature_values()).alias("features")
-
-
-def _examples(rows: DataFrame, preparation: Preparation, weight: Column) -> DataFrame:
+def _estimator(settings: BoostedTrees, **stopping: object) -> GBTRegressor:
+    return GBTRegressor(
+        weightCol="weight",
+        lossType="squared",
+        maxIter=settings.max_trees,
+        # MLlib fits each tree after the first to twice the residual.
+        stepSize=settings.learning_rate / 2,
+        maxDepth=settings.depth,
+        minInstancesPerNode=settings.min_rows_per_leaf,
+        subsamplingRate=settings.row_fraction,
+        featureSubsetStrategy=str(float(settings.column_fraction)),
+        maxBins=settings.max_bins,
+        checkpointInterval=TREES_PER_CHECKPOINT,
+        seed=settings.seed,
+        **stopping,
+    )
+
+
+def _binned(preparation: Preparation) -> Column:
+    """The feature values with measurements rounded to the middle of their bins, so that splits fall on bin edges."""
+    values = preparation.feature_columns()
+    for at, statistics in enumerate(preparation.numeric):
+        if statistics.feature not in EXACT_FEATURES:
+            values[at] = F.floor(values[at] * BINS_PER_DEVIATION + 0.5) / BINS_PER_DEVIATION
+    return F.array(*values)
+
+
+def _feature_vector(values: Column) -> Column:
+    return array_to_vector(values).alias("features")
+
+
+def _examples(rows: DataFrame, values: Column, weight: Column) -> DataFrame:
+    """A row's ``ticket``, from 0 to 1, follows from its key and decides whether a pilot fit holds it out."""
+    ticket = (F.pmod(F.xxhash64(*SERIES_WEEK), F.lit(1000)) / 1000).alias("ticket")
     label = F.col("weekly_sales").alias("label")
-    return rows.select(_feature_vector(preparation), label, weight.cast("double").alias("weight"))
+    return rows.select(_feature_vector(values), label, weight.cast("double").alias("weight"), ticket)

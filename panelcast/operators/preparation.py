@@ -58,10 +58,13 @@ class Preparation:
         n_rows = sum(store_types.values())
         return cls([FeatureStatistics.of(name, known[name], n_rows) for name in known], list(store_types))
 
-    def feature_values(self) -> Column:
-        """A row's vector as an array. A store type that training never saw sets no indicator."""
+    def feature_columns(self) -> list[Column]:
+        """The elements of a row's vector. A store type that training never saw sets no indicator."""
         indicators = [(type_category() == name).cast("double") for name in self.store_types]
-        return F.array(*[statistics.standardised() for statistics in self.numeric], *indicators)
+        return [*[statistics.standardised() for statistics in self.numeric], *indicators]
+
+    def feature_values(self) -> Column:
+        return F.array(*self.feature_columns())
 
     def save(self, folder: Folder) -> None:
         folder.write_json(FILE_NAME, asdict(self))

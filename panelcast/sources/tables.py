@@ -54,7 +54,7 @@ class Tables:
         return self.read("model_registry")
 
     def read(self, name: str) -> DataFrame:
-        table = self._locate(name)
+        table = self.locate(name)
         if isinstance(table, DataFrame):
             check_schema(name, table.schema)
             return table
@@ -62,12 +62,12 @@ class Tables:
 
     def check(self, name: str) -> None:
         """Compare a table's stored columns and types with the declared ones."""
-        table = self._locate(name)
+        table = self.locate(name)
         check_schema(name, (table if isinstance(table, DataFrame) else self.spark.read.parquet(table)).schema)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files. A streaming DataFrame in the source is used as it is."""
-        table = self._locate(name)
+        table = self.locate(name)
         if isinstance(table, DataFrame):
             return self.read(name)
         reader = self.spark.readStream.schema(SCHEMAS[name])
@@ -76,7 +76,8 @@ class Tables:
         # The file source refuses the plain path of a single file, but takes a pattern that matches only it.
         return reader.parquet(re.sub(r"(\w)$", r"[\1]", table))
 
-    def _locate(self, name: str) -> str | DataFrame:
+    def locate(self, name: str) -> str | DataFrame:
+        """A table's path, or the frame that was given for it."""
         if not isinstance(self._source, Mapping):
             workspace = Workspace(self.spark, os.fspath(self._source))
             if workspace.folder.has(f"{name}.parquet") or not workspace.has(name):

@@ -23,7 +23,7 @@ def test_a_job_runs_with_its_options_and_writes_its_result(spark, monkeypatch, a
 
 def test_options_take_the_type_of_their_defaults():
     given = ["--settings", '{"max_depth": 4}', "--tree-limit", "3", "--output", "7"]
-    assert options("backtest_depth_trees", "in", *given) == {
+    assert options("depth_trees_backtest", "in", *given) == {
         "settings": replace(presets.DEPTH_TREES, max_depth=4),
         "tree_limit": 3,
         "output": "7",
@@ -35,7 +35,7 @@ def test_options_take_the_type_of_their_defaults():
 
 def test_a_misspelt_setting_is_refused(capsys):
     with pytest.raises(SystemExit):
-        options("backtest_depth_trees", "in", "--settings", '{"max_dept": 4}')
+        options("depth_trees_backtest", "in", "--settings", '{"max_dept": 4}')
     assert "max_dept" in capsys.readouterr().err
 
 

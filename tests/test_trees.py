@@ -10,11 +10,12 @@ import pytest
 
 from panelcast.defaults import CUTOFF, LATE_CUTOFF
 from panelcast.models import presets
-from panelcast.models.trees import BoostedTrees, TrainingSet, TreeModel, patience_end
+from panelcast.models.trees import BoostedTrees, TrainingSet, TreeModel, patience_end, training_set
 from panelcast.operators.tabular import training_features
-from panelcast.plans import short_runs, tree_blends, trees
+from panelcast.plans import comparisons, inference, releases, tree_blends, trees
 from panelcast.sources.tables import Tables
 from tests.comparison import assert_same_rows
+from tests.samples import series_rows
 from tests.scoring import (
     assert_covers,
     observed_rows,
@@ -67,14 +68,14 @@ def assert_submission(spark, rows, folder, workspace):
 
 
 def test_depth_trees_beat_the_median(run, learnable, workspace):
-    rows = to_pandas(run(short_runs.depth_trees_backtest))
+    rows = to_pandas(run(trees.depth_trees_backtest))
     assert_backtest(rows, learnable, CUTOFF)
     logged = recorded(workspace)["depth_trees_backtest"]
     assert (logged["wmae"], logged["max_depth"], logged["learning_rate"]) == (rows.wmae[0], "12", "0.05")
 
 
 def test_leaf_trees_keep_their_leaf_limit_and_predict_the_same_after_reloading(spark, run, learnable, workspace):
-    result = run(short_runs.leaf_trees_backtest)
+    result = run(trees.leaf_trees_backtest)
     assert_backtest(to_pandas(result), learnable, LATE_CUTOFF)
     model, tables = TreeModel.load(workspace.model_versions("leaf_trees").latest()), Tables(spark, learnable)
     assert all((tree.numNodes + 1) / 2 <= 511 for tree in model.trees.trees)
@@ -84,24 +85,24 @@ def test_leaf_trees_keep_their_leaf_limit_and_predict_the_same_after_reloading(s
 
 
 def test_trees_predict_every_odd_row_and_never_see_validation_sales(spark, awkward):
-    rows = to_pandas(trees.backtest_depth_trees(spark, awkward, settings=SMALL))
-    blinded = to_pandas(trees.backtest_depth_trees(spark, with_other_validation_sales(spark, awkward), settings=SMALL))
+    rows = to_pandas(trees.depth_trees_backtest(spark, awkward, settings=SMALL))
+    blinded = to_pandas(trees.depth_trees_backtest(spark, with_other_validation_sales(spark, awkward), settings=SMALL))
     assert_covers(rows, split(awkward, CUTOFF)[1])
     assert np.isfinite(rows.yhat).all()
     assert blinded.yhat.to_numpy() == pytest.approx(rows.yhat.to_numpy())
 
 
 def test_the_depth_search_refits_its_winner_on_all_history(run, learnable, workspace):
-    rows = to_pandas(run(short_runs.depth_trees_search))
+    rows = to_pandas(run(trees.depth_trees_search))
     assert_search(rows, learnable, CUTOFF)
     assert rows.max_trees.tolist() == [250, 500, 400, 600, 300]
     refit = TreeModel.load(workspace.model_versions("depth_trees").latest())
-    assert refit.settings == presets.DEPTH_CANDIDATES[rows.wmae.idxmin()].up_to(2)
+    assert refit.settings == presets.DEPTH_CANDIDATES[rows.wmae.idxmin()].exactly(2)
     assert refit.preparation.numeric[1].mean_value == pytest.approx(observed_rows(learnable).dept.mean())
 
 
 def test_the_grid_search_saves_its_winner_as_trained(run, learnable, workspace):
-    rows = to_pandas(run(short_runs.leaf_trees_grid_search))
+    rows = to_pandas(run(trees.leaf_trees_grid_search))
     assert_search(rows, learnable, LATE_CUTOFF)
     grid = list(zip(rows.learning_rate, rows.max_leaves, strict=True))
     assert grid == [(0.05, 31), (0.05, 127), (0.1, 31), (0.1, 127)]
@@ -111,7 +112,7 @@ def test_the_grid_search_saves_its_winner_as_trained(run, learnable, workspace):
 
 
 def test_early_stopping_refits_at_the_minimum_of_the_weighted_error(run, workspace):
-    (row,) = run(short_runs.leaf_trees_early_stopping).collect()
+    (row,) = run(trees.leaf_trees_early_stopping).collect()
     assert len(row.curve) == row.max_rounds == 2
     assert row.best_round == np.argmin(row.curve) + 1
     assert row.refit_wmae == pytest.approx(min(row.curve), rel=1e-3)
@@ -119,12 +120,53 @@ def test_early_stopping_refits_at_the_minimum_of_the_weighted_error(run, workspa
     assert TreeModel.load(workspace.model_versions("leaf_trees").latest()).n_trees == row.best_round
 
 
-@pytest.mark.parametrize("job", [trees.search_depth_trees, trees.stop_leaf_trees_early, tree_blends.select_tree_blend])
+@pytest.mark.parametrize(
+    "job", [trees.depth_trees_search, trees.leaf_trees_early_stopping, tree_blends.tree_blend_selection]
+)
 def test_choosing_a_model_fails_early_without_validation_rows(spark, awkward, job):
     with pytest.raises(ValueError, match="needs observations from 2020-01-01 on"):
         job(spark, awkward, cutoff=date(2020, 1, 1))
 
 
+def test_a_tree_after_the_first_adds_the_stated_share_of_the_residual(table):
+    # The first tree finds the stores' means, 5 and 105. The second finds residuals of 5 and adds a twentieth of them.
+    sales = [series_rows(store, dept, -1, [100 * store + 10 * dept])[0] for store in (0, 1) for dept in (0, 1)]
+    rows = training_features(table("sales_history", sales), table("stores", []), table("store_features", []))
+    with training_set(rows) as training:
+        model = training.fit(BoostedTrees(2, 0.05, max_depth=1, column_fraction=1, tolerance=None))
+    assert sorted(row.yhat for row in model.predict(rows).collect()) == pytest.approx([4.75, 5.25, 104.75, 105.25])
+
+
+def test_a_real_model_stops_when_patience_runs_out(spark, planted):
+    hasty = BoostedTrees(500, 1.0, max_depth=6)
+    (row,) = trees.leaf_trees_early_stopping(spark, planted, settings=hasty, patience=3).collect()
+    assert len(row.curve) == row.best_round + 3 < row.max_rounds == 500
+
+
+def test_models_end_once_converged_and_their_blend_beats_each_series_mean(spark, chain, output, workspace):
+    depth, leaf = BoostedTrees(300, 0.4, max_depth=7), BoostedTrees(2000, 0.4, max_leaves=64, min_rows_per_leaf=5)
+    result = tree_blends.tree_blend_selection(spark, chain, depth_settings=depth, leaf_candidates=[leaf], output=output)
+    rows = panel_validation(chain).merge(to_pandas(result))
+    assert wmae(rows, rows.yhat) < wmae(rows, rows.mean_y)
+    logged = recorded(workspace)["tree_blend_selection"]
+    assert all(2 < int(logged[f"{member}_n_trees"]) < 300 for member in ("depth", "leaf"))
+
+
+def test_a_trained_blend_is_served_from_the_registry_in_batch_and_stream(spark, awkward, output, workspace):
+    tables = Tables(spark, awkward)
+    rows = to_pandas(releases.train_register_score(spark, awkward, tree_limit=3, output=output))
+    assert set(rows.model_version) == {11}
+    assert rows.weekly_sales.to_numpy() == pytest.approx(rows.before_save.to_numpy(), rel=1e-12)
+    in_order = rows.merge(to_pandas(tables.requests)).sort_values(["week_date", "request_id"])
+    firsts = in_order.groupby(["store", "dept"]).first()
+    assert firsts.streamed_sales.to_numpy() == pytest.approx(firsts.weekly_sales.to_numpy(), rel=1e-12)
+    registry = workspace.read("model_registry")
+    assert sorted(registry.where("model_version < 11").collect()) == sorted(tables.registry.collect())
+    inputs = {name: tables.read(name) for name in ("sales_history", "stores", "store_features", "forecast_requests")}
+    served = to_pandas(inference.score_requests(spark, inputs | {"model_registry": registry}))
+    assert served.weekly_sales.tolist() == rows.weekly_sales.tolist()
+
+
 def test_a_curve_ends_once_patience_runs_out_and_a_tie_is_no_new_minimum():
     assert patience_end([5, 4, 4, 6, 3], patience=2) == 4
     assert patience_end([5, 4, 6, 3, 6], patience=2) is None
@@ -142,7 +184,7 @@ def test_early_stopping_grows_few_more_trees_than_it_needs():
 
 
 def test_the_selected_blend_is_the_best_of_its_grid(run, learnable, workspace):
-    rows = to_pandas(run(short_runs.tree_blend_selection))
+    rows = to_pandas(run(tree_blends.tree_blend_selection))
     assert_backtest(rows, learnable, CUTOFF)
     grid = [wmae(rows, step / 20 * rows.depth_yhat + (1 - step / 20) * rows.leaf_yhat) for step in range(21)]
     assert set(rows.weight) == {np.argmin(grid) / 20}
@@ -154,14 +196,14 @@ def test_the_selected_blend_is_the_best_of_its_grid(run, learnable, workspace):
 
 
 def test_the_submission_answers_every_request(spark, run, learnable, workspace):
-    rows = to_pandas(run(short_runs.tree_blend_submission))
+    rows = to_pandas(run(tree_blends.tree_blend_submission))
     assert_submission(spark, rows, learnable, workspace)
     blend = rows.weight * rows.depth_yhat + (1 - rows.weight) * rows.leaf_yhat
     assert rows.weekly_sales.to_numpy() == pytest.approx(blend.to_numpy())
 
 
 def test_a_registered_blend_predicts_as_it_did_before_saving(spark, run, learnable, workspace):
-    rows = to_pandas(run(short_runs.register_tree_ensemble))
+    rows = to_pandas(run(tree_blends.register_tree_ensemble))
     assert_submission(spark, rows, learnable, workspace)
     assert rows.weekly_sales.tolist() == rows.before_save.tolist()
     assert rows.weekly_sales.to_numpy() == pytest.approx((0.45 * rows.depth_yhat + 0.55 * rows.leaf_yhat).to_numpy())
@@ -169,7 +211,7 @@ def test_a_registered_blend_predicts_as_it_did_before_saving(spark, run, learnab
 
 def test_the_latest_bundle_alone_is_enough_to_score_raw_requests(spark, awkward, output, workspace):
     for weight in (0.1, 0.9):
-        registered = tree_blends.register_tree_blend(
+        registered = tree_blends.register_tree_ensemble(
             spark, awkward, depth_settings=SMALL, leaf_settings=SMALL.up_to(1), weight=weight, output=output
         )
     requests_only = {"forecast_requests": Tables(spark, awkward).requests}
@@ -179,7 +221,7 @@ def test_the_latest_bundle_alone_is_enough_to_score_raw_requests(spark, awkward,
 
 
 def test_all_families_are_ranked_on_the_same_rows(run, learnable, workspace):
-    rows, expected = to_pandas(run(short_runs.model_family_leaderboard)), panel_validation(learnable)
+    rows, expected = to_pandas(run(comparisons.model_family_leaderboard)), panel_validation(learnable)
     training, validation, _ = split(learnable, CUTOFF)
     forecasts = to_pandas(workspace.read("model_family_leaderboard_forecasts"))
     assert_covers(forecasts, expected)
