@@ -11,7 +11,6 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
-import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from panelcast.llm.shards import Shard, Shards
 from panelcast.llm.tokens import Encoder, tokenizer_definition
 
 POOL_BYTES = 16 << 20
+ID_BYTES = 4
 
 _PIECE_COLUMNS = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
 _PIECE_SCHEMA = """
@@ -158,15 +158,14 @@ class _PoolPacker:
 
     def __call__(self, pool: Shard) -> Columns:
         self._encoder = self._encoder or Encoder(self._definition.value)
-        ids, bounds = self._encoder.encode(pool.texts)
-        ids = np.insert(ids.astype("<u4", copy=False), bounds[1:], self._end_id)
-        bounds = bounds + np.arange(len(bounds))
-        doc_ids, lengths, rows = pool["doc_id"].tolist(), np.diff(bounds).tolist(), []
+        end = self._end_id.to_bytes(ID_BYTES, "little")
+        spelled = [ids.astype("<u4").tobytes() + end for ids in self._encoder.encode(pool.texts)]
+        doc_ids, lengths, rows = pool["doc_id"].tolist(), [len(ids) // ID_BYTES for ids in spelled], []
         sequences = plan_sequences(lengths, self._capacity, self._max_slack)
         for sequence_id, pieces in enumerate(sequences, start=pool.number << 32):
             offset = 0
             for document, start, length in pieces:
-                piece_ids = ids[bounds[document] + start :][:length].tobytes()
+                piece_ids = spelled[document][ID_BYTES * start : ID_BYTES * (start + length)]
                 rows.append((doc_ids[document], start, length, lengths[document], sequence_id, offset, piece_ids))
                 offset += length
         return as_columns(rows, _PIECE_COLUMNS)

@@ -1,14 +1,16 @@
 """Token ids for batches of texts, from a file of the ``tokenizers`` library."""
 
 import os
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from panelcast.llm.arrays import bounds_of, slices_of_about
-from panelcast.llm.text import SPACE, pieces_of
+from panelcast.llm.text import CHUNK_BYTES, SPACE, pieces_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Distinct words reach the tokenizer joined into strings of about this size.
@@ -35,39 +37,52 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._token_bytes = _bytes_per_token(self._tokenizer) if _splits_before_words(self._tokenizer) else None
 
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the bounds of each text among them."""
-        if self._token_bytes is None:
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Each text's ids. The batch shares one dictionary of words, but is otherwise handled a chunk at a time."""
+        if self._token_bytes is None or not any(texts):
             return self._encode_each(texts)
-        content, text_bounds = b"".join(texts), bounds_of([len(text) for text in texts])
-        is_cut = _word_starts(np.frombuffer(content, np.uint8))
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pieces_of(content, cuts).dictionary_encode()
-        ids, bounds = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        spelled = pa.LargeListArray.from_arrays(bounds, ids).take(words.indices)
-        return spelled.values.to_numpy(), spelled.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
-
-    def _encode_each(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        chunks = [_cut_into_words(texts[chunk]) for chunk in slices_of_about(list(map(len, texts)), CHUNK_BYTES)]
+        words = pa.chunked_array([pieces for pieces, _ in chunks]).dictionary_encode().combine_chunks()
+        chunks = [text_bounds for _, text_bounds in chunks]
+        spellings, each, done = self._encode_words(words.dictionary), [], 0
+        for text_bounds in chunks:
+            spelled = spellings.take(words.indices.slice(done, text_bounds[-1]))
+            each += np.split(spelled.values.to_numpy(), spelled.offsets.to_numpy()[text_bounds[1:-1]])
+            done += text_bounds[-1]
+        return each
+
+    def _encode_each(self, texts: list[bytes]) -> list[np.ndarray]:
         encode = self._tokenizer.encode_batch_fast
-        each = [np.array(encode([text.decode()], add_special_tokens=False)[0].ids, np.uint32) for text in texts]
-        return np.concatenate([np.zeros(0, np.uint32), *each]), bounds_of([len(ids) for ids in each])
-
-    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Words share a call wherever the tokenizer is sure to part them again; their bytes tell whose ids are whose."""
-        sizes = [len(word) for word in words]
-        content, bounds = b"".join(words), bounds_of(sizes)
-        opens_call = ~_word_starts(np.frombuffer(content, np.uint8))[bounds]
+        return [np.array(encode([text.decode()], add_special_tokens=False)[0].ids, np.uint32) for text in texts]
+
+    def _encode_words(self, words: pa.LargeBinaryArray) -> pa.ListArray:
+        """Words share a call where the tokenizer is sure to part them again; their bytes tell whose ids are whose."""
+        sizes = pc.binary_length(words).to_numpy()
+        bounds = bounds_of(sizes)
+        content = words.buffers()[2].to_pybytes()[: bounds[-1]]
+        opens_call = ~_word_starts(content)[bounds]
         opens_call[[part.start for part in slices_of_about(sizes, CALL_BYTES)]] = True
-        edges = bounds[opens_call].tolist()
-        ids, _ = self._encode_each([content[start:end] for start, end in zip(edges, edges[1:])])
-        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        calls = [content[start:end] for start, end in pairwise(bounds[opens_call].tolist())]
+        ids = np.concatenate(self._encode_each(calls))
+        return pa.ListArray.from_arrays(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds), ids)
 
 
-def _word_starts(characters: np.ndarray) -> np.ndarray:
-    """Which offsets, up to the very end, hold a space that follows a visible ASCII character."""
+def _cut_into_words(texts: list[bytes]) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+    """The texts' words, each with the space before it, and the bounds of each text among them."""
+    content, text_bounds = b"".join(texts), bounds_of(list(map(len, texts)))
+    is_cut = _word_starts(content)
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return pieces_of(content, cuts), np.searchsorted(cuts, text_bounds)
+
+
+def _word_starts(content: bytes) -> np.ndarray:
+    """Which offsets, up to the very end, hold a space after a visible ASCII character or before one of a-z."""
+    characters = np.frombuffer(content, np.uint8)
+    before, after = characters[:-2], characters[2:]
     starts = np.zeros(len(characters) + 1, bool)
-    starts[1:-1] = (characters[1:] == SPACE) & (characters[:-1] > SPACE) & (characters[:-1] < 0x7F)
+    beside_word = ((before > SPACE) & (before < 0x7F)) | ((after >= ord("a")) & (after <= ord("z")))
+    starts[1:-2] = (characters[1:-1] == SPACE) & beside_word
     return starts
 
 

@@ -11,12 +11,12 @@ from hypothesis import settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from panelcast.llm import jobs
+from panelcast.llm import jobs, tokens
 from panelcast.llm.packing import assemble_sequences, minimum_slack_bins, pack_documents, plan_sequences, tightest_fill
 from panelcast.llm.tokens import Encoder, tokenizer_definition
 from tests.llm.corpus import prose, tuples
 
-TEXT_BITS = [" ", " ", "  ", "\n", "\t", "\xa0", "\u3000", "a", "the", "é", "漢", "𝄞", "'", "s", "12", ".", "<|endoftext|>"]
+TEXT_BITS = [*"  \n\t\xa0\u3000aé漢𝄞's.", "  ", "the", "12", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -35,16 +35,16 @@ def assert_gapless(pieces: list, capacity: int) -> list[int]:
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_batches_get_the_ids_of_whole_texts(name):
+def test_batches_get_the_ids_of_whole_texts(monkeypatch, name):
+    monkeypatch.setattr(tokens, "CHUNK_BYTES", 30)
     definition = tokenizer_definition(Path(os.environ["TOKENIZER_DIR"], name))
     plain, encoder = Tokenizer.from_str(definition), Encoder(definition)
 
     @settings(deadline=None, max_examples=300)
     @for_all(st.lists(st.lists(st.sampled_from(TEXT_BITS), max_size=20).map("".join) | st.text(), max_size=6))
     def compare(texts):
-        ids, bounds = encoder.encode([text.encode() for text in texts])
         expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
-        assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == expected
+        assert [ids.tolist() for ids in encoder.encode([text.encode() for text in texts])] == expected
 
     compare()
 
