@@ -35,6 +35,7 @@ GROUP_BYTES = 8 << 20
 # that stretch: one with a byte for each of the first eight words, and one with the hash of all. Then each word is one.
 SYMBOL_BYTES = 8
 HEAD_SYMBOLS = 2
+PATH_WORDS = 512
 # What a leaf costs in a task beside its path.
 LEAF_BYTES = 64
 
@@ -138,20 +139,31 @@ def _passages(shards: Shards, min_words: int) -> Shards:
 
 
 def _left_maximal_suffixes(passages: Shards, min_words: int) -> DataFrame:
-    """The distinct paths, per shard, of the suffixes at which a repeat can begin, and the words where they start."""
-    census = Census.sieve(passages, np.minimum, np.maximum)
+    """The distinct paths, per shard, of the suffixes at which a repeat can begin, and the words where they start.
+
+    Some further suffixes take over where a passage turns much rarer, and at about every ``PATH_WORDS``-th window. That
+    depends on the words alone, so all occurrences agree, and it keeps the tree below any one head small: a header that
+    opens a third of the corpus does not gather all that follows it in one task.
+    """
+    census = Census.sieve(passages, np.minimum, np.maximum, np.add)
 
     def survey(shard: Shard) -> tuple[np.ndarray, ...]:
         words = Words(shard.texts, VERBATIM_WORDS)
         firsts, windows = words.windows(min_words)
         opens_passage = firsts == words.bounds[words.owners[firsts]]
         before = words.hashes[firsts - 1]
-        return windows, np.where(opens_passage, 0, before), np.where(opens_passage, 1, before)
+        lowest, highest = np.where(opens_passage, 0, before), np.where(opens_passage, 1, before)
+        return windows, lowest, highest, np.ones(len(windows), np.uint8)
+
+    def conclude(lowest: np.ndarray, highest: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return lowest != highest, np.log2(counts).astype(np.uint8) // 4
 
     def spell(shard: Shard, answers: pa.Table) -> Columns:
         words = Words(shard.texts, VERBATIM_WORDS)
         firsts, windows = words.windows(min_words)
-        chosen = np.flatnonzero(census.look_up(answers, windows)[0])
+        is_left_maximal, commonness = census.look_up(answers, windows, n_columns=2)
+        takes_over = (commonness != np.roll(commonness, 1)) | (windows % PATH_WORDS == 0)
+        chosen = np.flatnonzero(is_left_maximal | takes_over)
         starts, n_further = firsts[chosen], np.diff(chosen, append=len(firsts)) - 1
         first_words = words.hashes[starts[:, None] + np.arange(SYMBOL_BYTES) % min_words].astype(np.uint8)
         heads = np.column_stack([first_words.view(np.uint64), windows[chosen]])
@@ -163,7 +175,7 @@ def _left_maximal_suffixes(passages: Shards, min_words: int) -> DataFrame:
         found = [(shard.number, xxh3_128_digest(path), path, doc_ids[at[0]], places[at]) for path, at in paths.items()]
         return as_columns(found, ["shard", "leaf", "path", "first_doc", "starts"])
 
-    answers = census.answer(census.take(passages, survey), lambda lowest, highest: [lowest != highest])
+    answers = census.answer(census.take(passages, survey), conclude)
     return stored(passages.map(spell, _SUFFIX_SCHEMA, answers), "suffixes")
 
 

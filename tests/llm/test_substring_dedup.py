@@ -5,7 +5,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm import jobs
-from panelcast.llm.substring_dedup import LEAF_BYTES, internal_nodes, prefix_groups, remove_repeated_passages
+from panelcast.llm.shards import Shards
+from panelcast.llm.substring_dedup import (
+    LEAF_BYTES,
+    _left_maximal_suffixes,
+    _passages,
+    internal_nodes,
+    prefix_groups,
+    remove_repeated_passages,
+)
 from tests.llm.corpus import DOCS, edited, prose, split, tuples
 
 COMPARED = ["doc_id", "n_words", "n_removed", "kept_text"]
@@ -80,6 +88,12 @@ def test_crowded_prefixes_grow_until_their_suffixes_fit(table):
     assert {len(row.prefix) for row in prefixes} >= {1, 4}
 
 
+def test_a_common_header_does_not_gather_what_follows_it_under_one_head(table):
+    rows = [(doc_id, " ".join(prose(0, 50) + prose(1 + doc_id // 2, 100, 10**6))) for doc_id in range(200)]
+    suffixes = _left_maximal_suffixes(_passages(Shards.of(table(DOCS, rows)), 50), 50)
+    assert suffixes.groupBy(F.substring("path", 1, 16)).count().agg(F.max("count")).first()[0] == 1
+
+
 def test_internal_nodes_of_banana():
     # The suffixes in order: a, ana, anana, banana, na, nana.
     assert list(internal_nodes([1, 3, 0, 0, 2], min_depth=1)) == [(3, 1, 3), (1, 0, 3), (2, 4, 6)]
