@@ -50,22 +50,29 @@ def observations_by_series(sales: DataFrame) -> DataFrame:
     return observation_arrays(sales).select(*SERIES, F.inline_outer("weeks"))
 
 
+def week_bitmaps(sales: DataFrame, *aggregates: Column, **conditions: Column) -> DataFrame:
+    """A series' observations folded, on the map side, into a few rows: one per weekday and stretch of weeks.
+
+    Bit ``n`` of ``observed`` is set if there is an observation ``n`` weeks after ``origin``. Each of ``conditions``
+    names a like bitmap of the observations that meet it. Further ``aggregates`` must be indifferent to copies.
+    """
+    place = F.pmod(F.floor(F.unix_date("week_date") / 7), F.lit(WEEKS_PER_BITMAP)).cast("int")
+    bitmaps = [
+        F.bit_or(F.when(holds, _bit(place)).otherwise(0)).alias(name)
+        for name, holds in {"observed": F.lit(True), **conditions}.items()
+    ]
+    recorded = sales.where(F.col("weekly_sales").isNotNull())
+    return recorded.groupBy(*SERIES, weeks_after("week_date", -place).alias("origin")).agg(*bitmaps, *aggregates)
+
+
 def observed_weeks_from(sales: DataFrame, starts: DataFrame) -> DataFrame:
     """The dates and flags of each series' observations, from its last one up to its date ``earliest`` onwards.
 
-    A few earlier ones come along. The history is never shuffled as rows: on the map side, the dates of a series are
-    folded into a few bitmaps of weeks, and only the bits that are wanted are unfolded again.
+    A few earlier ones come along. The history is shuffled only as bitmaps, and just the wanted bits are unfolded.
     """
-    day = F.unix_date("week_date")
-    place = F.pmod(F.floor(day / 7), F.lit(WEEKS_PER_BITMAP)).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-    bitmaps = (
-        sales.where(F.col("weekly_sales").isNotNull())
-        .groupBy(*SERIES, F.date_sub("week_date", 7 * place).alias("origin"))
-        .agg(F.bit_or(bit).alias("observed"), F.bit_or(F.when(F.col("is_holiday"), bit).otherwise(0)).alias("holidays"))
-    )
+    bitmaps = week_bitmaps(sales, holidays=F.col("is_holiday"))
     n_places = F.least(F.greatest(weeks_between("origin", "earliest") + 1, F.lit(0)), F.lit(WEEKS_PER_BITMAP))
-    up_to_earliest = F.col("observed") % F.call_function("shiftleft", F.lit(1).cast("bigint"), n_places)
+    up_to_earliest = F.col("observed") % _bit(n_places)
     first, last = (F.length(F.bin(bits)) - 1 for bits in (up_to_earliest, "observed"))
     return (
         bitmaps.join(starts, SERIES)
@@ -112,3 +119,7 @@ def observations_of(sales: DataFrame, wanted: DataFrame) -> DataFrame:
     if fits_broadcast(series):
         return observations_by_series(sales.join(F.broadcast(series), SERIES, "left_semi"))
     return of_series(observations_by_series(sales), series)
+
+
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)

@@ -14,7 +14,7 @@ from panelcast.columns import COVARIATES, PAST_COVARIATES, SERIES, SERIES_WEEK
 from panelcast.functions.dates import is_before, is_friday, weeks_after, weeks_between
 from panelcast.functions.keys import series_id, type_code
 from panelcast.operators.enrich import attach_stores, covariates_of, filled_covariates, observations_with_store_weeks
-from panelcast.operators.history import by_series, observation_arrays, observations_by_series
+from panelcast.operators.history import by_series, observation_arrays, observations_by_series, week_bitmaps
 
 
 def series_summary(sales: DataFrame, cutoff: date) -> DataFrame:
@@ -24,19 +24,24 @@ def series_summary(sales: DataFrame, cutoff: date) -> DataFrame:
     ``n_train``, ``n_filled``, ``last_date`` and ``max_y`` describe the training side. ``n_valid`` counts the
     observations from the cutoff on, on any weekday.
     """
-    friday = is_friday("week_date")
-    training = friday & is_before(cutoff)
-    recorded = (
-        observations_by_series(sales)
-        .groupBy(SERIES)
-        .agg(
-            F.min(F.when(friday, F.col("week_date"))).alias("first_date"),
-            F.max(F.when(friday, F.col("week_date"))).alias("final_date"),
-            F.count_if(friday).alias("n_recorded"),
-            F.count_if(training).alias("n_recorded_train"),
-            F.max(F.when(training, F.col("weekly_sales"))).alias("max_recorded"),
-            F.count_if(~is_before(cutoff)).alias("n_valid"),
-        )
+    stretches = week_bitmaps(
+        sales,
+        F.min("week_date").alias("first_date"),
+        F.max("week_date").alias("final_date"),
+        F.max(F.when(is_before(cutoff), F.col("weekly_sales"))).alias("max_recorded"),
+        training=is_before(cutoff),
+    )
+
+    def on_fridays(value: Column) -> Column:
+        return F.when(is_friday("origin"), value)
+
+    recorded = stretches.groupBy(SERIES).agg(
+        F.min(on_fridays(F.col("first_date"))).alias("first_date"),
+        F.max(on_fridays(F.col("final_date"))).alias("final_date"),
+        F.sum(on_fridays(F.bit_count("observed")).otherwise(0)).alias("n_recorded"),
+        F.sum(on_fridays(F.bit_count("training")).otherwise(0)).alias("n_recorded_train"),
+        F.max(on_fridays(F.col("max_recorded"))).alias("max_recorded"),
+        F.sum(F.bit_count("observed") - F.bit_count("training")).alias("n_valid"),
     )
     n_train = _panel_length(cutoff).cast("bigint")
     n_filled = n_train - F.col("n_recorded_train")

@@ -39,7 +39,6 @@ def one_store_week(spark):
     [
         panels.series_arrays,
         panels.series_gaps,
-        panels.series_stats,
         panels.observed_validation,
         windows.padded_windows,
         windows.normalize_windows,
@@ -82,8 +81,9 @@ def test_a_hot_store_is_spread_over_the_tasks_of_the_whole_feature_build(configu
     assert largest_partition_share(rows) < 0.25
 
 
-def test_history_reaches_the_requests_as_bitmaps(spark, chain):
-    plan = plan_of(features.request_features(spark, chain))
+@pytest.mark.parametrize("job", [features.request_features, panels.series_stats])
+def test_jobs_that_need_only_dates_shuffle_the_history_as_bitmaps(spark, chain, job):
+    plan = plan_of(job(spark, chain))
     assert "partial_bit_or" in plan and "collect_" not in plan
 
 
