@@ -138,7 +138,7 @@ def test_a_tree_after_the_first_adds_the_stated_share_of_the_residual(table):
 
 
 def test_a_real_model_stops_when_patience_runs_out(spark, planted):
-    hasty = BoostedTrees(500, 1.0, max_depth=6)
+    hasty = BoostedTrees(500, 1.0, max_depth=6, tolerance=None)
     (row,) = trees.leaf_trees_early_stopping(spark, planted, settings=hasty, patience=3).collect()
     assert len(row.curve) == row.best_round + 3 < row.max_rounds == 500
 
