@@ -1,5 +1,6 @@
 """Spreading work evenly over tasks, whatever share of the rows one key holds."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
@@ -10,9 +11,14 @@ from pyspark.sql.types import StructType
 
 Columns = Mapping[str, Sequence]
 
+# Groups hold a few megabytes each, so a task sorts a few hundred at most.
+GROUPS_PER_TASK = 64
 
-def shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+def shuffle_partitions(frame: DataFrame, n_groups: int = 0) -> int:
+    """The session's number of shuffle partitions, or more where so few tasks would be swamped by ``n_groups``."""
+    configured = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, math.ceil(n_groups / GROUPS_PER_TASK))
 
 
 def arrow_schema(schema: str) -> pa.Schema:
@@ -30,13 +36,15 @@ def salted_join(rows: DataFrame, per_key: DataFrame, keys: list[str], spread_by:
     return laned.join(copies, [*keys, "lane"], how).drop("lane")
 
 
-def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
-    """Apply a function to each group, whose size the caller must have bounded.
+def map_groups(
+    rows: DataFrame, keys: list[str], function: Callable[[pa.Table], Columns], schema: str, n_groups: int = 0
+) -> DataFrame:
+    """Apply a function to each group, whose size the caller must have bounded. ``n_groups`` may tell their number.
 
     Groups may cost far more than their bytes suggest, so their partitions are not merged by adaptive execution.
     """
     fields = arrow_schema(schema)
-    groups = rows.repartition(shuffle_partitions(rows), *keys).groupBy(*keys)
+    groups = rows.repartition(shuffle_partitions(rows, n_groups), *keys).groupBy(*keys)
     return groups.applyInArrow(lambda group: pa.table(function(group), fields), schema)
 
 

@@ -3,13 +3,17 @@
 Operators that need a corpus-wide count for every word or n-gram would shuffle a row for each, twice. Here a shard
 folds its keys first and sends them as one compressed block per range of keys; the totals come back the same way.
 A key that a third of the documents share thus travels once per shard, and no task holds more than a shard's worth.
+
+There are as many ranges as shards, so blocks would shrink to single keys as the corpus grows, and their number would
+grow with its square. No shard therefore writes more than a few thousand. Beyond that, its blocks cover wider ranges and
+pass through relays, each of which folds one range of some neighbouring shards and splits it further.
 """
 
 import math
 import struct
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -19,11 +23,15 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import bounds_of, run_starts
 from panelcast.llm.partitioning import Columns, arrow_schema, map_groups, shuffle_partitions
+from panelcast.llm.storage import stored
 from panelcast.llm.text import utf8
 
 SHARD_BYTES = 8 << 20
 # What a row costs in a task beside its text.
 ROW_BYTES = 64
+# The most blocks that a shard or relay writes or reads. One level of relays then serves 16 million shards.
+MAX_FAN_OUT = 4096
+RELAY = ["relay", "key_range"]
 BLOCK_SCHEMA = "shard bigint, key_range bigint, block binary"
 
 
@@ -68,7 +76,7 @@ class Shards:
         # A fresh frame, because the sides may derive from the same rows.
         rows = self.rows.select("*")
         if not sides:
-            return map_groups(rows, ["shard"], lambda group: function(Shard(group)), schema)
+            return map_groups(rows, ["shard"], lambda group: function(Shard(group)), schema, self.count)
         fields, n_sides = arrow_schema(schema), len(sides)
 
         def with_sides(group: pa.Table, beside: pa.Table) -> pa.Table:
@@ -80,7 +88,8 @@ class Shards:
 
         tagged = [side.withColumn("side", F.lit(number)) for number, side in enumerate(sides)]
         beside = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
-        own, other = (part.repartition(shuffle_partitions(rows), "shard").groupBy("shard") for part in (rows, beside))
+        n_partitions = shuffle_partitions(rows, self.count)
+        own, other = (part.repartition(n_partitions, "shard").groupBy("shard") for part in (rows, beside))
         return own.cogroup(other).applyInArrow(with_sides, schema)
 
 
@@ -89,11 +98,13 @@ class Census:
     """Totals per hashed key over all shards. Each column of non-negative integers has its own entry in ``folds``.
 
     Only the first ``key_bits`` of a hash are compared. Fewer bits mean smaller blocks, but let keys share their totals.
+    ``max_fan_out`` sizes the blocks only.
     """
 
-    n_ranges: int
+    n_shards: int
     folds: Sequence[np.ufunc]
     key_bits: int = 63
+    max_fan_out: int = MAX_FAN_OUT
 
     @classmethod
     def sieve(cls, shards: Shards, *folds: np.ufunc) -> "Census":
@@ -106,13 +117,7 @@ class Census:
         def fill_in(shard: Shard, *tables: pa.Table) -> Columns:
             hashes, *values = survey(shard, *tables)
             keys, totals, _ = self._fold(hashes >> (64 - self.key_bits), values)
-            key_ranges = keys // ((2**self.key_bits - 1) // self.n_ranges + 1)
-            starts = run_starts(key_ranges)
-            blocks = [
-                _pack([keys[start:end], *(total[start:end] for total in totals)], first_is_sorted=True)
-                for start, end in pairwise([*starts.tolist(), len(keys)])
-            ]
-            return {"shard": [shard.number] * len(blocks), "key_range": key_ranges[starts], "block": blocks}
+            return self._blocks(shard.number, keys, totals, self._n_relays)
 
         return shards.map(fill_in, BLOCK_SCHEMA, *sides)
 
@@ -123,26 +128,69 @@ class Census:
             keys, totals, _, _ = self._gather(blocks)
             return function(keys, *totals)
 
-        return map_groups(returns, ["key_range"], over_range, schema)
+        return map_groups(self._legs(returns)[-1], ["key_range"], over_range, schema, self.n_shards)
 
     def answer(self, returns: DataFrame, conclude: Callable[..., Sequence[np.ndarray]]) -> DataFrame:
         """Send each shard the columns that ``conclude`` makes of its keys' totals; ``look_up`` reads them."""
-
-        def over_range(blocks: pa.Table) -> Columns:
-            _, totals, places, bounds = self._gather(blocks)
-            answers = [column[places] for column in conclude(*totals)]
-            packed = [_pack([column[start:end] for column in answers]) for start, end in pairwise(bounds)]
-            return {"shard": blocks["shard"], "key_range": blocks["key_range"], "block": packed}
-
-        return map_groups(returns, ["key_range"], over_range, BLOCK_SCHEMA)
+        *relayed, arrived = self._legs(returns)
+        answers = map_groups(arrived, ["key_range"], partial(self._reply, conclude), BLOCK_SCHEMA, self.n_shards)
+        for questions in reversed(relayed):
+            replies = answers.select("shard", F.expr(f"key_range div {self._fan_out}"), "key_range", "block")
+            both = questions.unionByName(replies.toDF(*RELAY, "subrange", "block"), allowMissingColumns=True)
+            answers = map_groups(both, RELAY, self._pass_back, BLOCK_SCHEMA, self.n_shards)
+        return answers
 
     def look_up(self, answers: pa.Table, hashes: np.ndarray, n_columns: int = 1) -> list[np.ndarray]:
         """The answers for exactly the hashes that a shard's survey gave. They arrive without keys, in key order."""
         if not len(hashes):
             return [np.zeros(0, np.uint64)] * n_columns
-        blocks = [_unpack(block) for block in answers.sort_by("key_range")["block"].to_pylist()]
         _, _, places = self._fold(hashes >> (64 - self.key_bits), [])
-        return [np.concatenate(column)[places] for column in zip(*blocks, strict=True)]
+        return [column[places] for column in _end_to_end(answers.sort_by("key_range"))]
+
+    @property
+    def _n_relays(self) -> int:
+        """The relays between a shard and the task that totals a range."""
+        n_relays = 0
+        while self.max_fan_out ** (n_relays + 1) < self.n_shards:
+            n_relays += 1
+        return n_relays
+
+    @property
+    def _fan_out(self) -> int:
+        return min(math.ceil(self.n_shards ** (1 / (self._n_relays + 1))), self.max_fan_out)
+
+    def _blocks(self, sender: int, keys: np.ndarray, totals: list[np.ndarray], relays_ahead: int) -> Columns:
+        """Ascending keys and their totals, cut into ranges that each relay ahead will split further."""
+        key_ranges = keys // ((2**self.key_bits - 1) // self.n_shards + 1) // self._fan_out**relays_ahead
+        starts = run_starts(key_ranges)
+        blocks = [
+            _pack([keys[start:end], *(total[start:end] for total in totals)], first_is_sorted=True)
+            for start, end in pairwise([*starts.tolist(), len(keys)])
+        ]
+        return {"shard": [sender] * len(blocks), "key_range": key_ranges[starts], "block": blocks}
+
+    def _legs(self, returns: DataFrame) -> list[DataFrame]:
+        """The blocks that reach each level of relays, stored for the way back, and then those that leave the last."""
+        legs = []
+        for relays_ahead in reversed(range(self._n_relays)):
+            legs.append(stored(returns.withColumn("relay", F.expr(f"shard div {self._fan_out}")), "census"))
+            returns = map_groups(legs[-1], RELAY, partial(self._pass_on, relays_ahead), BLOCK_SCHEMA, self.n_shards)
+        return [*legs, returns]
+
+    def _pass_on(self, relays_ahead: int, blocks: pa.Table) -> Columns:
+        keys, totals, _, _ = self._gather(blocks)
+        return self._blocks(blocks["relay"][0].as_py(), keys, totals, relays_ahead)
+
+    def _pass_back(self, both: pa.Table) -> Columns:
+        questions, replies = both.filter(both["subrange"].is_null()), both.filter(both["subrange"].is_valid())
+        return self._reply(lambda *_: _end_to_end(replies.sort_by("subrange")), questions)
+
+    def _reply(self, conclude: Callable[..., Sequence[np.ndarray]], blocks: pa.Table) -> Columns:
+        """For each block, a block of what is concluded about its keys."""
+        _, totals, places, bounds = self._gather(blocks)
+        answers = [column[places] for column in conclude(*totals)]
+        packed = [_pack([column[start:end] for column in answers]) for start, end in pairwise(bounds)]
+        return {"shard": blocks["shard"], "key_range": blocks["key_range"], "block": packed}
 
     def _gather(self, blocks: pa.Table) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
         unpacked = [_unpack(block, first_is_sorted=True) for block in blocks["block"].to_pylist()]
@@ -165,6 +213,11 @@ def _dealt(rows: DataFrame, n_shards: int) -> DataFrame:
     return rows.withColumns({"doc_id": doc_id, "shard": F.pmod(F.xxhash64(doc_id), F.lit(n_shards))})
 
 
+def _end_to_end(answers: pa.Table) -> list[np.ndarray]:
+    blocks = map(_unpack, answers["block"].to_pylist())
+    return [np.concatenate(column) for column in zip(*blocks, strict=True)]
+
+
 # Before each column of a block: its rows, its lowest value, the bytes per value and its compressed size.
 _COLUMN_HEADER = "<IQBI"
 
