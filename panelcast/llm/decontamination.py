@@ -21,7 +21,9 @@ from panelcast.llm.text import ALPHANUMERIC_WORDS, Words, map_texts, utf8
 
 # The characters of all windows in one automaton, which takes about 50 bytes for each.
 AUTOMATON_CHARACTERS = 4 << 20
+EXCERPT_WINDOWS = 256
 
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _SPANS_TYPE = "array<struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>>"
 _MATCHES_TYPE = f"struct<n_words: bigint, item_ids: array<string>, spans: {_SPANS_TYPE}>"
 
@@ -63,28 +65,51 @@ def drop_contaminated(
     window_words: int = 10,
     automaton_characters: int = AUTOMATON_CHARACTERS,
 ) -> DataFrame:
-    """The rows, with all their columns, in which ``find_contamination`` hits no word."""
+    """The rows, with all their columns, in which ``find_contamination`` hits no word.
+
+    Of several automata, each only notes the ids and digests of the texts that it hits, so the corpus is never copied.
+    """
     *earlier, last = _scans(benchmark, fields, window_words, automaton_characters)
-    for scan in earlier:
-        docs = stored(docs.where(F.size(scan.spans) == 0), "partly-decontaminated")
-    return docs.where(F.size(last.spans) == 0)
+    kept = docs.where(F.size(last.spans) == 0)
+    if not earlier:
+        return kept
+    # With the id in the key, copies of one text spread over the join's tasks.
+    key = F.concat_ws(":", F.col("doc_id").cast("string"), F.sha2(utf8("text"), 256))
+    hits = reduce(DataFrame.union, (docs.where(F.size(scan.spans) > 0).select(key.alias("hit")) for scan in earlier))
+    hits = stored(hits.distinct(), "contaminated")
+    return kept.join(hits, key == hits["hit"], "left_anti")
 
 
 def _scans(benchmark: DataFrame, fields: Sequence[str], window_words: int, automaton_characters: int) -> list[Column]:
     """A column of matches in ``text`` for each automaton. The benchmark is measured before any of it is collected."""
     if window_words < 1:
         raise ValueError("A window needs at least one word.")
-    items = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*map(utf8, fields))).alias("text"))
-    n_characters = window_words * (items.agg(F.sum(F.length("text"))).first()[0] or 1)
-    n_parts = math.ceil(n_characters / automaton_characters)
+    excerpts = stored(_excerpts(benchmark, fields, window_words), "benchmark")
+    n_parts = math.ceil((excerpts.agg(F.sum("window_characters")).first()[0] or 1) / automaton_characters)
     scans = []
     for part in range(n_parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part).distinct().collect()
-        shared = benchmark.sparkSession.sparkContext.broadcast([(row.item_id, bytes(row.text)) for row in rows])
+        rows = excerpts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part).collect()
+        shared = benchmark.sparkSession.sparkContext.broadcast([(row.item_id, row.text.encode()) for row in rows])
         scans.append(map_texts("text", _Scanner(shared, window_words), _MATCHES_TYPE))
     return scans
 
 
+def _excerpts(benchmark: DataFrame, fields: Sequence[str], window_words: int) -> DataFrame:
+    """The items' fields in distinct, overlapping excerpts that have the same windows, and about how long those are.
+
+    An item as long as a book thus spreads over the automata like many short ones.
+    """
+    texts = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*map(utf8, fields))).alias("text"))
+    words = F.col("words")
+    split = texts.select("item_id", F.regexp_extract_all(F.col("text").cast("string"), F.lit(_WORD), 0).alias("words"))
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(words) - window_words + 1, F.lit(1)), F.lit(EXCERPT_WINDOWS))
+    cut = F.transform(firsts, lambda first: F.slice(words, first, EXCERPT_WINDOWS + window_words - 1))
+    excerpts = split.select("item_id", F.explode(cut).alias("words")).where(F.size(words) > 0)
+    text, window_size = F.array_join(words, " "), F.least(F.size(words), F.lit(window_words))
+    characters = (F.octet_length(text) + 1) / F.size(words) * window_size * (F.size(words) - window_size + 1)
+    return excerpts.select("item_id", text.alias("text"), characters.alias("window_characters")).distinct()
+
+
 class _Scanner:
     """Builds its automaton in the task that first uses it, since the items are far smaller than their automaton."""
 

@@ -4,7 +4,7 @@ import re
 import pytest
 
 from panelcast.llm import jobs
-from panelcast.llm.decontamination import drop_contaminated, find_contamination
+from panelcast.llm.decontamination import _scans, drop_contaminated, find_contamination
 from tests.llm.corpus import DOCS, ascii_lower, prose, tuples
 
 BENCHMARK = "item_id bigint, text string"
@@ -77,6 +77,20 @@ def test_questions_and_answers_map_back_to_the_original_text(table):
     assert (found.n_hit, found.item_ids) == (6, ["q1"])
 
 
+def test_a_very_long_item_is_spread_over_automata_and_loses_no_window(table):
+    book = prose(4, 1500)
+    benchmark = table(BENCHMARK, [(1, " ".join(book))])
+    rows = [(at, " ".join(book[at : at + 10])) for at in range(len(book))]
+    found = find_contamination(table(DOCS, rows), benchmark, automaton_characters=30_000)
+    assert [n_hit for _, n_hit in tuples(found.select("doc_id", "n_hit"))] == [10] * 1491 + [0] * 9
+    assert len(_scans(benchmark, ["text"], 10, 30_000)) == 3
+
+
+def test_short_and_repeated_items_take_only_their_own_room_in_an_automaton(table):
+    answers = [(number, f"answer {number:02}") for number in range(100)]
+    assert len(_scans(table(BENCHMARK, answers * 3), ["text"], 10, 1000)) == 1
+
+
 def test_empty_tables(cluttered):
     assert find_contamination(cluttered([]), cluttered(ITEMS, BENCHMARK)).collect() == []
     assert tuples(find_contamination(cluttered([(1, "a b")]), cluttered([], BENCHMARK))) == [(1, 2, 0, [], [])]
