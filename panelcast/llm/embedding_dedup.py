@@ -29,16 +29,19 @@ from panelcast.session import small_table
 # The parts into which Spark splits an interval of blocks, and the length at which a task stops splitting.
 FANOUT = 8
 LEAF_ROWS = 512
+# The components of all vectors in a block, and the rows below which a block is not split just to occupy more cores.
+BLOCK_VALUES = 4 << 20
+SMALL_BLOCK_ROWS = 4096
 
 
 def embedding_duplicates(
-    vectors: DataFrame, *, min_cosine: float = 0.95, n_axes: int = 8, block_rows: int = 4096
+    vectors: DataFrame, *, min_cosine: float = 0.95, n_axes: int = 8, block_rows: int | None = None
 ) -> DataFrame:
     """Link the vectors whose cosine, in double precision, is ``min_cosine`` or more.
 
     Reads ``vec_id`` and ``embedding`` and ignores other columns. Returns, for each row, ``vec_id``, ``n_links`` (the
     other rows linked directly), ``component_id`` (the smallest id that links lead to) and ``kept`` (whether that is its
-    own). ``n_axes`` and ``block_rows`` affect only the speed.
+    own). ``n_axes`` and ``block_rows``, which by default follows from the vectors' size, affect only the speed.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Vectors of
     different lengths never link. Equal vectors always link, and a repeated row is one more of them and is returned
@@ -58,13 +61,22 @@ def embedding_duplicates(
 
     links = small_table(vectors.sparkSession, [], TILE_LINKS_SCHEMA)
     for length, count in distinct.groupBy(F.size(embedding)).count().where("count > 1").collect():
-        points = _in_grid_order(distinct.where(F.size(embedding) == length), length, n_axes, _epsilon(min_cosine))
-        blocks = stored(points.withColumn("block", F.expr(f"position div {block_rows}")), "grid-order")
-        links = links.union(_join_blocks(blocks, math.ceil(count / block_rows), min(n_axes, length), min_cosine))
+        alike = distinct.where(F.size(embedding) == length)
+        axes = _principal_axes(alike, length, n_axes)
+        n_rows = block_rows or rows_per_block(count, length, vectors.sparkSession.sparkContext.defaultParallelism)
+        points = _in_grid_order(alike, axes, _epsilon(min_cosine))
+        blocks = stored(points.withColumn("block", F.expr(f"position div {n_rows}")), "grid-order")
+        links = links.union(_join_blocks(blocks, math.ceil(count / n_rows), axes, min_cosine))
     linked = with_components(members, "vec_id", classes, links)
     return linked.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
 
 
+def rows_per_block(n_vectors: int, length: int, n_cores: int) -> int:
+    """A block is copied for every block near it, so it is as large as memory and two pairs for each core allow."""
+    spread = math.ceil(n_vectors / math.ceil(2 * math.sqrt(n_cores)))
+    return min(max(spread, SMALL_BLOCK_ROWS), math.ceil(BLOCK_VALUES / length))
+
+
 def near_intervals(
     left: np.ndarray, right: np.ndarray | None, epsilon: float, leaf_rows: int = LEAF_ROWS
 ) -> Iterator[tuple[slice, slice]]:
@@ -125,9 +137,8 @@ def _principal_axes(vectors: DataFrame, length: int, n_axes: int) -> np.ndarray:
     return np.linalg.eigh(total[:-1, :-1] / total[-1, -1] - np.outer(mean, mean)).eigenvectors[:, ::-1][:, :n_axes]
 
 
-def _in_grid_order(vectors: DataFrame, length: int, n_axes: int, epsilon: float) -> DataFrame:
+def _in_grid_order(vectors: DataFrame, axes: np.ndarray, epsilon: float) -> DataFrame:
     """Add each vector's ``shadow`` on the leading axes and its ``position`` in the order of the grid's cells."""
-    axes = _principal_axes(vectors, length, n_axes)
 
     def project(embeddings: pa.Array) -> pa.Array:
         shadows = _unit(_matrix(embeddings)) @ axes
@@ -170,32 +181,39 @@ def _near_blocks(points: DataFrame, n_blocks: int, n_axes: int, epsilon: float)
     return pairs
 
 
-def _join_blocks(points: DataFrame, n_blocks: int, n_axes: int, min_cosine: float) -> DataFrame:
-    """A block travels as one row to each of the pairs that it belongs to."""
-    packed = map_groups(points, ["block"], _pack, "block bigint, points binary")
-    pairs = _near_blocks(points, n_blocks, n_axes, _epsilon(min_cosine))
+def _join_blocks(points: DataFrame, n_blocks: int, axes: np.ndarray, min_cosine: float) -> DataFrame:
+    """A block travels in a few packed rows to each of its pairs. Shadows are cheaper to cast again than to send."""
+    packed = map_groups(points.drop("shadow"), ["block"], _pack, "block bigint, start bigint, points binary", n_blocks)
+    pairs = stored(_near_blocks(points, n_blocks, axes.shape[1], _epsilon(min_cosine)), "near-blocks")
     wanted = pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
     tiles = wanted.join(packed.hint("merge"), "block")
-    return map_groups(tiles, ["left", "right"], partial(_link, min_cosine), TILE_LINKS_SCHEMA)
+    return map_groups(tiles, ["left", "right"], partial(_link, axes, min_cosine), TILE_LINKS_SCHEMA, pairs.count())
 
 
 def _pack(block: pa.Table) -> Columns:
-    points = block.sort_by("position").select(["node", "copies", "shadow", "embedding"])
-    with pa.ipc.new_stream(sink := pa.BufferOutputStream(), points.schema) as writer:
-        writer.write_table(points)
-    return {"block": block["block"][:1], "points": [sink.getvalue().to_pybytes()]}
-
-
-def _link(min_cosine: float, pair: pa.Table) -> Columns:
-    blocks = [pa.ipc.open_stream(packed).read_all() for packed in pair.sort_by("block")["points"].to_pylist()]
-    points = pa.concat_tables(blocks)
-    units, shadows = _unit(_matrix(points["embedding"])), _matrix(points["shadow"])
-    second = blocks[0].num_rows if len(blocks) == 2 else 0
+    points = block.sort_by("position").select(["node", "copies", "embedding"])
+    starts, parcels = range(0, points.num_rows, LEAF_ROWS), []
+    for start in starts:
+        with pa.ipc.new_stream(sink := pa.BufferOutputStream(), points.schema) as writer:
+            writer.write_table(points.slice(start, LEAF_ROWS))
+        parcels.append(sink.getvalue().to_pybytes())
+    return {"block": block["block"][: len(starts)], "start": starts, "points": parcels}
+
+
+def _link(axes: np.ndarray, min_cosine: float, pair: pa.Table) -> Columns:
+    """Single precision, with room for its rounding, rules out most rows; the rest are decided in double precision."""
+    pair = pair.sort_by([("block", "ascending"), ("start", "ascending")])
+    parcels = [pa.ipc.open_stream(packed).read_all() for packed in pair["points"].to_pylist()]
+    points, blocks = pa.concat_tables(parcels), pair["block"].to_pylist()
+    second = sum(parcel.num_rows for parcel in parcels[: blocks.index(blocks[-1])])
+    units = _unit(_matrix(points["embedding"]))
+    shadows, rough = units @ axes, units.astype(np.float32)
+    min_rough_cosine = min_cosine - (units.shape[1] + 4) * np.finfo(np.float32).eps
     sequences = (shadows[:second], shadows[second:]) if second else (shadows, None)
     links = TileLinks(points["node"].to_numpy(), points["copies"].to_numpy())
     for one, other in near_intervals(*sequences, _epsilon(min_cosine)):
-        close = np.flatnonzero(units[one] @ units[second:][other].T >= min_cosine)
-        left, right = np.divmod(close, other.stop - other.start)
-        left, right = left + one.start, right + other.start + second
+        suspects = one.start + np.flatnonzero((rough[one] @ rough[second:][other].T).max(axis=1) >= min_rough_cosine)
+        left, right = np.nonzero(units[suspects] @ units[second:][other].T >= min_cosine)
+        left, right = suspects[left], right + other.start + second
         links.add(left[left < right], right[left < right])
     return links.columns()
