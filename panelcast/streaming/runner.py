@@ -1,10 +1,9 @@
-"""What the streaming jobs share: running a stream, removing its repeats and joining it to a table."""
+"""What the streaming jobs share: running a stream and joining it to a table."""
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.session import cached
@@ -70,21 +69,6 @@ class Feed:
             query.stop()
 
 
-def first_arrivals(stream: DataFrame, key: list[str]) -> DataFrame:
-    """Each key's first row, however much later its copies come.
-
-    A streaming ``dropDuplicates`` has no map side and would send all copies of a row to one task. They are
-    therefore thinned out first, within each Arrow batch.
-    """
-
-    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False).aggregate([])
-            yield from rows.to_batches()
-
-    return stream.mapInArrow(distinct_rows, stream.schema).dropDuplicates(key)
-
-
 @contextmanager
 def static_side(table: DataFrame, key: list[str]) -> Iterator[DataFrame]:
     """Hold a table partitioned and sorted for a join with a stream, so that no batch has to shuffle it again."""
