@@ -3,21 +3,29 @@
 Texts and test items are normalised alike: A-Z becomes lower case, and every run of ASCII characters other than letters
 and digits becomes one space. The automaton holds every window of consecutive words of every item. Each text passes
 through it once, without a shuffle, and the matches are mapped back to words and to offsets in the original text.
+
+A benchmark too large for one automaton is neither collected nor broadcast. It is dealt into parts, one pass over the
+corpus picks the texts that share a window with each part, and only those meet that part's automaton.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.arrays import slices_of_about
+from panelcast.llm.partitioning import Columns, map_groups
 from panelcast.llm.storage import stored
-from panelcast.llm.text import ALPHANUMERIC_WORDS, Words, map_texts, utf8
+from panelcast.llm.text import ALPHANUMERIC_WORDS, CHUNK_BYTES, Words, map_texts, utf8
+from panelcast.llm.window_routing import BATCH, WindowRouter
 
 # The characters of all windows in one automaton, which takes about 50 bytes for each.
 AUTOMATON_CHARACTERS = 4 << 20
@@ -42,17 +50,17 @@ def find_contamination(
     the benchmark; other columns are ignored. Returns, for each row, ``doc_id``, ``n_words``, ``n_hit``, ``item_ids``
     (sorted strings) and ``spans``: the hit stretches as half-open ranges of words and of the text's code points.
 
-    A benchmark too large for ``automaton_characters`` is dealt into several automata, at the price of a scan for each.
+    A benchmark too large for ``automaton_characters`` is dealt into several automata, with the same result.
 
     A field with fewer words than a window is one window; a null or wordless field has none. Items that share a window
     are all named, each once; an item without an id is found but not named. A null text has no words. Long texts are
     scanned whole. Repeated rows and rows without an id are returned like any other, and no rows give no rows.
     """
-    scans = _scans(benchmark, fields, window_words, automaton_characters)
-    if len(scans) == 1:
-        matches = docs.select("doc_id", scans[0].alias("matches")).select("doc_id", "matches.*")
+    parts = _Parts(benchmark, fields, window_words, automaton_characters)
+    if parts.count == 1:
+        matches = docs.select("doc_id", parts.scan().alias("matches")).select("doc_id", "matches.*")
     else:
-        matches = _merged(docs, scans)
+        matches = parts.routed_matches(docs)
     n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span.end_word - span.first_word)
     return matches.select("doc_id", "n_words", n_hit.alias("n_hit"), "item_ids", "spans")
 
@@ -67,31 +75,51 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` hits no word.
 
-    Of several automata, each only notes the ids and digests of the texts that it hits, so the corpus is never copied.
+    Several automata only note the ids and digests of the texts that they hit, so the corpus is read twice in all.
     """
-    *earlier, last = _scans(benchmark, fields, window_words, automaton_characters)
-    kept = docs.where(F.size(last.spans) == 0)
-    if not earlier:
-        return kept
-    # With the id in the key, copies of one text spread over the join's tasks.
-    key = F.concat_ws(":", F.col("doc_id").cast("string"), F.sha2(utf8("text"), 256))
-    hits = reduce(DataFrame.union, (docs.where(F.size(scan.spans) > 0).select(key.alias("hit")) for scan in earlier))
-    hits = stored(hits.distinct(), "contaminated")
-    return kept.join(hits, key == hits["hit"], "left_anti")
-
-
-def _scans(benchmark: DataFrame, fields: Sequence[str], window_words: int, automaton_characters: int) -> list[Column]:
-    """A column of matches in ``text`` for each automaton. The benchmark is measured before any of it is collected."""
-    if window_words < 1:
-        raise ValueError("A window needs at least one word.")
-    excerpts = stored(_excerpts(benchmark, fields, window_words), "benchmark")
-    n_parts = math.ceil((excerpts.agg(F.sum("window_characters")).first()[0] or 1) / automaton_characters)
-    scans = []
-    for part in range(n_parts):
-        rows = excerpts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part).collect()
-        shared = benchmark.sparkSession.sparkContext.broadcast([(row.item_id, row.text.encode()) for row in rows])
-        scans.append(map_texts("text", _Scanner(shared, window_words), _MATCHES_TYPE))
-    return scans
+    parts = _Parts(benchmark, fields, window_words, automaton_characters)
+    if parts.count == 1:
+        return docs.where(F.size(parts.scan().spans) == 0)
+    hits = stored(parts.routed_matches(docs).where(F.size("spans") > 0).select("key").distinct(), "contaminated")
+    return docs.join(hits, _key() == hits["key"], "left_anti")
+
+
+class _Parts:
+    """A benchmark dealt into as many parts as it needs automata. It is measured before any of it is collected."""
+
+    def __init__(self, benchmark: DataFrame, fields: Sequence[str], window_words: int, automaton_characters: int):
+        if window_words < 1:
+            raise ValueError("A window needs at least one word.")
+        excerpts = stored(_excerpts(benchmark, fields, window_words), "benchmark")
+        self.count = math.ceil((excerpts.agg(F.sum("window_characters")).first()[0] or 1) / automaton_characters)
+        self._excerpts = excerpts.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(self.count)))
+        self._window_words = window_words
+
+    def scan(self) -> Column:
+        """The matches in ``text`` of a benchmark that has only one part."""
+        items = [(row.item_id, row.text.encode()) for row in self._excerpts.collect()]
+        shared = self._excerpts.sparkSession.sparkContext.broadcast(items)
+        return map_texts("text", _Scanner(shared, self._window_words), _MATCHES_TYPE)
+
+    def routed_matches(self, docs: DataFrame) -> DataFrame:
+        """Every row's ``doc_id`` and matches with all parts. A row with any match also has its ``key``."""
+        router, is_suspect = WindowRouter(self._excerpts), F.size("windows") > 0
+        sieved = docs.select("doc_id", "text", router.sieve().alias("sieved")).select("doc_id", "text", "sieved.*")
+        kept = {"key": F.when(is_suspect, _key()), "text": F.when(is_suspect, utf8("text").cast("string"))}
+        sieved = stored(sieved.withColumns(kept), "sieved")
+        batches, n_batches = router.batches(sieved.where(is_suspect).dropDuplicates(["key"]))
+        scan = partial(_scan_batch, self._window_words)
+        found = map_groups(batches, BATCH, scan, f"key string, matches {_MATCHES_TYPE}", n_batches)
+
+        suspects = sieved.where(is_suspect).join(_merged(found).hint("merge"), "key", "left")
+        rows = suspects.unionByName(sieved.where(~is_suspect), allowMissingColumns=True)
+        lists = [F.coalesce(name, F.array()).alias(name) for name in ("item_ids", "spans")]
+        return rows.select("doc_id", "key", "n_words", *lists)
+
+
+def _key() -> Column:
+    """With the id in a row's key, copies of one text spread over the tasks of a join."""
+    return F.concat_ws(":", F.col("doc_id").cast("string"), F.sha2(utf8("text"), 256))
 
 
 def _excerpts(benchmark: DataFrame, fields: Sequence[str], window_words: int) -> DataFrame:
@@ -107,7 +135,8 @@ def _excerpts(benchmark: DataFrame, fields: Sequence[str], window_words: int) ->
     excerpts = split.select("item_id", F.explode(cut).alias("words")).where(F.size(words) > 0)
     text, window_size = F.array_join(words, " "), F.least(F.size(words), F.lit(window_words))
     characters = (F.octet_length(text) + 1) / F.size(words) * window_size * (F.size(words) - window_size + 1)
-    return excerpts.select("item_id", text.alias("text"), characters.alias("window_characters")).distinct()
+    described = {"text": text, "window_size": window_size, "window_characters": characters}
+    return excerpts.withColumns(described).drop("words").distinct()
 
 
 class _Scanner:
@@ -120,26 +149,39 @@ class _Scanner:
     def __call__(self, texts: list[bytes]) -> list[tuple]:
         if self._automaton is None:
             self._automaton = _automaton(self._items.value, self._window_words)
-        words = Words(texts, ALPHANUMERIC_WORDS)
-        return list(map(partial(self._matches, words), range(len(texts)), texts))
-
-    def _matches(self, words: Words, row: int, text: bytes) -> tuple:
-        origin, last = words.bounds[row : row + 2].tolist()
-        offsets = words.offsets[origin : last + 1]
-        normalised = words.spaced[offsets[0] : offsets[-1] + 1].decode("latin-1")
-        stretches, item_sets = [], set()
-        # Matches arrive in the order of their ends, so a new one can only swallow the latest stretches.
-        for closing_space, (n_words, item_ids) in self._automaton.iter(normalised) if len(self._automaton) else ():
-            end = int(offsets.searchsorted(offsets[0] + closing_space))
-            first = end - n_words
-            while stretches and stretches[-1][1] >= first:
-                first = min(first, stretches.pop()[0])
-            stretches.append((first, end))
-            item_sets.add(item_ids)
-        byte_offsets = [at for first, end in stretches for at in words.byte_span(row, origin + first, origin + end)]
-        places = _code_points(text, byte_offsets)
-        spans = [(*stretch, start, end) for stretch, start, end in zip(stretches, places[::2], places[1::2])]
-        return last - origin, sorted(set().union(*item_sets) - {None}), spans
+        return _scan(self._automaton, texts)
+
+
+def _scan_batch(window_words: int, batch: pa.Table) -> Columns:
+    excerpts, suspects = batch.filter(batch["key"].is_null()), batch.filter(batch["key"].is_valid())
+    items = [(row["item_id"], row["text"].encode()) for row in excerpts.to_pylist()]
+    automaton, texts = _automaton(items, window_words), suspects["text"].cast(pa.large_binary())
+    chunks = slices_of_about(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
+    matches = [found for chunk in chunks for found in _scan(automaton, texts[chunk].to_pylist())]
+    return {"key": suspects["key"], "matches": matches}
+
+
+def _scan(automaton: ahocorasick.Automaton, texts: list[bytes]) -> list[tuple]:
+    return list(map(partial(_matches, automaton, Words(texts, ALPHANUMERIC_WORDS)), range(len(texts)), texts))
+
+
+def _matches(automaton: ahocorasick.Automaton, words: Words, row: int, text: bytes) -> tuple:
+    origin, last = words.bounds[row : row + 2].tolist()
+    offsets = words.offsets[origin : last + 1]
+    normalised = words.spaced[offsets[0] : offsets[-1] + 1].decode("latin-1")
+    stretches, item_sets = [], set()
+    # Matches arrive in the order of their ends, so a new one can only swallow the latest stretches.
+    for closing_space, (n_words, item_ids) in automaton.iter(normalised) if len(automaton) else ():
+        end = int(offsets.searchsorted(offsets[0] + closing_space))
+        first = end - n_words
+        while stretches and stretches[-1][1] >= first:
+            first = min(first, stretches.pop()[0])
+        stretches.append((first, end))
+        item_sets.add(item_ids)
+    byte_offsets = [at for first, end in stretches for at in words.byte_span(row, origin + first, origin + end)]
+    places = _code_points(text, byte_offsets)
+    spans = [(*stretch, start, end) for stretch, start, end in zip(stretches, places[::2], places[1::2])]
+    return last - origin, sorted(set().union(*item_sets) - {None}), spans
 
 
 def _automaton(items: list[tuple[str | None, bytes]], window_words: int) -> ahocorasick.Automaton:
@@ -163,15 +205,11 @@ def _code_points(text: bytes, byte_offsets: list[int]) -> list[int]:
     return np.cumsum(steps).tolist() if steps else []
 
 
-def _merged(docs: DataFrame, scans: list[Column]) -> DataFrame:
-    """The matches of several automata as if there had been one."""
-    digest = F.sha2(utf8("text"), 256).alias("digest")
-    parts = reduce(DataFrame.union, (docs.select("doc_id", digest, scan.alias("matches")) for scan in scans))
-    gathered = parts.groupBy("doc_id", "digest").agg(
-        F.max("matches.n_words").alias("n_words"),
+def _merged(found: DataFrame) -> DataFrame:
+    """Each key's matches with several automata as if there had been one."""
+    gathered = found.groupBy("key").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("matches.item_ids")))).alias("item_ids"),
         F.array_sort(F.flatten(F.collect_set("matches.spans"))).alias("spans"),
-        (F.count("*") / len(scans)).cast("int").alias("n_rows"),
     )
 
     def extend(spans: Column, span: Column) -> Column:
@@ -181,5 +219,4 @@ def _merged(docs: DataFrame, scans: list[Column]) -> DataFrame:
         joined = F.array_append(F.slice(spans, 1, F.size(spans) - 1), longer)
         return F.when(latest.end_word >= span.first_word, joined).otherwise(F.array_append(spans, span))
 
-    merged = gathered.withColumn("spans", F.aggregate("spans", F.array().cast(_SPANS_TYPE), extend))
-    return merged.withColumn("repeat", F.explode(F.sequence(F.lit(1), "n_rows")))
+    return gathered.withColumn("spans", F.aggregate("spans", F.array().cast(_SPANS_TYPE), extend))

@@ -8,7 +8,7 @@ from itertools import combinations
 
 DOCS = "doc_id bigint, text string"
 # Names that the operators use for their own columns.
-CLASHING = ["shard", "side", "lane", "content", "node", "score", "matches", "findings", "host", "block", "start", "ids"]
+CLASHING = "shard side lane content node score matches findings host block start ids key windows part".split()
 
 
 def prose(seed: int, n_words: int, vocabulary: int = 5000) -> list[str]:

@@ -2,9 +2,11 @@ import hashlib
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.llm import jobs
-from panelcast.llm.decontamination import _scans, drop_contaminated, find_contamination
+from panelcast.llm.decontamination import _Parts, drop_contaminated, find_contamination
+from panelcast.llm.window_routing import WindowRouter
 from tests.llm.corpus import DOCS, ascii_lower, prose, tuples
 
 BENCHMARK = "item_id bigint, text string"
@@ -83,14 +85,45 @@ def test_a_very_long_item_is_spread_over_automata_and_loses_no_window(table):
     rows = [(at, " ".join(book[at : at + 10])) for at in range(len(book))]
     found = find_contamination(table(DOCS, rows), benchmark, automaton_characters=30_000)
     assert [n_hit for _, n_hit in tuples(found.select("doc_id", "n_hit"))] == [10] * 1491 + [0] * 9
-    assert len(_scans(benchmark, ["text"], 10, 30_000)) == 3
+    assert _Parts(benchmark, ["text"], 10, 30_000).count == 3
 
 
 def test_short_and_repeated_items_take_only_their_own_room_in_an_automaton(table):
     answers = [(number, f"answer {number:02}") for number in range(100)]
-    assert len(_scans(table(BENCHMARK, answers * 3), ["text"], 10, 1000)) == 1
+    assert _Parts(table(BENCHMARK, answers * 3), ["text"], 10, 1000).count == 1
 
 
-def test_empty_tables(cluttered):
-    assert find_contamination(cluttered([]), cluttered(ITEMS, BENCHMARK)).collect() == []
-    assert tuples(find_contamination(cluttered([(1, "a b")]), cluttered([], BENCHMARK))) == [(1, 2, 0, [], [])]
+def test_many_automata_read_the_corpus_once_and_find_the_spans_of_one(spark, chain):
+    docs, benchmark = (jobs.read_table(spark, chain, name) for name in ("documents", "benchmark"))
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    found = find_contamination(docs.mapInArrow(counting, docs.schema), benchmark, automaton_characters=2000)
+    assert tuples(found) == tuples(find_contamination(docs, benchmark))
+    assert _Parts(benchmark, ["text"], 10, 2000).count > 10
+    assert n_read.value == docs.count()
+
+
+@pytest.mark.parametrize("max_slots", [1, 1000])
+def test_a_much_quoted_part_gets_many_batches_however_full_the_filter_is(table, max_slots):
+    passages = [prose(part, 100) for part in range(3)]
+    excerpts = [(part, " ".join(words), 10) for part, words in enumerate(passages)]
+    router = WindowRouter(table("part bigint, text string, window_size int", excerpts), max_slots, batch_bytes=5000)
+    rows = [(str(at), " ".join(prose(at, 20) + (passages[1][:10] if at % 2 else []))) for at in range(10, 410)]
+    sieved = table("key string, text string", rows).withColumn("windows", router.sieve().windows)
+    assert sieved.where(F.size("windows") > 0).count() == (400 if max_slots == 1 else 200)
+    batches, n_batches = router.batches(sieved)
+    sizes = batches.groupBy("part", "batch").agg(F.count("key"), F.count_if(F.isnull("key"))).collect()
+    assert len(sizes) == n_batches > 5
+    assert sum(n_texts for _, _, n_texts, _ in sizes) == 200
+    assert all(part == 1 and n_texts < 50 and n_excerpts == 1 for part, _, n_texts, n_excerpts in sizes)
+
+
+@pytest.mark.parametrize("size", [{}, {"automaton_characters": 900}])
+def test_empty_tables(cluttered, size):
+    assert find_contamination(cluttered([]), cluttered(ITEMS, BENCHMARK), **size).collect() == []
+    assert tuples(find_contamination(cluttered([(1, "a b")]), cluttered([], BENCHMARK), **size)) == [(1, 2, 0, [], [])]
