@@ -33,6 +33,9 @@ class Ftrl:
     Each of ``shapes`` lists the positions of a feature's further words after its first: ``()`` is a single word,
     ``(1,)`` a bigram and ``(2,)`` a skip-gram. A feature counts once per text.
 
+    Insults tend to come together, and would then share a weight that none of them reaches alone. So every step hides
+    the share ``dropout`` of its examples' features, but never all of an example's signs of toxicity.
+
     The fit is sequential, so two bounds keep it within one task: at most ``max_examples`` labelled documents, chosen by
     a hash of their ids, and the ``max_features`` features most tied to the label. To be among those, a feature must
     occur in ``min_documents`` examples, whose share of toxic ones is ``min_evidence`` standard errors off the whole's.
@@ -43,6 +46,7 @@ class Ftrl:
     smoothing: float = 1.0
     l1: float = 1.0
     l2: float = 0.01
+    dropout: float = 0.35
     epochs: int = 5
     batch_size: int = 8
     max_examples: int = 50_000
@@ -186,8 +190,11 @@ def _follow_the_regularised_leader(settings: Ftrl, n_features: int, base_rate: f
     for order in (random.permutation(len(labels)) for _ in range(settings.epochs)):
         for start, end in pairwise([*range(0, len(order), settings.batch_size), len(order)]):
             batch = order[start:end]
-            rows = np.repeat(np.arange(len(batch)), sizes[batch])
-            active, places = np.unique(features[ranges(starts[batch], sizes[batch])], return_inverse=True)
+            present = features[ranges(starts[batch], sizes[batch])]
+            is_bias = present == n_features
+            shown = is_bias | _left_by_dropout(weights_of(present) * ~is_bias, sizes[batch], settings.dropout, random)
+            rows = np.repeat(np.arange(len(batch)), sizes[batch])[shown]
+            active, places = np.unique(present[shown], return_inverse=True)
             weights = weights_of(active)
             errors = (_sigmoid(prior + np.bincount(rows, weights[places])) - labels[batch])[rows]
             grown = squares[active] + np.bincount(places, errors**2)
@@ -198,6 +205,16 @@ def _follow_the_regularised_leader(settings: Ftrl, n_features: int, base_rate: f
     return {"feature": kept, "weight": weights_of(kept)}
 
 
+def _left_by_dropout(weights: np.ndarray, sizes: np.ndarray, dropout: float, random: np.random.Generator) -> np.ndarray:
+    """Which features stay. Each example keeps one of those with a positive weight, drawn in proportion to it.
+
+    Without any, a toxic example would have to be explained by its harmless words, which would cost the sparsity.
+    """
+    draws = np.maximum(weights, 0) / random.exponential(size=len(weights))
+    is_spared = draws == np.repeat(np.maximum.reduceat(draws, bounds_of(sizes)[:-1]), sizes)
+    return is_spared | (random.random(len(weights)) >= dropout)
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 

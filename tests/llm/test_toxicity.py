@@ -74,3 +74,15 @@ def test_the_job_is_accurate_on_held_out_labels(spark):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     tested = [row.is_right for row in rows if row.held_out and row.is_right is not None]
     assert sum(tested) >= 0.97 * len(tested)
+
+
+def test_insults_that_were_only_seen_together_also_count_alone(table):
+    # The insults are made up for the test.
+    def text(seed: int, insults: list[str]) -> str:
+        return " ".join([*insults[:1], *prose(seed, 30), *insults[1:]])
+
+    docs = table(DOCS, [(at, text(at, ["grobnik", "snarfle"] if at % 10 == 0 else [])) for at in range(1000)])
+    labels = table(LABELS, [(at, int(at % 10 == 0)) for at in range(1000)])
+    unseen = table(DOCS, [(1, text(1001, ["grobnik"])), (2, text(1002, ["snarfle"])), (3, text(1003, []))])
+    assert [row.doc_id for row in drop_toxic(unseen, fit_toxicity(docs, labels), threshold=0.9).collect()] == [3]
+    assert drop_toxic(unseen, fit_toxicity(docs, labels, Ftrl(dropout=0)), threshold=0.9).count() == 3
