@@ -16,6 +16,7 @@ from panelcast.functions.dates import is_friday
 from panelcast.functions.keys import type_code
 from panelcast.operators.history import observations
 from panelcast.operators.joins import join_in_lanes, join_store_weeks, lane_of, lanes_in_use, lookup
+from panelcast.session import checkpointed
 
 KEY_CHECKS = ["repeated_key", "not_friday", "unknown_store"]
 CHECKS = {
@@ -103,31 +104,34 @@ def _faults(
     features: DataFrame | None,
     value_checks: Mapping[str, Column],
 ) -> DataFrame:
-    """Check each key once, then fetch the rows of the suspect keys. Lowest ``seniority`` is a key's first row."""
-    lane = lane_of(seniority)
+    """Check each key once. Lowest ``seniority`` is a key's first row, and rows of equal seniority are copies.
+
+    A key whose rows are all copies carries their values through that one aggregation. Only if some key has different
+    rows is the table read again, to fetch them.
+    """
     keys = table.groupBy(key).agg(
-        (F.count("*") > 1).alias("repeated"),
-        F.bool_or(_any(value_checks)).alias("bad_value"),
+        *[F.max(name).alias(name) for name in table.columns if name not in key],
+        F.count("*").alias("copies"),
         F.min(seniority).alias("first_row"),
-        lanes_in_use(lane),
+        (F.min(seniority) != F.max(seniority)).alias("rows_differ"),
+        lanes_in_use(lane_of(seniority)),
     )
     keys = lookup(keys, _listed(stores), ["store"], spread_by=key)
     key_checks = {"not_friday": ~is_friday("week_date"), "unknown_store": F.isnull("listed")}
     if features is not None:
         keys = join_store_weeks(keys, features.select(STORE_WEEK).distinct().withColumn("covered", F.lit(True)))
         key_checks["no_features"] = F.isnull("covered")
-    suspects = keys.where(F.col("repeated") | F.col("bad_value") | _any(key_checks))
-
-    n_bad = {name: F.when(fails, F.col("copies")) for name, fails in {**key_checks, **value_checks}.items()}
-    n_bad["repeated_key"] = F.col("copies") - (seniority == F.col("first_row")).cast("int")
+    checks = {**key_checks, **value_checks}
+    suspects = checkpointed(keys.where(reduce(or_, checks.values(), F.col("copies") > 1)))
+
+    rows = suspects.where("NOT rows_differ").withColumn("seniority", F.col("first_row")).drop("lanes")
+    if not (mixed := suspects.where("rows_differ")).isEmpty():
+        # As an aggregate, a hash of all columns stays out of constraint inference, whose cost doubles with each.
+        distinct = table.groupBy(table.columns).agg(F.count("*").alias("copies"), F.min(seniority).alias("seniority"))
+        wanted = mixed.drop(*set(distinct.columns).difference(key))
+        rows = rows.unionByName(join_in_lanes(distinct, wanted, key, lane_of("seniority"), "inner"))
+
+    n_bad = {name: F.when(fails, F.col("copies")) for name, fails in checks.items()}
+    n_bad["repeated_key"] = F.col("copies") - (F.col("seniority") == F.col("first_row")).cast("int")
     outcomes = F.create_map(*[part for name, count in n_bad.items() for part in (F.lit(name), count)])
-    rows = table.groupBy(table.columns).agg(F.count("*").alias("copies"))
-    return (
-        join_in_lanes(rows, suspects, key, lane, "inner")
-        .select(*table.columns, F.explode(outcomes).alias("check_name", "n_bad"))
-        .where(F.col("n_bad") > 0)
-    )
-
-
-def _any(checks: Mapping[str, Column]) -> Column:
-    return reduce(or_, checks.values(), F.lit(False))
+    return rows.select(*table.columns, F.explode(outcomes).alias("check_name", "n_bad")).where(F.col("n_bad") > 0)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.operators.enrich import attach_agreeing_covariates, attach_covariates, attach_stores
 from panelcast.operators.history import observations_of
 from panelcast.operators.panel import covariate_panel
+from panelcast.operators.quality import sales_faults
 from panelcast.operators.requests import answer_requests, first_requests
 from panelcast.operators.tabular import training_features
 from panelcast.plans import evaluation, exploration, features, linear, panels, per_series, windows
@@ -93,6 +94,13 @@ def test_the_leaderboard_scans_each_table_once_and_shuffles_their_rows_once(spar
     assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning(store")) == (2, 1)
 
 
+def test_sales_whose_repeats_are_all_copies_are_not_read_again_to_list_their_faults(spark, chain):
+    tables = Tables(spark, chain)
+    faults = sales_faults(tables.sales, tables.stores, tables.features)
+    assert not faults.where("check_name = 'repeated_key'").isEmpty()
+    assert not re.search("FileScan|Exchange", plan_of(faults))
+
+
 def test_a_saved_model_is_applied_once_per_series(spark, chain):
     assert plan_of(linear.stored_linear_forecast(spark, chain)).count("EvalPython") == 1
 
