@@ -1,8 +1,8 @@
 """Each corpus operator applied, with its production settings, to the whole tables in a folder.
 
-A job returns one report row per input row, with digests where the operator gives texts or files. The tables are
-``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text), ``pages`` (page_id,
-url, html) and ``embeddings`` (vec_id, embedding), each as ``<table>.parquet``.
+Most jobs return one report row per input row, with digests where the operator gives texts or files. The tables are
+``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text), ``pages``
+(page_id, url, html) and ``embeddings`` (vec_id, embedding), each as ``<table>.parquet``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +13,13 @@ from panelcast.llm.archive_writer import RECORD_ID_PREFIX, write_archives
 from panelcast.llm.cross_entropy import cross_entropy_difference
 from panelcast.llm.decontamination import find_contamination
 from panelcast.llm.embedding_dedup import embedding_duplicates
+from panelcast.llm.filter_audit import STANDARD_FILTERS, audit_filters, standard_failures
 from panelcast.llm.jaccard_join import jaccard_join
+from panelcast.llm.lexical_search import build_index, search
 from panelcast.llm.packing import pack_documents
+from panelcast.llm.quality_rules import MEASURES, fit_quality, judge_quality
 from panelcast.llm.secret_scan import KINDS, find_secrets
-from panelcast.llm.storage import scratch_path
+from panelcast.llm.storage import scratch_path, stored
 from panelcast.llm.substring_dedup import remove_repeated_passages
 from panelcast.llm.toxicity import ToxicityModel, fit_toxicity
 from panelcast.llm.url_filter import Rule, fit_url_model, judge_urls, labelled_by_rules
@@ -122,6 +125,32 @@ def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Index all documents and list the ten that match each benchmark item best by BM25."""
+    return search(build_index(read_table(spark, folder, "documents")), read_table(spark, folder, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure and judge every document, with those labelled as of good quality for the trusted texts."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    good = read_table(spark, folder, "labels").where(F.col("quality") == 1).select("doc_id")
+    trusted = stored(docs.join(good, "doc_id", "left_semi").select("text"), "trusted")
+    judged = judge_quality(docs, fit_quality(docs, trusted))
+    return judged.select("doc_id", *MEASURES, "base_failed", "kept", "log_ratio")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, what five standard filters remove in each of their orders, and how much of it is good or toxic.
+
+    A document is good, or toxic, if any of its labels says so.
+    """
+    marks = (F.bool_or(F.col(name) == 1).alias(name) for name in ("quality", "toxic"))
+    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(*marks)
+    failures = standard_failures(read_table(spark, folder, "documents")).join(labels, "doc_id", "left")
+    losses = {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")}
+    return audit_filters(failures, STANDARD_FILTERS, losses, n_rows=F.col("n_rows"))
+
+
 def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> ToxicityModel:
     """A model fitted on the folder's labels for these documents, without the fifth that is held out to test it."""
     return fit_toxicity(docs, read_table(spark, folder, "labels").where(~_is_held_out()))

@@ -6,9 +6,12 @@ from collections import defaultdict
 from collections.abc import Iterable
 from itertools import combinations
 
+import duckdb
+
 DOCS = "doc_id bigint, text string"
 # Names that the operators use for their own columns.
-CLASHING = "shard side lane content node score matches findings host block start ids key windows part".split()
+CLASHING = """shard side lane content node score matches findings host block start ids key windows part
+    words digest n_rows pattern terms rank a e""".split()
 
 
 def prose(seed: int, n_words: int, vocabulary: int = 5000) -> list[str]:
@@ -68,3 +71,11 @@ def tuples(frame) -> list[tuple]:
     """A frame's rows in the order of their printed form, or of their ids where all have one."""
     rows = [tuple(row) for row in frame.collect()]
     return sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, repr(row)))
+
+
+def stated(statement: str, folder: str) -> list[tuple]:
+    """The sorted rows of a statement over the tables in a folder."""
+    with duckdb.connect() as database:
+        for name in ("documents", "labels", "benchmark"):
+            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        return sorted(database.sql(statement).fetchall())
