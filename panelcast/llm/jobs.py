@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.archive_reader import read_index, read_records
 from panelcast.llm.archive_writer import RECORD_ID_PREFIX, write_archives
+from panelcast.llm.bloom import documents_among
 from panelcast.llm.cross_entropy import cross_entropy_difference
 from panelcast.llm.decontamination import find_contamination
 from panelcast.llm.embedding_dedup import embedding_duplicates
@@ -133,8 +134,8 @@ def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measure and judge every document, with those labelled as of good quality for the trusted texts."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    good = read_table(spark, folder, "labels").where(F.col("quality") == 1).select("doc_id")
-    trusted = stored(docs.join(good, "doc_id", "left_semi").select("text"), "trusted")
+    good = read_table(spark, folder, "labels").where(F.col("quality") == 1)
+    trusted = stored(documents_among(docs, good).select("text"), "trusted")
     judged = judge_quality(docs, fit_quality(docs, trusted))
     return judged.select("doc_id", *MEASURES, "base_failed", "kept", "log_ratio")
 

@@ -6,25 +6,21 @@ can miss a window, and an overfull filter only sends more windows into the join.
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import distinct_per_row, run_hashes
+from panelcast.llm.bloom import MAX_SLOTS, BloomFilter
 from panelcast.llm.partitioning import salted_join
 from panelcast.llm.shards import ROW_BYTES
 from panelcast.llm.storage import stored
 from panelcast.llm.text import ALPHANUMERIC_WORDS, Words, map_texts
 
-# A slot of the filter has 64 bits, so at most 64 MB are broadcast.
-MAX_SLOTS = 1 << 23
 SLOTS_PER_WINDOW = 4
-BITS_PER_WINDOW = 6
 BATCH_BYTES = 16 << 20
 BATCH = ["part", "batch"]
 
@@ -41,12 +37,8 @@ class WindowRouter:
 
     def sieve(self) -> Column:
         """For ``text``, its ``n_words`` and the distinct hashes of its ``windows`` that pass the filter."""
-        slots = np.zeros(min(SLOTS_PER_WINDOW * self._windows.count(), self._max_slots), np.int64)
-        bits = F.arrow_udf(lambda hashes: pa.array(_bits(hashes.to_numpy())), "bigint")("window")
-        marks = self._windows.select(F.pmod("window", F.lit(len(slots))).alias("slot"), bits.alias("bits"))
-        filled = marks.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
-        slots[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
-        passing = partial(_passing_windows, self._windows.sparkSession.sparkContext.broadcast(slots), self._sizes)
+        n_slots = min(SLOTS_PER_WINDOW * self._windows.count(), self._max_slots)
+        passing = partial(_passing_windows, BloomFilter.of(self._windows.select("window"), n_slots), self._sizes)
         return map_texts("text", passing, "struct<n_words: bigint, windows: array<bigint>>")
 
     def batches(self, suspects: DataFrame) -> tuple[DataFrame, int]:
@@ -77,18 +69,13 @@ def _longest_windows(window_words: int, texts: list[bytes]) -> list[np.ndarray]:
     ]
 
 
-def _passing_windows(slots: Broadcast, sizes: Sequence[int], texts: list[bytes]) -> list[tuple]:
+def _passing_windows(known: BloomFilter, sizes: Sequence[int], texts: list[bytes]) -> list[tuple]:
     words, passed = Words(texts, ALPHANUMERIC_WORDS), []
     for firsts, unsigned in map(words.windows, sizes):
         hashes = unsigned.view(np.int64)
-        passes = _bits(hashes) & ~slots.value[hashes % len(slots.value)] == 0
+        passes = known.passes(hashes)
         passed.append((words.owners[firsts[passes]], hashes[passes]))
     rows, hashes = map(np.concatenate, zip(*passed))
     order = np.argsort(rows)
     rows, hashes = distinct_per_row(rows[order], hashes[order])
     return list(zip(words.counts.tolist(), np.split(hashes, np.searchsorted(rows, np.arange(1, len(texts))))))
-
-
-def _bits(hashes: np.ndarray) -> np.ndarray:
-    """The bits that each window sets in its slot, picked by the leading groups of six bits of its hash."""
-    return reduce(np.bitwise_or, (1 << (hashes >> 58 - 6 * group & 63) for group in range(BITS_PER_WINDOW)))

@@ -5,7 +5,7 @@ from statistics import fmean
 
 import pytest
 
-from panelcast.llm import jobs
+from panelcast.llm import bloom, jobs
 from panelcast.llm.quality_rules import (
     MEASURES,
     THRESHOLD_STEP,
@@ -113,3 +113,12 @@ def test_the_job_measures_every_document_and_follows_the_labels(spark, chain, gi
     labelled = [(rows[doc_id], quality) for doc_id, quality in given("labels", "doc_id", "quality")]
     agreeing = [row.kept == quality for row, quality in labelled if not row.base_failed]
     assert sum(agreeing) >= 0.97 * len(agreeing)
+
+
+@pytest.mark.parametrize("max_slots", [bloom.MAX_SLOTS, 1])
+def test_trusted_documents_are_picked_exactly_even_by_an_overfull_filter(cluttered, table, monkeypatch, max_slots):
+    monkeypatch.setattr(bloom, "MAX_SLOTS", max_slots)
+    docs = cluttered([(doc_id, "text") for doc_id in [*range(900), 3, None]])
+    ids = table("doc_id int", [(doc_id,) for doc_id in [*range(0, 1200, 3), 3, None]])
+    assert sorted(row.doc_id for row in bloom.documents_among(docs, ids).collect()) == sorted([*range(0, 900, 3), 3])
+    assert bloom.documents_among(docs, ids.limit(0)).isEmpty()
