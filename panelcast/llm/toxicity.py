@@ -1,29 +1,34 @@
 """A toxicity classifier: logistic regression on hashed word n-grams and skip-grams, by FTRL-proximal.
 
 FTRL-proximal (McMahan et al., 2013) gives every feature its own learning rate, so rare insults learn as fast as common
-ones, and its L1 term leaves most weights at exactly zero. The few others are broadcast, and scoring is a single pass
-over the texts without a shuffle.
+ones. Every feature of every example takes part, and the L1 term alone leaves almost all weights at exactly zero. The
+few others are broadcast, and scoring is a single pass over the texts without a shuffle.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import bounds_of, combine, distinct_per_row, ranges
-from panelcast.llm.partitioning import Columns, map_groups
-from panelcast.llm.shards import Census, Shard, Shards
+from panelcast.llm.arrays import combine, ranges, run_starts, slices_of_about
+from panelcast.llm.partitioning import Columns
+from panelcast.llm.shards import Shard, Shards
 from panelcast.llm.storage import stored
 from panelcast.llm.text import ALPHANUMERIC_WORDS, CHUNK_BYTES, Words, map_texts
 from panelcast.sources.folders import Folder
 
-# Scoring first tests a feature's hash against a table of this many bits, which almost all of them fail.
+# Features are hashed into so many slots that even a very long text will not meet an insult's by chance.
+SLOT_BITS = 40
+# The slot that is on in every example. It carries no L1 penalty and corrects the bias.
+BIAS = 0
+# Scoring first tests a slot's lowest bits against a table, which almost all of them fail.
 FILTER_BITS = 20
+# The largest model that is broadcast, at 16 bytes a weight.
+MAX_WEIGHTS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -31,43 +36,47 @@ class Ftrl:
     """How the classifier is trained.
 
     Each of ``shapes`` lists the positions of a feature's further words after its first: ``()`` is a single word,
-    ``(1,)`` a bigram and ``(2,)`` a skip-gram. A feature counts once per text.
+    ``(1,)`` a bigram and ``(2,)`` a skip-gram. Each is hashed to a slot, which counts once per text.
+
+    A slot's L1 penalty is ``l1`` times the root of the examples that have it, as if it had been standardised; chance
+    would otherwise carry every common word over the bar. Seeing an example again is no new evidence either, so a slot
+    that ends an epoch without a weight starts the next from nothing.
 
     Insults tend to come together, and would then share a weight that none of them reaches alone. So every step hides
-    the share ``dropout`` of its examples' features, but never all of an example's signs of toxicity.
+    the share ``dropout`` of its example's signs of toxicity, but never all of them.
 
-    The fit is sequential, so two bounds keep it within one task: at most ``max_examples`` labelled documents, chosen by
-    a hash of their ids, and the ``max_features`` features most tied to the label. To be among those, a feature must
-    occur in ``min_documents`` examples, whose share of toxic ones is ``min_evidence`` standard errors off the whole's.
+    At most ``max_examples`` labelled documents are used, chosen by a hash of their ids. They are fitted in shards of
+    about ``shard_bytes`` of text, whose weights are averaged.
     """
 
     shapes: tuple[tuple[int, ...], ...] = ((), (1,), (2,), (3,))
-    rate: float = 3.0
+    rate: float = 4.0
     smoothing: float = 1.0
-    l1: float = 1.0
+    l1: float = 1.45
     l2: float = 0.01
     dropout: float = 0.35
     epochs: int = 5
-    batch_size: int = 8
     max_examples: int = 50_000
-    max_features: int = 1 << 16
-    min_documents: int = 3
-    min_evidence: float = 4.5
+    shard_bytes: int = 12 << 20
     seed: int = 42
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The non-zero ``weights`` of the ascending feature hashes ``features``."""
+    """The non-zero ``weights`` of some ascending ``slots``."""
 
     shapes: tuple[tuple[int, ...], ...]
     bias: float
-    features: list[int]
+    slots: list[int]
     weights: list[float]
 
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
-        """The probability that a whole text is toxic. A null or empty text gets that of the bias alone."""
-        table = spark.sparkContext.broadcast((np.array(self.features, np.uint64), np.array(self.weights)))
+        """The probability that a whole text, however long, is toxic.
+
+        A null or empty text gets that of the bias alone. Nothing but the text counts, so equal texts and repeated rows
+        get equal scores, and an empty table stays empty.
+        """
+        table = spark.sparkContext.broadcast((np.array(self.slots, np.int64), np.array(self.weights)))
         return map_texts(text, partial(_probabilities, self.shapes, self.bias, table), "double")
 
     def save(self, folder: Folder) -> None:
@@ -88,23 +97,35 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: Ftrl = Ftrl()) ->
     """
     examples = _examples(docs, labels, settings)
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    base_rate = (n_toxic + 1) / (n_examples + 3)
-    features = _promising_features(examples, base_rate, settings)
-    shared = docs.sparkSession.sparkContext.broadcast(features)
-    present = map_texts("text", partial(_listed_features, settings.shapes, shared), "array<int>")
-    encoded = examples.select(F.lit(0).alias("fit"), "doc_id", "toxic", present.alias("features"))
-    descend = partial(_follow_the_regularised_leader, settings, len(features), base_rate)
-    weights = dict(map_groups(encoded, ["fit"], descend, "feature bigint, weight double").collect())
-    bias = _log_odds(base_rate) + weights.pop(len(features), 0.0)
-    kept = sorted(weights)
-    return ToxicityModel(settings.shapes, bias, features[kept].tolist(), [weights[feature] for feature in kept])
+    prior = float(np.log((n_toxic + 1) / (n_examples - n_toxic + 2)))
+
+    def fit(shard: Shard) -> Columns:
+        slots, n_holders, present = _numbered_slots(shard.texts, settings.shapes)
+        kept, weights = _follow_the_regularised_leader(present, shard["toxic"], n_holders, prior, settings)
+        return {"slot": slots[kept], "share": weights * len(present) / n_examples}
+
+    shares = Shards.of(examples, settings.shard_bytes, carry=["toxic"]).map(fit, "slot bigint, share double")
+    weights = dict(sorted(shares.groupBy("slot").agg(F.round(F.sum("share"), 9)).take(MAX_WEIGHTS + 1)))
+    if len(weights) > MAX_WEIGHTS:
+        raise ValueError(f"An l1 of {settings.l1} leaves over {MAX_WEIGHTS} weights, too many to broadcast.")
+    bias = prior + weights.pop(BIAS, 0.0)
+    return ToxicityModel(settings.shapes, bias, list(weights), list(weights.values()))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, whose ``text`` scores below ``threshold``. A score equal to it is toxic."""
+    """The rows, with all their columns, whose ``text`` scores below ``threshold``. A score equal to it is toxic.
+
+    Repeated rows and rows without an id stay or go like any other, and no rows give no rows.
+    """
     return docs.where(model.score(docs.sparkSession) < threshold)
 
 
+def slots_of(texts: list[bytes], shapes: tuple) -> list[np.ndarray]:
+    """Each text's distinct slots in order, the first of which is ``BIAS``."""
+    rows, slots = _distinct([(np.arange(len(texts)), np.full(len(texts), BIAS)), *_occurrences(texts, shapes)])
+    return np.split(slots, np.searchsorted(rows, np.arange(1, len(texts))))
+
+
 def _examples(docs: DataFrame, labels: DataFrame, settings: Ftrl) -> DataFrame:
     known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     per_document = known.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic"))
@@ -114,110 +135,81 @@ def _examples(docs: DataFrame, labels: DataFrame, settings: Ftrl) -> DataFrame:
     return stored(distinct.withColumn("doc_id", F.xxhash64("text")), "toxicity-examples")
 
 
-def _promising_features(examples: DataFrame, base_rate: float, settings: Ftrl) -> np.ndarray:
-    """The ascending hashes of the features that may get a weight."""
-
-    def survey(shard: Shard) -> tuple[np.ndarray, ...]:
-        words = Words(shard.texts, ALPHANUMERIC_WORDS)
-        by_shape = [distinct_per_row(*_grams(words, shape)) for shape in settings.shapes]
-        rows, hashes = (np.concatenate(column) for column in zip(*by_shape))
-        return hashes, np.ones(len(rows), np.uint8), shard["toxic"][rows]
-
-    def screen(keys: np.ndarray, n_holders: np.ndarray, n_toxic: np.ndarray) -> Columns:
-        evidence = np.abs(n_toxic - n_holders * base_rate) / np.sqrt(n_holders * base_rate * (1 - base_rate))
-        passes = (n_holders >= settings.min_documents) & (evidence >= settings.min_evidence)
-        return {"feature": keys[passes], "evidence": evidence[passes]}
-
-    shards = Shards.of(examples, CHUNK_BYTES, carry=["toxic"])
-    census = Census(shards.count, [np.add, np.add])
-    screened = census.summarise(census.take(shards, survey), screen, "feature bigint, evidence double")
-    best = screened.orderBy(F.desc("evidence"), "feature").limit(settings.max_features).collect()
-    return np.array(sorted(row.feature for row in best), np.uint64)
-
-
-def _grams(words: Words, shape: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every occurrence of a feature of one shape."""
-    firsts = ranges(words.bounds[:-1], np.maximum(words.counts - max(shape, default=0), 0))
-    hashes = words.hashes[firsts]
-    for position in shape:
-        hashes = combine(hashes + np.uint64(position), words.hashes[firsts + position])
-    return words.owners[firsts], hashes
+def _occurrences(texts: list[bytes], shapes: tuple) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one shape after another, the text and the slot of every occurrence of a feature."""
+    words = Words(texts, ALPHANUMERIC_WORDS)
+    for shape in shapes:
+        firsts = ranges(words.bounds[:-1], np.maximum(words.counts - max(shape, default=0), 0))
+        hashes = words.hashes[firsts]
+        for position in shape:
+            hashes = combine(hashes + np.uint64(position), words.hashes[firsts + position])
+        yield words.owners[firsts], (hashes >> 64 - SLOT_BITS).view(np.int64)
 
 
-def _present(texts: list[bytes], shapes: tuple, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs, in order, of a text and the position in ``features`` of a feature that it has."""
-    words, mask = Words(texts, ALPHANUMERIC_WORDS), (1 << FILTER_BITS) - 1
-    might_be_known = np.zeros(mask + 1, bool)
-    might_be_known[features & mask] = True
-    pairs = []
-    for shape in shapes:
-        rows, hashes = _grams(words, shape)
-        # A census keeps 63 bits of a hash.
-        hashes >>= 1
-        suspects = np.flatnonzero(might_be_known[hashes.view(np.int64) & mask])
-        places = np.searchsorted(features, hashes[suspects])
-        known = features.take(places, mode="clip") == hashes[suspects]
-        pairs.append(rows[suspects[known]].astype(np.int64) << 32 | places[known])
-    distinct = np.unique(np.concatenate(pairs))
-    return distinct >> 32, distinct.astype(np.int32)
+def _distinct(pairs: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    ordered = np.sort(np.concatenate([rows.astype(np.int64) << SLOT_BITS | slots for rows, slots in pairs]))
+    return np.divmod(ordered[run_starts(ordered)], 1 << SLOT_BITS)
 
 
-def _listed_features(shapes: tuple, features: Broadcast, texts: list[bytes]) -> list[np.ndarray]:
-    rows, places = _present(texts, shapes, features.value)
-    return np.split(places, np.searchsorted(rows, np.arange(1, len(texts))))
+def _numbered_slots(texts: list[bytes], shapes: tuple) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The slots in use, how many texts have each, and the places among them of each text's own."""
+    chunks = slices_of_about([len(text) for text in texts], CHUNK_BYTES)
+    present = [own for chunk in chunks for own in slots_of(texts[chunk], shapes)]
+    used, n_holders = np.unique(np.concatenate(present), return_counts=True)
+    return used, n_holders.astype(np.int32), [np.searchsorted(used, own).astype(np.int32) for own in present]
 
 
 def _probabilities(shapes: tuple, bias: float, table: Broadcast, texts: list[bytes]) -> np.ndarray:
-    features, weights = table.value
-    rows, places = _present(texts, shapes, features)
+    (known, weights), mask = table.value, (1 << FILTER_BITS) - 1
+    might_be_known, found = np.zeros(mask + 1, bool), []
+    might_be_known[known & mask] = True
+    for rows, slots in _occurrences(texts, shapes):
+        suspects = np.flatnonzero(might_be_known[slots & mask])
+        places = np.searchsorted(known, slots[suspects])
+        is_known = known.take(places, mode="clip") == slots[suspects]
+        found.append((rows[suspects[is_known]], places[is_known]))
+    rows, places = _distinct(found)
     return _sigmoid(bias + np.bincount(rows, weights[places], len(texts)))
 
 
-def _follow_the_regularised_leader(settings: Ftrl, n_features: int, base_rate: float, examples: pa.Table) -> Columns:
-    """The non-zero weights. Feature number ``n_features`` is on in every example and corrects the bias."""
-    examples = examples.sort_by("doc_id")
-    listed, labels = examples["features"].combine_chunks(), examples["toxic"].to_numpy()
-    sizes = listed.value_lengths().to_numpy() + 1
-    features = np.insert(listed.flatten().to_numpy(), np.cumsum(sizes - 1), n_features)
-    starts, prior = bounds_of(sizes), _log_odds(base_rate)
-    pull, squares = np.zeros(n_features + 1), np.zeros(n_features + 1)
+def _follow_the_regularised_leader(
+    examples: Sequence[np.ndarray], labels: np.ndarray, n_holders: np.ndarray, prior: float, settings: Ftrl
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the slots that end with a weight, and those weights, from one update per example and epoch."""
+    state = np.zeros((len(n_holders), 3))
+    pull, squares, penalty = state.T
+    penalty[1:] = settings.l1 * np.sqrt(n_holders[1:])
 
-    def weights_of(active: np.ndarray) -> np.ndarray:
-        beyond_l1 = np.sign(pull[active]) * np.maximum(np.abs(pull[active]) - settings.l1, 0)
-        return -beyond_l1 / ((settings.smoothing + np.sqrt(squares[active])) / settings.rate + settings.l2)
+    def weights_of(own_pull: np.ndarray, own_squares: np.ndarray, own_penalty: np.ndarray) -> np.ndarray:
+        beyond_l1 = np.sign(own_pull) * np.maximum(np.abs(own_pull) - own_penalty, 0)
+        return -beyond_l1 / ((settings.smoothing + np.sqrt(own_squares)) / settings.rate + settings.l2)
 
     random = np.random.default_rng(settings.seed)
-    for order in (random.permutation(len(labels)) for _ in range(settings.epochs)):
-        for start, end in pairwise([*range(0, len(order), settings.batch_size), len(order)]):
-            batch = order[start:end]
-            present = features[ranges(starts[batch], sizes[batch])]
-            is_bias = present == n_features
-            shown = is_bias | _left_by_dropout(weights_of(present) * ~is_bias, sizes[batch], settings.dropout, random)
-            rows = np.repeat(np.arange(len(batch)), sizes[batch])[shown]
-            active, places = np.unique(present[shown], return_inverse=True)
-            weights = weights_of(active)
-            errors = (_sigmoid(prior + np.bincount(rows, weights[places])) - labels[batch])[rows]
-            grown = squares[active] + np.bincount(places, errors**2)
-            slowdown = (np.sqrt(grown) - np.sqrt(squares[active])) / settings.rate
-            pull[active] += np.bincount(places, errors) - slowdown * weights
-            squares[active] = grown
-    kept = np.flatnonzero(np.abs(pull) > settings.l1)
-    return {"feature": kept, "weight": weights_of(kept)}
-
-
-def _left_by_dropout(weights: np.ndarray, sizes: np.ndarray, dropout: float, random: np.random.Generator) -> np.ndarray:
-    """Which features stay. Each example keeps one of those with a positive weight, drawn in proportion to it.
+    for order in [random.permutation(len(examples)) for _ in range(settings.epochs)]:
+        for example in order:
+            own = examples[example]
+            own_pull, own_squares, own_penalty = state.take(own, axis=0).T
+            weights = weights_of(own_pull, own_squares, own_penalty)
+            shown = _left_by_dropout(weights, settings.dropout, random)
+            gradient = (_sigmoid(prior + weights.sum(where=shown)) - labels[example]) * shown
+            squares[own] = grown = own_squares + gradient**2
+            pull[own] = own_pull + gradient - (np.sqrt(grown) - np.sqrt(own_squares)) / settings.rate * weights
+        state[:, :2] *= (np.abs(pull) > penalty)[:, None]
+    kept = np.flatnonzero(pull)
+    return kept, weights_of(*state[kept].T)
+
+
+def _left_by_dropout(weights: np.ndarray, dropout: float, random: np.random.Generator) -> np.ndarray:
+    """Which of an example's slots stay. One of those with a positive weight always does, drawn in proportion to it.
 
     Without any, a toxic example would have to be explained by its harmless words, which would cost the sparsity.
     """
-    draws = np.maximum(weights, 0) / random.exponential(size=len(weights))
-    is_spared = draws == np.repeat(np.maximum.reduceat(draws, bounds_of(sizes)[:-1]), sizes)
-    return is_spared | (random.random(len(weights)) >= dropout)
+    shown, signs = np.ones(len(weights), bool), 1 + np.flatnonzero(weights[1:] > 0)
+    if len(signs) > 1:
+        shown[signs] = random.random(len(signs)) >= dropout
+        shown[signs[np.argmax(weights[signs] / random.exponential(size=len(signs)))]] = True
+    return shown
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
-
-
-def _log_odds(probability: float) -> float:
-    return float(np.log(probability / (1 - probability)))

@@ -1,12 +1,15 @@
+import math
 import os
 import zlib
+from collections import Counter, defaultdict
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm import jobs
-from panelcast.llm.toxicity import Ftrl, ToxicityModel, drop_toxic, fit_toxicity
+from panelcast.llm.toxicity import BIAS, Ftrl, ToxicityModel, drop_toxic, fit_toxicity, slots_of
 from panelcast.sources.folders import Folder
 from tests.llm.corpus import DOCS, prose, tuples
 
@@ -41,7 +44,7 @@ def test_few_weights_tell_words_bigrams_and_skip_grams_in_unseen_texts(table, mo
 
 def test_a_stronger_penalty_leaves_fewer_weights(table):
     docs, labels = examples(range(600))
-    fits = [fit_toxicity(table(DOCS, docs), table(LABELS, labels), Ftrl(min_evidence=0, l1=l1)) for l1 in (0, 8)]
+    fits = [fit_toxicity(table(DOCS, docs), table(LABELS, labels), Ftrl(l1=l1)) for l1 in (0, Ftrl.l1)]
     assert 3 <= len(fits[1].weights) < len(fits[0].weights) / 20
 
 
@@ -86,3 +89,46 @@ def test_insults_that_were_only_seen_together_also_count_alone(table):
     unseen = table(DOCS, [(1, text(1001, ["grobnik"])), (2, text(1002, ["snarfle"])), (3, text(1003, []))])
     assert [row.doc_id for row in drop_toxic(unseen, fit_toxicity(docs, labels), threshold=0.9).collect()] == [3]
     assert drop_toxic(unseen, fit_toxicity(docs, labels, Ftrl(dropout=0)), threshold=0.9).count() == 3
+
+
+def test_the_weights_equal_those_of_a_plain_scalar_fit(table):
+    settings, (docs, labels) = Ftrl(dropout=0, epochs=2, l1=0.8), examples(range(120))
+    texts = table(DOCS, docs).orderBy(F.xxhash64("text")).collect()
+    seen = [(slots_of([row.text.encode()], settings.shapes)[0].tolist(), labels[row.doc_id][1]) for row in texts]
+    n_holders, n_toxic = Counter(slot for slots, _ in seen for slot in slots), sum(toxic for _, toxic in seen)
+    prior, pull, squares = math.log((n_toxic + 1) / (len(seen) - n_toxic + 2)), defaultdict(float), defaultdict(float)
+
+    def weight(slot: int) -> float:
+        excess = abs(pull[slot]) - (slot != BIAS) * settings.l1 * math.sqrt(n_holders[slot])
+        step = 1 / ((settings.smoothing + math.sqrt(squares[slot])) / settings.rate + settings.l2)
+        return -math.copysign(max(excess, 0), pull[slot]) * step
+
+    random = np.random.default_rng(settings.seed)
+    for _ in range(settings.epochs):
+        for slots, toxic in (seen[at] for at in random.permutation(len(seen))):
+            gradient = 1 / (1 + math.exp(-prior - sum(map(weight, slots)))) - toxic
+            for slot in slots:
+                slowdown = (math.sqrt(squares[slot] + gradient**2) - math.sqrt(squares[slot])) / settings.rate
+                pull[slot] += gradient - slowdown * weight(slot)
+                squares[slot] += gradient**2
+        for slot in [slot for slot in n_holders if not weight(slot)]:
+            pull[slot] = squares[slot] = 0.0
+
+    fitted = fit_toxicity(table(DOCS, docs), table(LABELS, labels), settings)
+    expected = {slot: weight(slot) for slot in n_holders if weight(slot)}
+    assert dict(zip([BIAS, *fitted.slots], [fitted.bias - prior, *fitted.weights])) == pytest.approx(expected, abs=1e-8)
+
+
+def test_fits_of_several_shards_average_to_a_model_that_is_as_good(table):
+    (docs, labels), (unseen, truths) = examples(range(1200)), examples(range(5000, 5400))
+    averaged = fit_toxicity(table(DOCS, docs), table(LABELS, labels), Ftrl(shard_bytes=130_000))
+    kept = {row.doc_id for row in drop_toxic(table(DOCS, unseen), averaged).collect()}
+    assert kept == {doc_id for doc_id, toxic in truths if not toxic}
+
+
+def test_held_out_labels_change_no_score(spark, chain, output):
+    is_held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    flipped = F.when(is_held_out, 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    jobs.read_table(spark, chain, "labels").withColumn("toxic", flipped).write.parquet(f"{output}/labels.parquet")
+    jobs.read_table(spark, chain, "documents").write.parquet(f"{output}/documents.parquet")
+    assert tuples(jobs.toxicity_scores(spark, output)) == tuples(jobs.toxicity_scores(spark, chain))
