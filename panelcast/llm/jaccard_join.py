@@ -30,6 +30,7 @@ from panelcast.llm.text import LOWER_CASE_WORDS, Words
 
 # A block holds at most about this many shingles, however large its sets are.
 BLOCK_SHINGLES = 1_000_000
+PIVOTS = 16
 BAND = ["leader", "band"]
 TILE = [*BAND, "low_block", "high_block"]
 
@@ -96,33 +97,35 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """The rows of ``jaccard_join`` without ``n_links``, at a cost that stays linear in a large group of near copies.
 
-    A crowded band is first compared with one block's worth of its members, which already connects most of such a
-    group. Only the members outside the band's largest component are then compared with all the others.
+    A crowded band is first compared with a few of its members, its pivots, which already connects most of such a group.
+    Then, in every band, only the members outside the band's largest component are compared with the others.
     """
     join = _Join(docs, shingle_words, threshold, block_rows, shard_bytes)
-    sizes = join.members.groupBy(BAND).agg(_n_blocks(F.lit(True), block_rows).alias("crowding"))
-    crowded = stored(sizes.where(F.col("crowding") > 1), "crowded-bands")
-    members = salted_join(join.members, crowded, BAND, "content")
-    is_pivot = F.pmod(F.xxhash64("node"), F.coalesce("crowding", F.lit(1))) == 0
-    members = stored(members.withColumn("is_open", is_pivot), "band-members")
-    links = stored(join.links(members), "first-links")
-
-    if not crowded.isEmpty():
-        roots = connected_components(links.select("node", "root"))
-        crowd = members.where(F.isnotnull("crowding")).join(roots, "node", "left")
-        crowd = stored(crowd.withColumn("root", F.coalesce("root", "node")), "crowds")
-        shares = crowd.groupBy(*BAND, "root").count()
-        largest = shares.groupBy(BAND).agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-        is_outside = F.col("root") != F.col("largest")
-        judged = salted_join(crowd, largest, BAND, "content").withColumn("is_open", is_outside)
-        links = links.union(join.links(stored(judged, "stragglers")))
-    return join.result(links).drop("n_links")
+    spacing = F.ceil(F.count("*") / min(PIVOTS, block_rows)).alias("spacing")
+    sizes = join.members.groupBy(BAND).agg(_n_blocks(F.lit(True), block_rows).alias("n_blocks"), spacing)
+    crowded = stored(sizes.where(F.col("n_blocks") > 1), "crowded-bands")
+    if crowded.isEmpty():
+        return join.result(join.links(join.members.withColumn("is_open", F.lit(True)))).drop("n_links")
+
+    crowd = salted_join(join.members, crowded, BAND, "content", "inner")
+    is_pivot = F.pmod(F.xxhash64("node"), "spacing") == 0
+    first_links = stored(join.links(stored(crowd.withColumn("is_open", is_pivot), "crowds")), "first-links")
+    roots = connected_components(first_links.select("node", "root"))
+    members = stored(join.members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "members")
+    shares = members.groupBy(*BAND, "root").count().where(F.col("count") > 1)
+    largest = shares.groupBy(BAND).agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    is_outside = ~F.col("root").eqNullSafe(F.col("largest"))
+    judged = stored(salted_join(members, largest, BAND, "content").withColumn("is_open", is_outside), "stragglers")
+    return join.result(first_links.union(join.links(judged))).drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
-    """Keep one row, with all its columns, of each of the ``near_duplicate_groups``: that with the smallest id."""
+    """Keep one document, with all its columns, of each of the ``near_duplicate_groups``: that with the smallest id.
+
+    Rows with the same id are one document and stay or go together. Of those that stay, each text is kept once.
+    """
     firsts = near_duplicate_groups(docs, **settings).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).to(docs.schema)
+    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).to(docs.schema)
 
 
 class _Join:
