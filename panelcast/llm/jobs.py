@@ -15,7 +15,7 @@ from panelcast.llm.cross_entropy import cross_entropy_difference
 from panelcast.llm.decontamination import find_contamination
 from panelcast.llm.embedding_dedup import embedding_duplicates
 from panelcast.llm.filter_audit import STANDARD_FILTERS, audit_filters, standard_failures
-from panelcast.llm.jaccard_join import jaccard_join
+from panelcast.llm.jaccard_join import near_duplicate_groups
 from panelcast.llm.lexical_search import build_index, search
 from panelcast.llm.packing import pack_documents
 from panelcast.llm.quality_rules import MEASURES, fit_quality, judge_quality
@@ -23,7 +23,9 @@ from panelcast.llm.secret_scan import KINDS, find_secrets
 from panelcast.llm.storage import scratch_path, stored
 from panelcast.llm.substring_dedup import remove_repeated_passages
 from panelcast.llm.toxicity import ToxicityModel, fit_toxicity
-from panelcast.llm.url_filter import Rule, fit_url_model, judge_urls, labelled_by_rules
+from panelcast.llm.url_filter import Rule, fit_url_model, judge_urls
+from panelcast.llm.url_labels import starter_labels
+from panelcast.sources.folders import Folder
 
 URL_RULES = (
     Rule("allow", "com", "/"),
@@ -40,7 +42,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
-    return jaccard_join(read_table(spark, folder, "documents"))
+    return near_duplicate_groups(read_table(spark, folder, "documents"))
 
 
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,9 +74,13 @@ def packing_layout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge every page's URL by ``URL_RULES``, and the rest by a model that has learnt from the URLs they fit."""
-    pages = read_table(spark, folder, "pages")
-    return judge_urls(pages, fit_url_model(labelled_by_rules(pages, URL_RULES)), URL_RULES)
+    """Judge every page's URL by ``URL_RULES``, and the rest by a model that has learnt from labelled URLs.
+
+    Those are the folder's ``url_labels`` (url, blocked), or the starter table if it has none.
+    """
+    has_labels = Folder(spark, folder).has("url_labels.parquet")
+    labelled = read_table(spark, folder, "url_labels") if has_labels else starter_labels(spark)
+    return judge_urls(read_table(spark, folder, "pages"), fit_url_model(labelled), URL_RULES)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +98,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: how many of its words lie in ten-word windows of the benchmark, and a digest of those items."""
+    """Per document: its words in ten-word windows of the benchmark, counted and located, and a digest of the items."""
     found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     return found.select(
         "doc_id",
@@ -101,6 +107,7 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
         F.size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        F.array_join(F.transform("spans", lambda hit: F.concat_ws(":", hit.start, hit.end)), ",").alias("spans"),
     )
 
 

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from panelcast.llm import jaccard_join as module
 from panelcast.llm import jobs
 from panelcast.llm.components import connected_components
 from panelcast.llm.jaccard_join import _bitmap, drop_near_duplicates, jaccard_join, near_duplicate_groups
@@ -41,9 +42,26 @@ def test_skipping_pairs_that_are_already_connected_loses_no_component(table):
     assert tuples(groups) == [row[:3] for row in jaccard_by_all_pairs(families())]
 
 
+def test_the_pairs_verified_in_a_group_of_near_copies_grow_with_its_size_not_its_square(spark, table, monkeypatch):
+    n_pairs, verify = spark.sparkContext.accumulator(0), module._verify
+
+    def counting(similarity, tile):
+        n_pairs.add(sum(map(len, tile["partners"].to_pylist())) // 4)
+        return verify(similarity, tile)
+
+    monkeypatch.setattr(module, "_verify", counting)
+    verified = []
+    for size in (600, 2400):
+        copies = [(copy, " ".join(edited(prose(0, 300), 2, copy))) for copy in range(size)]
+        assert {row.component_id for row in near_duplicate_groups(table(DOCS, copies)).collect()} == {0}
+        verified.append(n_pairs.value - sum(verified))
+    assert verified[1] < 8 * verified[0] and verified[1] < 100 * 2400
+
+
 def test_the_job_on_the_given_documents(spark, chain, given):
     expected = jaccard_by_all_pairs(given("documents", "doc_id", "text"))
-    assert tuples(jobs.near_duplicate_documents(spark, chain)) == expected
+    assert tuples(jobs.near_duplicate_documents(spark, chain)) == [row[:3] for row in expected]
+    assert tuples(jaccard_join(jobs.read_table(spark, chain, "documents"))) == expected
 
 
 def test_odd_rows(cluttered):
@@ -62,10 +80,10 @@ def test_no_rows(cluttered):
 
 
 def test_dropping_keeps_one_whole_row_of_each_group(cluttered):
-    docs = cluttered([(3, "a b"), (2, "A b"), (2, "A b"), (4, None), (5, None), (None, "c")])
+    docs = cluttered([(3, "a b"), (2, "A b"), (2, "A b"), (4, None), (5, None), (5, "other"), (None, "c")])
     kept = drop_near_duplicates(docs.select(*reversed(docs.columns)))
     assert kept.columns == docs.columns[::-1]
-    assert tuples(kept.select(docs.columns)) == tuples(cluttered([(2, "A b"), (4, None), (5, None)]))
+    assert tuples(kept.select(docs.columns)) == tuples(cluttered([(2, "A b"), (4, None), (5, None), (5, "other")]))
 
 
 def test_bitmaps_never_differ_more_than_their_sets_and_part_strangers():

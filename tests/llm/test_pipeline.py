@@ -58,5 +58,12 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, folder):
     assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == expected
 
 
+def test_a_whole_run_packs_just_the_documents_that_pass_every_stage(spark, folder):
+    texts = CLEAN | TOXIC | PLANTED
+    pieces = corpus_pipeline.run(spark, folder(list(texts.items()))).collect()
+    assert {piece.doc_id for piece in pieces} == texts.keys() - TOXIC.keys() - {200, 201, 202}
+    assert sum(piece.length for piece in pieces) == sum({piece.doc_id: piece.doc_tokens for piece in pieces}.values())
+
+
 def test_no_documents_give_no_pieces(spark, folder):
     assert corpus_pipeline.run(spark, folder([])).collect() == []

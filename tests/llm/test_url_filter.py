@@ -1,11 +1,13 @@
 import random
 import re
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm import jobs
-from panelcast.llm.url_filter import Rule, UrlModel, fit_url_model, judge_urls
+from panelcast.llm.url_filter import Rule, UrlModel, UrlTraining, fit_url_model, judge_urls, labelled_by_rules
 from panelcast.sources.folders import Folder
 from tests.llm.corpus import tuples
 
@@ -60,14 +62,54 @@ def test_the_first_of_equal_rules_wins(table, verdicts):
     assert judge_urls(table(PAGES, [(1, "http://example/")]), UNDECIDED, rules).first().verdict == verdicts[0]
 
 
-def test_the_job_runs_no_python_and_its_model_agrees_with_the_rules(spark, chain, given):
+def test_the_job_runs_no_python(spark, chain, given):
     judged = jobs.url_verdicts(spark, chain)
     assert not re.search("Python|Arrow|Exchange", judged._jdf.queryExecution().executedPlan().toString())
     assert judged.count() == len(given("pages", "page_id"))
+
+
+def test_a_model_that_learns_from_the_rules_agrees_with_them(spark, chain):
+    pages = jobs.read_table(spark, chain, "pages")
+    judged = judge_urls(pages, fit_url_model(labelled_by_rules(pages, jobs.URL_RULES)), jobs.URL_RULES)
     agrees = (F.col("block_probability") > 0.5) == (F.col("verdict") == "block")
     assert judged.where("rule is not null").agg(F.avg(agrees.cast("int"))).first()[0] > 0.9
 
 
+def test_the_job_learns_from_the_starter_table_until_the_folder_has_labels(spark, table, output):
+    urls = ["https://lucky-casino.test/bonus", "https://city.test/library/opening-hours"]
+    table(PAGES, list(enumerate(urls))).write.parquet(f"{output}/pages.parquet")
+    assert [row[4] for row in tuples(jobs.url_verdicts(spark, output))] == ["block", "allow"]
+    table(LABELLED, list(zip(urls, [False, True]))).write.parquet(f"{output}/url_labels.parquet")
+    assert [row[4] for row in tuples(jobs.url_verdicts(spark, output))] == ["allow", "block"]
+
+
+def test_the_fit_equals_a_plain_logistic_regression_on_unhashed_n_grams(table):
+    labelled = [("bet.x", "/win", True), ("bets.y", "/", True), ("lib.x", "/win", False), ("lib.y", "", False)]
+    training = UrlTraining(steps=5)
+    grams = [
+        Counter(
+            (part, f"^{text}$"[at : at + length])
+            for part, text in enumerate(url[:2])
+            for length in training.gram_lengths
+            for at in range(len(text) + 3 - length)
+        )
+        for url in labelled
+    ]
+    known = sorted(set().union(*grams))
+    features = np.array([[1, *(own[gram] / own.total() ** 0.5 for gram in known)] for own in grams])
+    weights, squares = np.zeros(len(known) + 1), 1e-8
+    for _ in range(training.steps):
+        errors = 1 / (1 + np.exp(-features @ weights)) - [blocked for _, _, blocked in labelled]
+        slope = features.T @ errors / len(labelled) + training.l2 * weights
+        squares += slope**2
+        weights -= training.rate * slope / np.sqrt(squares)
+
+    urls = [(f"http://{host}{path}", blocked) for host, path, blocked in labelled]
+    pages = table(PAGES, [(number, url) for number, (url, _) in enumerate(urls)])
+    judged = judge_urls(pages, fit_url_model(table(LABELLED, urls), training))
+    assert [row[-1] for row in tuples(judged)] == pytest.approx(1 / (1 + np.exp(-features @ weights)), abs=1e-4)
+
+
 def test_empty_tables(cluttered):
     model = fit_url_model(cluttered([], LABELLED))
     assert not any([model.bias, *model.weights])
