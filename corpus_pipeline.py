@@ -22,7 +22,11 @@ from panelcast.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the folder's labels, takes for toxic."""
+    """Drop the documents that a classifier, trained on the folder's labels, takes for toxic.
+
+    Null and empty texts are judged by the bias alone and long ones whole. Repeated rows stay or go together, other
+    columns pass through, and without labels or documents nothing is dropped.
+    """
     return drop_toxic(docs, toxicity_model(spark, docs, sf_dir))
 
 
@@ -32,7 +36,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with an item of the folder's benchmark."""
+    """Drop the documents that share ten consecutive words with an item of the folder's benchmark.
+
+    Null and empty texts stay, and long ones are scanned whole. Repeated rows stay or go together, other columns pass
+    through, and an empty benchmark drops nothing.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -42,7 +50,11 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and pack: a row per piece of a document, with its place in a sequence and its token ids."""
+    """Tokenise and pack: a row per piece of a document, with its place in a sequence and its token ids.
+
+    A null or empty text is a lone end mark, and a long one is cut into as many pieces as it needs. A repeated row is
+    packed again, other columns and rows without an id are left out, and no documents give no pieces.
+    """
     return with_id_checksums(pack_documents(docs))
 
 

@@ -2,9 +2,9 @@
 
 from dataclasses import replace
 
+from panelcast.boosting.settings import BoostedTrees
 from panelcast.models.networks import CovariateNetwork, PatchNetwork, ResidualNetwork
 from panelcast.models.sarima import Sarima
-from panelcast.models.trees import BoostedTrees
 from panelcast.models.trend_season import TrendSeason
 
 # Boosted trees, each given as (most trees, learning rate) and its limits.
@@ -24,6 +24,8 @@ LEAF_CANDIDATES = (
 DEPTH_TREES = DEPTH_CANDIDATES[4]
 BLEND_LEAF_TREES = LEAF_CANDIDATES[1]
 LEAF_TREES = replace(BLEND_LEAF_TREES, max_trees=12_000)
+# What is added to a saved blend's leaf-limited member to adapt it to other sales.
+EXTENSION_TREES = replace(BLEND_LEAF_TREES, max_trees=200, patience=None)
 # The depth-limited model's share of the final blend.
 DEPTH_WEIGHT = 0.45
 

@@ -2,21 +2,27 @@
 
 import base64
 import posixpath
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
-import pyarrow as pa
+from pyspark import SparkFiles
+from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
-from panelcast.functions.arrays import array_mean, last_values, population_spread, rescaled
+from panelcast.functions.arrays import array_mean, last_values, left_padded, population_spread, rescaled
 from panelcast.functions.forecasts import floored, nan_to_null
-from panelcast.models.batches import batch_function, flat_values
+from panelcast.session import shared_folder
 from panelcast.sources.folders import Folder
 from panelcast.sources.registry import layer
 
 CONTEXT_WEEKS = 512
+# The horizon that stands for all the steps of one call.
+ONE_CALL = -1
 
 # Maps a matrix of contexts, and a mask that is 0 at their padding, to a matrix of the steps that follow them.
 MaskedPredictor = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -26,7 +32,8 @@ MaskedPredictor = Callable[[np.ndarray, np.ndarray], np.ndarray]
 class PretrainedModel:
     """Any model that maps standardised contexts, padded on the left with zeros, to standardised steps.
 
-    ``load`` runs once in each task and returns the function that predicts, at most ``batch_size`` series a call.
+    ``load`` returns the function that predicts, at most ``batch_size`` series a call. It runs once in each Python worker,
+    which keeps that function for all its later tasks.
     """
 
     name: str
@@ -50,31 +57,33 @@ class PretrainedModel:
         newest = models.orderBy(F.desc("model_version"), F.desc("pretrained_id")).first()
         if newest is None:
             raise LookupError("There is no stored pretrained model; name a model file instead.")
-        name, content = f"pretrained v{newest.model_version}", base64.b64decode(newest.model_base64)
-        return cls.from_onnx(models.sparkSession, name, content, newest.context_weeks)
+        write = partial(Folder.write_bytes, content=base64.b64decode(newest.model_base64))
+        return cls._from_onnx(models.sparkSession, f"pretrained v{newest.model_version}", write, newest.context_weeks)
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str, context_weeks: int = CONTEXT_WEEKS) -> "PretrainedModel":
-        """An ONNX file on any file system that Spark can read."""
-        folder, name = posixpath.split(str(path))
-        return cls.from_onnx(spark, name, Folder(spark, folder or ".").read_bytes(name), context_weeks)
+        """An ONNX file of any size, on any file system that Spark can read."""
+        return cls._from_onnx(spark, posixpath.basename(path), partial(Folder.copy_in, source=path), context_weeks)
 
     @classmethod
-    def from_onnx(
-        cls, spark: SparkSession, name: str, content: bytes, context_weeks: int, batch_size: int = 32
+    def _from_onnx(
+        cls, spark: SparkSession, name: str, write: Callable[[Folder, str], None], context_weeks: int
     ) -> "PretrainedModel":
         """An ONNX model that reads the contexts and perhaps a ``mask``; its first output is the point forecast.
 
-        It is broadcast once, and its size does not depend on the data. The executors need ``onnxruntime``.
+        ``write`` puts it in shared storage, under a name that no other model has. Each executor fetches that file to its
+        disk once, so the model passes through no task and no broadcast. The executors need ``onnxruntime``.
         """
-        shared = spark.sparkContext.broadcast(content)
+        folder, file_name = Folder(spark, f"{shared_folder(spark)}/pretrained"), f"{uuid.uuid4().hex}.onnx"
+        write(folder, file_name)
+        spark.sparkContext.addFile((folder / file_name).uri)
 
         def load() -> MaskedPredictor:
             import onnxruntime
 
             options = onnxruntime.SessionOptions()
             options.intra_op_num_threads = 1
-            session = onnxruntime.InferenceSession(shared.value, options)
+            session = onnxruntime.InferenceSession(SparkFiles.get(file_name), options)
             types = {one.name: "f8" if one.type == "tensor(double)" else "f4" for one in session.get_inputs()}
 
             def predict(contexts: np.ndarray, mask: np.ndarray) -> np.ndarray:
@@ -83,7 +92,7 @@ class PretrainedModel:
 
             return predict
 
-        return cls(name, load, context_weeks, batch_size)
+        return cls(name, load, context_weeks, batch_size=32)
 
     def forecast(self, series: DataFrame, horizon: Column | int | None = None) -> DataFrame:
         """Add ``yhats``: the steps after each ``history``, in sales units and floored at 0.
@@ -91,42 +100,45 @@ class PretrainedModel:
         Without a ``horizon`` they are those of one call. With one, which may differ by series, the model's outputs are
         appended to its context, and it is called again, until it has reached that far.
         """
-        load, width, size = self.load, self.context_weeks, self.batch_size
-
-        def steps(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            predict = load()
-            for batch in filter(len, batches):
-                parts = (batch[at : at + size] for at in range(0, len(batch), size))
-                yield pa.concat_arrays([_rolled_forward(predict, width, *part.flatten()) for part in parts])
-
         center, spread = F.col("center"), F.col("spread")
-        inputs = F.struct(rescaled("context", center, spread), F.lit(horizon).cast("int"))
+        reach = F.lit(ONE_CALL) if horizon is None else F.greatest(F.lit(horizon), F.lit(0)).cast("int")
+        steps = self._steps(left_padded("context", self.context_weeks, F.lit(0.0)), F.size("context"), reach)
+        own_steps = F.col("yhats") if horizon is None else F.slice("yhats", 1, reach)
         return (
-            series.withColumn("context", last_values("history", width))
+            series.withColumn("context", last_values("history", self.context_weeks))
             .withColumn("center", array_mean("context"))
             .withColumn("spread", population_spread("context", center))
-            .withColumn("yhats", batch_function(steps, "array<double>")(inputs))
-            .withColumn("yhats", F.transform("yhats", lambda step: floored(nan_to_null(step) * spread + center)))
+            .withColumn("context", rescaled("context", center, spread))
+            .withColumn("yhats", steps)
+            .withColumn("yhats", F.transform(own_steps, lambda step: floored(nan_to_null(step) * spread + center)))
             .drop("context", "center", "spread")
         )
 
-
-def _rolled_forward(predict: MaskedPredictor, width: int, contexts: pa.Array, horizons: pa.Array) -> pa.Array:
-    """Each series' steps. One that has reached its horizon takes no part in further calls."""
-    mask = np.arange(width) >= width - contexts.value_lengths().to_numpy()[:, None]
-    values = np.zeros(mask.shape)
-    values[mask] = flat_values(contexts)
-    outputs = predict(values, mask.astype(float))
-    stride = outputs.shape[1]
-    missing = np.maximum(horizons.fill_null(stride).to_numpy(), 0)
-    offsets = np.append(0, np.cumsum(missing))
-    steps, places = np.empty(offsets[-1]), offsets[:-1, None] + np.arange(stride)
-    while True:
-        wanted = np.arange(stride) < missing[:, None]
-        steps[places[wanted]] = outputs[wanted]
-        if not (going := missing > stride).any():
-            return pa.ListArray.from_arrays(offsets, steps)
-        values = np.hstack([values, outputs])[going, -width:]
-        mask = np.hstack([mask, np.ones(outputs.shape, bool)])[going, -width:]
-        missing, places = missing[going] - stride, places[going] + stride
-        outputs = predict(values, mask.astype(float))
+    @cached_property
+    def _steps(self) -> Callable[..., Column]:
+        """One function for all forecasts of this model, as workers know a loaded model by the function that asked."""
+        load, shapes = self.load, {0: [self.context_weeks]}
+
+        def make() -> Callable[..., np.ndarray]:
+            return partial(_rolled_forward, load())
+
+        steps = ArrayType(DoubleType())
+        function = predict_batch_udf(make, return_type=steps, batch_size=self.batch_size, input_tensor_shapes=shapes)
+        return function.asNondeterministic()
+
+
+def _rolled_forward(predict: MaskedPredictor, values: np.ndarray, n_known: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """Each series' steps, followed by zeros. One that has reached its horizon takes no part in further calls."""
+    width = values.shape[1]
+    mask = (np.arange(width) >= width - n_known[:, None]).astype(float)
+    going, calls, n_steps = np.arange(len(values)), [], 0
+    while len(going):
+        outputs = predict(values, mask)
+        calls.append(np.zeros((len(reach), outputs.shape[1])))
+        calls[-1][going] = outputs
+        n_steps += outputs.shape[1]
+        goes_on = reach[going] > n_steps
+        values = np.hstack([values, outputs])[goes_on, -width:]
+        mask = np.hstack([mask, np.ones(outputs.shape)])[goes_on, -width:]
+        going = going[goes_on]
+    return np.hstack(calls)

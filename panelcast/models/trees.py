@@ -1,103 +1,102 @@
-"""Gradient-boosted regression trees (Friedman, 2001): one model for all series, trained by MLlib."""
+"""Boosted tree models of the sales: one for all series, behind the preparation that it was trained with."""
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from functools import partial
+from typing import Any
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.columns import SERIES, SERIES_WEEK
-from panelcast.defaults import SEED
+from panelcast.boosting.estimator import BoostedTreeModel, BoostedTreeRegressor
+from panelcast.boosting.settings import BoostedTrees
+from panelcast.columns import NUMERIC_FEATURES, SERIES, SERIES_WEEK
 from panelcast.functions.forecasts import blended, floored
 from panelcast.functions.metrics import holiday_weight
-from panelcast.operators.preparation import Preparation
-from panelcast.session import cached, concurrently, shared_folder
+from panelcast.operators.preparation import (
+    FEATURE_VALUES,
+    FeatureStatistics,
+    fit_preparation,
+    preparation_stages,
+)
+from panelcast.session import cached, concurrently
 from panelcast.sources.folders import Folder
 
-MLLIB_MAX_DEPTH = 30
-MAX_ROWS_PER_PARTITION = 1_000_000
-MIN_PARTITIONS = 2
-# Until a checkpoint cuts the lineage, every task carries the trees grown since the last one.
-TREES_PER_CHECKPOINT = 5
-# These features tell series or weeks apart, so each of their values gets a bin. The others are measurements, and
-# get this many bins per standard deviation: the cost of a tree grows with the bins of all features together.
-EXACT_FEATURES = [*SERIES, "store_size", "iso_week"]
-BINS_PER_DEVIATION = 4
+MAX_ROWS_PER_PARTITION = 2_000_000
+MIN_ROWS_PER_PARTITION = 50_000
+
+
+def sales_regressor(
+    settings: BoostedTrees, state: Folder | None = None, features: Sequence[str] = NUMERIC_FEATURES, **params: Any
+) -> BoostedTreeRegressor:
+    """Learns ``weekly_sales`` from ``feature_values``, which start with these ``features``."""
+    return BoostedTreeRegressor(
+        settings,
+        featuresCol=FEATURE_VALUES,
+        labelCol="weekly_sales",
+        idFeatures=[features.index(name) for name in SERIES],
+        stateDir=state and state.path,
+        **params,
+    )
 
 
-@dataclass(frozen=True)
-class BoostedTrees:
-    """The settings of one model. Its trees are limited by depth, by number of leaves, or by both.
-
-    A model ends below ``max_trees`` only once it has converged. To find out when, a pilot fit sets aside the share
-    ``held_out`` of the training rows, and stops when another tree no longer lowers their squared error by the share
-    ``tolerance``. That many trees are then grown on all training rows. Without a tolerance, all ``max_trees`` are.
-    """
-
-    max_trees: int
-    learning_rate: float
-    max_depth: int = MLLIB_MAX_DEPTH
-    max_leaves: int | None = None
-    min_rows_per_leaf: int = 1
-    row_fraction: float = 1.0
-    column_fraction: float = 0.9
-    tolerance: float | None = 1e-3
-    held_out: float = 0.1
-    max_bins: int = 8192
-    seed: int = SEED
+def tree_pipeline(settings: BoostedTrees, state: Folder | None = None, **params: Any) -> Pipeline:
+    """Preparation and trees as one estimator, from labelled rows of tree features to a ``prediction``."""
+    return Pipeline(stages=[*preparation_stages(), sales_regressor(settings, state, **params)])
 
-    @property
-    def depth(self) -> int:
-        """MLlib grows whole levels, so a leaf limit becomes the greatest depth that cannot exceed it."""
-        return min(self.max_depth, int(math.log2(self.max_leaves))) if self.max_leaves else self.max_depth
 
-    def up_to(self, n_trees: int | None) -> "BoostedTrees":
-        return self if n_trees is None else replace(self, max_trees=min(self.max_trees, n_trees))
+@dataclass(frozen=True)
+class TreeModel:
+    """A fitted ``tree_pipeline``."""
 
-    def exactly(self, n_trees: int) -> "BoostedTrees":
-        return replace(self, max_trees=n_trees, tolerance=None)
+    pipeline: PipelineModel
 
-    def described(self) -> dict[str, object]:
-        """The settings for the record of a run, with the number of leaves that a tree can really reach."""
-        return asdict(self) | {"effective_max_leaves": 2**self.depth}
+    @classmethod
+    def fit(cls, rows: DataFrame, settings: BoostedTrees, state: Folder | None = None, **params: Any) -> "TreeModel":
+        with laid_out(rows) as training:
+            return cls(tree_pipeline(settings, state, **params).fit(training))
 
+    @property
+    def statistics(self) -> list[FeatureStatistics]:
+        return self.pipeline.stages[0].getStatistics()
 
-@dataclass(frozen=True)
-class TreeModel:
-    """Fitted trees with the preparation that they were trained behind."""
+    @property
+    def store_types(self) -> list[str]:
+        return self.pipeline.stages[1].getCategories()
 
-    settings: BoostedTrees
-    preparation: Preparation
-    trees: GBTRegressionModel
+    @property
+    def trees(self) -> BoostedTreeModel:
+        return self.pipeline.stages[-1]
+
+    @property
+    def settings(self) -> BoostedTrees:
+        return self.trees.getSettings()
 
     @property
     def n_trees(self) -> int:
-        return self.trees.getNumTrees
+        return len(self.trees.forest)
 
-    def predict(self, rows: DataFrame, name: str = "yhat") -> DataFrame:
-        """Add the unfloored prediction to rows of tree features."""
-        predicted = self.trees.transform(rows.select("*", _feature_vector(self.preparation.feature_values())))
-        return predicted.withColumnRenamed("prediction", name).drop("features")
+    def sizes(self) -> dict[str, float]:
+        """What was really grown, for the record of a run."""
+        n_leaves = self.trees.forest.n_leaves
+        return {"n_trees": self.n_trees, "fewest_leaves": int(n_leaves.min()), "most_leaves": int(n_leaves.max())}
 
-    def error_curve(self, rows: DataFrame) -> list[float]:
-        """The holiday-weighted error on labelled rows after each tree, from one pass over them."""
-        examples = _examples(rows, self.preparation.feature_values(), holiday_weight())
-        return list(self.trees.evaluateEachIteration(examples, "absolute"))
+    def first(self, n_trees: int) -> "TreeModel":
+        return TreeModel(PipelineModel([*self.pipeline.stages[:-1], self.trees.first(n_trees)]))
+
+    def predict(self, rows: DataFrame, name: str = "yhat") -> DataFrame:
+        """Add the unfloored prediction to unprepared rows of tree features."""
+        return self.pipeline.transform(rows).withColumnRenamed(self.trees.getPredictionCol(), name).drop(FEATURE_VALUES)
 
     def save(self, folder: Folder) -> None:
-        folder.write_json("settings.json", asdict(self.settings))
-        self.preparation.save(folder)
-        self.trees.save((folder / "trees").path)
+        self.pipeline.save((folder / "pipeline").path)
 
     @classmethod
     def load(cls, folder: Folder) -> "TreeModel":
-        settings = BoostedTrees(**folder.read_json("settings.json"))
-        return cls(settings, Preparation.load(folder), GBTRegressionModel.load((folder / "trees").path))
+        return cls(PipelineModel.load((folder / "pipeline").path))
 
 
 @dataclass(frozen=True)
@@ -109,10 +108,16 @@ class TreeBlend:
     weight: float
 
     @classmethod
-    def fit(cls, rows: DataFrame, depth: BoostedTrees, leaf: BoostedTrees, weight: float) -> "TreeBlend":
-        with training_set(rows) as training:
+    def fit(
+        cls, rows: DataFrame, depth: BoostedTrees, leaf: BoostedTrees, weight: float, state: Folder | None = None
+    ) -> "TreeBlend":
+        with training_set(rows, state) as training:
             return cls(*training.fit_each([depth, leaf]), weight)
 
+    @property
+    def members(self) -> dict[str, tuple[TreeModel, float]]:
+        return {"depth": (self.depth, self.weight), "leaf": (self.leaf, 1 - self.weight)}
+
     def predict(self, rows: DataFrame, name: str = "yhat") -> DataFrame:
         """Add both members' floored predictions, ``depth_yhat`` and ``leaf_yhat``, and their blend."""
         weights = {"depth_yhat": self.weight, "leaf_yhat": 1 - self.weight}
@@ -120,12 +125,11 @@ class TreeBlend:
         return members.withColumns({member: floored(member) for member in weights}).withColumn(name, blended(weights))
 
     def described(self) -> dict[str, object]:
-        """Both members' weights, settings and numbers of trees, for the record of a run."""
-        members = {"depth": (self.depth, self.weight), "leaf": (self.leaf, 1 - self.weight)}
+        """Both members' weights, sizes and settings, for the record of a run."""
         return {
             f"{member}_{name}": value
-            for member, (model, weight) in members.items()
-            for name, value in {"weight": weight, "n_trees": model.n_trees, **model.settings.described()}.items()
+            for member, (model, weight) in self.members.items()
+            for name, value in {"weight": weight, **model.sizes(), **asdict(model.settings)}.items()
         }
 
     def save(self, folder: Folder) -> None:
@@ -142,132 +146,47 @@ class TreeBlend:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled rows, prepared and cached once for any number of fits."""
+    """Labelled rows with a preparation that is fitted once for any number of models."""
 
-    preparation: Preparation
-    examples: DataFrame
-    n_rows: int
+    preparation: PipelineModel
+    rows: DataFrame
+    state: Folder | None
     _fitted: dict[BoostedTrees, TreeModel] = field(default_factory=dict)
 
     def fit(self, settings: BoostedTrees) -> TreeModel:
-        """The model's own ``settings`` name its exact size, so a refit with them needs no pilot."""
-        sized = settings.exactly(self.converged_size(settings))
-        if sized not in self._fitted:
-            self._fitted[sized] = TreeModel(sized, self.preparation, _estimator(sized).fit(self.examples))
-        return self._fitted[sized]
-
-    def fit_each(self, candidates: Sequence[BoostedTrees], same_size: bool = False) -> list[TreeModel]:
-        """Fit side by side: each level of a tree ends in a short wait that the other fits can fill.
-
-        With ``same_size``, all get as many trees as the last of them needs to converge.
-        """
-        spark = self.examples.sparkSession
-        if same_size:
-            n_trees = max(concurrently(spark, *[partial(self.converged_size, settings) for settings in candidates]))
-            candidates = [settings.exactly(n_trees) for settings in candidates]
-        return concurrently(spark, *[partial(self.fit, settings) for settings in candidates])
-
-    def converged_size(self, settings: BoostedTrees) -> int:
-        """The number of trees after which the error on held-out training rows stops falling."""
-        if settings.tolerance is None:
-            return settings.max_trees
-        examples = self.examples.withColumn("is_held_out", F.col("ticket") < settings.held_out)
-        if examples.select("is_held_out").distinct().count() < 2:
-            # Too few rows to split are judged on themselves.
-            examples = examples.withColumn("is_held_out", F.explode(F.lit([False, True])))
-        pilot = _estimator(settings, validationIndicatorCol="is_held_out", validationTol=settings.tolerance)
-        return pilot.fit(examples).getNumTrees
-
-    def stopping_curve(self, settings: BoostedTrees, validation: DataFrame, patience: int) -> list[float]:
-        """The validation error after each tree, until ``patience`` trees in a row bring no new minimum.
-
-        MLlib can neither wait that long nor continue a model. So the number of trees is doubled until the curve
-        has ended, which costs a small multiple of the trees that are needed instead of all ``max_trees``.
-        """
-        n_trees = 2 * patience
-        while True:
-            curve = self.fit(settings.exactly(min(n_trees, settings.max_trees))).error_curve(validation)
-            end = patience_end(curve, patience)
-            if end is not None or n_trees >= settings.max_trees:
-                return curve[:end]
-            n_trees *= 2
-
-
-@contextmanager
-def training_set(rows: DataFrame, holiday_weighted: bool = False) -> Iterator[TrainingSet]:
-    """Fit the preparation on labelled tree features and hold the prepared rows for the block.
+        if settings not in self._fitted:
+            self._fitted[settings] = self._fit(self.rows, settings)
+        return self._fitted[settings]
 
-    MLlib draws its bins and row fractions by partition and position. The rows are therefore laid out by their keys
-    and their count alone, so that the same rows give the same model wherever they were read from.
-    """
-    n_rows = rows.count()
-    if not n_rows:
-        raise ValueError("There are no observations to train the trees on.")
-    # Without a checkpoint folder, MLlib would silently skip its checkpoints.
-    shared_folder(rows.sparkSession)
-    # A level costs a task its rows, but the shuffle a histogram per task. The square root balances the two.
-    n_partitions = max(MIN_PARTITIONS, round(math.sqrt(n_rows) / 100), math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
-    weight = holiday_weight() if holiday_weighted else F.lit(1)
-    with ExitStack() as held:
-        with cached(rows.repartition(n_partitions, *SERIES).sortWithinPartitions(SERIES_WEEK)) as laid_out:
-            preparation = Preparation.fit(laid_out)
-            examples = held.enter_context(cached(_examples(laid_out, _binned(preparation), weight)))
-            examples.count()
-        yield TrainingSet(preparation, examples, n_rows)
-
-
-def with_predictions(rows: DataFrame, models: Sequence[TreeModel]) -> tuple[DataFrame, list[str]]:
-    """The rows with every model's prediction, and the names of the columns that hold them."""
-    names = [f"yhat_{number}" for number in range(len(models))]
-    for model, name in zip(models, names, strict=True):
-        rows = model.predict(rows, name)
-    return rows, names
-
-
-def patience_end(curve: Sequence[float], patience: int) -> int | None:
-    """The length at which a curve has first gone ``patience`` points without a new minimum."""
-    best = 0
-    for at, error in enumerate(curve):
-        if error < curve[best]:
-            best = at
-        elif at - best >= patience:
-            return at + 1
-    return None
-
-
-def _estimator(settings: BoostedTrees, **stopping: object) -> GBTRegressor:
-    return GBTRegressor(
-        weightCol="weight",
-        lossType="squared",
-        maxIter=settings.max_trees,
-        # MLlib fits each tree after the first to twice the residual.
-        stepSize=settings.learning_rate / 2,
-        maxDepth=settings.depth,
-        minInstancesPerNode=settings.min_rows_per_leaf,
-        subsamplingRate=settings.row_fraction,
-        featureSubsetStrategy=str(float(settings.column_fraction)),
-        maxBins=settings.max_bins,
-        checkpointInterval=TREES_PER_CHECKPOINT,
-        seed=settings.seed,
-        **stopping,
-    )
+    def fit_each(self, candidates: Sequence[BoostedTrees]) -> list[TreeModel]:
+        """Fit side by side: each fit has short waits between its jobs that the others can fill."""
+        return concurrently(self.rows.sparkSession, *[partial(self.fit, settings) for settings in candidates])
 
+    def fit_with_early_stopping(self, settings: BoostedTrees, validation: DataFrame) -> TreeModel:
+        """Learn under holiday weights until the weighted error on ``validation`` has used up the settings' patience."""
+        held_out = validation.select(self.rows.columns).withColumn("is_validation", F.lit(True))
+        both = self.rows.withColumn("is_validation", F.lit(False)).union(held_out)
+        weighted = both.withColumn("sample_weight", holiday_weight())
+        return self._fit(weighted, settings, weightCol="sample_weight", validationIndicatorCol="is_validation")
 
-def _binned(preparation: Preparation) -> Column:
-    """The feature values with measurements rounded to the middle of their bins, so that splits fall on bin edges."""
-    values = preparation.feature_columns()
-    for at, statistics in enumerate(preparation.numeric):
-        if statistics.feature not in EXACT_FEATURES:
-            values[at] = F.floor(values[at] * BINS_PER_DEVIATION + 0.5) / BINS_PER_DEVIATION
-    return F.array(*values)
+    def _fit(self, rows: DataFrame, settings: BoostedTrees, **params: Any) -> TreeModel:
+        trees = sales_regressor(settings, self.state, **params).fit(self.preparation.transform(rows))
+        return TreeModel(PipelineModel([*self.preparation.stages, trees]))
 
 
-def _feature_vector(values: Column) -> Column:
-    return array_to_vector(values).alias("features")
+@contextmanager
+def training_set(rows: DataFrame, state: Folder | None = None) -> Iterator[TrainingSet]:
+    """Fit the preparation on labelled tree features and hold the rows for the block."""
+    with laid_out(rows) as training:
+        yield TrainingSet(fit_preparation(training), training, state)
 
 
-def _examples(rows: DataFrame, values: Column, weight: Column) -> DataFrame:
-    """A row's ``ticket``, from 0 to 1, follows from its key and decides whether a pilot fit holds it out."""
-    ticket = (F.pmod(F.xxhash64(*SERIES_WEEK), F.lit(1000)) / 1000).alias("ticket")
-    label = F.col("weekly_sales").alias("label")
-    return rows.select(_feature_vector(values), label, weight.cast("double").alias("weight"), ticket)
+@contextmanager
+def laid_out(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold labelled rows evenly spread and in key order, so that their statistics do not depend on their files."""
+    n_rows, n_cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    if not n_rows:
+        raise ValueError("There are no observations to train the trees on.")
+    n_partitions = max(math.ceil(n_rows / MAX_ROWS_PER_PARTITION), min(n_rows // MIN_ROWS_PER_PARTITION + 2, n_cores))
+    with cached(rows.repartition(n_partitions, *SERIES).sortWithinPartitions(SERIES_WEEK)) as spread:
+        yield spread

@@ -33,10 +33,14 @@ def join_in_lanes(
     return rows.withColumn("lane", lane).join(copies, [*keys, "lane"], how).drop("lane")
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether a frame's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(frame) <= limit
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, keys: list[str], spread_by: list[str]) -> DataFrame:

@@ -1,19 +1,31 @@
-"""Turning tree features into numeric vectors, with statistics that are fitted once and then only applied."""
+"""Turning tree features into numeric vectors, as ``pyspark.ml`` stages that are fitted once and then only applied."""
 
 import math
 from dataclasses import asdict, dataclass
+from typing import Any
 
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
+from pyspark.ml.param import Param, Params
+from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasOutputCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import NUMERIC_FEATURES
-from panelcast.functions.keys import type_category
+from panelcast.functions.keys import MISSING_TYPE
 from panelcast.operators.quantiles import Distribution, distributions
 from panelcast.session import cached
-from panelcast.sources.folders import Folder
 
 MAX_CATEGORIES = 10_000
-FILE_NAME = "preparation.json"
+FEATURE_VALUES = "feature_values"
+
+
+class StoredStage(DefaultParamsReadable, DefaultParamsWritable):
+    """A pipeline stage that takes its params as keywords, and is saved and loaded with them."""
+
+    def __init__(self, **params: Any):
+        super().__init__()
+        self._set(**{name: value for name, value in params.items() if value is not None})
 
 
 @dataclass(frozen=True)
@@ -39,44 +51,74 @@ class FeatureStatistics:
         return (filled - self.mean_value) / self.scale_value
 
 
-@dataclass(frozen=True)
-class Preparation:
-    """Median filling and standard scaling of the numbers, then one indicator per store type seen in training.
+class MedianScaler(StoredStage, Estimator, HasInputCols, HasOutputCol):
+    """Learns to fill the nulls of numeric columns with their medians, and then to standardise them.
 
-    MLlib's ``Imputer`` and ``StandardScaler`` are not used: their median is approximate and their deviation is
-    the sample's, not the population's.
+    MLlib's ``Imputer`` and ``StandardScaler`` would not do: their median is approximate and their deviation is the
+    sample's, not the population's.
     """
 
-    numeric: list[FeatureStatistics]
-    store_types: list[str]
+    def _fit(self, dataset: DataFrame) -> "MedianScalerModel":
+        with cached(dataset) as rows:
+            n_rows, known = rows.count(), distributions(rows, self.getInputCols(), [0.5])
+        statistics = [asdict(FeatureStatistics.of(name, values, n_rows)) for name, values in known.items()]
+        return self._copyValues(MedianScalerModel(statistics=statistics))
 
-    @classmethod
-    def fit(cls, rows: DataFrame) -> "Preparation":
-        with cached(rows) as features:
-            store_types = _rows_per_store_type(features)
-            known = distributions(features, NUMERIC_FEATURES, [0.5])
-        n_rows = sum(store_types.values())
-        return cls([FeatureStatistics.of(name, known[name], n_rows) for name in known], list(store_types))
 
-    def feature_columns(self) -> list[Column]:
-        """The elements of a row's vector. A store type that training never saw sets no indicator."""
-        indicators = [(type_category() == name).cast("double") for name in self.store_types]
-        return [*[statistics.standardised() for statistics in self.numeric], *indicators]
+class MedianScalerModel(StoredStage, Model, HasOutputCol):
+    statistics = Param(Params._dummy(), "statistics", "the fields of a FeatureStatistics for each column")
 
-    def feature_values(self) -> Column:
-        return F.array(*self.feature_columns())
+    def getStatistics(self) -> list[FeatureStatistics]:
+        return [FeatureStatistics(**fields) for fields in self.getOrDefault(self.statistics)]
 
-    def save(self, folder: Folder) -> None:
-        folder.write_json(FILE_NAME, asdict(self))
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn(self.getOutputCol(), F.array(*(one.standardised() for one in self.getStatistics())))
 
-    @classmethod
-    def load(cls, folder: Folder) -> "Preparation":
-        saved = folder.read_json(FILE_NAME)
-        return cls([FeatureStatistics(**entry) for entry in saved["numeric"]], saved["store_types"])
+
+class CategoryEncoder(StoredStage, Estimator, HasInputCol, HasOutputCol):
+    """Learns one indicator for each value of a text column, in code point order. Null counts as the text ``missing``."""
+
+    def _fit(self, dataset: DataFrame) -> "CategoryEncoderModel":
+        column = self.getInputCol()
+        found = dataset.select(_category(column)).distinct().take(MAX_CATEGORIES + 1)
+        if len(found) > MAX_CATEGORIES:
+            raise ValueError(f"{column} has over {MAX_CATEGORIES} values, too many for one indicator each.")
+        return self._copyValues(CategoryEncoderModel(categories=sorted(name for (name,) in found)))
+
+
+class CategoryEncoderModel(StoredStage, Model, HasInputCol, HasOutputCol):
+    """A value that training never saw sets no indicator."""
+
+    categories = Param(Params._dummy(), "categories", "the values that have an indicator")
+
+    def getCategories(self) -> list[str]:
+        return self.getOrDefault(self.categories)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        indicators = F.array(*(_category(self.getInputCol()) == name for name in self.getCategories()))
+        return dataset.withColumn(self.getOutputCol(), indicators.cast("array<double>"))
+
+
+class ArrayAssembler(StoredStage, Transformer, HasInputCols, HasOutputCol):
+    """Replaces array columns by one that holds their elements end to end."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn(self.getOutputCol(), F.concat(*self.getInputCols())).drop(*self.getInputCols())
+
+
+def preparation_stages() -> list[Estimator | Transformer]:
+    """From the tree features to ``feature_values``: the standardised numbers, then the store type's indicators."""
+    return [
+        MedianScaler(inputCols=NUMERIC_FEATURES, outputCol="scaled_numbers"),
+        CategoryEncoder(inputCol="store_type", outputCol="type_indicators"),
+        ArrayAssembler(inputCols=["scaled_numbers", "type_indicators"], outputCol=FEATURE_VALUES),
+    ]
+
+
+def fit_preparation(rows: DataFrame) -> PipelineModel:
+    with cached(rows) as features:
+        return Pipeline(stages=preparation_stages()).fit(features)
 
 
-def _rows_per_store_type(features: DataFrame) -> dict[str, int]:
-    counts = features.groupBy(type_category().alias("name")).count().orderBy("name").take(MAX_CATEGORIES + 1)
-    if len(counts) > MAX_CATEGORIES:
-        raise ValueError(f"store_type has over {MAX_CATEGORIES} values, too many for one indicator each.")
-    return dict(counts)
+def _category(column: str) -> Column:
+    return F.coalesce(column, F.lit(MISSING_TYPE))

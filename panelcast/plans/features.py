@@ -3,6 +3,7 @@
 from dataclasses import astuple
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.columns import COVARIATES, SERIES_WEEK, STORE_ATTRIBUTES, TREE_FEATURES
@@ -11,7 +12,7 @@ from panelcast.functions.dates import is_before
 from panelcast.functions.metrics import holiday_weight
 from panelcast.operators.enrich import merged_sources
 from panelcast.operators.history import distinct_sales
-from panelcast.operators.preparation import Preparation
+from panelcast.operators.preparation import FEATURE_VALUES, fit_preparation
 from panelcast.operators.requests import first_requests
 from panelcast.operators.tabular import batch_request_features, training_features
 from panelcast.session import small_table
@@ -49,9 +50,9 @@ def preprocessor_statistics(
     tables = Tables(spark, source)
     # Features look only backwards, so later sales need not even be read.
     training = training_features(tables.sales.where(is_before(cutoff)), tables.stores, tables.features)
-    preparation = _saved_preparation(Workspace(spark, output), training)
+    scaler, *_ = _saved_preparation(Workspace(spark, output), training).stages
     schema = "feature string, n_missing bigint, fill_value double, mean_value double, scale_value double"
-    return small_table(spark, map(astuple, preparation.numeric), schema)
+    return small_table(spark, map(astuple, scaler.getStatistics()), schema)
 
 
 def feature_matrix(
@@ -60,16 +61,13 @@ def feature_matrix(
     """Turn every observation into a numeric vector, label and weight, using training statistics only."""
     workspace = Workspace(spark, output)
     rows = tabular_features(spark, source, cutoff=cutoff, output=workspace.folder.path)
-    preparation = _saved_preparation(workspace, rows.where("is_train"))
-    return rows.select(
-        *SERIES_WEEK,
-        "is_train",
-        preparation.feature_values().alias("feature_values"),
-        "weekly_sales",
-        holiday_weight().cast("double").alias("sample_weight"),
-    )
+    prepared = _saved_preparation(workspace, rows.where("is_train")).transform(rows)
+    weight = holiday_weight().cast("double").alias("sample_weight")
+    return prepared.select(*SERIES_WEEK, "is_train", FEATURE_VALUES, "weekly_sales", weight)
 
 
-def _saved_preparation(workspace: Workspace, training: DataFrame) -> Preparation:
+def _saved_preparation(workspace: Workspace, training: DataFrame) -> PipelineModel:
     """Fit, save and reload."""
-    return Preparation.load(workspace.save_model("preparation", Preparation.fit(training.select(TREE_FEATURES))))
+    with workspace.model_versions("preparation").add() as version:
+        fit_preparation(training.select(TREE_FEATURES)).save(path := (version / "pipeline").path)
+    return PipelineModel.load(path)

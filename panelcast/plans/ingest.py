@@ -84,7 +84,10 @@ def validate_sources(spark: SparkSession, source: Source, *, output: str | None
 
 
 def snapshot_sources(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """Copy history, stores and covariates unchanged into a ``snapshot``, and describe the copy per store."""
+    """Copy history, stores and covariates unchanged into a ``snapshot``, and describe the copy per store.
+
+    The copy is bucketed and sorted, so jobs that take it as their source build features without shuffling by series.
+    """
     with Workspace(spark, output).table_versions("snapshot").add() as version:
         snapshot = write_snapshot(Tables(spark, source), version)
     return reduce(DataFrame.union, [store_inventory(name, snapshot.read(name)) for name in SNAPSHOT_TABLES])
@@ -94,7 +97,7 @@ def _load_all_kinds(workspace: Workspace, lines: DataFrame) -> DataFrame:
     """Store the typed tables and the quarantine. Returns every line with its keys and ``accepted``, null if skipped."""
 
     def load(kind: FileKind) -> DataFrame:
-        parsed = _store_parsed(workspace, lines, kind)
+        parsed = store_parsed(workspace, lines, kind)
         workspace.write(kind.table, csv_files.accepted_rows(parsed, kind))
         n_nulls = sum(F.isnull(name).cast("int") for name in kind.fields)
         keys = [name for name in SERIES_WEEK if name in kind.fields]
@@ -119,7 +122,7 @@ def _file_report(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _store_parsed(workspace: Workspace, lines: DataFrame, kind: FileKind) -> DataFrame:
+def store_parsed(workspace: Workspace, lines: DataFrame, kind: FileKind) -> DataFrame:
     """Parse once for all outputs. Only a rejected line keeps its text."""
     parsed = csv_files.parse_lines(lines, kind)
     text = F.when(~F.col("accepted"), F.col("line_text"))
@@ -128,7 +131,7 @@ def _store_parsed(workspace: Workspace, lines: DataFrame, kind: FileKind) -> Dat
 
 def _load_one_kind(spark: SparkSession, source: Source, kind: FileKind, output: str | None) -> DataFrame:
     workspace = Workspace(spark, output)
-    parsed = _store_parsed(workspace, Tables(spark, source).read("csv_lines"), kind)
+    parsed = store_parsed(workspace, Tables(spark, source).read("csv_lines"), kind)
     concurrently(
         spark,
         partial(workspace.write, kind.table, csv_files.accepted_rows(parsed, kind)),

@@ -13,15 +13,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_JOBS = 8
+# The longest list of values that Parquet is asked to find one by one. Its filters nest as deep as they are long.
+MAX_PUSHED_VALUES = 400
+POOL_PROPERTY = "spark.scheduler.pool"
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # The short jobs of one fit should not queue behind the long ones of another.
+    "spark.scheduler.mode": "FAIR",
     # Joins on store and week rely on adaptive execution to split a hot store.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Neither a join with the covariates nor writing both sides of a split should have to sort the sales.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Of a longer list of wanted values, Parquet would only use the range.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_PUSHED_VALUES),
 }
 
 
@@ -66,12 +73,25 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    """Submit independent Spark actions side by side and return their results in order.
+
+    Under the fair scheduler each gets a pool, and so a share of the cores, of its own, unless the caller has named one.
+    """
+
+    def in_pool(number: int, task: Callable[[], Any]) -> Any:
+        if spark.sparkContext.getLocalProperty(POOL_PROPERTY) is None:
+            spark.sparkContext.setLocalProperty(POOL_PROPERTY, f"panelcast-{number}")
+        return task()
+
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(in_pool), *entry) for entry in enumerate(tasks)]
         return [task.result() for task in running]
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of parameters or scores. Handing it over as Arrow spares Spark a Python job to read it."""
     struct = StructType.fromDDL(schema)

@@ -4,6 +4,7 @@ Spark's CSV reader forgives too much for an intake: it reads ``"3,66"`` as a num
 cannot say on which line a fault stood. Here a line must match its kind's declared fields before it is typed.
 """
 
+import re
 from codecs import BOM_UTF8
 from dataclasses import dataclass, replace
 from functools import partial
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import COVARIATES
 from panelcast.operators.ordering import with_offset
+from panelcast.sources.folders import Folder
 
 NULL_TOKENS = ["", "NA"]
 QUOTED_TEXT = '"(?:[^"]++|"")*+"'
@@ -80,7 +82,10 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = EXACT_NAMES) ->
     ]
     # The text reader finds no line in a file that holds nothing but a byte order mark.
     only_marks = read("binaryFile").where((F.col("length") == len(BOM_UTF8)) & (F.col("content") == F.lit(BOM_UTF8)))
-    text = read("text").select(*origin, F.col("value").alias("line_text")).union(only_marks.select(*origin, F.lit("")))
+    # Left to itself, the reader would also end a line at a lone CR.
+    line = F.when(F.endswith("value", F.lit("\r")), F.left("value", F.length("value") - 1)).otherwise(F.col("value"))
+    text = read("text", lineSep="\n").select(*origin, line.alias("line_text"))
+    text = text.union(only_marks.select(*origin, F.lit("")))
     split = ["file_name", "split_start"]
     splits = with_offset(text.groupBy(split).count(), split, "count", "lines_before").withColumn(
         "lines_before_file", F.min("lines_before").over(Window.partitionBy("file_name"))
@@ -95,6 +100,14 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = EXACT_NAMES) ->
     )
 
 
+def subfolder(spark: SparkSession, folder: str) -> Column:
+    """For the lines read under a folder, the path from there to the folder of their file; a point if they are one."""
+    depth, parts = len(re.split("/+", Folder(spark, folder).uri)), F.split("file_name", "/+")
+    # File names are URIs, in which a plus sign stands for itself.
+    escaped = F.replace(F.array_join(F.slice(parts, depth + 1, F.size(parts) - depth - 1), "/"), F.lit("+"), F.lit("%2B"))
+    return F.coalesce(F.nullif(F.url_decode(escaped), F.lit("")), F.lit("."))
+
+
 def is_skipped() -> Column:
     """Headers and blank lines hold no data and are no fault."""
     return (F.col("line_no") == 1) | (F.coalesce("line_text", F.lit("")) == "")

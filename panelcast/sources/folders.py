@@ -3,14 +3,21 @@
 import json
 import re
 import threading
+import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import Any
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+from panelcast.session import shared_folder
 
 CLAIM_MARKER = "_CLAIMED"
 COMPLETE_MARKER = "_COMPLETE"
+# A file is handed to the JVM in pieces of this size.
+WRITE_BYTES = 8 << 20
 
 _claiming = threading.Lock()
 
@@ -27,6 +34,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its scheme."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def names(self) -> list[str]:
         folder = self._hadoop_path(self.path)
         if not self._files.exists(folder):
@@ -39,7 +51,29 @@ class Folder:
     def write_bytes(self, name: str, content: bytes) -> None:
         """Write a new file; an existing one is an error."""
         with closing(self._files.create(self._hadoop_path(self.path, name), False)) as stream:
-            stream.write(content)
+            for start in range(0, len(content), WRITE_BYTES):
+                stream.write(content[start : start + WRITE_BYTES])
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
+        """Write a file under a name that Spark's readers skip, and give it its own only once it is whole."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self.write_bytes(draft, content)
+        renamed = self._files.rename(self._hadoop_path(self.path, draft), self._hadoop_path(self.path, name))
+        if not renamed and not self.has(name):
+            raise OSError(f"Could not publish {self.path}/{name}.")
+
+    def publish_table(self, name: str, table: pa.Table) -> None:
+        """Add a model's columns to the folder as a Parquet file, without making Spark rows of them."""
+        content = pa.BufferOutputStream()
+        pq.write_table(table, content, compression="zstd")
+        self.publish_bytes(name, content.getvalue().to_pybytes())
+
+    def copy_in(self, name: str, source: str) -> None:
+        """Stream a file from any file system into a new file of this folder."""
+        jvm, settings, origin = self.spark._jvm, self.spark._jsc.hadoopConfiguration(), self._hadoop_path(str(source))
+        with closing(origin.getFileSystem(settings).open(origin)) as reader:
+            with closing(self._files.create(self._hadoop_path(self.path, name), False)) as writer:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(reader, writer, settings, False)
 
     def read_bytes(self, name: str) -> bytes:
         with closing(self._files.open(self._hadoop_path(self.path, name))) as stream:
@@ -92,3 +126,31 @@ class Versions:
 
     def _claimed(self) -> list[int]:
         return [int(name[1:]) for name in self.folder.names() if re.fullmatch(r"v[0-9]+", name)]
+
+
+class WorkingTable:
+    """A table that an iterative job keeps replacing, in a new folder of its own in the session's shared storage.
+
+    Every state is written out, so it has no lineage and outlives any executor. Each replaces the one before it on disk,
+    and closing the table removes the last.
+    """
+
+    def __init__(self, rows: DataFrame):
+        spark = rows.sparkSession
+        self._folder = Folder(spark, f"{shared_folder(spark)}/working-{uuid.uuid4().hex}")
+        self._n_written = 0
+        self.replace(rows)
+
+    def replace(self, rows: DataFrame) -> None:
+        state = self._folder / str(self._n_written + 1)
+        rows.write.parquet(state.path)
+        self.rows = state.spark.read.schema(rows.schema).parquet(state.path)
+        self._remove(self._folder / str(self._n_written))
+        self._n_written += 1
+
+    def close(self) -> None:
+        self._remove(self._folder)
+
+    @staticmethod
+    def _remove(own: Folder) -> None:
+        own._files.delete(own._hadoop_path(own.path), True)

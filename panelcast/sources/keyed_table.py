@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelcast.session import MAX_PUSHED_VALUES, concurrently
 from panelcast.sources.folders import Folder, Versions
 
 LAYOUT_FILE = "_layout.json"
 CHANGES_FOLDER = "_changes"
 MERGED_MARKER = "_MERGED"
 BUCKET = "key_bucket"
+# Parquet skips the pages whose range of keys a lookup does not touch, so small pages make lookups cheap.
+PAGE_ROWS = 2_000
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,8 @@ class _Layout:
     def write(self, rows: DataFrame, folder: Folder) -> None:
         """One subfolder per bucket, sorted by key."""
         dealt = rows.select("*", self.bucket()).repartitionById(self.n_buckets, BUCKET)
-        dealt.sortWithinPartitions(BUCKET, *self.key).write.parquet(folder.path, mode="append", partitionBy=BUCKET)
+        writer = dealt.sortWithinPartitions(BUCKET, *self.key).write.option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer.parquet(folder.path, mode="append", partitionBy=BUCKET)
 
     def read(self, folder: Folder, buckets: list[int] | None = None) -> DataFrame:
         """The rows of a snapshot or change set with their ``deleted`` flag."""
@@ -106,12 +110,23 @@ class KeyedTable:
         return current_rows(self._snapshots.latest())
 
     def read_for(self, wanted: DataFrame) -> DataFrame:
-        """The rows that share their ``bucket_by`` columns with a row of ``wanted``. Other buckets are never opened."""
+        """The rows that share their ``bucket_by`` columns with a row of ``wanted``.
+
+        Other buckets are never opened. Unless there are very many, the wanted values of the first of those columns also
+        reach the scan, which under the settings of ``build_session`` reads only their pages of the sorted files.
+        """
         snapshot = self._snapshots.latest()
         layout = _Layout.of(snapshot)
-        buckets = [bucket for (bucket,) in wanted.select(layout.bucket()).distinct().collect()]
-        keys = wanted.select(layout.bucket_by).distinct()
-        return current_rows(snapshot, buckets).join(keys, layout.bucket_by, "left_semi").select(layout.schema.names)
+        keys, leading = wanted.select(layout.bucket_by).distinct(), layout.bucket_by[0]
+        buckets, values = concurrently(
+            wanted.sparkSession,
+            wanted.select(layout.bucket()).distinct().collect,
+            wanted.select(leading).distinct().limit(MAX_PUSHED_VALUES + 1).collect,
+        )
+        rows = current_rows(snapshot, [bucket for (bucket,) in buckets])
+        if len(values) <= MAX_PUSHED_VALUES:
+            rows = rows.where(F.col(leading).isin([value for (value,) in values]))
+        return rows.join(keys, layout.bucket_by, "left_semi").select(layout.schema.names)
 
     def _new_layout(self, schema: StructType) -> _Layout:
         n_buckets = int(self._snapshots.folder.spark.conf.get("spark.sql.shuffle.partitions"))

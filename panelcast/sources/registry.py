@@ -1,9 +1,21 @@
-"""Finding saved models in the registry table, where each row is one whole model."""
+"""Finding and adding saved models in the registry table, where each row is one whole model."""
+
+from collections.abc import Mapping
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from panelcast.session import arrow_schema
+from panelcast.sources.schemas import SCHEMAS
+from panelcast.sources.tables import Tables
+from panelcast.sources.workspace import Workspace
+
+REGISTRY = "model_registry"
+# Spark's reader holds a row's arrays whole, at some 200 bytes a node. A larger model is read one field at a time.
+MAX_NODES_AT_ONCE = 500_000
+
 
 def latest_model(registry: DataFrame, name: str) -> Row:
     """The highest version of a model. Versions compare as numbers and need not follow ``model_id``."""
@@ -18,6 +30,38 @@ def all_versions(registry: DataFrame, name: str) -> list[Row]:
     return _versions(registry, name).collect()
 
 
+def node_columns(registry: DataFrame, model_id: int) -> pa.Table:
+    """The ``nodes`` of one model. Their number follows from the model's settings, not from the data."""
+    model = registry.where(F.col("model_id") == model_id)
+    if model.select(F.size("nodes.tree_no")).collect()[0][0] <= MAX_NODES_AT_ONCE:
+        return model.select(F.inline("nodes")).toArrow()
+    names = registry.schema["nodes"].dataType.elementType.names
+    return pa.table({name: model.select(F.explode(F.col("nodes")[name])).toArrow()[0] for name in names})
+
+
+def current_registry(tables: Tables, workspace: Workspace) -> DataFrame:
+    """The output's registry once a job has registered a model there, and until then the source's."""
+    return workspace.read(REGISTRY) if workspace.has(REGISTRY) else tables.registry
+
+
+def register(workspace: Workspace, earlier: DataFrame, name: str, arrays: Mapping[str, pa.Table]) -> DataFrame:
+    """Store and return a copy of a registry with the next version of a model, given as the elements of its arrays.
+
+    The copy appears as a whole or not at all. Each model gets a file of its own, so that reading one decodes no other.
+    """
+    own_versions = F.when(F.col("model_name") == name, F.col("model_version"))
+    last_id, last_version = earlier.agg(F.max("model_id"), F.max(own_versions)).first()
+    row = {"model_id": [(last_id or 0) + 1], "model_name": [name], "model_version": [(last_version or 0) + 1]}
+    for column, elements in arrays.items():
+        row[column] = pa.ListArray.from_arrays([0, len(elements)], elements.to_struct_array().combine_chunks())
+    schema = arrow_schema(SCHEMAS[REGISTRY])
+    added = pa.table({column: row.get(column, [[]]) for column in schema.names}, schema)
+    with workspace.table_versions(REGISTRY).add() as version:
+        earlier.write.option("maxRecordsPerFile", 1).parquet(version.path, mode="append")
+        version.publish_table("added.parquet", added)
+    return workspace.read(REGISTRY)
+
+
 def layer(model: Row, name: str) -> tuple[np.ndarray, np.ndarray]:
     """A saved dense layer: its weights, one row per input and one column per unit, and its biases."""
     units = sorted((unit for unit in model.units if unit.layer_name == name), key=lambda unit: unit.unit_no)

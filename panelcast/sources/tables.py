@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.sources.buckets import is_bucketed, read_bucketed
+from panelcast.sources.folders import Folder
 from panelcast.sources.schemas import SCHEMAS, check_schema
 from panelcast.sources.workspace import Workspace
 
@@ -58,6 +60,8 @@ class Tables:
         if isinstance(table, DataFrame):
             check_schema(name, table.schema)
             return table
+        if is_bucketed(folder := Folder(self.spark, table)):
+            return read_bucketed(folder, SCHEMAS[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(table)
 
     def check(self, name: str) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from panelcast.session import shared_folder
 from panelcast.sources.folders import Folder, Versions
 from panelcast.sources.keyed_table import KeyedTable, current_rows, is_keyed
+from panelcast.sources.trials import Trials
 
 OUTPUT_SETTING = "spark.panelcast.output"
 RUN_SCHEMA = """
@@ -27,7 +28,7 @@ class Saveable(Protocol):
 
 
 class Workspace:
-    """An output folder with ``tables/<name>/v<n>``, ``models/<name>/v<n>`` and ``runs``.
+    """An output folder with ``tables/<name>/v<n>``, ``models/<name>/v<n>``, ``runs``, ``trials`` and ``checkpoints``.
 
     Without a path it is the folder that the session names in ``spark.panelcast.output``, or else a new folder in the
     session's shared storage.
@@ -38,6 +39,15 @@ class Workspace:
         path = path or spark.conf.get(OUTPUT_SETTING, None)
         self.folder = Folder(spark, path or f"{shared_folder(spark)}/panelcast-{uuid.uuid4().hex}")
 
+    @property
+    def trials(self) -> Trials:
+        return Trials(self.folder / "trials")
+
+    @property
+    def tree_state(self) -> Folder:
+        """Where tree models keep what they have grown, so that a repeated job continues instead of starting over."""
+        return self.folder / "checkpoints/trees"
+
     def table_versions(self, name: str) -> Versions:
         return Versions(self.folder / f"tables/{name}")
 

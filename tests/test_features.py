@@ -1,11 +1,12 @@
 """Tree features and their preparation."""
 
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from panelcast.operators import preparation
 from panelcast.operators.enrich import attach_agreeing_covariates, attach_covariates
-from panelcast.operators.preparation import Preparation
+from panelcast.operators.preparation import fit_preparation, preparation_stages
 from panelcast.operators.tabular import training_features
 from panelcast.plans import features
 from panelcast.plans.exploration import explore_sales_report
@@ -36,21 +37,30 @@ def five_stores(table):
     return training_features(sales, stores, table("store_features", []))
 
 
-def test_the_preparation_applies_training_statistics_to_rows_it_never_saw(five_stores, workspace):
-    fitted = Preparation.fit(five_stores.where("store < 5"))
-    assert Preparation.load(workspace.save_model("preparation", fitted)) == fitted
-    assert fitted.store_types == ["A", "B", "missing"]
-    place, size = next((at, entry) for at, entry in enumerate(fitted.numeric) if entry.feature == "store_size")
+def test_the_preparation_applies_training_statistics_to_rows_it_never_saw(five_stores, output):
+    Pipeline(stages=preparation_stages()).save(f"{output}/unfitted")
+    Pipeline.load(f"{output}/unfitted").fit(five_stores.where("store < 5")).save(f"{output}/fitted")
+    fitted = PipelineModel.load(f"{output}/fitted")
+    numeric = fitted.stages[0].getStatistics()
+    assert numeric == fit_preparation(five_stores.where("store < 5")).stages[0].getStatistics()
+    assert fitted.stages[1].getCategories() == ["A", "B", "missing"]
+    place, size = next((at, entry) for at, entry in enumerate(numeric) if entry.feature == "store_size")
     assert (size.fill_value, size.mean_value, size.scale_value) == pytest.approx((2.5, 4, 12.5**0.5))
-    (unseen,) = five_stores.where("store = 5").select(fitted.feature_values()).first()
+    (unseen,) = fitted.transform(five_stores.where("store = 5")).select("feature_values").first()
     assert unseen[place] == pytest.approx(-1.5 / 12.5**0.5)
     assert unseen[16:] == [0, 0, 0]
 
 
+def test_the_saved_pipeline_alone_reproduces_the_feature_matrix(spark, awkward, output, workspace):
+    matrix = features.feature_matrix(spark, awkward, output=output).drop("sample_weight")
+    saved = PipelineModel.load((workspace.model_versions("preparation").latest() / "pipeline").path)
+    assert_same_rows(saved.transform(features.tabular_features(spark, awkward)).select(matrix.columns), matrix, 0)
+
+
 def test_too_many_store_types_are_an_error_rather_than_a_cut(five_stores, monkeypatch):
     monkeypatch.setattr(preparation, "MAX_CATEGORIES", 3)
     with pytest.raises(ValueError, match="too many"):
-        Preparation.fit(five_stores)
+        fit_preparation(five_stores)
 
 
 def test_training_and_validation_features_are_delivered_apart(spark, awkward, output, workspace):

@@ -1,5 +1,6 @@
 """Predicting with models trained elsewhere, and delivering the predictions."""
 
+import os
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from panelcast.models.pretrained import PretrainedModel
 from panelcast.plans import deliveries, inference
 from panelcast.sources.registry import layer
-from panelcast.sources.submission import deliver_predictions
+from panelcast.sources.submission import deliver_predictions, export_submission
 from panelcast.statements import statement
 from tests.comparison import run_sql
 from tests.samples import NAN, friday, series_rows
@@ -69,6 +70,32 @@ def test_any_function_can_serve_as_the_pretrained_model(spark, two_series, outpu
     assert runs["coverage"]["n_unforecast"] == 1
 
 
+def test_a_model_is_loaded_once_per_worker_and_not_once_per_task(spark):
+    n_loads = spark.sparkContext.accumulator(0)
+
+    def load():
+        n_loads.add(1)
+        return lambda contexts, mask: np.full((len(contexts), 1), os.getpid())
+
+    model = PretrainedModel("worker", load, context_weeks=2)
+    series = spark.range(100, numPartitions=100).selectExpr("array(0d) AS history")
+    workers = [row.yhats[0] for _ in range(2) for row in model.forecast(series).collect()]
+    assert n_loads.value == len(set(workers)) < len(workers) / 2
+
+
+def test_the_audit_takes_no_job_beside_the_writes(spark, table, workspace):
+    def count_jobs(group: str, action) -> int:
+        spark.sparkContext.setJobGroup(group, group)
+        action()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    for rows in [], [(1, "1_1_2012-11-02", 5)]:
+        frame = table("request_id bigint, row_id string, weekly_sales double", rows)
+        n_audited = count_jobs(f"audited {rows}", lambda: deliver_predictions(workspace, "job", frame))
+        assert n_audited == count_jobs(f"plain {rows}", lambda: export_submission(workspace, workspace.write("p", frame)))
+        assert recorded(workspace)["submission_audit"]["n_rows"] == len(rows)
+
+
 def test_an_onnx_file_can_serve_as_the_pretrained_model(spark, two_series, tmp_path):
     pytest.importorskip("onnxruntime")
     file = tmp_path / "repeat.onnx"

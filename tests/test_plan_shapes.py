@@ -1,6 +1,7 @@
 """Properties of the physical plans that keep the jobs fast on large and lopsided data."""
 
 import re
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,10 @@ from panelcast.operators.quality import sales_faults
 from panelcast.operators.requests import answer_requests, first_requests
 from panelcast.operators.tabular import training_features
 from panelcast.plans import evaluation, exploration, features, linear, panels, per_series, windows
+from panelcast.sources.folders import Folder
+from panelcast.sources.snapshot import write_snapshot
 from panelcast.sources.tables import Tables
+from tests.comparison import assert_same_rows
 from tests.samples import feature_row, friday
 
 LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -154,3 +158,19 @@ def test_adaptive_execution_can_split_the_weeks_of_a_hot_store(configure, table,
     rows = attach(one_store_week, table("store_features", [feature_row(0, friday(0), cpi=1)] * 2))
     assert len(rows.collect()) == 20_000
     assert "skew=true" in plan_of(rows)
+
+
+def test_features_from_a_snapshot_need_no_exchange_by_series_or_store(spark, configure, awkward, tmp_path):
+    def exchanges(frame) -> set[str]:
+        return {re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_of(frame))}
+
+    configure(LARGE_TABLES)
+    plain = Tables(spark, awkward)
+    write_snapshot(plain, Folder(spark, str(tmp_path / "written")))
+    # The catalog knows nothing of a copy, just as a later session's would not.
+    snapshot = Tables(spark, shutil.copytree(tmp_path / "written", tmp_path / "it's a copy"))
+    shuffled, bucketed = (training_features(own.sales, own.stores, own.features) for own in (plain, snapshot))
+    assert "store, dept" in exchanges(shuffled) - exchanges(bucketed)
+    assert plan_of(bucketed).count("Bucketed: true") == 2
+    assert not exchanges(panels.series_arrays(spark, tmp_path / "written"))
+    assert_same_rows(bucketed, shuffled, tolerance=0)

@@ -1,16 +1,18 @@
-"""The boosted tree jobs, each with its default settings and a few trees."""
+"""The boosted tree jobs, each with its default settings and, but for one test, a single stage of trees."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
-from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 
+from panelcast.boosting.settings import BoostedTrees
 from panelcast.defaults import CUTOFF, LATE_CUTOFF
 from panelcast.models import presets
-from panelcast.models.trees import BoostedTrees, TrainingSet, TreeModel, patience_end, training_set
+from panelcast.models.trees import TrainingSet, TreeModel
 from panelcast.operators.tabular import training_features
 from panelcast.plans import comparisons, inference, releases, tree_blends, trees
 from panelcast.sources.tables import Tables
@@ -27,11 +29,12 @@ from tests.scoring import (
 )
 
 SMALL = BoostedTrees(2, 0.1, max_depth=3, row_fraction=0.8)
+N_TREES = 25
 
 
 @pytest.fixture
 def run(spark, learnable, output):
-    return lambda job: job(spark, learnable, tree_limit=2, output=output)
+    return lambda job: job(spark, learnable, tree_limit=N_TREES, output=output)
 
 
 def split(folder, cutoff):
@@ -50,7 +53,7 @@ def assert_backtest(rows, folder, cutoff):
 
 def assert_search(rows, folder, cutoff):
     training, validation, baseline = split(folder, cutoff)
-    assert (set(rows.n_train), set(rows.n_valid), set(rows.n_trees)) == ({len(training)}, {len(validation)}, {2})
+    assert (set(rows.n_train), set(rows.n_valid), set(rows.n_trees)) == ({len(training)}, {len(validation)}, {N_TREES})
     assert rows.baseline_wmae.unique() == pytest.approx([baseline])
     assert rows.index[rows.is_best].tolist() == [rows.wmae.idxmin()]
     assert rows.wmae.min() < 0.8 * baseline
@@ -74,11 +77,11 @@ def test_depth_trees_beat_the_median(run, learnable, workspace):
     assert (logged["wmae"], logged["max_depth"], logged["learning_rate"]) == (rows.wmae[0], "12", "0.05")
 
 
-def test_leaf_trees_keep_their_leaf_limit_and_predict_the_same_after_reloading(spark, run, learnable, workspace):
+def test_leaf_trees_use_all_their_leaves_and_predict_the_same_after_reloading(spark, run, learnable, workspace):
     result = run(trees.leaf_trees_backtest)
     assert_backtest(to_pandas(result), learnable, LATE_CUTOFF)
     model, tables = TreeModel.load(workspace.model_versions("leaf_trees").latest()), Tables(spark, learnable)
-    assert all((tree.numNodes + 1) / 2 <= 511 for tree in model.trees.trees)
+    assert model.trees.forest.n_leaves.tolist() == [511] * N_TREES
     again = model.predict(training_features(tables.sales, tables.stores, tables.features))
     columns = ["store", "dept", "week_date", "yhat"]
     assert_same_rows(again.where(again.week_date >= LATE_CUTOFF).select(columns), result.select(columns), tolerance=0)
@@ -97,8 +100,8 @@ def test_the_depth_search_refits_its_winner_on_all_history(run, learnable, works
     assert_search(rows, learnable, CUTOFF)
     assert rows.max_trees.tolist() == [250, 500, 400, 600, 300]
     refit = TreeModel.load(workspace.model_versions("depth_trees").latest())
-    assert refit.settings == presets.DEPTH_CANDIDATES[rows.wmae.idxmin()].exactly(2)
-    assert refit.preparation.numeric[1].mean_value == pytest.approx(observed_rows(learnable).dept.mean())
+    assert refit.settings == presets.DEPTH_CANDIDATES[rows.wmae.idxmin()].up_to(N_TREES)
+    assert refit.statistics[1].mean_value == pytest.approx(observed_rows(learnable).dept.mean())
 
 
 def test_the_grid_search_saves_its_winner_as_trained(run, learnable, workspace):
@@ -108,14 +111,16 @@ def test_the_grid_search_saves_its_winner_as_trained(run, learnable, workspace):
     assert grid == [(0.05, 31), (0.05, 127), (0.1, 31), (0.1, 127)]
     saved = TreeModel.load(workspace.model_versions("leaf_trees").latest())
     assert (saved.settings.learning_rate, saved.settings.max_leaves) == grid[rows.wmae.idxmin()]
-    assert saved.preparation.numeric[1].mean_value == pytest.approx(split(learnable, LATE_CUTOFF)[0].dept.mean())
+    fitted = [recorded(workspace)[f"candidate_{number}"] for number in rows.candidate]
+    assert [(run["fewest_leaves"], run["most_leaves"]) for run in fitted] == [(leaves, leaves) for _, leaves in grid]
+    assert saved.statistics[1].mean_value == pytest.approx(split(learnable, LATE_CUTOFF)[0].dept.mean())
 
 
 def test_early_stopping_refits_at_the_minimum_of_the_weighted_error(run, workspace):
     (row,) = run(trees.leaf_trees_early_stopping).collect()
-    assert len(row.curve) == row.max_rounds == 2
+    assert len(row.curve) == row.max_rounds == N_TREES
     assert row.best_round == np.argmin(row.curve) + 1
-    assert row.refit_wmae == pytest.approx(min(row.curve), rel=1e-3)
+    assert row.refit_wmae == pytest.approx(min(row.curve), rel=1e-9)
     assert row.refit_wmae < 0.8 * row.baseline_wmae
     assert TreeModel.load(workspace.model_versions("leaf_trees").latest()).n_trees == row.best_round
 
@@ -128,28 +133,66 @@ def test_choosing_a_model_fails_early_without_validation_rows(spark, awkward, jo
         job(spark, awkward, cutoff=date(2020, 1, 1))
 
 
-def test_a_tree_after_the_first_adds_the_stated_share_of_the_residual(table):
-    # The first tree finds the stores' means, 5 and 105. The second finds residuals of 5 and adds a twentieth of them.
+def test_a_model_starts_from_the_mean_and_every_tree_adds_the_stated_share_of_the_residual(table):
+    # The mean is 55. Both trees part the stores, whose residuals are 50 at first and 47.5 after one tree.
     sales = [series_rows(store, dept, -1, [100 * store + 10 * dept])[0] for store in (0, 1) for dept in (0, 1)]
     rows = training_features(table("sales_history", sales), table("stores", []), table("store_features", []))
-    with training_set(rows) as training:
-        model = training.fit(BoostedTrees(2, 0.05, max_depth=1, column_fraction=1, tolerance=None))
-    assert sorted(row.yhat for row in model.predict(rows).collect()) == pytest.approx([4.75, 5.25, 104.75, 105.25])
+    model = TreeModel.fit(rows, BoostedTrees(2, 0.05, max_depth=1, column_fraction=1))
+    assert sorted(row.yhat for row in model.predict(rows).collect()) == pytest.approx([50.125] * 2 + [59.875] * 2)
 
 
 def test_a_real_model_stops_when_patience_runs_out(spark, planted):
-    hasty = BoostedTrees(500, 1.0, max_depth=6, tolerance=None)
-    (row,) = trees.leaf_trees_early_stopping(spark, planted, settings=hasty, patience=3).collect()
+    hasty = BoostedTrees(500, 1.0, max_depth=6, patience=3)
+    (row,) = trees.leaf_trees_early_stopping(spark, planted, settings=hasty).collect()
     assert len(row.curve) == row.best_round + 3 < row.max_rounds == 500
 
 
-def test_models_end_once_converged_and_their_blend_beats_each_series_mean(spark, chain, output, workspace):
-    depth, leaf = BoostedTrees(300, 0.4, max_depth=7), BoostedTrees(2000, 0.4, max_leaves=64, min_rows_per_leaf=5)
-    result = tree_blends.tree_blend_selection(spark, chain, depth_settings=depth, leaf_candidates=[leaf], output=output)
+def test_at_their_stated_sizes_and_rates_both_members_beat_each_series_mean(spark, chain, output, workspace):
+    result = tree_blends.tree_blend_selection(spark, chain, leaf_candidates=[presets.BLEND_LEAF_TREES], output=output)
     rows = panel_validation(chain).merge(to_pandas(result))
-    assert wmae(rows, rows.yhat) < wmae(rows, rows.mean_y)
+    assert max(wmae(rows, rows[name]) for name in ("depth_yhat", "leaf_yhat", "yhat")) < wmae(rows, rows.mean_y)
     logged = recorded(workspace)["tree_blend_selection"]
-    assert all(2 < int(logged[f"{member}_n_trees"]) < 300 for member in ("depth", "leaf"))
+    assert [logged[name] for name in ("depth_n_trees", "leaf_n_trees", "leaf_fewest_leaves")] == ["300", "2000", "511"]
+
+
+def test_training_across_a_stop_gives_one_saved_pipeline_and_the_unbroken_model(spark, chain, output, workspace):
+    rows = to_pandas(trees.resume_tree_training(spark, chain, stop_after=25, tree_limit=50, output=output))
+    training, validation, _ = split(chain, CUTOFF)
+    assert_covers(rows, validation)
+    assert set(rows.n_trees) == {50} and rows.stopped_yhat.equals(rows.halfway_yhat)
+    assert rows.yhat.equals(to_pandas(trees.depth_trees_backtest(spark, chain, tree_limit=50)).yhat)
+    means = validation.join(training.groupby(["store", "dept"]).y.mean().rename("mean_y"), on=["store", "dept"]).mean_y
+    assert rows.series_mean.to_numpy() == pytest.approx(means.to_numpy(), nan_ok=True)
+
+    tables, saved = Tables(spark, chain), workspace.model_versions("depth_trees").latest() / "pipeline"
+    unprepared = training_features(tables.sales, tables.stores, tables.features).where(f"week_date >= '{CUTOFF}'")
+    assert to_pandas(PipelineModel.load(saved.path).transform(unprepared)).prediction.tolist() == rows.yhat.tolist()
+
+
+def test_a_stopped_search_fits_only_the_candidates_that_it_had_not_finished(spark, planted, workspace, monkeypatch):
+    candidates = [replace(SMALL, learning_rate=rate) for rate in (0.1, 0.2, 0.3)]
+    failing, fitted, fit = [candidates[2]], [], TrainingSet.fit
+
+    def watched_fit(training, settings):
+        if settings in failing:
+            raise ConnectionError
+        fitted.append(settings)
+        return fit(training, settings)
+
+    def search(source):
+        fitted.clear()
+        return to_pandas(trees.depth_trees_search(spark, source, candidates=candidates, output=workspace.folder.path))
+
+    monkeypatch.setattr(TrainingSet, "fit", watched_fit)
+    with pytest.raises(ConnectionError):
+        search(planted)
+    failing.clear()
+    rows = search(planted)
+    assert fitted == candidates[2:]
+    trials = workspace.trials.read().selectExpr("settings.learning_rate", "scores.wmae")
+    assert sorted(trials.collect()) == list(zip(["0.1", "0.2", "0.3"], rows.wmae))
+    search(with_other_validation_sales(spark, planted))
+    assert set(fitted) == set(candidates)
 
 
 def test_a_trained_blend_is_served_from_the_registry_in_batch_and_stream(spark, awkward, output, workspace):
@@ -167,22 +210,6 @@ def test_a_trained_blend_is_served_from_the_registry_in_batch_and_stream(spark,
     assert served.weekly_sales.tolist() == rows.weekly_sales.tolist()
 
 
-def test_a_curve_ends_once_patience_runs_out_and_a_tie_is_no_new_minimum():
-    assert patience_end([5, 4, 4, 6, 3], patience=2) == 4
-    assert patience_end([5, 4, 6, 3, 6], patience=2) is None
-
-
-def test_early_stopping_grows_few_more_trees_than_it_needs():
-    sizes = []
-
-    def fit(settings):
-        sizes.append(settings.max_trees)
-        return SimpleNamespace(error_curve=lambda _: [abs(tree - 699) for tree in range(settings.max_trees)])
-
-    curve = TrainingSet.stopping_curve(SimpleNamespace(fit=fit), presets.LEAF_TREES, None, patience=200)
-    assert (len(curve), sizes) == (900, [400, 800, 1600])
-
-
 def test_the_selected_blend_is_the_best_of_its_grid(run, learnable, workspace):
     rows = to_pandas(run(tree_blends.tree_blend_selection))
     assert_backtest(rows, learnable, CUTOFF)

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from panelcast.plans import deliveries, evaluation, exploration, features, linear, panels, per_series, windows
+from panelcast.plans import deliveries, evaluation, exploration, features, ingest, linear, panels, per_series, windows
 from panelcast.sources.schemas import SCHEMAS
 from tests.samples import NAN, feature_row, friday, series_rows
 
@@ -242,3 +242,69 @@ def test_the_long_panel_can_keep_its_gaps(spark, table):
     sales = table("sales_history", series_rows(1, 1, -3, [1, None, 3]))
     tables = {"sales_history": sales, "store_features": table("store_features", [])}
     assert [panels.long_panel(spark, tables, fill_gaps=fill).count() for fill in (True, False)] == [3, 2]
+
+
+def test_every_line_of_a_file_is_accepted_rejected_or_skipped(run):
+    texts = ["Store,Type,Size", "1,NA,", '2,"A",7', "", None, "3,A", "Store,Type,Size", '2,"A",7']
+    lines = [(number, "s.csv", "stores", number, text) for number, text in enumerate(texts, start=1)]
+    assert run(ingest.load_csv_sources, csv_lines=lines) == [("s.csv", "stores", 3, 2, 3, 2)]
+
+
+def test_sizes_are_filled_and_scaled_by_training_rows_alone(run):
+    # Filled with their median, the training sizes are 1, 3, 3 and 9. Their mean is 4 and their deviation 3.
+    stores = [(1, "B", 1), (2, "A", 3), (3, "A", None), (4, None, 9), (5, "Z", 100)]
+    tables = {"stores": stores, "sales_history": [sale(store, 1, -(store < 5), 1, store == 5) for store in range(1, 6)]}
+    statistics = {name: values for name, *values in run(features.preprocessor_statistics, **tables)}
+    assert statistics["store_size"] == pytest.approx([1, 3, 4, 3])
+    assert (statistics["dept"], statistics["temperature"]) == ([0, 1, 1, 1], [4, 0, 0, 1])
+    matrix = run(features.feature_matrix, "store", "feature_values", "sample_weight", **tables)
+    assert [values[11] for _, values, _ in matrix] == pytest.approx([-1, -1 / 3, -1 / 3, 5 / 3, 32])
+    assert [values[16:] for _, values, _ in matrix] == [[0, 1, 0], [1, 0, 0], [1, 0, 0], [0, 0, 1], [0, 0, 0]]
+    assert [weight for _, _, weight in matrix] == [1, 1, 1, 1, 5]
+
+
+def test_sales_and_contexts_are_scaled_by_the_training_median_and_quartiles(run):
+    # Of 1, 2, 3 and 10 the median is 2.5 and the quartiles are 1.75 and 4.75.
+    sales = series_rows(1, 1, -4, [1, 2, 3, 10, 32.5]) + [sale(1, 1, -4, 1), sale(2, 1, 0, 5.5), sale(3, 1, -1, None)]
+    _, _, center, spread, scaled, restored = zip(*(row[1:] for row in run(panels.robust_scale_target, sales_history=sales)))
+    assert (set(center), set(spread)) == ({2.5}, {3})
+    assert scaled == pytest.approx([-1 / 2, -1 / 6, 1 / 6, 2.5, 10, 1])
+    assert restored == pytest.approx([1, 2, 3, 10, 32.5, 5.5])
+    known, new = run(windows.context_tail, sales_history=sales)
+    assert known == (1, 1, 4, pytest.approx([-1 / 2] * 49 + [-1 / 6, 1 / 6, 2.5]))
+    assert new == (2, 1, 0, [0] * 52)
+
+
+def test_a_series_gets_its_store_attributes_or_the_reason_why_not(run):
+    sales = [sale(store, 7, 0, 1) for store in (1, 2, 3)] + [sale(1, 8, 0, None), sale(1, 9, 0, 1, days_later=1)]
+    assert run(panels.series_static_features, sales_history=sales, stores=[(1, "C", 10), (2, "c", 20)]) == [
+        ("1_7", 1, 7, 2, 10, "ok"),
+        ("2_7", 2, 7, None, 20, "bad_type"),
+        ("3_7", 3, 7, None, None, "unknown_store"),
+    ]
+
+
+def test_a_forecast_is_floored_and_then_capped_even_by_a_negative_cap(run):
+    # The gap in department 3 counts as sales of 0, and department 4 has no training weeks.
+    sales = [sale(1, 1, -1, 5), sale(1, 2, -1, -3), sale(1, 3, -3, -3), sale(1, 3, -1, -4), sale(1, 4, 0, 1)]
+    predicted = [(1, -1), (1, 7), (1, 11), (1, NAN), (2, 1), (3, 1), (4, 99)]
+    forecasts = [(1, dept, friday(week), "alpha", yhat) for week, (dept, yhat) in enumerate(predicted)] * 2
+    rows = run(deliveries.clip_forecasts, "week_date", "cap", "clipped", sales_history=sales, outside_forecasts=forecasts)
+    assert [row[1:] for row in rows] == [(10, 0), (10, 7), (10, 10), (10, None), (-6, -6), (0, 0), (None, 99)]
+
+
+def test_a_blend_floors_its_members_and_needs_them_all(run):
+    members = {1: [100, 200, -50], 2: [100, 200, NAN], 3: [100]}
+    names = ["alpha", "beta", "gamma"]
+    forecasts = [(1, dept, friday(0), *member) for dept, yhats in members.items() for member in zip(names, yhats)] * 2
+    rows = run(deliveries.blend_forecasts, "dept", "pair_blend", "even_blend", outside_forecasts=forecasts)
+    assert rows == [pytest.approx(row) for row in [(1, 155, 100), (2, 155, None), (3, None, None)]]
+
+
+def test_the_smallest_of_equally_good_blend_weights_wins(run):
+    # The blend is 100 times the weight, so any weight from 0.25 to 0.5 lies between the two sales.
+    sales = [sale(1, 1, 0, 25), sale(1, 2, 0, 50), sale(1, 3, 0, 1000)]
+    forecasts = [(1, dept, friday(0), name, yhat) for dept in (1, 2) for name, yhat in (("alpha", 100), ("beta", -9))]
+    rows = run(evaluation.blend_weight_search, sales_history=sales, outside_forecasts=forecasts)
+    assert [row[3] for row in rows] == pytest.approx([(abs(5 * step - 25) + abs(5 * step - 50)) / 2 for step in range(21)])
+    assert [row[:3] for row in rows if row[4]] == [(5, 0.25, 2)]
