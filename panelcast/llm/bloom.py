@@ -33,16 +33,19 @@ class BloomFilter:
         return _bits(hashes) & ~self.slots.value[hashes % len(self.slots.value)] == 0
 
 
-def documents_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``ids``. Hardly any of the others are shuffled to find that out.
-
-    The list may grow with the corpus, so only its filter is broadcast. An overfull one just lets more into the join.
-    """
-    ids, hashed = ids.select("doc_id").distinct(), F.xxhash64(F.col("doc_id").cast("bigint")).alias("hashed")
+def possibly_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is in ``ids``, and few others, without a shuffle. An overfull filter passes more."""
+    hashed = F.xxhash64(F.col("doc_id").cast("bigint")).alias("hashed")
     wanted = BloomFilter.of(ids.select(hashed), ids.count() // IDS_PER_SLOT + 1)
     passes = F.arrow_udf(lambda hashes: pa.array(wanted.passes(hashes.to_numpy())), "boolean")
-    # Declared so that the optimiser does not copy the test to the list's side of the join.
-    return docs.where(passes.asNondeterministic()(hashed)).join(ids.hint("merge"), "doc_id", "left_semi")
+    # Declared so that the optimiser does not copy the test to the other side of a later join.
+    return docs.where(passes.asNondeterministic()(hashed))
+
+
+def documents_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is in ``ids``. The list may grow with the corpus, so only its filter is broadcast."""
+    ids = ids.select("doc_id").distinct()
+    return possibly_among(docs, ids).join(ids.hint("merge"), "doc_id", "left_semi")
 
 
 def _bits(hashes: np.ndarray) -> np.ndarray:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from panelcast.llm.arrays import bounds_of, distinct_per_row, ranges, slices_of_about
+from panelcast.llm.bloom import possibly_among
 from panelcast.llm.components import TILE_LINKS_SCHEMA, TileLinks, connected_components, copy_classes, with_components
 from panelcast.llm.partitioning import Columns, as_columns, map_groups, salted_join
 from panelcast.llm.shards import SHARD_BYTES, Census, Shard, Shards
@@ -38,7 +39,9 @@ _PROFILE_COLUMNS = ["doc_id", "n_shingles", "content", "leaders", "hosted", "bit
 _PROFILE_SCHEMA = """
     doc_id bigint, n_shingles bigint, content binary,
     leaders array<bigint>, hosted array<bigint>, bitmap binary, shared binary"""
-_CANDIDATE_SCHEMA = "leader bigint, band int, low_block int, high_block int, content binary, seat int, partners binary"
+_CANDIDATE_SCHEMA = """
+    leader bigint, band int, low_block int, high_block int,
+    content binary, node bigint, copies bigint, seat int, partners binary"""
 
 
 @dataclass(frozen=True)
@@ -107,9 +110,10 @@ def near_duplicate_groups(
     if crowded.isEmpty():
         return join.result(join.links(join.members.withColumn("is_open", F.lit(True)))).drop("n_links")
 
-    crowd = salted_join(join.members, crowded, BAND, "content", "inner")
     is_pivot = F.pmod(F.xxhash64("node"), "spacing") == 0
-    first_links = stored(join.links(stored(crowd.withColumn("is_open", is_pivot), "crowds")), "first-links")
+    crowd = stored(salted_join(join.members, crowded, BAND, "content", "inner").withColumn("is_open", is_pivot), "crowds")
+    its_sets = possibly_among(join.sets, crowd.select(F.col("node").alias("doc_id")))
+    first_links = stored(join.links(crowd, its_sets), "first-links")
     roots = connected_components(first_links.select("node", "root"))
     members = stored(join.members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "members")
     shares = members.groupBy(*BAND, "root").count().where(F.col("count") > 1)
@@ -145,22 +149,24 @@ class _Join:
         self._profiles = stored(shards.map(partial(_profiles, similarity, census), _PROFILE_SCHEMA, rarities), "sets")
 
         self._classes = copy_classes(self._profiles, "doc_id")
-        described = self._profiles.where(F.isnotnull("bitmap")).withColumnRenamed("doc_id", "node")
-        self._sets = described.join(self._classes, ["content", "node"])
+        self.sets = self._profiles.where(F.isnotnull("bitmap"))
+        signatures = self.sets.drop("shared").withColumnRenamed("doc_id", "node")
         own_band = F.floor(F.log(similarity.band_ratio, "n_shingles")).cast("int")
         self.members = (
-            stored(self._sets.drop("shared", "copies"), "signatures")
+            stored(signatures.join(self._classes, ["content", "node"]), "signatures")
             .withColumn("leader", F.explode("leaders"))
             .withColumn("band", F.explode(F.array(own_band, own_band - 1)))
             .withColumn("is_host", (F.col("band") == own_band) & F.array_contains("hosted", F.col("leader")))
             .drop("leaders", "hosted")
         )
 
-    def links(self, members: DataFrame) -> DataFrame:
-        """What the tiles report of the pairs in which at least one member ``is_open``."""
+    def links(self, members: DataFrame, sets: DataFrame | None = None) -> DataFrame:
+        """What the tiles report of the pairs in which a member ``is_open``. ``sets`` may narrow those to fetch from."""
         tiles = _tiles(members, self._block_rows)
         candidates = map_groups(tiles, TILE, partial(_filter_by_bitmaps, self._similarity), _CANDIDATE_SCHEMA)
-        fetched = candidates.join(self._sets.drop("bitmap"), "content")
+        # Stored sets of near copies are far smaller than they are in memory, so Spark must not broadcast them.
+        arrays = (self.sets if sets is None else sets).drop("bitmap").withColumnRenamed("doc_id", "node").hint("merge")
+        fetched = candidates.join(arrays, ["content", "node"])
         return map_groups(fetched, TILE, partial(_verify, self._similarity), TILE_LINKS_SCHEMA)
 
     def result(self, links: DataFrame) -> DataFrame:
@@ -243,7 +249,7 @@ def _tiles(members: DataFrame, block_rows: int) -> DataFrame:
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_others - 1)))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-        .select(*TILE, "block", "content", "n_shingles", "is_host", "bitmap")
+        .select(*TILE, "block", "content", "node", "copies", "n_shingles", "is_host", "bitmap")
     )
 
 
@@ -268,7 +274,7 @@ def _filter_by_bitmaps(similarity: _Similarity, tile: pa.Table) -> Columns:
             is_needed[seat] = True
             is_needed[later] |= possible
     seats = np.flatnonzero(is_needed)
-    needed = tile.select([*TILE, "content"]).take(seats)
+    needed = tile.select([*TILE, "content", "node", "copies"]).take(seats)
     return dict(zip(needed.column_names, needed.columns), seat=seats, partners=[partners[seat] for seat in seats])
 
 
