@@ -37,13 +37,14 @@ class Region:
 
         def examine_children(node: Node) -> None:
             self._divide(rows_of, node)
-            left, right = node.children
+            sums, (left, right) = sums_of.pop(node.number), node.children
             small, large = (left, right) if left.n_rows <= right.n_rows else (right, left)
-            # The larger child's sums are what the smaller one's leave of their parent's.
-            sums_of[small.number] = self._sums(rows_of[small.number], weighted)
-            sums_of[large.number] = sums_of.pop(node.number) - sums_of[small.number]
-            for child in filter(search.may_split, node.children):
-                search.examine(child, sums_of[child.number])
+            if draws_all or search.may_split(large):
+                # The larger child's sums are what the smaller one's leave of their parent's.
+                sums_of[small.number] = own = self._sums(rows_of[small.number], weighted)
+                sums_of[large.number] = np.subtract(sums, own, out=sums)
+                for child in filter(search.may_split, node.children):
+                    search.examine(child, sums_of[child.number])
 
         grown = best_first(search.examined_root(number, root_sums), n_leaves, examine_children)
         if not draws_all:
@@ -52,7 +53,8 @@ class Region:
                 self._divide(rows_of, node)
         for leaf in grown.leaves:
             self._residuals[rows_of[leaf.number]] -= (value := leaf_value(leaf))
-            root_sums[0] -= value * sums_of[leaf.number][1]
+            if draws_all:
+                root_sums[0] -= value * sums_of[leaf.number][1]
         self._whole = root_sums if draws_all else None
         return grown
 

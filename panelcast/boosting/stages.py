@@ -123,7 +123,7 @@ class Stage:
         (search,) = self._searches(trees, settled)
         roots = {self.regions[region].number: budgets[0, region] for region in regions}
         crowns = zip(regions, grow_by_levels(rows, search, self.trunk, roots), strict=True)
-        return np.concatenate([self._records(search.tree, region, crown) for region, crown in crowns])
+        return np.array([node for region, crown in crowns for node in self._records(search.tree, region, crown)], _NODE)
 
     def _crowns_in_tasks(
         self, rows: DataFrame, trees: range, regions: list[int], budgets: np.ndarray, settled: np.ndarray
@@ -136,10 +136,12 @@ class Stage:
         def grow_region(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = pa.concat_batches(list(batches))
             region, held = regions[own["task"][0].as_py()], Region(own, self.cells)
-            for search, n_leaves in zip(self._searches(trees, settled), budgets[:, region], strict=True):
+            records = []
+            for search, n_leaves in zip(self._searches(trees, settled), budgets[:, region].tolist(), strict=True):
                 crown = held.grow(search, self.regions[region].number, n_leaves, self._leaf_value)
-                records = self._records(search.tree, region, crown)
-                yield pa.record_batch({name: records[name].copy() for name in _NODE.names})
+                records += self._records(search.tree, region, crown)
+            nodes = np.array(records, _NODE)
+            yield pa.record_batch({name: nodes[name].copy() for name in _NODE.names})
 
         routed = rows.withColumn("task", batch_function(task_of, "int")("bins")).where(F.col("task") >= 0)
         grown = routed.repartitionById(len(regions), "task").mapInArrow(grow_region, _NODE_SCHEMA).toArrow()
@@ -155,7 +157,7 @@ class Stage:
     def _leaf_value(self, leaf: Node) -> float:
         return round(self.settings.learning_rate * leaf.mean / self.unit) * self.unit
 
-    def _records(self, tree: int, region: int, crown: Subtree) -> np.ndarray:
+    def _records(self, tree: int, region: int, crown: Subtree) -> list[tuple]:
         splits = [(tree, region, node.number, node.cell, 0, True) for node in crown.splits]
         leaves = [(tree, region, node.number, LEAF, self._leaf_value(node), node.gain > 0) for node in crown.leaves]
-        return np.array(splits + leaves, _NODE)
+        return splits + leaves
