@@ -43,7 +43,7 @@ def possibly_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def documents_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``ids``. The list may grow with the corpus, so only its filter is broadcast."""
+    """The rows whose ``doc_id`` is in ``ids``. That list may grow with the corpus, so only its filter is broadcast."""
     ids = ids.select("doc_id").distinct()
     return possibly_among(docs, ids).join(ids.hint("merge"), "doc_id", "left_semi")
 

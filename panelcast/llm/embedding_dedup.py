@@ -45,7 +45,8 @@ def embedding_duplicates(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Vectors of
     different lengths never link. Equal vectors always link, and a repeated row is one more of them and is returned
-    again. Rows without an id are left out, and no rows give no rows.
+    again. Long vectors count whole, though finding their axes takes memory for the square of their length. Rows
+    without an id are left out, and no rows give no rows.
     """
     if not -1 < min_cosine <= 1:
         raise ValueError("min_cosine must lie in (-1, 1].")

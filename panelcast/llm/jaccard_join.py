@@ -111,7 +111,8 @@ def near_duplicate_groups(
         return join.result(join.links(join.members.withColumn("is_open", F.lit(True)))).drop("n_links")
 
     is_pivot = F.pmod(F.xxhash64("node"), "spacing") == 0
-    crowd = stored(salted_join(join.members, crowded, BAND, "content", "inner").withColumn("is_open", is_pivot), "crowds")
+    crowd = salted_join(join.members, crowded, BAND, "content", "inner")
+    crowd = stored(crowd.withColumn("is_open", is_pivot), "crowds")
     its_sets = possibly_among(join.sets, crowd.select(F.col("node").alias("doc_id")))
     first_links = stored(join.links(crowd, its_sets), "first-links")
     roots = connected_components(first_links.select("node", "root"))
@@ -150,6 +151,9 @@ class _Join:
 
         self._classes = copy_classes(self._profiles, "doc_id")
         self.sets = self._profiles.where(F.isnotnull("bitmap"))
+        if shards.heavy_ids is not None:
+            # Every shard with repeats of a row has described it.
+            self.sets = self.sets.dropDuplicates(["content", "doc_id"])
         signatures = self.sets.drop("shared").withColumnRenamed("doc_id", "node")
         own_band = F.floor(F.log(similarity.band_ratio, "n_shingles")).cast("int")
         self.members = (

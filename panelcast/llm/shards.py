@@ -18,7 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import bounds_of, run_starts
@@ -52,24 +52,40 @@ class Shard:
 
 @dataclass(frozen=True)
 class Shards:
-    """Rows of ``shard``, ``doc_id`` and ``text``, as bytes. Documents are dealt by id, so copies spread out."""
+    """Rows of ``shard``, ``doc_id`` and ``text``, as bytes. Documents are dealt by id, so copies spread out.
+
+    An id whose rows would overfill a shard has them spread over ``n_lanes`` neighbouring ones, as ``heavy_ids`` says.
+    """
 
     rows: DataFrame
     count: int
     n_bytes: int
+    heavy_ids: DataFrame | None = None
 
     @classmethod
     def of(cls, docs: DataFrame, shard_bytes: int = SHARD_BYTES, carry: Sequence[str] = ()) -> "Shards":
         """Measure the documents that have an id and choose as many shards as their size calls for."""
         docs = docs.where(F.col("doc_id").isNotNull())
-        size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + ROW_BYTES
-        n_bytes = docs.agg(F.sum(size)).first()[0] or 1
-        count = math.ceil(n_bytes / shard_bytes)
-        return cls(_dealt(docs.select("doc_id", utf8("text").alias("text"), *carry), count), count, n_bytes)
+        size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + ROW_BYTES)
+        n_lanes = F.least(F.ceil(size / shard_bytes), F.count("*"))
+        ids = docs.groupBy("doc_id").agg(size.alias("size"), n_lanes.alias("n_lanes"))
+        n_bytes, most_lanes = (total or 1 for total in ids.agg(F.sum("size"), F.max("n_lanes")).first())
+        rows, count = docs.select("doc_id", utf8("text").alias("text"), *carry), math.ceil(n_bytes / shard_bytes)
+        if most_lanes == 1:
+            return cls(_dealt(rows, count), count, n_bytes)
+        heavy_ids = stored(ids.where(F.col("n_lanes") > 1).drop("size"), "heavy-ids")
+        # Only their places tell equal rows apart. Those could differ in the next pass, so the deal is stored.
+        lane = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.coalesce("n_lanes", F.lit(1)))
+        dealt = _dealt(rows.join(heavy_ids, "doc_id", "left"), count, lane).drop("n_lanes")
+        return cls(stored(dealt, "shards"), count, n_bytes, heavy_ids)
 
     def deal(self, per_document: DataFrame) -> DataFrame:
-        """Give rows with a ``doc_id`` the shard of their document."""
-        return _dealt(per_document, self.count)
+        """Give rows with a ``doc_id`` to every shard that may hold rows of their document."""
+        if self.heavy_ids is None:
+            return _dealt(per_document, self.count)
+        lanes = F.explode(F.sequence(F.lit(0), F.coalesce("n_lanes", F.lit(1)) - 1))
+        copies = per_document.join(self.heavy_ids, "doc_id", "left").withColumn("lane", lanes)
+        return _dealt(copies, self.count, F.col("lane")).drop("n_lanes", "lane")
 
     def map(self, function: Callable[..., Columns], schema: str, *sides: DataFrame) -> DataFrame:
         """Call ``function`` with each ``Shard`` and, as Arrow tables, that shard's rows of every side frame."""
@@ -208,9 +224,10 @@ class Census:
         return ordered[starts], totals, places
 
 
-def _dealt(rows: DataFrame, n_shards: int) -> DataFrame:
+def _dealt(rows: DataFrame, n_shards: int, lane: Column | int = 0) -> DataFrame:
     doc_id = F.col("doc_id").cast("bigint")
-    return rows.withColumns({"doc_id": doc_id, "shard": F.pmod(F.xxhash64(doc_id), F.lit(n_shards))})
+    home = F.pmod(F.xxhash64(doc_id), F.lit(n_shards))
+    return rows.withColumns({"doc_id": doc_id, "shard": (home + lane) % n_shards})
 
 
 def _end_to_end(answers: pa.Table) -> list[np.ndarray]:

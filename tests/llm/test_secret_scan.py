@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from panelcast.llm import jobs
-from panelcast.llm.secret_scan import find_secrets, redact_secrets
+from panelcast.llm.secret_scan import KINDS, find_secrets, redact_secrets
 from tests.llm.corpus import DOCS, tuples
 
 # All credentials in this file are made up for the tests.
@@ -93,3 +93,22 @@ def test_redaction_changes_only_texts_with_findings(cluttered):
 
 def test_no_rows(cluttered):
     assert find_secrets(cluttered([])).collect() == redact_secrets(cluttered([])).collect() == []
+
+
+def test_links_equal_those_found_by_trying_every_pair_of_parts(table):
+    parts = [("user", "user=", "ann"), ("password", "pwd=", "t0p"), ("host", "host=", "db"), ("access", "", KEY_ID)]
+    needs, draw, texts, expected = {kind.name: kind.needs for kind in KINDS}, random.Random(3), [], []
+    for _ in range(300):
+        text, placed = "notes", []
+        for kind, key, value in draw.choices([*parts, ("bare_key", "", BARE_KEY)], k=draw.randrange(8)):
+            text += draw.choice(["\n\n", "\n", " ", " "]) + " " * draw.randrange(50) + key
+            placed.append((kind, len(text), len(text := text + value), text.count("\n\n")))
+        findings = []
+        for kind, start, end, scope in placed:
+            partners = [other for other in placed if other[0] in needs[kind] and other[3] == scope]
+            gap, nearest = min([(max(at - end, start - to), at) for _, at, to, _ in partners], default=(99, None))
+            if gap <= 40 or not needs[kind]:
+                findings.append((kind, start, end, nearest))
+        texts.append(text)
+        expected.append(findings)
+    assert tuples(find_secrets(table(DOCS, list(enumerate(texts))), reach=40)) == list(enumerate(expected))

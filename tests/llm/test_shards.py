@@ -8,10 +8,13 @@ from hypothesis import settings
 from hypothesis import strategies as st
 
 from panelcast.llm import jobs
+from panelcast.llm.cross_entropy import cross_entropy_difference
+from panelcast.llm.jaccard_join import jaccard_join
 from panelcast.llm.partitioning import GROUPS_PER_TASK
 from panelcast.llm.shards import MAX_FAN_OUT, Census, Shards, _pack, _unpack
+from panelcast.llm.substring_dedup import remove_repeated_passages
 from panelcast.llm.text import VERBATIM_WORDS, Words
-from tests.llm.corpus import DOCS, prose, split
+from tests.llm.corpus import DOCS, prose, split, tuples
 
 ROWS = [(seed, " ".join(["common", *prose(seed, seed, vocabulary=200)])) for seed in range(60)]
 COUNTS = Counter(word for _, text in ROWS for word in text.split())
@@ -106,3 +109,23 @@ def test_tables_with_nothing_but_ids_give_a_row_each(spark, table, monkeypatch,
     rows = [(1, None, None), (2, None, None)]
     monkeypatch.setattr(jobs, "read_table", lambda spark, folder, name: table(schemas[name], rows))
     assert sorted(row[0] for row in job(spark, "unused").collect()) == [1, 2]
+
+
+def test_a_row_that_is_repeated_many_shards_over_overfills_none(table):
+    shards = Shards.of(table(DOCS, ROWS + [ROWS[-1]] * 3000), shard_bytes=50_000)
+    sizes = shards.rows.groupBy("shard").agg({"*": "count"}).collect()
+    assert (len(sizes), sum(size for _, size in sizes)) == (shards.count, len(ROWS) + 3000)
+    assert shards.count > 15 and max(size for _, size in sizes) < 2 * 3000 / shards.count
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        jaccard_join,
+        remove_repeated_passages,
+        lambda docs, **sizes: cross_entropy_difference(docs, docs.where("doc_id >= 50"), **sizes),
+    ],
+)
+def test_spreading_a_repeated_row_changes_no_result(table, operator):
+    docs = table(DOCS, [*ROWS, (-1, f"{ROWS[-1][1]} more"), *[ROWS[-1]] * 200])
+    assert tuples(operator(docs, shard_bytes=20_000)) == tuples(operator(docs))
