@@ -21,8 +21,8 @@ LEVELS_PER_SWEEP = 4
 class Forest:
     """The nodes of trees with these ``sizes``, each tree level by level and from left to right.
 
-    That order needs no links: a tree's k-th split, counted from 0, leads to its nodes 2k + 1 and 2k + 2. A row goes left
-    if the split's feature is at most its value. The value of a ``LEAF`` is what the tree adds to the prediction.
+    That order needs no links: a tree's k-th split, counted from 0, leads to its nodes 2k + 1 and 2k + 2. A row goes
+    left if the split's feature is at most its value. The value of a ``LEAF`` is what the tree adds to the prediction.
     """
 
     sizes: np.ndarray

@@ -64,8 +64,8 @@ def _examine(rows: DataFrame, search: SplitSearch, splits: Sequence[Node], nodes
         finding = slot, node.totals, node.cell, node.gain, node.children[0].totals if node.children else None
         return pa.table([[value] for value in finding], schema=fields)
 
-    partial_sums = rows.mapInArrow(partial(_histograms, search, router(cells, splits, nodes), len(nodes), lines), schema)
-    sums = partial_sums.repartition("slot").groupBy("slot", "cell").agg(*(F.sum(name).alias(name) for name in lines))
+    per_task = rows.mapInArrow(partial(_histograms, search, router(cells, splits, nodes), len(nodes), lines), schema)
+    sums = per_task.groupBy("slot", "cell").agg(*(F.sum(name).alias(name) for name in lines))
     for finding in sums.groupBy("slot").applyInArrow(choose, _FINDING_SCHEMA).collect():
         nodes[finding.slot].totals = finding.totals
         if finding.left_totals:

@@ -59,8 +59,8 @@ class Region:
         return grown
 
     def _divide(self, rows_of: dict[int, np.ndarray], node: Node) -> None:
-        rows = rows_of.pop(node.number)
-        goes_left = self._by_feature[self._cells.features.item(node.cell)].take(rows) <= self._cells.bins.item(node.cell)
+        rows, feature = rows_of.pop(node.number), self._cells.features.item(node.cell)
+        goes_left = self._by_feature[feature].take(rows) <= self._cells.bins.item(node.cell)
         rows_of[2 * node.number], rows_of[2 * node.number + 1] = rows.compress(goes_left), rows.compress(~goes_left)
 
     def _sums(self, rows: np.ndarray, weighted_residuals: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Applying a forest to the rows of a DataFrame."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ class SharedForest:
         """
         rows, curve = rows.select(inputs, residual, weight).toDF("inputs", "residual", "weight"), []
         for part in self._parts:
-            sums = rows.mapInArrow(_errors_by_tree(part), "tree bigint, error double, weight double")
+            sums = rows.mapInArrow(partial(_errors_by_tree, part), "tree bigint, error double, weight double")
             means = sums.groupBy("tree").agg(comparable(F.sum("error") / F.sum("weight")))
             curve += [error for _, error in sorted(means.collect())]
             if part is not self._parts[-1]:
@@ -58,17 +59,14 @@ def _summed(part: Broadcast, inputs: Column | str) -> Column:
     return batch_function(predict, "double")(inputs)
 
 
-def _errors_by_tree(part: Broadcast):
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forest = Forest(*part.value)
-        errors, total_weight = np.zeros(len(forest)), np.zeros(len(forest))
-        for batch in filter(len, batches):
-            residuals, weights = (batch[name].to_numpy().astype(float) for name in ("residual", "weight"))
-            for tree, values in enumerate(forest.leaf_values(input_matrix(batch["inputs"]))):
-                residuals -= values
-                errors[tree] += (np.abs(residuals) * weights).sum()
-            total_weight += weights.sum()
-        if total_weight.any():
-            yield pa.record_batch([np.arange(len(forest)), errors, total_weight], ["tree", "error", "weight"])
-
-    return measure
+def _errors_by_tree(part: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forest = Forest(*part.value)
+    errors, total_weight = np.zeros(len(forest)), np.zeros(len(forest))
+    for batch in filter(len, batches):
+        residuals, weights = (batch[name].to_numpy().astype(float) for name in ("residual", "weight"))
+        for tree, values in enumerate(forest.leaf_values(input_matrix(batch["inputs"]))):
+            residuals -= values
+            errors[tree] += (np.abs(residuals) * weights).sum()
+        total_weight += weights.sum()
+    if total_weight.any():
+        yield pa.record_batch([np.arange(len(forest)), errors, total_weight], ["tree", "error", "weight"])

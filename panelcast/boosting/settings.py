@@ -20,8 +20,8 @@ class BoostedTrees:
     A feature with up to ``max_bins`` values can be split at each of them, and one with more at that many of its exact
     quantiles. For ids, the limit is ``max_id_bins``; beyond it, neighbouring ids share a bin.
 
-    The trees of a stage share a trunk: a few top splits that part the rows into ``min_regions`` or more. With 1 there is
-    no trunk, and every tree chooses all its splits anew at the price of a Spark job per level.
+    The trees of a stage share a trunk: a few top splits that part the rows into ``min_regions`` or more. With 1 there
+    is no trunk, and every tree chooses all its splits anew at the price of a Spark job per level.
     """
 
     max_trees: int

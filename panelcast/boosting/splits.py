@@ -65,8 +65,9 @@ class Cells:
 class SplitSearch:
     """The rules of one tree. Its rows and columns follow from the seed and its number, so any task draws the same.
 
-    The features that are already ``in_use`` count among its columns, and nodes in ``settled`` keep the cell given there.
-    Only nodes of more than ``small_enough`` rows are split, and each side gets at least the share ``min_share`` of them.
+    The features that are already ``in_use`` count among its columns, and nodes in ``settled`` keep the cell given
+    there. Only nodes of more than ``small_enough`` rows are split, and each side gets at least the share ``min_share``
+    of them.
     """
 
     cells: Cells

@@ -6,7 +6,7 @@ tasks, one job grows the crowns of many trees; beyond that size the same crowns
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -33,7 +33,7 @@ MAX_REGION_ROWS = 2_000_000
 MAX_NODES_PER_STEP = 1_000_000
 
 _NODE_SCHEMA = "tree int, region int, number int, cell int, value double, has_gain boolean"
-_NODE = np.dtype([("tree", "i4"), ("region", "i4"), ("number", "i4"), ("cell", "i4"), ("value", "f8"), ("has_gain", "?")])
+_NODE = np.dtype([*((name, "i4") for name in ("tree", "region", "number", "cell")), ("value", "f8"), ("has_gain", "?")])
 
 
 def stage_end(n_trees: int) -> int:
@@ -56,13 +56,11 @@ class Stage:
     max_region_rows: int
 
     @classmethod
-    def begin(
-        cls, rows: DataFrame, n_rows: int, search: SplitSearch, unit: float, max_region_rows: int = MAX_REGION_ROWS
-    ) -> "Stage":
+    def begin(cls, rows: DataFrame, n_rows: int, search: SplitSearch, unit: float, max_region_rows: int) -> "Stage":
         """Choose the trunk among the columns of the stage's first tree, whose rules are ``search``."""
         settings = search.settings
-        on_all_rows = replace(settings, row_fraction=1)
-        even = replace(search, settings=on_all_rows, small_enough=n_rows * settings.region_share, min_share=TRUNK_BALANCE)
+        on_all_rows, region_rows = replace(settings, row_fraction=1), n_rows * settings.region_share
+        even = replace(search, settings=on_all_rows, small_enough=region_rows, min_share=TRUNK_BALANCE)
         trunk = Subtree([], [Node(1, (0, n_rows))])
         if even.may_split(trunk.leaves[0]):
             (trunk,) = grow_by_levels(rows, even, [], {1: settings.leaf_budget})
@@ -113,7 +111,8 @@ class Stage:
         crowns = leaves["tree"] - trees.start, leaves["region"]
         np.add.at(budgets, crowns, 1)
         np.maximum.at(has_gain, crowns, leaves["has_gain"])
-        leftover, takers = (self.settings.leaf_budget - budgets.sum(axis=1)) * has_gain.max(axis=1), has_gain.argmax(axis=1)
+        leftover = (self.settings.leaf_budget - budgets.sum(axis=1)) * has_gain.max(axis=1)
+        takers = has_gain.argmax(axis=1)
         budgets[np.arange(len(trees)), takers] += leftover
         return budgets, np.unique(takers[leftover > 0])
 
@@ -149,7 +148,7 @@ class Stage:
 
     def _searches(self, trees: range, settled: np.ndarray) -> Iterator[SplitSearch]:
         in_use = [self.cells.features[node.cell] for node in self.trunk]
-        kept: Mapping[int, dict[int, int]] = defaultdict(dict)
+        kept = defaultdict(dict)
         for tree, number, cell in settled[["tree", "number", "cell"]].tolist():
             kept[tree][number] = cell
         return (SplitSearch(self.cells, self.settings, tree, in_use, kept[tree]) for tree in trees)

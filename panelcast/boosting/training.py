@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.boosting.forest import Forest
@@ -51,22 +51,22 @@ class Booster:
     max_region_rows: int = MAX_REGION_ROWS
 
     def run(self, examples: DataFrame) -> Boosted:
-        settings, is_training = self.settings, ~F.col("is_validation")
+        is_training = ~F.col("is_validation")
         with ExitStack() as tables:
             training = tables.enter_context(closing(WorkingTable(examples)))
             n_rows, unit = _count_and_unit(training.rows.where(is_training))
             rows = training.rows.withColumn("residual", F.rint(F.col("residual") / unit) * unit)
-            state = self.state and self.state / trial_key(fingerprint(rows), settings)
+            state = self.state and self.state / trial_key(fingerprint(rows), self.settings)
             held_out = rows.where(~is_training)
             validation = None if held_out.isEmpty() else tables.enter_context(closing(WorkingTable(held_out)))
             ticket = F.xxhash64("bins", "residual").alias("ticket")
             training.replace(rows.where(is_training).select("bins", "residual", "weight", ticket))
 
-            progress = _Progress(training, validation, settings.up_to(self.stop_after))
+            progress = _Progress(training, validation, self.settings.up_to(self.stop_after))
             if state and len(saved := Forest.load(state)[: progress.limit]):
                 progress.add(saved)
             while not progress.has_ended:
-                first = SplitSearch(self.cells, settings, progress.n_trees)
+                first = SplitSearch(self.cells, self.settings, progress.n_trees)
                 stage = Stage.begin(training.rows, n_rows, first, unit, self.max_region_rows)
                 while not progress.has_ended and (start := progress.n_trees) < stage_end(first.tree):
                     end = min(stage_end(start), start + stage.trees_per_step, progress.next_check)
@@ -100,37 +100,49 @@ class _Progress:
         self._parts.append(trees)
         with closing(SharedForest(self._training.rows.sparkSession, trees)) as shared:
             if self._validation:
-                for error in shared.error_curve(self._validation.rows, "bins", F.col("residual"), F.col("weight")):
-                    if not self.has_ended:
-                        self._curve.append(error)
-                        self._note(len(self._curve), error)
+                self._follow_validation(shared)
             else:
-                self.n_trees += len(trees)
-            if self.n_trees >= self.limit or (self._validation and self.has_ended):
-                return
-            for table in filter(None, (self._training, self._validation)):
-                table.replace(shared.add_to(table.rows, "residual", "bins", sign=-1))
-        if not self._validation:
-            # The last digits of this sum depend on its order, and must not pass for progress.
-            self._note(self.n_trees, float(np.float32(self._training.rows.agg(_squared_error()).first()[0])))
+                self._follow_training(shared, len(trees))
+        log.info("%d trees; the lowest error, %.7g, came after %d", self.n_trees, self._best_error, self._best_size)
 
     def result(self) -> Boosted:
         return Boosted(Forest.joined(self._parts)[: self.n_trees], self._curve)
 
-    def _note(self, n_trees: int, error: float) -> None:
-        self.n_trees = n_trees
-        log.debug("Error after %d trees: %s", n_trees, error)
+    def _follow_validation(self, trees: SharedForest) -> None:
+        for error in trees.error_curve(self._validation.rows, "bins", F.col("residual"), F.col("weight")):
+            self._curve.append(error)
+            self.n_trees += 1
+            self._note(error)
+            if self.has_ended:
+                return
+        _subtract(self._training, trees)
+        _subtract(self._validation, trees)
+
+    def _follow_training(self, trees: SharedForest, n_added: int) -> None:
+        self.n_trees += n_added
+        if self.n_trees < self.limit:
+            _subtract(self._training, trees)
+            # The last digits of this sum depend on its order, and must not pass for progress.
+            self._note(float(np.float32(self._training.rows.agg(_squared_error()).first()[0])))
+
+    def _note(self, error: float) -> None:
         if error < self._best_error:
-            self._best_size, self._best_error = n_trees, error
+            self._best_size, self._best_error = self.n_trees, error
+
+
+def _subtract(table: WorkingTable, trees: SharedForest) -> None:
+    table.replace(trees.add_to(table.rows, "residual", "bins", sign=-1))
 
 
-def _squared_error():
+def _squared_error() -> Column:
     return F.sum(F.col("weight") * F.col("residual") * F.col("residual"))
 
 
 def _count_and_unit(rows: DataFrame) -> tuple[int, float]:
     """No sum of weighted residuals exceeds the root of total weight times squared error, which boosting lowers."""
-    n_rows, least_weight, weight, error = rows.agg(F.count("*"), F.min("weight"), F.sum("weight"), _squared_error()).first()
-    if least_weight <= 0 or not math.isfinite(error):
+    is_usable = (F.col("weight") > 0) & (F.abs("residual") < math.inf)
+    totals = F.count("*"), F.count_if(is_usable), F.sqrt(F.sum("weight") * _squared_error())
+    n_rows, n_usable, greatest_sum = rows.agg(*totals).first()
+    if n_usable < n_rows:
         raise ValueError("Trees need finite labels and positive weights.")
-    return n_rows, math.ldexp(1, math.frexp(math.sqrt(weight * error))[1] - SUM_BITS)
+    return n_rows, math.ldexp(1, math.frexp(greatest_sum)[1] - SUM_BITS)

@@ -32,8 +32,8 @@ MaskedPredictor = Callable[[np.ndarray, np.ndarray], np.ndarray]
 class PretrainedModel:
     """Any model that maps standardised contexts, padded on the left with zeros, to standardised steps.
 
-    ``load`` returns the function that predicts, at most ``batch_size`` series a call. It runs once in each Python worker,
-    which keeps that function for all its later tasks.
+    ``load`` returns the function that predicts, at most ``batch_size`` series a call. It runs once in each Python
+    worker, which keeps that function for all its later tasks.
     """
 
     name: str
@@ -71,8 +71,8 @@ class PretrainedModel:
     ) -> "PretrainedModel":
         """An ONNX model that reads the contexts and perhaps a ``mask``; its first output is the point forecast.
 
-        ``write`` puts it in shared storage, under a name that no other model has. Each executor fetches that file to its
-        disk once, so the model passes through no task and no broadcast. The executors need ``onnxruntime``.
+        ``write`` puts it in shared storage, under a name that no other model has. Each executor fetches that file to
+        its disk once, so the model passes through no task and no broadcast. The executors need ``onnxruntime``.
         """
         folder, file_name = Folder(spark, f"{shared_folder(spark)}/pretrained"), f"{uuid.uuid4().hex}.onnx"
         write(folder, file_name)

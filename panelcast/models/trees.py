@@ -16,12 +16,7 @@ from panelcast.boosting.settings import BoostedTrees
 from panelcast.columns import NUMERIC_FEATURES, SERIES, SERIES_WEEK
 from panelcast.functions.forecasts import blended, floored
 from panelcast.functions.metrics import holiday_weight
-from panelcast.operators.preparation import (
-    FEATURE_VALUES,
-    FeatureStatistics,
-    fit_preparation,
-    preparation_stages,
-)
+from panelcast.operators.preparation import FEATURE_VALUES, FeatureStatistics, fit_preparation, preparation_stages
 from panelcast.session import cached, concurrently
 from panelcast.sources.folders import Folder
 

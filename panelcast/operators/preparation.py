@@ -76,7 +76,7 @@ class MedianScalerModel(StoredStage, Model, HasOutputCol):
 
 
 class CategoryEncoder(StoredStage, Estimator, HasInputCol, HasOutputCol):
-    """Learns one indicator for each value of a text column, in code point order. Null counts as the text ``missing``."""
+    """Learns one indicator for each value of a text column, in code point order. Null counts as ``missing``."""
 
     def _fit(self, dataset: DataFrame) -> "CategoryEncoderModel":
         column = self.getInputCol()

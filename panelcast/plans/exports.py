@@ -30,7 +30,8 @@ def csv_folder_submission(
     counts. There is a row per accepted line of test.csv, under its ``export`` and ``line_no``.
 
     All exports are handled together, however many and however large. The output gets their ``submission`` with a
-    subfolder each, the ``submission_report`` of their rows and faulty predictions, and rejected lines in ``quarantine``.
+    subfolder each, the ``submission_report`` of their rows and faulty predictions, and rejected lines in
+    ``quarantine``.
     """
     model, workspace = StoredBlend.latest(Tables(spark, registry).registry, model_name), Workspace(spark, output)
     found = csv_files.read_lines(spark, source).withColumn("export", csv_files.subfolder(spark, source))
@@ -57,7 +58,7 @@ def csv_folder_submission(
 
 
 def _within_export(rows: DataFrame) -> DataFrame:
-    """Make the export part of the store. Every join and window has the store in its key, so none can mix two exports."""
+    """Make the export part of the store. Every join and window has the store in its key, so none mixes exports."""
     return rows.withColumn("store", F.struct("export", "store"))
 
 

@@ -15,6 +15,7 @@ from panelcast.sources.folders import Folder
 
 LAYOUT_FILE = "_buckets.json"
 BUCKET_BYTES = 128 << 20
+LIMITING_SETTINGS = ["spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"]
 
 
 def write_bucketed(rows: DataFrame, folder: Folder, bucket_by: list[str], sort_by: list[str]) -> None:
@@ -23,8 +24,8 @@ def write_bucketed(rows: DataFrame, folder: Folder, bucket_by: list[str], sort_b
     The shuffle partitions cap that number, which also serves rows whose size Spark cannot estimate.
     """
     spark = rows.sparkSession
-    limits = (int(spark.conf.get(f"spark.sql.{name}")) for name in ("shuffle.partitions", "sources.bucketing.maxBuckets"))
-    n_buckets = min(max(math.ceil(estimated_bytes(rows) / BUCKET_BYTES), spark.sparkContext.defaultParallelism), *limits)
+    n_wanted = max(math.ceil(estimated_bytes(rows) / BUCKET_BYTES), spark.sparkContext.defaultParallelism)
+    n_buckets = min(n_wanted, *(int(spark.conf.get(name)) for name in LIMITING_SETTINGS))
     # A task gets whole buckets, and so writes few files, except that adaptive execution splits an overfull one.
     dealt = rows.withColumn("bucket_no", F.pmod(F.hash(*bucket_by), F.lit(n_buckets))).hint("rebalance", "bucket_no")
     writer = dealt.drop("bucket_no").write.bucketBy(n_buckets, bucket_by).sortBy(sort_by)

@@ -103,9 +103,9 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = EXACT_NAMES) ->
 def subfolder(spark: SparkSession, folder: str) -> Column:
     """For the lines read under a folder, the path from there to the folder of their file; a point if they are one."""
     depth, parts = len(re.split("/+", Folder(spark, folder).uri)), F.split("file_name", "/+")
+    between = F.array_join(F.slice(parts, depth + 1, F.size(parts) - depth - 1), "/")
     # File names are URIs, in which a plus sign stands for itself.
-    escaped = F.replace(F.array_join(F.slice(parts, depth + 1, F.size(parts) - depth - 1), "/"), F.lit("+"), F.lit("%2B"))
-    return F.coalesce(F.nullif(F.url_decode(escaped), F.lit("")), F.lit("."))
+    return F.when(between == "", ".").otherwise(F.url_decode(F.replace(between, F.lit("+"), F.lit("%2B"))))
 
 
 def is_skipped() -> Column:

@@ -13,7 +13,7 @@ from panelcast.boosting.estimator import BoostedTreeModel, BoostedTreeRegressor
 from panelcast.boosting.forest import LEAF, Forest
 from panelcast.boosting.scoring import SharedForest
 from panelcast.boosting.settings import BoostedTrees
-from panelcast.boosting.stages import Stage, stage_end
+from panelcast.boosting.stages import Stage
 from panelcast.sources.folders import Folder
 
 EXAMPLES = "row_no int, features array<double>, label double, weight int"
@@ -65,7 +65,8 @@ def assert_leaves_are_shrunk_means(model: BoostedTreeModel, x: np.ndarray, y: np
     for reached, added in zip(numbered.leaf_values(x), forest.leaf_values(x), strict=True):
         _, leaves, sizes = np.unique(reached, return_inverse=True, return_counts=True)
         assert sizes.min() >= settings.min_rows_per_leaf
-        assert added == pytest.approx(settings.learning_rate * (np.bincount(leaves, residuals) / sizes)[leaves], abs=1e-7)
+        means = np.bincount(leaves, residuals) / sizes
+        assert added == pytest.approx(settings.learning_rate * means[leaves], abs=1e-7)
         residuals -= added
 
 
@@ -99,8 +100,8 @@ def test_regions_in_tasks_and_jobs_per_level_grow_the_same_trees_from_any_partit
 
 @pytest.mark.parametrize("n_leaves", [31, 127])
 def test_every_tree_has_exactly_its_leaves_and_each_is_a_shrunk_mean(frame, n_leaves):
-    x, y, weights = made_up(4000)
-    model = BoostedTreeRegressor(BoostedTrees(30, 0.05, max_leaves=n_leaves, min_rows_per_leaf=5)).fit(frame(x, y, weights))
+    settings, (x, y, weights) = BoostedTrees(30, 0.05, max_leaves=n_leaves, min_rows_per_leaf=5), made_up(4000)
+    model = BoostedTreeRegressor(settings).fit(frame(x, y, weights))
     assert model.forest.n_leaves.tolist() == [n_leaves] * 30
     assert model.getBaseValue() == pytest.approx(y.mean())
     assert_leaves_are_shrunk_means(model, x, y)
@@ -195,7 +196,7 @@ def test_a_model_and_its_estimator_survive_saving(spark, frame, output):
 
 
 def chain_of_splits(n_trees: int, depth: int) -> tuple[np.ndarray, ...]:
-    """Shuffled nodes of trees that keep splitting on their right, so that value k reaches a leaf worth k times the tree."""
+    """Shuffled nodes of trees that keep splitting on their right. In tree t, value k reaches a leaf worth k * t."""
     nodes = [(tree, 2 ** (depth + 1) - 1, LEAF, depth * tree) for tree in range(n_trees)]
     for tree, level in np.ndindex(n_trees, depth):
         nodes += [(tree, 2 ** (level + 1) - 1, 0, level), (tree, 2 ** (level + 2) - 2, LEAF, level * tree)]

@@ -92,8 +92,8 @@ def test_the_audit_takes_no_job_beside_the_writes(spark, table, workspace):
     for rows in [], [(1, "1_1_2012-11-02", 5)]:
         frame = table("request_id bigint, row_id string, weekly_sales double", rows)
         n_audited = count_jobs(f"audited {rows}", lambda: deliver_predictions(workspace, "job", frame))
-        assert n_audited == count_jobs(f"plain {rows}", lambda: export_submission(workspace, workspace.write("p", frame)))
-        assert recorded(workspace)["submission_audit"]["n_rows"] == len(rows)
+        n_plain = count_jobs(f"plain {rows}", lambda: export_submission(workspace, workspace.write("copy", frame)))
+        assert (n_audited, recorded(workspace)["submission_audit"]["n_rows"]) == (n_plain, len(rows))
 
 
 def test_an_onnx_file_can_serve_as_the_pretrained_model(spark, two_series, tmp_path):

@@ -162,7 +162,7 @@ def test_adaptive_execution_can_split_the_weeks_of_a_hot_store(configure, table,
 
 def test_features_from_a_snapshot_need_no_exchange_by_series_or_store(spark, configure, awkward, tmp_path):
     def exchanges(frame) -> set[str]:
-        return {re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_of(frame))}
+        return set(re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", plan_of(frame))))
 
     configure(LARGE_TABLES)
     plain = Tables(spark, awkward)

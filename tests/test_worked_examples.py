@@ -266,7 +266,7 @@ def test_sizes_are_filled_and_scaled_by_training_rows_alone(run):
 def test_sales_and_contexts_are_scaled_by_the_training_median_and_quartiles(run):
     # Of 1, 2, 3 and 10 the median is 2.5 and the quartiles are 1.75 and 4.75.
     sales = series_rows(1, 1, -4, [1, 2, 3, 10, 32.5]) + [sale(1, 1, -4, 1), sale(2, 1, 0, 5.5), sale(3, 1, -1, None)]
-    _, _, center, spread, scaled, restored = zip(*(row[1:] for row in run(panels.robust_scale_target, sales_history=sales)))
+    *_, center, spread, scaled, restored = zip(*run(panels.robust_scale_target, sales_history=sales))
     assert (set(center), set(spread)) == ({2.5}, {3})
     assert scaled == pytest.approx([-1 / 2, -1 / 6, 1 / 6, 2.5, 10, 1])
     assert restored == pytest.approx([1, 2, 3, 10, 32.5, 5.5])
@@ -289,8 +289,8 @@ def test_a_forecast_is_floored_and_then_capped_even_by_a_negative_cap(run):
     sales = [sale(1, 1, -1, 5), sale(1, 2, -1, -3), sale(1, 3, -3, -3), sale(1, 3, -1, -4), sale(1, 4, 0, 1)]
     predicted = [(1, -1), (1, 7), (1, 11), (1, NAN), (2, 1), (3, 1), (4, 99)]
     forecasts = [(1, dept, friday(week), "alpha", yhat) for week, (dept, yhat) in enumerate(predicted)] * 2
-    rows = run(deliveries.clip_forecasts, "week_date", "cap", "clipped", sales_history=sales, outside_forecasts=forecasts)
-    assert [row[1:] for row in rows] == [(10, 0), (10, 7), (10, 10), (10, None), (-6, -6), (0, 0), (None, 99)]
+    rows = run(deliveries.clip_forecasts, sales_history=sales, outside_forecasts=forecasts)
+    assert [row[4:] for row in rows] == [(10, 0), (10, 7), (10, 10), (10, None), (-6, -6), (0, 0), (None, 99)]
 
 
 def test_a_blend_floors_its_members_and_needs_them_all(run):
@@ -306,5 +306,6 @@ def test_the_smallest_of_equally_good_blend_weights_wins(run):
     sales = [sale(1, 1, 0, 25), sale(1, 2, 0, 50), sale(1, 3, 0, 1000)]
     forecasts = [(1, dept, friday(0), name, yhat) for dept in (1, 2) for name, yhat in (("alpha", 100), ("beta", -9))]
     rows = run(evaluation.blend_weight_search, sales_history=sales, outside_forecasts=forecasts)
-    assert [row[3] for row in rows] == pytest.approx([(abs(5 * step - 25) + abs(5 * step - 50)) / 2 for step in range(21)])
+    errors = [(abs(5 * step - 25) + abs(5 * step - 50)) / 2 for step in range(21)]
+    assert [row[3] for row in rows] == pytest.approx(errors)
     assert [row[:3] for row in rows if row[4]] == [(5, 0.25, 2)]
