@@ -27,11 +27,14 @@ URL_SHAPES = [
     "https://www.home.example/fr/%1$s-%2$d.html",
 ]
 NUMBERS = [7, 24, 365, 1980]
+# Most names say nothing about a site. So many meaningless ones are allowed, to make that the verdict on the unknown.
+N_NEUTRAL_NAMES = 128
 
 
 def starter_labels(spark: SparkSession) -> DataFrame:
     """Rows of ``url`` and ``blocked``: every topic in every shape."""
-    topics = spark.range(1).select(F.explode(F.lit(BLOCKED_TOPICS + ALLOWED_TOPICS)).alias("topic"))
+    neutral = spark.range(N_NEUTRAL_NAMES).select(F.lower(F.conv(F.crc32(F.col("id").cast("string")), 10, 36)))
+    topics = spark.range(1).select(F.explode(F.lit(BLOCKED_TOPICS + ALLOWED_TOPICS)).alias("topic")).union(neutral)
     shaped = topics.withColumn("shape", F.explode(F.lit(URL_SHAPES))).withColumn("number", F.explode(F.lit(NUMBERS)))
     url = F.printf("shape", "topic", "number")
     return shaped.select(url.alias("url"), F.col("topic").isin(BLOCKED_TOPICS).alias("blocked"))
