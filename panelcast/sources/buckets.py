@@ -34,7 +34,7 @@ def write_bucketed(rows: DataFrame, folder: Folder, bucket_by: list[str], sort_b
 
 
 def is_bucketed(folder: Folder) -> bool:
-    return folder.has(LAYOUT_FILE)
+    return folder.is_folder() and folder.has(LAYOUT_FILE)
 
 
 def read_bucketed(folder: Folder, schema: str) -> DataFrame:

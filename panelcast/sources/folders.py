@@ -45,6 +45,9 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(folder)]
 
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._hadoop_path(self.path))
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self.path, name))
 
