@@ -68,7 +68,11 @@ def test_the_job_on_the_given_documents(spark, chain, given):
             given("documents", "doc_id", "text"), given("benchmark", "item_id", "text")
         )
     ]
-    assert tuples(jobs.contamination_report(spark, chain)) == sorted(expected)
+    report, texts = tuples(jobs.contamination_report(spark, chain)), dict(given("documents", "doc_id", "text"))
+    assert [row[:-1] for row in report] == sorted(expected)
+    for doc_id, _, n_hit, *_, spans in report:
+        hits = [texts[doc_id][int(start) : int(end)] for start, end in re.findall(r"(\d+):(\d+)", spans)]
+        assert len(re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+", " ".join(hits))) == n_hit
 
 
 def test_questions_and_answers_map_back_to_the_original_text(table):
