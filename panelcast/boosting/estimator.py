@@ -12,7 +12,7 @@ from pyspark.ml.param.shared import (
     HasValidationIndicatorCol,
     HasWeightCol,
 )
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ from panelcast.boosting.settings import BoostedTrees
 from panelcast.boosting.splits import Cells
 from panelcast.boosting.stages import MAX_REGION_ROWS
 from panelcast.boosting.training import Booster
-from panelcast.operators.preparation import StoredStage
+from panelcast.operators.preparation import StageWriter, StoredStage
 from panelcast.sources.folders import Folder
 
 
@@ -101,7 +101,7 @@ class BoostedTreeModel(StoredStage, Model, _TreeParams):
         trees = SharedForest(dataset.sparkSession, self.forest)
         return trees.add_to(started, self.getPredictionCol(), self.getFeaturesCol())
 
-    def write(self) -> DefaultParamsWriter:
+    def write(self) -> StageWriter:
         return _ModelWriter(self)
 
     @classmethod
@@ -109,10 +109,10 @@ class BoostedTreeModel(StoredStage, Model, _TreeParams):
         return _ModelReader(cls)
 
 
-class _ModelWriter(DefaultParamsWriter):
+class _ModelWriter(StageWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
-        self.instance.forest.save(Folder(self.sparkSession, path) / "trees")
+        self.stage.forest.save(Folder(self.sparkSession, path) / "trees")
 
 
 class _ModelReader(DefaultParamsReader):

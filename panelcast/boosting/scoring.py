@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from panelcast.boosting.bins import input_matrix
 from panelcast.boosting.forest import Forest
 from panelcast.functions.metrics import comparable
-from panelcast.models.batches import batch_function
 from panelcast.session import checkpointed
 
 # At ten bytes a node, a task holds about 50 MB of a forest.
@@ -56,7 +55,8 @@ def _summed(part: Broadcast, inputs: Column | str) -> Column:
     def predict(rows: pa.Array) -> pa.Array:
         return pa.array(Forest(*part.value).predict(input_matrix(rows)))
 
-    return batch_function(predict, "double")(inputs)
+    # Being deterministic, the functions of several forests on the same inputs share one trip through Python.
+    return F.arrow_udf(predict, "double")(inputs)
 
 
 def _errors_by_tree(part: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

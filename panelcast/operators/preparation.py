@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasOutputCol
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReadable, MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,18 +15,41 @@ from panelcast.columns import NUMERIC_FEATURES
 from panelcast.functions.keys import MISSING_TYPE
 from panelcast.operators.quantiles import Distribution, distributions
 from panelcast.session import cached
+from panelcast.sources.folders import Folder
 
 MAX_CATEGORIES = 10_000
 FEATURE_VALUES = "feature_values"
 
 
-class StoredStage(DefaultParamsReadable, DefaultParamsWritable):
+class StageWriter(MLWriter):
+    """Saves a stage's params where MLlib's reader looks for them. Its own writer spends a Spark job on that line."""
+
+    def __init__(self, stage: Params):
+        super().__init__()
+        self.stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        stage = self.stage
+        metadata = {
+            "class": f"{stage.__module__}.{type(stage).__name__}",
+            "sparkVersion": self.sparkSession.version,
+            "uid": stage.uid,
+            "paramMap": {param.name: stage.getOrDefault(param) for param in stage.params if stage.isSet(param)},
+            "defaultParamMap": {},
+        }
+        (Folder(self.sparkSession, path) / "metadata").write_json("part-00000", metadata)
+
+
+class StoredStage(DefaultParamsReadable, MLWritable):
     """A pipeline stage that takes its params as keywords, and is saved and loaded with them."""
 
     def __init__(self, **params: Any):
         super().__init__()
         self._set(**{name: value for name, value in params.items() if value is not None})
 
+    def write(self) -> StageWriter:
+        return StageWriter(self)
+
 
 @dataclass(frozen=True)
 class FeatureStatistics:
