@@ -2,14 +2,22 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import COVARIATES, ECONOMIC_INDICES, MARKDOWNS, STORE_WEEK
 from panelcast.functions.dates import is_before
-from panelcast.operators.history import dept_block, observation_arrays, observations
-from panelcast.operators.joins import join_store_weeks, lookup
+from panelcast.operators.history import (
+    WEEKS_PER_BITMAP,
+    dept_block,
+    observation_arrays,
+    observations_per_store_week,
+    stretch_origin,
+    stretch_place,
+)
+from panelcast.operators.joins import fits_broadcast, join_store_weeks, lookup
 from panelcast.operators.quantiles import exact_medians
 
 
@@ -31,25 +39,26 @@ def attach_agreeing_covariates(rows: DataFrame, features: DataFrame) -> DataFram
 def observations_with_store_weeks(sales: DataFrame, features: DataFrame, stores: DataFrame | None = None) -> DataFrame:
     """Every observation beside the record of its store, from which ``covariates_of`` picks any week.
 
-    The sales are shuffled twice and no more: by series, which folds their copies into the array ``weeks``, and as such
-    arrays by store and ``dept_block``. A store's record is copied to each of its blocks, so no key is hot. A row is the
-    element number ``place`` of its ``weeks``.
+    The sales are shuffled by series, which folds their copies into the array ``weeks``; a row is its element number
+    ``place``. While covariates and stores fit a broadcast, that is all. Beyond it, the arrays are shuffled once more,
+    by store and ``dept_block``, and a store's record is copied to each of its blocks, so no key is hot.
     """
-    week = F.struct("week_date", "is_holiday", *COVARIATES)
-    records = features.groupBy("store").agg(F.collect_set(week).alias("store_weeks"))
-    blocks = sales.select("store", dept_block()).distinct()
-    if stores is not None:
-        blocks = blocks.join(stores, "store", "left")
-    per_block = blocks.join(records.withColumn("store_dates", F.col("store_weeks.week_date")), "store", "left")
     series = observation_arrays(sales).select("*", dept_block())
-    # Spark's size estimates overlook what the arrays hold, so it must not choose to broadcast them.
-    joined = series.join(per_block.hint("merge"), ["store", "dept_block"], "left")
+    per_store = [table for table in (stores, _store_records(features)) if table is not None]
+    if all(fits_broadcast(table) for table in (stores, features) if table is not None):
+        joined = reduce(_join_by_store, map(F.broadcast, per_store), series)
+    else:
+        # Reading two key columns again costs less than reading the shuffled arrays twice.
+        per_block = reduce(_join_by_store, per_store, sales.select("store", dept_block()).distinct())
+        # Spark's size estimates overlook what the arrays hold, so it must not choose to broadcast them.
+        joined = series.join(per_block.hint("merge"), ["store", "dept_block"], "left")
     return joined.select("*", F.posexplode_outer("weeks").alias("place", "week")).select("*", "week.*")
 
 
 def covariates_of(day: Column) -> Column:
     """The covariates and flag of a day in the store's record, or null."""
-    return F.get("store_weeks", F.array_position("store_dates", day).cast("int") - 1)
+    found = F.get("store_weeks", F.get("store_index", _slot(day)))
+    return F.when(found["week_date"] == day, found)
 
 
 def merged_sources(sales: DataFrame, stores: DataFrame, features: DataFrame) -> DataFrame:
@@ -61,8 +70,8 @@ def index_medians(sales: DataFrame, features: DataFrame, before: date | None = N
 
     A store's week counts once per department, so the observations are counted first and only the counts joined.
     """
-    counted = observations(sales if before is None else sales.where(is_before(before)))
-    weeks = counted.groupBy(STORE_WEEK).count().join(features.dropDuplicates(STORE_WEEK), STORE_WEEK)
+    counted = observations_per_store_week(sales if before is None else sales.where(is_before(before)))
+    weeks = counted.join(features.dropDuplicates(STORE_WEEK), STORE_WEEK)
     return exact_medians(weeks, ECONOMIC_INDICES, copies="count")
 
 
@@ -77,3 +86,33 @@ def filled_covariates(rows: DataFrame, medians: Mapping[str, float | None]) -> D
     """
     filled = fill_nulls(rows, {**dict.fromkeys(MARKDOWNS, 0.0), **medians})
     return filled.withColumn("has_markdown", (sum(map(F.col, MARKDOWNS)) > 0).cast("int"))
+
+
+def _join_by_store(rows: DataFrame, per_store: DataFrame) -> DataFrame:
+    return rows.join(per_store, "store", "left")
+
+
+def _store_records(features: DataFrame) -> DataFrame:
+    """Per store, its ``store_weeks`` and an index that leads from a day's slot to the only one that can be that day's.
+
+    Only stretches with covariates get slots, so a stray date far from the others adds just one stretch to the index.
+    """
+    week = F.struct(stretch_origin("week_date").alias("origin"), "week_date", "is_holiday", *COVARIATES)
+
+    def since_previous(slot: Column, at: Column) -> Column:
+        return F.array_repeat(at, slot - F.coalesce(F.get("slots", at - 1), F.lit(-1)))
+
+    return (
+        features.groupBy("store")
+        .agg(F.sort_array(F.collect_set(week)).alias("store_weeks"))
+        .withColumn("store_origins", F.array_distinct("store_weeks.origin"))
+        .withColumn("slots", F.transform("store_weeks.week_date", _slot))
+        .withColumn("store_index", F.flatten(F.transform("slots", since_previous)))
+        .drop("slots")
+    )
+
+
+def _slot(day: Column) -> Column:
+    """A day's week, counted through the stretches in ``store_origins``; negative if its own is not among them."""
+    stretch_no = F.array_position("store_origins", stretch_origin(day)).cast("int") - 1
+    return stretch_no * WEEKS_PER_BITMAP + stretch_place(day)

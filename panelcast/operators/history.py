@@ -50,19 +50,35 @@ def observations_by_series(sales: DataFrame) -> DataFrame:
     return observation_arrays(sales).select(*SERIES, F.inline_outer("weeks"))
 
 
+def stretch_place(day: Column | str) -> Column:
+    """A day's week within its stretch. The calendar is cut into stretches of as many weeks as a bitmap holds."""
+    return F.pmod(F.floor(F.unix_date(day) / 7), F.lit(WEEKS_PER_BITMAP)).cast("int")
+
+
+def stretch_origin(day: Column | str) -> Column:
+    """The first day of a day's stretch that has the same weekday."""
+    return weeks_after(day, -stretch_place(day))
+
+
 def week_bitmaps(sales: DataFrame, *aggregates: Column, **conditions: Column) -> DataFrame:
     """A series' observations folded, on the map side, into a few rows: one per weekday and stretch of weeks.
 
     Bit ``n`` of ``observed`` is set if there is an observation ``n`` weeks after ``origin``. Each of ``conditions``
     names a like bitmap of the observations that meet it. Further ``aggregates`` must be indifferent to copies.
     """
-    place = F.pmod(F.floor(F.unix_date("week_date") / 7), F.lit(WEEKS_PER_BITMAP)).cast("int")
     bitmaps = [
-        F.bit_or(F.when(holds, _bit(place)).otherwise(0)).alias(name)
+        F.bit_or(F.when(holds, _bit(stretch_place("week_date"))).otherwise(0)).alias(name)
         for name, holds in {"observed": F.lit(True), **conditions}.items()
     ]
     recorded = sales.where(F.col("weekly_sales").isNotNull())
-    return recorded.groupBy(*SERIES, weeks_after("week_date", -place).alias("origin")).agg(*bitmaps, *aggregates)
+    return recorded.groupBy(*SERIES, stretch_origin("week_date").alias("origin")).agg(*bitmaps, *aggregates)
+
+
+def observations_per_store_week(sales: DataFrame) -> DataFrame:
+    """The ``count`` of observations for each store and date that has any. Only bitmaps and counts are shuffled."""
+    places = week_bitmaps(sales).withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(WEEKS_PER_BITMAP - 1))))
+    observed = places.where(F.getbit("observed", "place") == 1)
+    return observed.groupBy("store", weeks_after("origin", F.col("place")).alias("week_date")).count()
 
 
 def observed_weeks_from(sales: DataFrame, starts: DataFrame) -> DataFrame:

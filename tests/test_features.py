@@ -1,11 +1,16 @@
 """Tree features and their preparation."""
 
+import random
+from collections import Counter
+from datetime import date
+
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from panelcast.operators import preparation
 from panelcast.operators.enrich import attach_agreeing_covariates, attach_covariates
+from panelcast.operators.history import observations_per_store_week
 from panelcast.operators.preparation import fit_preparation, preparation_stages
 from panelcast.operators.tabular import training_features
 from panelcast.plans import features
@@ -23,6 +28,33 @@ def test_a_disagreeing_holiday_flag_loses_the_covariates_only_in_the_strict_join
     assert attach_covariates(sales, covariates).select("is_holiday", "cpi").collect() == [(True, 200)]
 
 
+def scattered_days(seed: int) -> list[date]:
+    """Most Fridays of six years, some other weekdays, and a few dates far from the rest."""
+    draw = random.Random(seed)
+    days = [friday(week, later) for week in range(-150, 150) for later in range(7)]
+    kept = [day for day in days if draw.random() < (0.8 if day.weekday() == 4 else 0.1)]
+    return [*kept, date(1600, 1, 7), date(1969, 12, 31), date(1970, 1, 1 + seed % 2), date(9999, 12, 31)]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_every_day_finds_its_own_covariates_and_no_neighbours(configure, table, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    known = {(store, day): day.toordinal() + store / 10 for store in (1, 2) for day in scattered_days(store)}
+    weeks = [feature_row(store, day, False, temperature=value) for (store, day), value in known.items()]
+    sold = [(store, day) for store in (1, 2, 3) for day in scattered_days(4)]
+    sales = table("sales_history", [(store, 1, day, 1.0, False) for store, day in sold])
+    rows = training_features(sales, table("stores", []), table("store_features", weeks * 2))
+    found = sorted(rows.select("store", "week_date", "temperature").collect())
+    assert found == [(*key, known.get(key)) for key in sorted(sold)]
+
+
+def test_a_store_week_counts_each_department_with_a_figure_once(table):
+    sold = [(store, dept, day) for store in (1, 2) for dept in range(3) for day in scattered_days(store + dept)]
+    rows = [(*key, 1.0, False) for key in sold] * 2 + [(1, 9, friday(0), None, False)]
+    counts = observations_per_store_week(table("sales_history", rows)).collect()
+    assert {(store, day): n for store, day, n in counts} == Counter((store, day) for store, _, day in sold)
+
+
 def test_a_delta_is_zero_at_the_start_and_beside_a_null(table):
     indices = [feature_row(1, friday(week), cpi=cpi) for week, cpi in enumerate([100, 103, None, 110, 111])]
     sales = table("sales_history", series_rows(1, 1, 0, range(5)))

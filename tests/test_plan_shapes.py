@@ -78,6 +78,14 @@ def test_features_and_panels_shuffle_the_sales_twice(spark, configure, chain):
     assert shuffles_of_sales_figures(covariate_panel(tables.sales, tables.features, {})) == 2
 
 
+def test_covariates_within_the_broadcast_limit_cost_the_sales_no_scan_and_no_shuffle(spark, configure, chain):
+    tables = Tables(spark, chain)
+    rows = training_features(tables.sales, tables.stores, tables.features)
+    assert (plan_of(rows).count("FileScan"), shuffles_of_sales_figures(rows)) == (3, 1)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100"})
+    assert "Broadcast" not in plan_of(training_features(tables.sales, tables.stores, tables.features))
+
+
 def test_a_hot_store_is_spread_over_the_tasks_of_the_whole_feature_build(configure, table, one_store_week):
     configure(LARGE_TABLES)
     sales, weeks = one_store_week.withColumn("weekly_sales", F.lit(1.0)), [feature_row(0, friday(0), temperature=9)]
