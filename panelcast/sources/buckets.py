@@ -10,22 +10,30 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.operators.joins import estimated_bytes
 from panelcast.sources.folders import Folder
 
 LAYOUT_FILE = "_buckets.json"
 BUCKET_BYTES = 128 << 20
-LIMITING_SETTINGS = ["spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"]
 
 
-def write_bucketed(rows: DataFrame, folder: Folder, bucket_by: list[str], sort_by: list[str]) -> None:
-    """Write rows to a new folder, in as many buckets as their size calls for, but at least one for each core.
+def bucket_count(rows: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> int:
+    """One bucket per ``bucket_bytes`` of the tables that the rows come from, but enough to occupy the session's cores.
 
-    The shuffle partitions cap that number, which also serves rows whose size Spark cannot estimate.
+    The tables' sizes are added up, as Spark's estimate for a join would multiply them. If one of them is unknown, the
+    session's shuffle partitions decide.
     """
     spark = rows.sparkSession
-    n_wanted = max(math.ceil(estimated_bytes(rows) / BUCKET_BYTES), spark.sparkContext.defaultParallelism)
-    n_buckets = min(n_wanted, *(int(spark.conf.get(name)) for name in LIMITING_SETTINGS))
+    settings = spark._jsparkSession.sessionState().conf()
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    n_bytes = sum(int(tables.apply(at).stats().sizeInBytes()) for at in range(tables.size()))
+    n_partitions = settings.defaultNumShufflePartitions()
+    n_wanted = math.ceil(n_bytes / bucket_bytes) if n_bytes < settings.defaultSizeInBytes() else n_partitions
+    return min(max(n_wanted, min(n_partitions, spark.sparkContext.defaultParallelism)), settings.bucketingMaxBuckets())
+
+
+def write_bucketed(rows: DataFrame, folder: Folder, bucket_by: list[str], sort_by: list[str]) -> None:
+    """Write rows to a new folder, in as many buckets as their size calls for."""
+    n_buckets = bucket_count(rows)
     # A task gets whole buckets, and so writes few files, except that adaptive execution splits an overfull one.
     dealt = rows.withColumn("bucket_no", F.pmod(F.hash(*bucket_by), F.lit(n_buckets))).hint("rebalance", "bucket_no")
     writer = dealt.drop("bucket_no").write.bucketBy(n_buckets, bucket_by).sortBy(sort_by)

@@ -1,5 +1,6 @@
 """A stored table that takes upserts and deletes without being rewritten, or read whole, for each of them."""
 
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
 
@@ -7,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.session import MAX_PUSHED_VALUES, concurrently
+from panelcast.session import MAX_PUSHED_VALUES
+from panelcast.sources.buckets import BUCKET_BYTES, bucket_count
 from panelcast.sources.folders import Folder, Versions
 
 LAYOUT_FILE = "_layout.json"
@@ -16,6 +18,16 @@ MERGED_MARKER = "_MERGED"
 BUCKET = "key_bucket"
 # Parquet skips the pages whose range of keys a lookup does not touch, so small pages make lookups cheap.
 PAGE_ROWS = 2_000
+# The most pairs of a wanted value and its bucket that are looked up by page. More than that read their buckets whole.
+MAX_LOOKUPS = 32 * MAX_PUSHED_VALUES
+
+
+@dataclass(frozen=True)
+class _Lookup:
+    """Where some keys lie: in ``buckets``, and more closely among the rows that meet one of the disjoint ``scans``."""
+
+    buckets: Column
+    scans: list[Column]
 
 
 @dataclass(frozen=True)
@@ -43,17 +55,37 @@ class _Layout:
         writer = dealt.sortWithinPartitions(BUCKET, *self.key).write.option("parquet.page.row.count.limit", PAGE_ROWS)
         writer.parquet(folder.path, mode="append", partitionBy=BUCKET)
 
-    def read(self, folder: Folder, buckets: list[int] | None = None) -> DataFrame:
+    def locate(self, wanted: DataFrame) -> _Lookup:
+        """A scan for each run of wanted values that Parquet can take at once, over just the buckets of those values."""
+        leading, buckets_of = self.bucket_by[0], defaultdict(set)
+        pairs = wanted.select(leading, self.bucket()).dropna().distinct().limit(MAX_LOOKUPS + 1).collect()
+        if len(pairs) > MAX_LOOKUPS:
+            whole = _among(BUCKET, [bucket for (bucket,) in wanted.select(self.bucket()).distinct().collect()])
+            return _Lookup(whole, [whole])
+        for value, bucket in pairs:
+            buckets_of[value].add(bucket)
+
+        def holding(values: list) -> Column:
+            return _among(BUCKET, sorted({bucket for value in values for bucket in buckets_of[value]}))
+
+        values = sorted(buckets_of)
+        runs = [values[at : at + MAX_PUSHED_VALUES] for at in range(0, max(len(values), 1), MAX_PUSHED_VALUES)]
+        return _Lookup(holding(values), [holding(run) & _among(leading, run) for run in runs])
+
+    def read(self, folder: Folder, lookup: _Lookup | None = None) -> DataFrame:
         """The rows of a snapshot or change set with their ``deleted`` flag."""
         stored = StructType(list(self.schema)).add("deleted", "boolean").add(BUCKET, "integer")
         rows = folder.spark.read.schema(stored).parquet(folder.path)
-        return (rows if buckets is None else rows.where(F.col(BUCKET).isin(buckets))).drop(BUCKET)
+        if lookup is not None:
+            is_sorted = is_keyed(folder) or folder.has(MERGED_MARKER)
+            rows = reduce(DataFrame.union, map(rows.where, lookup.scans)) if is_sorted else rows.where(lookup.buckets)
+        return rows.drop(BUCKET)
 
 
 class KeyedTable:
     """One row per key, stored as a Parquet snapshot and the change sets written since.
 
-    The snapshot has as many buckets, by a hash of ``bucket_by``, as the session that wrote it had shuffle partitions.
+    A snapshot is dealt by a hash of ``bucket_by`` into buckets of about ``bucket_bytes``, so they grow in number only.
     A change set costs only its own size. It is committed as a whole, and applying it twice changes nothing, so a
     repeated job or micro-batch is harmless. Every ``max_change_sets`` of them are merged with each other, and folded
     into a new snapshot only once they amount to the share ``max_changed_share`` of it. One job at a time may write.
@@ -66,9 +98,10 @@ class KeyedTable:
         bucket_by: list[str] | None = None,
         max_change_sets: int = 20,
         max_changed_share: float = 0.2,
+        bucket_bytes: int = BUCKET_BYTES,
     ):
         self._snapshots = versions
-        self._key, self._bucket_by = key, bucket_by or key
+        self._key, self._bucket_by, self._bucket_bytes = key, bucket_by or key, bucket_bytes
         self._max_change_sets, self._max_changed_share = max_change_sets, max_changed_share
 
     def exists(self) -> bool:
@@ -77,11 +110,12 @@ class KeyedTable:
     def create(self, schema: StructType | str) -> None:
         """Start an empty table, unless there is one already."""
         if not self.exists():
+            fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             with self._snapshots.add() as snapshot:
-                self._new_layout(StructType.fromDDL(schema) if isinstance(schema, str) else schema).save(snapshot)
+                _Layout(fields, self._key, self._bucket_by, n_buckets=1).save(snapshot)
 
     def replace(self, rows: DataFrame) -> None:
-        layout = self._new_layout(rows.schema)
+        layout = _Layout(rows.schema, self._key, self._bucket_by, bucket_count(rows, self._bucket_bytes))
         with self._snapshots.add() as snapshot:
             layout.write(rows, snapshot)
             layout.save(snapshot)
@@ -112,41 +146,36 @@ class KeyedTable:
     def read_for(self, wanted: DataFrame) -> DataFrame:
         """The rows that share their ``bucket_by`` columns with a row of ``wanted``.
 
-        Other buckets are never opened. Unless there are very many, the wanted values of the first of those columns also
+        Other buckets are never opened. Up to ``MAX_LOOKUPS``, the wanted values of the first of those columns also
         reach the scan, which under the settings of ``build_session`` reads only their pages of the sorted files.
         """
         snapshot = self._snapshots.latest()
         layout = _Layout.of(snapshot)
-        keys, leading = wanted.select(layout.bucket_by).distinct(), layout.bucket_by[0]
-        buckets, values = concurrently(
-            wanted.sparkSession,
-            wanted.select(layout.bucket()).distinct().collect,
-            wanted.select(leading).distinct().limit(MAX_PUSHED_VALUES + 1).collect,
-        )
-        rows = current_rows(snapshot, [bucket for (bucket,) in buckets])
-        if len(values) <= MAX_PUSHED_VALUES:
-            rows = rows.where(F.col(leading).isin([value for (value,) in values]))
+        rows, keys = current_rows(snapshot, layout.locate(wanted)), wanted.select(layout.bucket_by).distinct()
         return rows.join(keys, layout.bucket_by, "left_semi").select(layout.schema.names)
 
-    def _new_layout(self, schema: StructType) -> _Layout:
-        n_buckets = int(self._snapshots.folder.spark.conf.get("spark.sql.shuffle.partitions"))
-        return _Layout(schema, self._key, self._bucket_by, n_buckets)
-
 
 def is_keyed(version: Folder) -> bool:
     return version.has(LAYOUT_FILE)
 
 
-def current_rows(snapshot: Folder, buckets: list[int] | None = None) -> DataFrame:
+def current_rows(snapshot: Folder, lookup: _Lookup | None = None) -> DataFrame:
     """A snapshot with its change sets applied. Only the changes are grouped; the snapshot is just filtered."""
     layout = _Layout.of(snapshot)
-    rows, names = layout.read(snapshot, buckets), layout.schema.names
+    rows, names = layout.read(snapshot, lookup), layout.schema.names
     if not (pending := _pending(snapshot)):
         return rows.select(names)
-    latest = _latest_changes(layout, pending, buckets)
+    latest = _latest_changes(layout, pending, lookup)
     return rows.join(latest, layout.key, "left_anti").select(names).union(latest.where(~F.col("deleted")).select(names))
 
 
+def _among(name: str, values: list) -> Column:
+    """Like ``isin``. Whole numbers reach the JVM as one text, not in a call each."""
+    if values and all(type(value) is int for value in values):
+        return F.expr(f"`{name}` IN ({', '.join(map(str, values))})")
+    return F.col(name).isin(values)
+
+
 def _pending(snapshot: Folder) -> list[Folder]:
     """The change sets that count, newest first: a merged one stands for all before it."""
     change_sets, pending = Versions(snapshot / CHANGES_FOLDER), []
@@ -157,10 +186,10 @@ def _pending(snapshot: Folder) -> list[Folder]:
     return pending
 
 
-def _latest_changes(layout: _Layout, pending: list[Folder], buckets: list[int] | None = None) -> DataFrame:
+def _latest_changes(layout: _Layout, pending: list[Folder], lookup: _Lookup | None = None) -> DataFrame:
     if len(pending) == 1:
-        return layout.read(pending[0], buckets)
-    changes = [layout.read(folder, buckets).withColumn("age", F.lit(age)) for age, folder in enumerate(pending)]
+        return layout.read(pending[0], lookup)
+    changes = [layout.read(folder, lookup).withColumn("age", F.lit(age)) for age, folder in enumerate(pending)]
     values = [name for name in [*layout.schema.names, "deleted"] if name not in layout.key]
     newest = [F.min_by(name, "age").alias(name) for name in values]
     return reduce(DataFrame.union, changes).groupBy(layout.key).agg(*newest)
