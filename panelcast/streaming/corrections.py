@@ -18,7 +18,7 @@ from panelcast.session import concurrently
 from panelcast.sources.registry import latest_model
 from panelcast.sources.tables import Source, Tables
 from panelcast.sources.workspace import Workspace
-from panelcast.streaming.runner import CATCH_UP, Feed, Pace
+from panelcast.streaming.runner import CATCH_UP, Feed, Pace, without_copies
 
 
 def stream_history_upsert(
@@ -84,7 +84,7 @@ def stream_late_arrivals(
     Many updates to training weeks are the sign that the models should be trained again.
     """
     feed = Feed("stream_late_arrivals", Tables(spark, source), Workspace(spark, output), pace)
-    updates = feed.rows("sales_updates").dropDuplicates(["update_id"])
+    updates = without_copies(feed.rows("sales_updates").drop("dept", "is_holiday"), ["update_id"])
     key = ["store", "received_day"]
     counts = (
         updates.withColumn("received_day", utc_date("received_at"))

@@ -1,9 +1,10 @@
-"""What the streaming jobs share: running a stream and joining it to a table."""
+"""What the streaming jobs share: running a stream, dropping its copies and joining it to a table."""
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.session import cached
@@ -69,6 +70,20 @@ class Feed:
             query.stop()
 
 
+def without_copies(stream: DataFrame, key: list[str]) -> DataFrame:
+    """The first row to arrive for each key, where rows with the same key are copies.
+
+    A stream's ``dropDuplicates`` has no map side and would send every copy of a row to one task. So each Arrow batch is
+    made distinct first, where it is read.
+    """
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(fold, stream.schema).dropDuplicates(key)
+
+
 @contextmanager
 def static_side(table: DataFrame, key: list[str]) -> Iterator[DataFrame]:
     """Hold a table partitioned and sorted for a join with a stream, so that no batch has to shuffle it again."""
