@@ -1,8 +1,11 @@
 """Intermediate tables in the folder that all executors share."""
 
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,32 +14,103 @@ from panelcast.session import shared_folder
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+class _Writes:
+    """Where each thread's tables go, and how many writes each session has under way."""
+
+    def __init__(self):
+        self.scratch = ContextVar("scratch", default=None)
+        self.lock = threading.Lock()
+        self.n_running = Counter()
+
+    def __reduce__(self) -> tuple:
+        """Code that travels to the tasks takes a blank one along, as a lock cannot travel."""
+        return type(self), ()
+
+
+_writes = _Writes()
+
+
+class Scratch:
+    """A new folder for intermediate tables, which are released together.
+
+    As a context manager it takes all that operators store in this thread, and releases it at the end of the block, also
+    after an error. An operator's result may read those tables, so write or collect it within the block.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = scratch_path(spark, "scratch")
+
+    def __enter__(self) -> "Scratch":
+        self._outer = _writes.scratch.set(self)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        _writes.scratch.reset(self._outer)
+        self.release()
+
+    def path(self, name: str) -> str:
+        return _unused(self._folder, name)
+
+    def store(self, frame: DataFrame, name: str) -> DataFrame:
+        """Like ``stored``, but into this folder, whichever block is open."""
+        return _written(frame, self.path(name))
+
+    def release(self) -> None:
+        files, folder = _resolved(self._spark, self._folder)
+        files.delete(folder, True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``."""
-    return f"{shared_folder(spark).rstrip('/')}/corpus/{name}-{uuid.uuid4().hex}"
+    """An unused path under ``spark.checkpoint.dir``, within the innermost open ``Scratch`` if there is one."""
+    scratch = _writes.scratch.get()
+    return scratch.path(name) if scratch else _unused(f"{shared_folder(spark).rstrip('/')}/corpus", name)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with the scheme under which Spark would resolve it, so that tasks find the same place."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
+    files, hadoop_path = _resolved(spark, path)
+    return files.makeQualified(hadoop_path).toString()
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write a frame as Parquet and read it back, so that no later step depends on the executors that computed it."""
-    spark = frame.sparkSession
-    path = scratch_path(spark, name)
-    with _releasing_shuffles(spark):
+    return _written(frame, scratch_path(frame.sparkSession, name))
+
+
+def _unused(folder: str, name: str) -> str:
+    return f"{folder}/{name}-{uuid.uuid4().hex}"
+
+
+def _resolved(spark: SparkSession, path: str) -> tuple:
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    with _releasing_shuffles(frame.sparkSession):
         frame.write.parquet(path, compression="zstd")
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, instead of at some later garbage collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    """Have Spark free a query's shuffle files when it ends, instead of at some later garbage collection.
+
+    Spark has this switch only per session. A session that sets it either way is left alone. In any other, it is on from
+    the start of the first of some overlapping writes to the end of the last.
+    """
+    with _writes.lock:
+        is_ours = spark in _writes.n_running or spark.conf.get(SHUFFLE_CLEANUP, None) is None
+        if is_ours:
+            spark.conf.set(SHUFFLE_CLEANUP, "true")
+            _writes.n_running[spark] += 1
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        if is_ours:
+            with _writes.lock:
+                _writes.n_running[spark] -= 1
+                if not _writes.n_running[spark]:
+                    del _writes.n_running[spark]
+                    spark.conf.unset(SHUFFLE_CLEANUP)
