@@ -16,7 +16,7 @@ from panelcast.llm.jaccard_join import drop_near_duplicates
 from panelcast.llm.jobs import read_table, toxicity_model, with_id_checksums
 from panelcast.llm.packing import pack_documents
 from panelcast.llm.secret_scan import redact_secrets
-from panelcast.llm.storage import stored
+from panelcast.llm.storage import SHUFFLE_CLEANUP, Scratch, stored
 from panelcast.llm.toxicity import drop_toxic
 from panelcast.session import build_session
 
@@ -73,10 +73,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     A null text counts as empty and ends as a lone end mark; nulls in other columns and any further columns pass
     through the first four stages untouched. Long texts are processed whole, repeated rows are kept once, and no
     documents give no pieces.
+
+    A stage's own tables and its predecessor's result are released once its result is written, so only the pieces stay
+    in the shared folder. Within an open ``Scratch`` they go with it, as does whatever a failed run leaves.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs, holder = read_table(spark, sf_dir, "documents"), Scratch(spark)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        spent, holder = holder, Scratch(spark)
+        with Scratch(spark):
+            docs = holder.store(stage(spark, docs, sf_dir), name)
+        spent.release()
     return docs
 
 
@@ -85,4 +91,6 @@ if __name__ == "__main__":
     parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.tables).write.parquet(arguments.output)
+    session = build_session("corpus pipeline", {SHUFFLE_CLEANUP: "true"})
+    with Scratch(session):
+        run(session, arguments.tables).write.parquet(arguments.output)
