@@ -60,7 +60,11 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, folder):
 
 def test_a_whole_run_packs_just_the_documents_that_pass_every_stage(spark, folder):
     texts = CLEAN | TOXIC | PLANTED
-    pieces = corpus_pipeline.run(spark, folder(list(texts.items()))).collect()
+    tables, shared = folder(list(texts.items())), Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("_SUCCESS"))
+    pieces = corpus_pipeline.run(spark, tables).collect()
+    assert [marker.parent.name.split("-")[0] for marker in set(shared.rglob("_SUCCESS")) - before] == ["packing"]
+    assert spark.read.parquet(f"{tables}/documents.parquet").count() == len(texts)
     assert {piece.doc_id for piece in pieces} == texts.keys() - TOXIC.keys() - {200, 201, 202}
     assert sum(piece.length for piece in pieces) == sum({piece.doc_id: piece.doc_tokens for piece in pieces}.values())
 
