@@ -17,7 +17,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelcast.llm.components import TILE_LINKS_SCHEMA, TileLinks, copy_classes, with_components
@@ -32,6 +32,8 @@ LEAF_ROWS = 512
 # The components of all vectors in a block, and the rows below which a block is not split just to occupy more cores.
 BLOCK_VALUES = 4 << 20
 SMALL_BLOCK_ROWS = 4096
+# The side of the largest matrix of moments. Longer vectors pool neighbouring components to find their axes.
+MOMENT_WIDTH = 2048
 
 
 def embedding_duplicates(
@@ -45,8 +47,7 @@ def embedding_duplicates(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Vectors of
     different lengths never link. Equal vectors always link, and a repeated row is one more of them and is returned
-    again. Long vectors count whole, though finding their axes takes memory for the square of their length. Rows
-    without an id are left out, and no rows give no rows.
+    again. Long vectors count whole. Rows without an id are left out, and no rows give no rows.
     """
     if not -1 < min_cosine <= 1:
         raise ValueError("min_cosine must lie in (-1, 1].")
@@ -60,8 +61,8 @@ def embedding_duplicates(
     named = rows.withColumnRenamed("vec_id", "node").join(classes, ["node", "content"])
     distinct = stored(named.dropDuplicates(["node", "content"]), "distinct-vectors")
 
-    links = small_table(vectors.sparkSession, [], TILE_LINKS_SCHEMA)
-    for length, count in distinct.groupBy(F.size(embedding)).count().where("count > 1").collect():
+    lengths, links = _link_stray_lengths(distinct, n_axes, min_cosine)
+    for length, count in lengths:
         alike = distinct.where(F.size(embedding) == length)
         axes = _principal_axes(alike, length, n_axes)
         n_rows = block_rows or rows_per_block(count, length, vectors.sparkSession.sparkContext.defaultParallelism)
@@ -120,22 +121,47 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def _link_stray_lengths(vectors: DataFrame, n_axes: int, min_cosine: float) -> tuple[list[Row], DataFrame]:
+    """The lengths that need a grid order of their own, with their counts, and the links within all other lengths.
+
+    The commonest length needs one, and any that overfills a small block. The others, however many, share one job.
+    """
+    length, count = F.size("embedding").alias("length"), F.col("count")
+    counts = stored(vectors.groupBy(length).count().where(count > 1), "vector-lengths")
+    leading = counts.orderBy(count.desc(), "length").take(2)
+    if len(leading) < 2:
+        return leading, small_table(vectors.sparkSession, [], TILE_LINKS_SCHEMA)
+    fits_block = (count <= SMALL_BLOCK_ROWS) & (count * F.col("length") <= BLOCK_VALUES)
+    is_stray = fits_block & (F.col("length") != leading[0]["length"])
+    strays = vectors.select(length, "node", "copies", "embedding").join(counts.where(is_stray), "length", "left_semi")
+    links = map_groups(strays, ["length"], partial(_link_block, n_axes, min_cosine), TILE_LINKS_SCHEMA)
+    return counts.where(~is_stray).collect(), links
+
+
 def _principal_axes(vectors: DataFrame, length: int, n_axes: int) -> np.ndarray:
-    """The leading axes of all the unit vectors, as columns. Only their matrix of second moments is collected."""
+    """The leading axes of all the unit vectors, as columns. Only their matrix of second moments is collected.
+
+    Axes found on pooled components are orthonormal too, so pooling can cost time but never a link.
+    """
+    width = min(length, MOMENT_WIDTH)
+    starts = np.arange(width) * length // width
+    sizes = np.diff(starts, append=length)
 
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((length + 1, length + 1))
+        total = np.zeros((width + 1, width + 1))
         for batch in batches:
-            padded = np.column_stack([_unit(_matrix(batch["embedding"])), np.ones(batch.num_rows)])
+            pooled = np.add.reduceat(_unit(_matrix(batch["embedding"])), starts, axis=1) / np.sqrt(sizes)
+            padded = np.column_stack([pooled, np.ones(batch.num_rows)])
             total += padded.T @ padded
         if total[-1, -1]:
             yield pa.record_batch({"cell": np.arange(total.size), "moment": total.ravel()})
 
     partial_sums = vectors.select("embedding").mapInArrow(moments, "cell bigint, moment double")
     cells = partial_sums.groupBy("cell").agg(F.sum("moment").alias("moment")).toArrow().sort_by("cell")
-    total = cells["moment"].to_numpy().reshape(length + 1, -1)
+    total = cells["moment"].to_numpy().reshape(width + 1, -1)
     mean = total[-1, :-1] / total[-1, -1]
-    return np.linalg.eigh(total[:-1, :-1] / total[-1, -1] - np.outer(mean, mean)).eigenvectors[:, ::-1][:, :n_axes]
+    axes = np.linalg.eigh(total[:-1, :-1] / total[-1, -1] - np.outer(mean, mean)).eigenvectors[:, ::-1][:, :n_axes]
+    return np.repeat(axes / np.sqrt(sizes)[:, None], sizes, axis=0)
 
 
 def _in_grid_order(vectors: DataFrame, axes: np.ndarray, epsilon: float) -> DataFrame:
@@ -202,11 +228,26 @@ def _pack(block: pa.Table) -> Columns:
 
 
 def _link(axes: np.ndarray, min_cosine: float, pair: pa.Table) -> Columns:
-    """Single precision, with room for its rounding, rules out most rows; the rest are decided in double precision."""
     pair = pair.sort_by([("block", "ascending"), ("start", "ascending")])
     parcels = [pa.ipc.open_stream(packed).read_all() for packed in pair["points"].to_pylist()]
     points, blocks = pa.concat_tables(parcels), pair["block"].to_pylist()
     second = sum(parcel.num_rows for parcel in parcels[: blocks.index(blocks[-1])])
+    return _link_sequences(points, second, axes, min_cosine)
+
+
+def _link_block(n_axes: int, min_cosine: float, points: pa.Table) -> Columns:
+    """The whole join for a length whose vectors fit in one block."""
+    units = _unit(_matrix(points["embedding"]))
+    axes = np.linalg.svd(units - units.mean(axis=0), full_matrices=False).Vh[:n_axes].T
+    cells = np.floor(units @ axes / _epsilon(min_cosine))
+    return _link_sequences(points.take(np.lexsort(cells.T[::-1])), 0, axes, min_cosine)
+
+
+def _link_sequences(points: pa.Table, second: int, axes: np.ndarray, min_cosine: float) -> Columns:
+    """Join the points before row ``second`` with those from it on or, if it is 0, all points with each other.
+
+    Single precision, with room for its rounding, rules out most rows; the rest are decided in double precision.
+    """
     units = _unit(_matrix(points["embedding"]))
     shadows, rough = units @ axes, units.astype(np.float32)
     min_rough_cosine = min_cosine - (units.shape[1] + 4) * np.finfo(np.float32).eps
