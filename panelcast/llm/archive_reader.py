@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import zip_ranges
-from panelcast.llm.archive_writer import MANIFEST
+from panelcast.llm.archive_writer import MANIFEST, reachable_folder
 from panelcast.llm.partitioning import arrow_schema, as_columns, salted_join, shuffle_partitions
 from panelcast.llm.zip_ranges import GZIP_FORMAT
 from panelcast.sources.folders import Folder
@@ -35,7 +35,7 @@ RECORD_SCHEMA = """
 
 def list_archives(spark: SparkSession, folder: str, pattern: str = "*.wacz") -> DataFrame:
     """Every ``archive`` in a folder's manifest or, if it has none, every file below it that fits the pattern."""
-    if Folder(spark, folder).has(MANIFEST):
+    if Folder(spark, reachable_folder(spark, folder)).has(MANIFEST):
         return spark.read.schema("archive string").parquet(f"{folder}/{MANIFEST}")
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     return files.select(F.col("path").alias("archive"))

@@ -15,16 +15,16 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.partitioning import salted_join
 from panelcast.llm.storage import qualified, stored
 from panelcast.llm.text import utf8
-from panelcast.llm.zip_ranges import GZIP_FORMAT, file_system
+from panelcast.llm.zip_ranges import GZIP_FORMAT, SCHEMES, file_system
 
 MANIFEST = "manifest"
 RECORD_ID_PREFIX = "urn:page:"
@@ -48,13 +48,13 @@ def write_archives(
 
     Reads ``page_id``, ``url`` and ``html`` and ignores other columns. Of pages with the same payload of at least
     ``min_revisit_bytes``, that with the smallest id is a response and the others are revisits without a payload.
-    Returns the manifest: the ``archive`` and its ``n_records``.
+    Returns the manifest: the ``archive`` and its ``n_records``. A folder that tasks cannot open is refused at once.
 
     A null html is an empty payload, and long ones are written whole. A null or empty URL is replaced by the record's
     id, and characters that cannot stand in a header are percent-encoded. A repeated row is written again, as the same
     type. Rows without an id are left out, and no rows give no archives.
     """
-    spark, folder = pages.sparkSession, qualified(pages.sparkSession, folder)
+    spark, folder = pages.sparkSession, reachable_folder(pages.sparkSession, folder)
     captures = (
         pages.where(F.col("page_id").isNotNull())
         .select(F.col("page_id").cast("bigint"), utf8("url").alias("url"), utf8("html").alias("payload"))
@@ -72,6 +72,13 @@ def write_archives(
     return spark.read.schema(manifest.schema).parquet(f"{folder}/{MANIFEST}")
 
 
+def reachable_folder(spark: SparkSession, folder: str) -> str:
+    """A folder's URI, if tasks can open its kind of file system. They do so without the session's Hadoop settings."""
+    if (urlsplit(str(folder)).scheme or urlsplit(qualified(spark, folder)).scheme) not in SCHEMES:
+        raise ValueError(f"Tasks cannot open archives under {folder}. Use one of the schemes {', '.join(SCHEMES)}.")
+    return qualified(spark, folder)
+
+
 def _write_partition(
     folder: str, archive_bytes: int, captured_at: datetime, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -16,6 +16,8 @@ from pyarrow.fs import FileSystem
 STORED, DEFLATED = 0, 8
 GZIP_FORMAT, RAW_DEFLATE = 31, -15
 READ_BYTES = 1 << 20
+# The schemes, as Hadoop writes them, of the file systems that PyArrow can open.
+SCHEMES = ("abfs", "abfss", "file", "gs", "hdfs", "s3", "s3a", "s3n", "viewfs")
 
 
 class _Record(NamedTuple):

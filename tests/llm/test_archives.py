@@ -114,3 +114,12 @@ def test_files_cut_short_are_refused():
     for content in (b"", empty.getvalue()[:-1]):
         with pytest.raises(ValueError, match="no ZIP directory"):
             zip_ranges.members(pa.BufferReader(content))
+
+
+def test_a_file_system_that_tasks_cannot_open_is_refused_before_any_job(spark, table):
+    # The address is made up for the test and never contacted.
+    folder = "ftp://archives.invalid/crawl"
+    with pytest.raises(ValueError, match="cannot open archives under ftp:"):
+        write_archives(table(PAGES, ROWS[:1]), folder)
+    with pytest.raises(ValueError, match="cannot open archives under ftp:"):
+        list_archives(spark, folder)
