@@ -55,7 +55,7 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
 
     strong = [kind.name for kind in KINDS if not kind.needs]
-    return find_secrets(read_table(spark, folder, "documents")).select(
+    return find_secrets(read_table(spark, folder, "documents"), with_keys=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in strong),
         F.sha2(listed(of_kinds(*strong)), 256).alias("base_sha256"),

@@ -92,19 +92,21 @@ _WORTH_A_LOOK = r"""(?i:pass(?:word|wd|phrase)?|pwd|secret|token|key)["']? *[:=]
 _SCOPE_END = re.compile(r"\n[ \t\r]*(?=\n|\[[\w .-]+\][ \t\r]*\n|---|```)")
 
 
-def find_secrets(docs: DataFrame, *, reach: int = REACH) -> DataFrame:
+def find_secrets(docs: DataFrame, *, reach: int = REACH, with_keys: bool = False) -> DataFrame:
     """List each document's credentials. Parts link when at most ``reach`` characters lie between them.
 
     Reads ``doc_id`` and ``text`` and ignores other columns. Returns, for each row, ``doc_id`` and ``findings``: their
     ``kind``, the half-open range of code points from ``start`` to ``end``, and for a weak finding ``linked_to``, the
-    start of the nearest part that vouches for it. Findings are ordered by start, ties as in ``KINDS``.
+    start of the nearest part that vouches for it. Findings are ordered by start, ties as in ``KINDS``. An ``assign``
+    finding covers the assigned value, or ``with_keys`` the whole assignment from its key on.
 
     Findings of one kind never overlap; those of different kinds may, but a weak one inside a strong one is not
     repeated. A null or empty text has none. Long texts are scanned whole. Repeated rows and rows without an id are
     returned like any other, and no rows give no rows.
     """
     findings_type = "array<struct<kind: string, start: bigint, end: bigint, linked_to: bigint>>"
-    return docs.select("doc_id", map_texts("text", partial(_scan, reach), findings_type).alias("findings"))
+    scan = partial(_scan, reach, with_keys=with_keys)
+    return docs.select("doc_id", map_texts("text", scan, findings_type).alias("findings"))
 
 
 def redact_secrets(docs: DataFrame, *, reach: int = REACH, length_column: str | None = None) -> DataFrame:
@@ -120,9 +122,9 @@ def redact_secrets(docs: DataFrame, *, reach: int = REACH, length_column: str |
     return docs.withColumns(changes)
 
 
-def _scan(reach: int, texts: list[bytes]) -> list[list[tuple]]:
+def _scan(reach: int, texts: list[bytes], with_keys: bool = False) -> list[list[tuple]]:
     suspect = pc.match_substring_regex(pa.array(texts, pa.large_binary()), _WORTH_A_LOOK).to_pylist()
-    return [_findings(text.decode(), reach) if look else [] for text, look in zip(texts, suspect)]
+    return [_findings(text.decode(), reach, with_keys) if look else [] for text, look in zip(texts, suspect)]
 
 
 def _redact(reach: int, texts: list[bytes]) -> list[str | None]:
@@ -140,18 +142,18 @@ def _between(text: str, findings: list[tuple]) -> Iterator[str]:
     yield text[done:]
 
 
-def _findings(text: str, reach: int) -> list[tuple]:
-    spans = {}
+def _findings(text: str, reach: int, with_keys: bool) -> list[tuple]:
+    matches, spans = {}, {}
     for kind in KINDS:
-        matched = (Span(*match.span("value")) for match in kind.pattern.finditer(text))
-        spans[kind.name] = [span for span in matched if span.end - span.start >= kind.min_length]
+        matches[kind.name] = [match for match in kind.pattern.finditer(text) if len(match["value"]) >= kind.min_length]
+        spans[kind.name] = [Span(*match.span("value")) for match in matches[kind.name]]
     scope_edges = [0, *(match.start() for match in _SCOPE_END.finditer(text)), len(text)]
     strong = [spans[kind.name] for kind in KINDS if not kind.needs]
     findings = []
     for kind in KINDS:
-        for span in spans[kind.name]:
+        for match, span in zip(matches[kind.name], spans[kind.name], strict=True):
             if not kind.needs:
-                findings.append((kind.name, *span, None))
+                findings.append((kind.name, *(match.span() if with_keys else span), None))
             elif not any(_contain(others, span) for others in strong):
                 scope = bisect_right(scope_edges, span.start)
                 opens, closes = scope_edges[scope - 1] + 1, scope_edges[scope]

@@ -38,11 +38,11 @@ UNLINKED = {
 }
 
 
-def strong_findings(text: str | None) -> list[tuple]:
+def strong_findings(text: str | None, group: int = 1) -> list[tuple]:
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 8), ("access", "(AKIA[A-Z0-9]+)", 16), ("hex", "([0-9a-f]+)", 32)]
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, pattern, least in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -70,13 +70,26 @@ def test_strong_findings_in_odd_rows_equal_plain_matching(cluttered):
 def test_the_job_on_the_given_documents(spark, chain, given):
     expected = []
     for doc_id, text in sorted(given("documents", "doc_id", "text")):
-        found = strong_findings(text)
+        found = strong_findings(text, group=0)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in found)
         counts = [sum(one[0] == kind for one in found) for kind in ("assign", "access", "hex")]
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()))
     assert tuples(jobs.secret_report(spark, chain).drop("spans")) == expected
 
 
+def test_the_report_spans_an_assignment_from_its_key_on(spark, table, tmp_path):
+    cases = [
+        ('é𝄞 DB_Password = "long-enough"', (1, 0, 0), "assign:6:29"),
+        (f"token={HEX} {KEY_ID}", (1, 1, 1), "assign:0:38,hex:6:38,access:39:59"),
+        ("password=short", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    table(DOCS, [(at, case[0]) for at, case in enumerate(cases)]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert tuples(jobs.secret_report(spark, str(tmp_path))) == [
+        (at, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for at, (_, counts, spans) in enumerate(cases)
+    ]
+
+
 def test_redaction_changes_only_texts_with_findings(cluttered):
     rows = [(1, f'é token="{HEX}" and user=ann'), (2, None), (3, "clean"), (4, KEY_ID)]
     docs = cluttered(rows).withColumn("n_chars", F.lit(-1).cast("bigint"))
