@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import DELTAS, SERIES, SERIES_WEEK
-from panelcast.operators.history import observations_of, of_series
+from panelcast.operators.history import DEPT_BLOCK, observations_of, of_series
 from panelcast.operators.tabular import training_features
 from panelcast.operators.updates import VALUES, differences, rows_near_updates, superseding_updates, tracked_history
 from panelcast.session import concurrently
 from panelcast.sources.keyed_table import KeyedTable
+from panelcast.sources.sizing import task_count
 from panelcast.sources.tables import Source, Tables
 from panelcast.sources.workspace import Workspace
 
@@ -51,12 +52,18 @@ def refresh_tabular_features(spark: SparkSession, source: Source, *, output: str
     stored = workspace.keyed_table("current_features", SERIES_WEEK, bucket_by=SERIES)
 
     def build_once() -> None:
-        if not stored.exists():
-            stored.replace(training_features(tables.sales, tables.stores, tables.features))
+        if stored.exists():
+            return
+        rows = training_features(tables.sales, tables.stores, tables.features)
+        if n_tasks := task_count(tables.sales):
+            # The rows are several times as wide as the sales, so they are stored by the tasks that unfold them.
+            stored.replace_partitioned(rows, n_tasks, ["bigint(store)", DEPT_BLOCK])
+        else:
+            stored.replace(rows)
 
     _, nearby = concurrently(spark, build_once, partial(_rows_to_rebuild, tables, workspace))
     affected = nearby.where("affected")
-    old = stored.read_for(affected).join(affected, SERIES_WEEK, "left_semi")
+    old = stored.read_keys(affected)
     new = training_features(nearby, tables.stores, tables.features).join(affected, SERIES_WEEK, "left_semi")
     changes = workspace.write("feature_changes", differences(old, new, SERIES_WEEK))
     stored.apply(changes.withColumn("deleted", F.col("outcome") == "deleted"))

@@ -3,9 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.columns import SERIES, SERIES_WEEK
+from panelcast.operators.history import dept_block
 from panelcast.operators.joins import estimated_bytes
 from panelcast.operators.panel import covariate_panel
-from panelcast.plans import panels
+from panelcast.plans import maintenance, panels
+from panelcast.sources.keyed_table import current_rows
 from panelcast.sources.tables import Tables
 from panelcast.statements import statement
 from tests.comparison import assert_same_rows, run_sql
@@ -41,3 +44,28 @@ def test_a_large_panel_is_unfolded_in_many_small_tasks(spark, awkward, many_sale
     sizes = task_sizes(covariate_panel(many_sales, Tables(spark, awkward).features, {}))
     assert sum(sizes) == 4000 and max(sizes) < 1000
     assert_as_stated(spark, awkward, panels.long_panel)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_large_features_are_stored_where_they_are_built(
+    spark, configure, awkward, small_tasks, output, workspace, broadcast_limit
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    changes = maintenance.refresh_tabular_features(spark, awkward, output=output)
+    assert_same_rows(changes, run_sql(awkward, statement("refresh_tabular_features")))
+    snapshot = spark.read.parquet(workspace.table_versions("current_features").latest().path)
+    assert len(snapshot.inputFiles()) == snapshot.select("key_bucket").distinct().count()
+    blocks = snapshot.select("store", dept_block(), "key_bucket").distinct()
+    assert blocks.count() == blocks.drop("key_bucket").distinct().count()
+
+    stored = workspace.keyed_table("current_features", SERIES_WEEK, SERIES)
+    wanted = changes.select(SERIES_WEEK).union(snapshot.where("iso_week = 10").select(SERIES_WEEK))
+    assert_same_rows(stored.read_keys(wanted), stored.read().join(wanted, SERIES_WEEK, "left_semi"), tolerance=0)
+
+
+def test_few_unwanted_rows_of_a_large_table_get_past_its_scan(workspace, many_sales, small_tasks):
+    workspace.keyed_table("sales", SERIES_WEEK, SERIES).replace(many_sales.distinct())
+    keys = many_sales.where("weekly_sales = 7").select(SERIES_WEEK)
+    rows = current_rows(workspace.table_versions("sales").latest(), keys=keys)
+    assert rows.where("weekly_sales = 7").count() == 100
+    assert rows.count() < 110
