@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.columns import SERIES, SERIES_WEEK
-from panelcast.operators.history import dept_block
+from panelcast.operators.history import dept_block, observations
 from panelcast.operators.joins import estimated_bytes
 from panelcast.operators.panel import covariate_panel
-from panelcast.plans import maintenance, panels
+from panelcast.plans import exploration, maintenance, panels
 from panelcast.sources.keyed_table import current_rows
 from panelcast.sources.tables import Tables
 from panelcast.statements import statement
@@ -36,6 +36,12 @@ def task_sizes(frame):
     return [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
 
 
+def before_first_shuffle(frame):
+    """The steps of a frame's plan that run in the tasks of its first scan."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return plan.partition("FileScan")[0].rpartition("Exchange")[-1]
+
+
 def assert_as_stated(spark, folder, job):
     assert_same_rows(job(spark, folder), run_sql(folder, statement(job.__name__)))
 
@@ -69,3 +75,16 @@ def test_few_unwanted_rows_of_a_large_table_get_past_its_scan(workspace, many_sa
     rows = current_rows(workspace.table_versions("sales").latest(), keys=keys)
     assert rows.where("weekly_sales = 7").count() == 100
     assert rows.count() < 110
+
+
+def test_no_task_holds_all_keys_of_a_file_to_fold_its_copies(spark, awkward, many_sales, small_tasks):
+    observed = observations(many_sales)
+    assert "Aggregate" not in before_first_shuffle(observed)
+    assert max(task_sizes(observed)) < 1000
+    assert_same_rows(observed, many_sales.distinct(), tolerance=0)
+    assert_as_stated(spark, awkward, exploration.holiday_lift_by_dept)
+
+
+def test_null_keys_of_a_large_table_are_folded_like_any_other(many_sales, small_tasks):
+    sales = many_sales.withColumns({name: F.when(F.col("store") != 3, F.col(name)) for name in SERIES})
+    assert_same_rows(observations(sales), sales.distinct(), tolerance=0)
