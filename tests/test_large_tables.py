@@ -88,3 +88,9 @@ def test_no_task_holds_all_keys_of_a_file_to_fold_its_copies(spark, awkward, man
 def test_null_keys_of_a_large_table_are_folded_like_any_other(many_sales, small_tasks):
     sales = many_sales.withColumns({name: F.when(F.col("store") != 3, F.col(name)) for name in SERIES})
     assert_same_rows(observations(sales), sales.distinct(), tolerance=0)
+
+
+def test_the_report_on_large_sales_holds_no_keys_at_its_scan(spark, awkward, small_tasks):
+    report = exploration.explore_sales_report(spark, awkward)
+    assert "Aggregate" not in before_first_shuffle(report)
+    assert_same_rows(report, run_sql(awkward, statement("explore_sales_report")))
