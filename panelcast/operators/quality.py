@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from panelcast.columns import ECONOMIC_INDICES, SERIES_WEEK, STORE_WEEK
 from panelcast.functions.dates import is_friday
 from panelcast.functions.keys import type_code
-from panelcast.operators.history import observations
+from panelcast.operators.copies import one_per_key
+from panelcast.operators.history import dept_block
 from panelcast.operators.joins import join_in_lanes, join_store_weeks, lane_of, lanes_in_use, lookup
 from panelcast.session import checkpointed
 
@@ -68,8 +69,9 @@ def covariate_coverage(sales: DataFrame, stores: DataFrame, features: DataFrame)
     def count_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
+    recorded = sales.where(F.isnotnull("weekly_sales")).select(*SERIES_WEEK, "is_holiday", dept_block())
     counts = (
-        observations(sales)
+        one_per_key(recorded, [*SERIES_WEEK, "dept_block"], dealt_by=["store", "dept_block"])
         .groupBy(*STORE_WEEK, "is_holiday")
         .count()
         .join(weeks.dropDuplicates(STORE_WEEK), STORE_WEEK, "left")

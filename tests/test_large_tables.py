@@ -94,3 +94,8 @@ def test_the_report_on_large_sales_holds_no_keys_at_its_scan(spark, awkward, sma
     report = exploration.explore_sales_report(spark, awkward)
     assert "Aggregate" not in before_first_shuffle(report)
     assert_same_rows(report, run_sql(awkward, statement("explore_sales_report")))
+
+
+def test_the_coverage_of_large_sales_holds_no_keys_at_its_scan(spark, awkward, small_tasks):
+    assert "Aggregate" not in before_first_shuffle(exploration.covariate_join_audit(spark, awkward))
+    assert_as_stated(spark, awkward, exploration.covariate_join_audit)
