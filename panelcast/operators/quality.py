@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import ECONOMIC_INDICES, SERIES_WEEK, STORE_WEEK
 from panelcast.functions.dates import is_friday
 from panelcast.functions.keys import type_code
-from panelcast.operators.copies import one_per_key
+from panelcast.operators.copies import counted_copies, one_per_key
 from panelcast.operators.history import dept_block
 from panelcast.operators.joins import join_in_lanes, join_store_weeks, lane_of, lanes_in_use, lookup
 from panelcast.session import checkpointed
@@ -30,15 +30,16 @@ CHECKS = {
 
 def sales_faults(sales: DataFrame, stores: DataFrame, features: DataFrame) -> DataFrame:
     value_checks = {"null_sales": F.isnull("weekly_sales"), "negative_sales": F.col("weekly_sales") < 0}
-    return _faults(sales, SERIES_WEEK, _row_hash(sales), stores, features, value_checks)
+    return _faults(counted_copies(sales, SERIES_WEEK), SERIES_WEEK, _row_hash(sales), stores, features, value_checks)
 
 
 def request_faults(requests: DataFrame, stores: DataFrame, features: DataFrame) -> DataFrame:
-    return _faults(requests, SERIES_WEEK, F.col("request_id"), stores, features, {})
+    # The requests for a key differ in their ids, so only the map side of the aggregation itself can fold them.
+    return _faults(requests.withColumn("n_copies", F.lit(1)), SERIES_WEEK, F.col("request_id"), stores, features, {})
 
 
 def feature_faults(features: DataFrame, stores: DataFrame) -> DataFrame:
-    return _faults(features, STORE_WEEK, _row_hash(features), stores, None, {})
+    return _faults(counted_copies(features, STORE_WEEK), STORE_WEEK, _row_hash(features), stores, None, {})
 
 
 def store_faults(stores: DataFrame) -> DataFrame:
@@ -109,15 +110,18 @@ def _faults(
     """Check each key once. Lowest ``seniority`` is a key's first row, and rows of equal seniority are copies.
 
     A key whose rows are all copies carries their values through that one aggregation. Only if some key has different
-    rows is the table read again, to fetch them.
+    rows is the table read again, to fetch them. Each row of ``table`` stands for ``n_copies`` of the input.
     """
+    columns, copies = table.drop("n_copies").columns, F.zeroifnull(F.sum("n_copies")).alias("copies")
     keys = table.groupBy(key).agg(
-        *[F.max(name).alias(name) for name in table.columns if name not in key],
-        F.count("*").alias("copies"),
+        *[F.max(name).alias(name) for name in columns if name not in key],
+        copies,
         F.min(seniority).alias("first_row"),
         (F.min(seniority) != F.max(seniority)).alias("rows_differ"),
         lanes_in_use(lane_of(seniority)),
     )
+    # Hashes do not compress, so only the keys that need theirs take them into the joins' shuffles.
+    keys = keys.withColumns({name: F.col(name) * F.col("rows_differ").cast("int") for name in ("first_row", "lanes")})
     keys = lookup(keys, _listed(stores), ["store"], spread_by=key)
     key_checks = {"not_friday": ~is_friday("week_date"), "unknown_store": F.isnull("listed")}
     if features is not None:
@@ -129,11 +133,11 @@ def _faults(
     rows = suspects.where("NOT rows_differ").withColumn("seniority", F.col("first_row")).drop("lanes")
     if not (mixed := suspects.where("rows_differ")).isEmpty():
         # As an aggregate, a hash of all columns stays out of constraint inference, whose cost doubles with each.
-        distinct = table.groupBy(table.columns).agg(F.count("*").alias("copies"), F.min(seniority).alias("seniority"))
+        distinct = table.groupBy(columns).agg(copies, F.min(seniority).alias("seniority"))
         wanted = mixed.drop(*set(distinct.columns).difference(key))
         rows = rows.unionByName(join_in_lanes(distinct, wanted, key, lane_of("seniority"), "inner"))
 
     n_bad = {name: F.when(fails, F.col("copies")) for name, fails in checks.items()}
     n_bad["repeated_key"] = F.col("copies") - (F.col("seniority") == F.col("first_row")).cast("int")
     outcomes = F.create_map(*[part for name, count in n_bad.items() for part in (F.lit(name), count)])
-    return rows.select(*table.columns, F.explode(outcomes).alias("check_name", "n_bad")).where(F.col("n_bad") > 0)
+    return rows.select(*columns, F.explode(outcomes).alias("check_name", "n_bad")).where(F.col("n_bad") > 0)

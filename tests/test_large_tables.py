@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.columns import SERIES, SERIES_WEEK
+from panelcast.operators.copies import counted_copies
 from panelcast.operators.history import dept_block, observations
 from panelcast.operators.joins import estimated_bytes
 from panelcast.operators.panel import covariate_panel
-from panelcast.plans import exploration, maintenance, panels
+from panelcast.plans import exploration, ingest, maintenance, panels
 from panelcast.sources.keyed_table import current_rows
 from panelcast.sources.tables import Tables
 from panelcast.statements import statement
@@ -99,3 +100,10 @@ def test_the_report_on_large_sales_holds_no_keys_at_its_scan(spark, awkward, sma
 def test_the_coverage_of_large_sales_holds_no_keys_at_its_scan(spark, awkward, small_tasks):
     assert "Aggregate" not in before_first_shuffle(exploration.covariate_join_audit(spark, awkward))
     assert_as_stated(spark, awkward, exploration.covariate_join_audit)
+
+
+def test_large_inputs_are_checked_with_all_their_copies_counted(spark, awkward, many_sales, small_tasks):
+    counted = counted_copies(many_sales, SERIES_WEEK)
+    assert counted.agg(F.count("*"), F.sum("n_copies")).first() == (4000, 8000)
+    assert max(task_sizes(counted)) < 1000
+    assert_as_stated(spark, awkward, ingest.validate_sources)
