@@ -9,6 +9,8 @@ from panelcast.operators.history import dept_block, observations
 from panelcast.operators.joins import estimated_bytes
 from panelcast.operators.panel import covariate_panel
 from panelcast.plans import exploration, ingest, maintenance, panels
+from panelcast.session import cached
+from panelcast.sources.buckets import bucket_count
 from panelcast.sources.keyed_table import current_rows
 from panelcast.sources.tables import Tables
 from panelcast.statements import statement
@@ -107,3 +109,9 @@ def test_large_inputs_are_checked_with_all_their_copies_counted(spark, awkward,
     assert counted.agg(F.count("*"), F.sum("n_copies")).first() == (4000, 8000)
     assert max(task_sizes(counted)) < 1000
     assert_as_stated(spark, awkward, ingest.validate_sources)
+
+
+def test_the_small_result_of_a_large_join_gets_few_buckets(spark):
+    ids = spark.range(10_000_000)
+    with cached(ids.join(ids, "id").groupBy(F.col("id") % 3).count()) as totals:
+        assert bucket_count(totals) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
