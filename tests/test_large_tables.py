@@ -115,3 +115,14 @@ def test_the_small_result_of_a_large_join_gets_few_buckets(spark):
     ids = spark.range(10_000_000)
     with cached(ids.join(ids, "id").groupBy(F.col("id") % 3).count()) as totals:
         assert bucket_count(totals) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_large_bucket_is_sorted_and_written_by_several_tasks(
+    spark, configure, awkward, workspace, many_sales, small_tasks
+):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    history = maintenance.current_history(workspace, many_sales)
+    sizes = [size for _, size in history.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 1000
+    assert history.read_for(many_sales.where("store < 10")).count() == 400
+    assert_as_stated(spark, awkward, maintenance.upsert_history)
