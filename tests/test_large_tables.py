@@ -14,6 +14,7 @@ from panelcast.sources.buckets import bucket_count
 from panelcast.sources.keyed_table import current_rows
 from panelcast.sources.tables import Tables
 from panelcast.statements import statement
+from panelcast.streaming import corrections
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -126,3 +127,10 @@ def test_a_large_bucket_is_sorted_and_written_by_several_tasks(
     assert sum(sizes) == 4000 and max(sizes) < 1000
     assert history.read_for(many_sales.where("store < 10")).count() == 400
     assert_as_stated(spark, awkward, maintenance.upsert_history)
+
+
+def test_a_stream_corrects_a_large_history(spark, configure, awkward, small_tasks):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    history = corrections.stream_history_upsert(spark, awkward)
+    assert sum("key_bucket=0" in path for path in history.inputFiles()) > 1
+    assert_same_rows(history, run_sql(awkward, statement("stream_history_upsert")))
