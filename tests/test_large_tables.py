@@ -134,3 +134,10 @@ def test_a_stream_corrects_a_large_history(spark, configure, awkward, small_task
     history = corrections.stream_history_upsert(spark, awkward)
     assert sum("key_bucket=0" in path for path in history.inputFiles()) > 1
     assert_same_rows(history, run_sql(awkward, statement("stream_history_upsert")))
+
+
+def test_a_stream_forecasts_anew_from_a_large_history(spark, configure, awkward, small_tasks, output, workspace):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    forecasts = corrections.stream_forecast_refresh(spark, awkward, output=output)
+    assert sum("key_bucket=0" in path for path in workspace.read("current_history").inputFiles()) > 1
+    assert_same_rows(forecasts, run_sql(awkward, statement("stream_forecast_refresh")))
