@@ -11,6 +11,7 @@ from panelcast.defaults import CUTOFF
 from panelcast.functions.forecasts import audit_counts, blended, clipped, sales_cap
 from panelcast.operators.blending import member_columns
 from panelcast.operators.evaluation import FORECAST_KEY, distinct_forecasts
+from panelcast.operators.history import distinct_weeks, stretch_origin
 from panelcast.operators.horizon import dated_steps, earliest_predictions, spread_over_requests
 from panelcast.operators.panel import series_summary
 from panelcast.operators.requests import match_predictions
@@ -46,11 +47,15 @@ def match_requests(spark: SparkSession, source: Source, *, output: str | None =
 
 
 def submission_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Count each forecaster's delivered rows, and the missing, negative and repeated ones among them."""
-    per_key = Tables(spark, source).forecasts.groupBy(FORECAST_KEY).agg(*audit_counts("yhat"))
-    return per_key.groupBy("forecaster").agg(
+    """Count each forecaster's delivered rows, and the missing, negative and repeated ones among them.
+
+    A series' weeks are told apart in bitmaps, so tasks hold and shuffle a row per stretch of weeks, not per forecast.
+    """
+    stretches = Tables(spark, source).forecasts.groupBy("forecaster", *SERIES, stretch_origin("week_date"))
+    counts = stretches.agg(*audit_counts("yhat"), distinct_weeks("week_date").alias("n_weeks"))
+    return counts.groupBy("forecaster").agg(
         *[F.sum(name).alias(name) for name in ("n_rows", "n_missing", "n_negative")],
-        F.sum(F.col("n_rows") - 1).alias("n_repeated"),
+        F.sum(F.col("n_rows") - F.col("n_weeks")).alias("n_repeated"),
     )
 
 

@@ -1,5 +1,7 @@
 """Large tables are worked on in tasks of a bounded size, with the same results as small ones."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from panelcast.operators.copies import counted_copies
 from panelcast.operators.history import dept_block, observations
 from panelcast.operators.joins import estimated_bytes
 from panelcast.operators.panel import covariate_panel
-from panelcast.plans import exploration, ingest, maintenance, panels
+from panelcast.plans import deliveries, exploration, ingest, maintenance, panels
 from panelcast.session import cached
 from panelcast.sources.buckets import bucket_count
 from panelcast.sources.keyed_table import current_rows
@@ -16,6 +18,7 @@ from panelcast.sources.tables import Tables
 from panelcast.statements import statement
 from panelcast.streaming import corrections
 from tests.comparison import assert_same_rows, run_sql
+from tests.samples import friday
 
 
 @pytest.fixture
@@ -141,3 +144,11 @@ def test_a_stream_forecasts_anew_from_a_large_history(spark, configure, awkward,
     forecasts = corrections.stream_forecast_refresh(spark, awkward, output=output)
     assert sum("key_bucket=0" in path for path in workspace.read("current_history").inputFiles()) > 1
     assert_same_rows(forecasts, run_sql(awkward, statement("stream_forecast_refresh")))
+
+
+def test_repeated_forecasts_are_counted_from_bitmaps(spark, table):
+    days = [*map(friday, range(130)), friday(0), friday(129), friday(0) + timedelta(days=1), None, None]
+    forecasts = table("outside_forecasts", [(store, 1, day, "alpha", 1.0) for store in (1, None) for day in days])
+    audit = deliveries.submission_audit(spark, {"outside_forecasts": forecasts})
+    assert "partial_bit_or" in before_first_shuffle(audit)
+    assert audit.collect() == [("alpha", 270, 0, 0, 6)]
