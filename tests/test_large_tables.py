@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.columns import SERIES, SERIES_WEEK
+from panelcast.operators import preparation
 from panelcast.operators.copies import counted_copies
 from panelcast.operators.history import dept_block, observations
 from panelcast.operators.joins import estimated_bytes
@@ -152,3 +153,17 @@ def test_repeated_forecasts_are_counted_from_bitmaps(spark, table):
     audit = deliveries.submission_audit(spark, {"outside_forecasts": forecasts})
     assert "partial_bit_or" in before_first_shuffle(audit)
     assert audit.collect() == [("alpha", 270, 0, 0, 6)]
+
+
+def test_statistics_of_stored_rows_are_taken_from_their_files(monkeypatch, many_sales):
+    distributions, were_cached = preparation.distributions, []
+
+    def watched(rows, *arguments):
+        were_cached.append(rows.storageLevel.useMemory)
+        return distributions(rows, *arguments)
+
+    monkeypatch.setattr(preparation, "distributions", watched)
+    scaler = preparation.MedianScaler(inputCols=["weekly_sales"], outputCol="scaled")
+    for rows in (many_sales.where("store < 50").select("weekly_sales"), many_sales.distinct()):
+        assert scaler.fit(rows).getStatistics()[0].fill_value == 19.5
+    assert were_cached == [False, True]
