@@ -31,3 +31,9 @@ def assert_joined_in_small_tasks(rows, n_rows, n_changed):
 
 def test_changes_beyond_a_broadcast_are_applied_in_small_tasks(history):
     assert_joined_in_small_tasks(history.read(), 16_000, 160)
+
+
+def test_many_wanted_series_are_picked_in_small_tasks(spark, monkeypatch, history):
+    monkeypatch.setattr("panelcast.sources.keyed_table.MAX_LOOKUPS", 5)
+    wanted = spark.range(400).selectExpr("id div 2 AS store", "id % 2 AS dept")
+    assert_joined_in_small_tasks(history.read_for(wanted), 8000, 80)
