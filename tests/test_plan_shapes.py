@@ -182,3 +182,11 @@ def test_features_from_a_snapshot_need_no_exchange_by_series_or_store(spark, con
     assert plan_of(bucketed).count("Bucketed: true") == 2
     assert not exchanges(panels.series_arrays(spark, tmp_path / "written"))
     assert_same_rows(bucketed, shuffled, tolerance=0)
+
+
+def test_the_report_sorts_no_sales_to_attach_stores_beyond_the_broadcast_limit(spark, configure, awkward):
+    expected = exploration.explore_sales_report(spark, awkward).toArrow()
+    configure(LARGE_TABLES)
+    report = exploration.explore_sales_report(spark, awkward)
+    assert "Sort [" not in plan_of(report)
+    assert_same_rows(report, expected)
