@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import SERIES
 from panelcast.defaults import CUTOFF, HORIZON, INPUT_WEEKS
 from panelcast.operators import windows
-from panelcast.operators.enrich import index_medians
+from panelcast.operators.enrich import index_medians, stores_by_block
 from panelcast.operators.history import split_observation_arrays
 from panelcast.operators.panel import covariate_arrays, covariate_panel, panel_arrays
 from panelcast.operators.scaling import SalesScale
@@ -98,7 +98,8 @@ def covariate_windows(
     """Add to each window the covariates of its input weeks and its store's type and size."""
     tables = Tables(spark, source)
     rows = covariate_panel(tables.sales, tables.features, index_medians(tables.sales, tables.features))
-    pairs = windows.windows_with_covariates(covariate_arrays(rows, tables.stores, cutoff), input_weeks, horizon)
+    arrays = covariate_arrays(rows, stores_by_block(tables.stores, tables.sales), cutoff)
+    pairs = windows.windows_with_covariates(arrays, input_weeks, horizon)
     return pairs.select(*WINDOW_KEY, "inputs", "covariates", "type_code", "store_size", "targets")
 
 
