@@ -116,6 +116,16 @@ def test_leaves_that_a_region_has_no_use_for_go_to_another(frame):
     assert_leaves_are_shrunk_means(fitted, x, y)
 
 
+def test_tasks_leave_the_residuals_for_the_next_stage_also_where_a_region_is_regrown(frame, monkeypatch):
+    monkeypatch.delattr(SharedForest, "add_to")
+    monkeypatch.delattr(SharedForest, "subtract_from")
+    monkeypatch.setattr(stages, "FIRST_STAGE_TREES", 2)
+    x, y, weights = made_up(3000)
+    y[x[:, 0] < 0.55] = -5000
+    model = BoostedTreeRegressor(BoostedTrees(6, 0.1, max_leaves=60, min_rows_per_leaf=5, column_fraction=1))
+    assert_leaves_are_shrunk_means(model.fit(frame(x, y, weights)), x, y)
+
+
 def test_no_task_holds_more_than_its_share_of_the_rows(frame, monkeypatch):
     class Watched(stages.Region):
         def __init__(self, rows, cells):
