@@ -139,6 +139,20 @@ def test_no_task_holds_more_than_its_share_of_the_rows(frame, monkeypatch):
     assert len(BoostedTreeRegressor(BoostedTrees(2, 0.1, max_leaves=100)).fit(frame(x, y, weights)).forest) == 2
 
 
+def test_rows_that_outgrow_six_tasks_get_more_regions_and_no_job_per_level(frame, monkeypatch):
+    class Watched(stages.Region):
+        def __init__(self, rows, cells):
+            assert len(rows) <= 250
+            super().__init__(rows, cells)
+
+    monkeypatch.setattr(stages, "Region", Watched)
+    monkeypatch.delattr(Stage, "_crowns_by_levels")
+    x, y, weights = made_up(3000)
+    model = BoostedTreeRegressor(BoostedTrees(3, 0.1, max_depth=12), maxRegionRows=250).fit(frame(x, y, weights))
+    assert len(model.forest) == 3 and model.forest.node_numbers().max().item().bit_length() == 13
+    assert_leaves_are_shrunk_means(model, x, y)
+
+
 def test_a_crashed_fit_resumes_to_the_same_model_and_grows_each_tree_once(spark, frame, grown, output, monkeypatch):
     rows, settings = frame(*made_up(1000)), BoostedTrees(60, 0.1, max_depth=4, row_fraction=0.8)
     regressor, save = BoostedTreeRegressor(settings, stateDir=output), Forest.save
