@@ -4,10 +4,10 @@ Windows are some hundred times larger than the panel. They are sliced from each
 shuffle, so they never cross the network.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.columns import PAST_COVARIATES
+from panelcast.columns import PAST_COVARIATES, SERIES
 from panelcast.functions.arrays import (
     array_mean,
     left_padded,
@@ -70,6 +70,18 @@ def with_standard_scale(windows: DataFrame) -> DataFrame:
     return centered.withColumn("spread", population_spread("inputs", F.col("center")))
 
 
+def grouped_by_scale(windows: DataFrame) -> DataFrame:
+    """The same windows, ordered within each task so that they take little room once they are normalised and stored.
+
+    Medians seldom move from one week to the next, and a series' windows of equal ``center`` and ``spread`` share most
+    of their normalised values. Those follow each other. Windows with a scale of their own are kept apart, since fast
+    codecs stop looking for repeats after a stretch without any. A task sorts its windows, so it must not have too many.
+    """
+    scale = [*SERIES, "center", "spread"]
+    marked = windows.withColumn("shares_scale", F.count("*").over(Window.partitionBy(scale)) > 1)
+    return marked.sortWithinPartitions("shares_scale", *scale, F.desc("origin")).drop("shares_scale")
+
+
 def normalised(windows: DataFrame) -> DataFrame:
     """Express inputs and targets in the window's own ``center`` and ``spread``."""
     return windows.withColumns(

@@ -12,6 +12,7 @@ from panelcast.operators.enrich import index_medians, stores_by_block
 from panelcast.operators.history import split_observation_arrays
 from panelcast.operators.panel import covariate_arrays, covariate_panel, panel_arrays
 from panelcast.operators.scaling import SalesScale
+from panelcast.sources.sizing import in_sized_tasks
 from panelcast.sources.tables import Source, Tables
 
 WINDOW_KEY = [*SERIES, "origin"]
@@ -65,8 +66,10 @@ def normalize_windows(
     horizon: int = HORIZON,
 ) -> DataFrame:
     """Scale each window by its inputs' median and median absolute deviation, so that all series look alike."""
-    pairs = sliding_windows(spark, source, cutoff=cutoff, input_weeks=input_weeks, horizon=horizon)
-    scaled = windows.normalised(windows.with_robust_scale(pairs))
+    # With the key in its usual order, Spark may drop this shuffle as a repeat and then merge the tasks.
+    series = in_sized_tasks(_training_arrays(spark, source, cutoff), SERIES[::-1])
+    pairs = windows.full_windows(series, input_weeks, horizon)
+    scaled = windows.normalised(windows.grouped_by_scale(windows.with_robust_scale(pairs)))
     return scaled.select(*WINDOW_KEY, "center", "spread", "inputs", "targets")
 
 
